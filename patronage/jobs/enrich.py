@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from patronage.operators.accounts import customer_ids
+from patronage.operators.accounts import customer_ids, customer_purchases
 from patronage.operators.constraints import require_valid
 from patronage.operators.customers import customer_features
 from patronage.operators.history import history_pieces
@@ -92,3 +92,13 @@ def publish_customers(
         )
     table.publish(draft, notes | {"history_version": history.number})
     return table
+
+
+def rebuild_customers(
+    shop: Shop, warehouse: Warehouse, as_of: datetime | None = None, notes: Mapping | None = None
+) -> Table:
+    """:func:`publish_customers` from the stored enriched items, by default as of now."""
+    purchases = customer_purchases(item_table(warehouse).read(), shop.accounts)
+    return publish_customers(
+        shop.accounts, purchases, warehouse, as_of or datetime.now(), notes=notes
+    )

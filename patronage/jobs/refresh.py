@@ -3,14 +3,14 @@
 import hashlib
 import logging
 from datetime import datetime
+from functools import partial
 
 from patronage import schemas
-from patronage.jobs.enrich import customer_table, item_table, publish_customers, publish_items
+from patronage.jobs.enrich import customer_table, item_table, publish_items, rebuild_customers
 from patronage.jobs.export import dashboard, export_dashboard
 from patronage.jobs.labels import update_churn_flags, update_segments
 from patronage.ml.model import load_models
 from patronage.ml.segmentations import SEGMENTATIONS
-from patronage.operators.accounts import customer_purchases
 from patronage.operators.churn import Clock
 from patronage.sources.shop import Shop, Warehouse
 
@@ -44,21 +44,17 @@ def full_refresh(
     identity = repr((fingerprints, clock, as_of, files.current().number))
     run = hashlib.sha256(identity.encode()).hexdigest()
 
-    def enrich_customers(notes: dict) -> None:
-        purchases = customer_purchases(items.read(), shop.accounts)
-        publish_customers(shop.accounts, purchases, warehouse, as_of or datetime.now(), notes=notes)
-
     stages = {
-        "items": (items, lambda notes: publish_items(shop, warehouse, notes)),
-        "customers": (customers, enrich_customers),
-        "churn": (customers, lambda notes: update_churn_flags(customers, clock, notes=notes)),
-        "segments": (customers, lambda notes: update_segments(customers, stored_models, notes=notes)),
-        "export": (files, lambda notes: export_dashboard(warehouse, shop.orders, notes)),
+        "items": (items, partial(publish_items, shop, warehouse)),
+        "customers": (customers, partial(rebuild_customers, shop, warehouse, as_of)),
+        "churn": (customers, partial(update_churn_flags, customers, clock)),
+        "segments": (customers, partial(update_segments, customers, stored_models)),
+        "export": (files, partial(export_dashboard, warehouse, shop.orders)),
     }
     ran = []
     for name, (output, stage) in stages.items():
         if ran or output.note(f"{name}_run") != run:
             log.info("running stage %s", name)
-            stage({f"{name}_run": run})
+            stage(notes={f"{name}_run": run})
             ran.append(name)
     return ran

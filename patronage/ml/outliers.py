@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions import double_literal, text_literal
+from patronage.functions import double_literal, quoted, text_literal
 from patronage.ml.moments import Moments
 
 # Volume and rhythm on logarithmic scales, where the crowd is roughly elliptical.
@@ -52,11 +52,13 @@ class _Crowd:
         return F.expr(f"sqrt({' + '.join(f'pow({part}, 2)' for part in whitened)})")
 
     def most_deviant(self, labels: list[str]) -> Column:
+        """The ``label`` of the signal that is furthest out, and the ``size`` of its deviation."""
         deviations = ", ".join(
-            f"struct(abs({offset}) / {double_literal(variance**0.5)} size, {text_literal(label)} label)"
+            f"struct(abs({offset}) / {double_literal(variance**0.5)} AS size,"
+            f" {text_literal(label)} AS label)"
             for label, offset, variance in zip(labels, self.offsets, self.covariance.diagonal())
         )
-        return F.expr(f"array_max(array({deviations})).label")
+        return F.expr(f"array_max(array({deviations}))")
 
 
 def with_outlier_scores(
@@ -66,8 +68,9 @@ def with_outlier_scores(
 
     The score is the Mahalanobis distance from the crowd. The crowd's shape is fitted again a few
     times without its remotest members, so that they cannot hide by stretching it. A buyer is an
-    outlier if normal data would lie so far out with a probability below ``tail``. Each fit is one
-    scan of ``buyers``.
+    outlier if normal data would lie so far out, jointly or in any one signal, with a probability
+    below ``tail``. The joint test alone would overlook a reseller who is ordinary in all but the
+    size of one order. Each fit is one scan of ``buyers``.
     """
     names = [f"_signal{position}" for position in range(len(signals))]
     measured = buyers.withColumns(dict(zip(names, map(F.expr, signals.values()))))
@@ -75,9 +78,13 @@ def with_outlier_scores(
     for _ in range(_TRIM_PASSES):
         typical = crowd.distance() <= _distance_limit(_TRIM_TAIL, len(names))
         crowd = _Crowd.fit(measured.where(typical), names)
-    return (
-        measured.withColumn("outlier_score", crowd.distance())
-        .withColumn("is_outlier", F.col("outlier_score") > _distance_limit(tail, len(names)))
-        .withColumn("leading_signal", crowd.most_deviant(list(signals)))
-        .drop(*names)
+    joint_limit = _distance_limit(tail, len(names))
+    single_limit = NormalDist().inv_cdf(1 - tail / (2 * len(names)))
+    return measured.withColumns(
+        {"outlier_score": crowd.distance(), "_leading": crowd.most_deviant(list(signals))}
+    ).selectExpr(
+        *map(quoted, buyers.columns),
+        "outlier_score",
+        f"outlier_score > {joint_limit} OR _leading.size > {single_limit} AS is_outlier",
+        "_leading.label AS leading_signal",
     )

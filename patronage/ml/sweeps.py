@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from patronage.functions import text_literal
 from patronage.ml import kernels
-from patronage.ml.cloud import point_cloud
+from patronage.ml.cloud import PointCloud, point_cloud
 from patronage.ml.kmeans import SEED, fit_kmeans
 from patronage.ml.kmodes import fit_kmodes
 from patronage.ml.quality import PROBES, silhouettes, squared_errors
@@ -46,32 +46,27 @@ def sweep_kmeans(
     )
 
 
-def sweep_estimators(
-    rows: DataFrame, space: FeatureSpace, trials: Sequence[Trial], seed: int = SEED
-) -> DataFrame:
-    """Fit any MLlib clustering methods that take ``seed`` and ``weightCol``, and compare them.
+def _labelled_by(cloud: PointCloud, estimators: Sequence[Estimator]) -> DataFrame:
+    """The cloud's rows with each estimator's prediction column. The fits run side by side."""
+    assembler = VectorAssembler(inputCols=cloud.coordinates, outputCol="features")
+    labelled = vectors = assembler.transform(cloud.rows)
+    spark = vectors.sparkSession
+    for model in map_concurrently(spark, lambda estimator: estimator.fit(vectors), estimators):
+        labelled = model.transform(labelled).select(*labelled.columns, model.getPredictionCol())
+    return labelled
 
-    All are judged alike, in shared passes: ``error`` is the summed squared distance of customers
-    to their cluster's mean, and ``n_clusters`` counts the clusters with members.
-    """
-    spark = rows.sparkSession
+
+def _compared(cloud: PointCloud, trials: Sequence[Trial], seed: int) -> list[tuple]:
     labels = [f"trial{position}" for position in range(len(trials))]
-    with point_cloud(rows.dropna(subset=space.features), space.coordinates()) as cloud:
-        assembler = VectorAssembler(inputCols=cloud.coordinates, outputCol="features")
-        labelled = vectors = assembler.transform(cloud.rows)
-        estimators = [
-            method(**{"seed": seed, **settings}, weightCol="weight", predictionCol=label)
-            for (method, settings), label in zip(trials, labels)
-        ]
-        for model in map_concurrently(spark, lambda estimator: estimator.fit(vectors), estimators):
-            labelled = model.transform(labelled).select(*labelled.columns, model.getPredictionCol())
-
-        with point_cloud(labelled, cloud.coordinates, labels, "weight") as judged:
-            counts = judged.rows.selectExpr(*[f"max({name}) + 1" for name in judged.labels]).first()
-            scores = silhouettes(judged, judged.probes(PROBES, seed), list(counts))
-            errors = squared_errors(judged, list(counts))
-
-    comparison = [
+    estimators = [
+        method(**{"seed": seed, **settings}, weightCol="weight", predictionCol=label)
+        for (method, settings), label in zip(trials, labels)
+    ]
+    with point_cloud(_labelled_by(cloud, estimators), cloud.coordinates, labels, "weight") as judged:
+        counts = judged.rows.selectExpr(*[f"max({name}) + 1" for name in judged.labels]).first()
+        scores = silhouettes(judged, judged.probes(PROBES, seed), list(counts))
+        errors = squared_errors(judged, list(counts))
+    return [
         (
             method.__name__,
             json.dumps(dict(settings), sort_keys=True),
@@ -82,8 +77,22 @@ def sweep_estimators(
         )
         for (method, settings), error, score in zip(trials, errors, scores)
     ]
+
+
+def sweep_estimators(
+    rows: DataFrame, space: FeatureSpace, trials: Sequence[Trial], seed: int = SEED
+) -> DataFrame:
+    """Fit any MLlib clustering methods that take ``seed`` and ``weightCol``, and compare them.
+
+    All are judged alike, in shared passes: ``error`` is the summed squared distance of customers
+    to their cluster's mean, and ``n_clusters`` counts the clusters with members. A trial is left
+    out unless there are more distinct points than its ``k``.
+    """
+    with point_cloud(rows.dropna(subset=space.features), space.coordinates()) as cloud:
+        feasible = [trial for trial in trials if trial[1].get("k", 2) < cloud.n_points]
+        comparison = _compared(cloud, feasible, seed) if feasible else []
     return small_table(
-        spark,
+        rows.sparkSession,
         comparison,
         "method string, settings string, n_clusters int, n_customers bigint, error double,"
         " silhouette double",

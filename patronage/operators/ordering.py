@@ -24,6 +24,12 @@ def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def by_slice(sliced: DataFrame) -> DataFrame:
+    """Each slice in a partition of its own. Hashing the numbers would pile several into one."""
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(partitions, SLICE)
+
+
 def with_row_number(
     rows: DataFrame,
     name: str,
@@ -55,7 +61,7 @@ def with_row_number(
     )
 
     local = Window.partitionBy(*within, SLICE).orderBy(*order)
-    numbered = sliced.withColumns(
+    numbered = by_slice(sliced).withColumns(
         {name: F.row_number().over(local)}
         | {new: F.lag(old).over(local) for new, old in previous.items()}
     )

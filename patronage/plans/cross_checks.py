@@ -6,10 +6,15 @@ The statements in ``sql/`` take the most obvious route and pay no heed to scale.
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+
+def _file(name: str) -> Traversable:
+    return files(__package__) / "sql" / f"{name}.sql"
 
 
 def _statement(name: str) -> str:
-    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return _file(name).read_text(encoding="utf-8")
 
 
 def _used_by(statement: str) -> list[str]:
@@ -24,3 +29,7 @@ def cross_check_sql(name: str) -> str:
     statement = _statement(name)
     steps = [f"{used} AS (\n{_statement(used)})" for used in _used_by(statement)]
     return f"WITH {', '.join(steps)}\nSELECT * FROM (\n{statement})" if steps else statement
+
+
+def has_cross_check(name: str) -> bool:
+    return _file(name).is_file()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.jobs import changes, enrich, export
 from patronage.jobs.refresh import full_refresh
-from patronage.operators.accounts import customer_ids, customer_purchases, merge_accounts
+from patronage.operators.accounts import customer_ids, merge_accounts
 from patronage.operators.customers import category_spend
 from patronage.operators.history import history_entries, history_pieces
 from patronage.operators.rhythm import order_sequence
@@ -58,8 +58,8 @@ def customers_by_signup(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the enriched tables and the orders as CSV; give control totals of the files."""
     shop, warehouse = Shop(spark, data_dir), inputs.new_warehouse(spark)
-    purchases = customer_purchases(enrich.publish_items(shop, warehouse).read(), shop.accounts)
-    enrich.publish_customers(shop.accounts, purchases, warehouse, inputs.AS_OF)
+    enrich.publish_items(shop, warehouse)
+    enrich.rebuild_customers(shop, warehouse, inputs.AS_OF)
     return export.dashboard_totals(export.export_dashboard(warehouse, shop.orders))
 
 

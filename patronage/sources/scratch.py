@@ -32,7 +32,7 @@ def scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if spark.sparkContext.master.startswith("local"):
         return _single_machine_root()
     raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
 

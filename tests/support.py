@@ -1,14 +1,21 @@
 """Helpers for comparing Spark's results with expected rows and with DuckDB."""
 
+import io
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.plans.cross_checks import cross_check_sql
+from patronage.schemas import TableSpec
+from patronage.sources.scratch import small_table
+from patronage.sources.tables import Publication, Version
 
 # With these, small inputs take the paths that large ones take on a cluster: joins are shuffled and
 # salted, and groups straddle slices. The zone has daylight-saving gaps.
@@ -34,6 +41,34 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[SparkSe
             spark.conf.set(name, value)
 
 
+def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFrame:
+    """Rows of a declared table. Columns that a row leaves out are null."""
+    return small_table(spark, [[row.get(name) for name in spec.columns] for row in rows], spec.ddl)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just after, it makes its ``number``-th version visible."""
+    commit, calls = Publication._commit, itertools.count(1)
+
+    def interrupted(publication: Publication, version: Version) -> Version:
+        if not version.folders or next(calls) != number:
+            return commit(publication, version)
+        if after:
+            commit(publication, version)
+        raise Stopped("stopped for the test")
+
+    with (
+        mock.patch.object(Publication, "_commit", interrupted),
+        pytest.raises(Exception, match="stopped for the test"),
+    ):
+        yield
+
+
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each of the shop's tables."""
     connection = duckdb.connect()
@@ -85,3 +120,9 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
     types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types))
     assert_rows(actual, expected.fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
