@@ -1,4 +1,4 @@
-"""The command line: ``python -m patronage <command>``, or ``__main__.py`` under ``spark-submit``."""
+"""The command line: ``python -m patronage``, or ``__main__.py`` under ``spark-submit``."""
 
 import argparse
 import inspect
@@ -13,6 +13,7 @@ from patronage.ml.kmeans import SEED
 from patronage.ml.segmentations import SEGMENTATIONS
 from patronage.operators.churn import DEFAULT_RULE, ChurnRule, Clock
 from patronage.plans.catalog import QUERIES
+from patronage.plans.segments import retargeting_audience
 from patronage.schemas import CSV_RECORDS, CUSTOMERS, ITEM_CHANGES, SEGMENT_MODELS
 from patronage.session import get_session
 from patronage.sources.database import Database
@@ -32,7 +33,6 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the published tables"},
     "--models": {"required": True, "help": "folder that holds the model table"},
     "--files": {"required": True, "help": "folder with a CSV file or folder per table"},
-    "--no-line-breaks": {"action": "store_true", "help": "no field has one, so split large files"},
     "--as-of": {"type": datetime.fromisoformat, "help": "count absences to this time, not to now"},
     "--clock": {"type": _clock, "default": "latest_order", "help": "latest_order, now or a time"},
     "--sigmas": {"type": float, "default": DEFAULT_RULE.sigmas, "help": "deviations allowed"},
@@ -65,10 +65,10 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(50, truncate=40)
 
 
-@_command("load-files", "--files", "--warehouse", "--no-line-breaks")
+@_command("load-files", "--files", "--warehouse")
 def _load_files(spark: SparkSession, args: Arguments) -> None:
     """Load CSV files into the base tables, failing on any bad record."""
-    load.load_files(args.files, Warehouse(spark, args.warehouse), not args.no_line_breaks)
+    load.load_files(args.files, Warehouse(spark, args.warehouse))
 
 
 @_command("load-records", "--data", "--warehouse")
@@ -120,6 +120,13 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     print(export.export_dashboard(Warehouse(spark, args.warehouse), orders).path)
 
 
+@_command("export-audience", "--data", "--warehouse")
+def _export_audience(spark: SparkSession, args: Arguments) -> None:
+    """Export the win-back audience as CSV and print its folder."""
+    retargeting_audience(spark, args.data, args.warehouse)
+    print(export.audience(Warehouse(spark, args.warehouse)).folder().path)
+
+
 @_command("refresh", "--data", "--models", "--warehouse", "--clock")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Enrich, flag, segment and export. Run it again to finish after a stop."""

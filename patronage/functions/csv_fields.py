@@ -13,7 +13,6 @@ _FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 _INTEGER = r"\A(-?[0-9]+)\z"
 _INTEGER_WITH_ZERO_FRACTION = r"\A(-?[0-9]+)(?:\.0)?\z"
 _DECIMAL = r"\A(-?[0-9]+(?:\.[0-9]+)?)\z"
-_SCIENTIFIC = r"\A(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]{1,3})?)\z"
 _TIMESTAMP = (
     r"\A([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
     r"(?: UTC|[-+][0-9]{2}:[0-9]{2})?\z"
@@ -21,25 +20,28 @@ _TIMESTAMP = (
 
 
 def raw_fields(record: ColumnOrName) -> Column:
-    """A record's fields with their quotes still on.
-
-    Text around a stray or unclosed quote is skipped, so a record is well formed exactly when its
-    fields, joined by commas, give it back.
-    """
+    """A record's fields with their quotes still on. Text around a stray quote is skipped."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
 
 
-def unquoted(field: Column) -> Column:
-    """A raw field's text. An unquoted empty field is null, and a quoted one is empty text."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def typed_value(text: ColumnOrName, field: Field, exponents: bool = False) -> Column:
-    """Text as a value of the field's type, or null if it is unreadable or does not fit.
+def field_texts(record: ColumnOrName, raw: ColumnOrName, count: int) -> Column:
+    """The texts of a record's :func:`raw_fields`, or null unless it has ``count`` well-formed ones.
+
+    An unquoted empty field is null, and a quoted one is empty text.
+    """
+    well_formed = (F.size(raw) == count) & (F.array_join(raw, ",") == as_column(record))
+    return F.when(well_formed, F.transform(raw, _unquoted))
+
+
+def strict_value(text: ColumnOrName, field: Field) -> Column:
+    """Text in a plain spelling as a value of the field's type; null if it is not or does not fit.
 
     Money is rounded half up, and a zone suffix on a timestamp is ignored rather than applied.
-    ``exponents`` also admits numbers such as ``1.5E-4``.
     """
     if field.type == "string":
         return as_column(text)
@@ -48,6 +50,13 @@ def typed_value(text: ColumnOrName, field: Field, exponents: bool = False) -> Co
     elif field.type in ("int", "bigint"):
         spelling = _INTEGER_WITH_ZERO_FRACTION if field.zero_fraction else _INTEGER
     else:
-        spelling = _SCIENTIFIC if exponents else _DECIMAL
+        spelling = _DECIMAL
     value = F.regexp_extract(text, spelling, 1).try_cast(field.type)
     return F.when(F.abs(value) < float("inf"), value) if field.type == "double" else value
+
+
+def lenient_value(text: ColumnOrName, field: Field) -> Column:
+    """Like :func:`strict_value`, but faster, and for any spelling that a cast takes: ``1.5E-4``."""
+    if field.zero_fraction:
+        return strict_value(text, field)
+    return as_column(text).try_cast(field.type)

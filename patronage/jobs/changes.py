@@ -74,7 +74,7 @@ def refresh_customers(shop: Shop, warehouse: Warehouse, changes: DataFrame) -> D
         if not newer.isEmpty():
             units = stock_units(shop.inventory, shop.centers)
             versions = newer.select(ITEMS.columns)
-            unchanged = items.read().select(ITEMS.columns).join(newer.select("id"), "id", "left_anti")
+            unchanged = items.read().select(ITEMS.columns).join(versions, "id", "left_anti")
             purchases = customer_purchases(unchanged.unionByName(versions), accounts, units)
             _upsert_customers(accounts, purchases, warehouse)
             if (enriched := enrich.item_table(warehouse)).exists():

@@ -15,7 +15,7 @@ from patronage.schemas import CUSTOMERS, ENRICHED_ITEMS
 from patronage.session import run_concurrently
 from patronage.sources.scratch import materialized
 from patronage.sources.shop import Shop, Warehouse
-from patronage.sources.tables import Table
+from patronage.sources.tables import Table, Version
 
 # What the customer features and the histories need to know of a purchase.
 PURCHASE_COLUMNS = (
@@ -60,6 +60,11 @@ def publish_items(shop: Shop, warehouse: Warehouse, notes: Mapping | None = None
     return table
 
 
+def publish_histories(accounts: DataFrame, purchases: DataFrame, warehouse: Warehouse) -> Version:
+    """Replace the purchase histories. ``purchases`` is read three times."""
+    return history_table(warehouse).replace(history_pieces(purchases, customer_ids(accounts)))
+
+
 def publish_customers(
     accounts: DataFrame,
     purchases: DataFrame,
@@ -88,7 +93,7 @@ def publish_customers(
         draft, history = run_concurrently(
             warehouse.spark,
             lambda: table.draft(customers(bought), check_customers),
-            lambda: history_table(warehouse).replace(history_pieces(bought, customer_ids(accounts))),
+            lambda: publish_histories(accounts, bought, warehouse),
         )
     table.publish(draft, notes | {"history_version": history.number})
     return table

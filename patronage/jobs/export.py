@@ -72,10 +72,14 @@ def dashboard_totals(folder: Location) -> DataFrame:
     return by_table(totals, "export_name")
 
 
-def export_audience(audience: DataFrame, warehouse: Warehouse) -> Location:
+def audience(warehouse: Warehouse) -> Export:
+    return warehouse.export("audience")
+
+
+def export_audience(customers: DataFrame, warehouse: Warehouse) -> Location:
     """Replace the win-back audience: CSV files in one folder per loyalty segment."""
-    return warehouse.export("audience").replace(
-        lambda folder: write_csv(audience, folder.path, partition_by=["loyalty_segment"])
+    return audience(warehouse).replace(
+        lambda folder: write_csv(customers, folder.path, partition_by=["loyalty_segment"])
     )
 
 

@@ -29,7 +29,7 @@ def _find_files(folder: Location, spec: TableSpec) -> str:
     raise FileNotFoundError(f"{folder.path} has none of {names}")
 
 
-def load_files(folder: str, warehouse: Warehouse, line_breaks: bool = True) -> None:
+def load_files(folder: str, warehouse: Warehouse) -> None:
     """Load all base tables from a file or folder each, such as ``users.csv`` or ``shop_users/``.
 
     An unreadable record, a repeated key or a missing required value in any of them fails the load,
@@ -40,7 +40,7 @@ def load_files(folder: str, warehouse: Warehouse, line_breaks: bool = True) -> N
     drafts: dict[str, Draft] = {}
 
     def write_draft(spec: TableSpec) -> None:
-        rows = read_csv(spark, paths[spec], spec, line_breaks)
+        rows = read_csv(spark, paths[spec], spec)
         check = partial(require_valid, spec=spec)
         drafts[spec.name] = warehouse.table(spec.name).draft(rows, check)
 
@@ -91,7 +91,7 @@ def load_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     columns = csv_records.QUARANTINE_COLUMNS
     verdicts = union_all([*(rows.select(*columns, "row_key") for rows in judged.values()), strays])
 
-    outputs = {spec.name: loaded_only(judged[spec.name]).select(spec.columns) for spec in BASE_TABLES}
+    outputs = {spec.name: spec.conform(loaded_only(judged[spec.name])) for spec in BASE_TABLES}
     outputs[QUARANTINE] = verdicts.where(F.col("verdict") != csv_records.LOADED).select(*columns)
     map_concurrently(
         warehouse.spark, lambda name: warehouse.table(name).replace(outputs[name]), outputs

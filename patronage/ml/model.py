@@ -57,12 +57,15 @@ class SegmentModel:
         absent = [name for name in self.features if name not in customers.columns]
         if absent:
             raise ModelError(f"model {self.name!r} needs unknown features {absent}")
-        axes = {f"_x{position}": axis for position, axis in enumerate(self.space.coordinates())}
-        offsets = [
-            [f"({axis} - {double_literal(value)})" for axis, value in zip(axes, centroid)]
+        # Rows with nulls are masked below. Without null checks the generated code is far shorter.
+        axes = {
+            f"_x{position}": F.coalesce(axis, F.lit(0.0))
+            for position, axis in enumerate(self.space.coordinates())
+        }
+        distances = ", ".join(
+            " + ".join(f"pow({axis} - {double_literal(at)}, 2)" for axis, at in zip(axes, centroid))
             for centroid in self.centroids
-        ]
-        distances = ", ".join(" + ".join(f"{part} * {part}" for part in row) for row in offsets)
+        )
         complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.features)
         nearest = "array_min(_distances)"
         return (

@@ -42,7 +42,8 @@ class _Crowd:
     def fit(cls, rows: DataFrame, names: list[str]) -> "_Crowd":
         moments = Moments.of(rows, names)
         offsets = [f"({name} - {double_literal(mean)})" for name, mean in zip(names, moments.means)]
-        return cls(offsets, moments.scatter / max(moments.n, 1) + _MIN_VARIANCE * np.eye(len(names)))
+        covariance = moments.scatter / max(moments.n, 1)
+        return cls(offsets, covariance + _MIN_VARIANCE * np.eye(len(names)))
 
     def distance(self) -> Column:
         whitened = [

@@ -34,7 +34,7 @@ class FeatureSpace:
         ]
 
         def along(axis: list[float]) -> Column:
-            terms = [f"{double_literal(load)} * {value}" for load, value in zip(axis, scaled) if load]
+            terms = [f"{double_literal(load)} * {z}" for load, z in zip(axis, scaled) if load]
             return F.expr(" + ".join(terms))
 
         return [along(axis) for axis in self.axes]
@@ -57,7 +57,7 @@ def fit_scaling(rows: DataFrame, features: Sequence[str], exact: bool = True) ->
         center[row.feature], spread[row.feature] = row.median, (row.q3 - row.q1) or 1.0
     identity = np.eye(len(features)).tolist()
     return FeatureSpace(
-        list(features), list(center.values()), list(spread.values()), [0.0] * len(features), identity
+        list(features), [*center.values()], [*spread.values()], [0.0] * len(features), identity
     )
 
 
@@ -95,7 +95,9 @@ def fit_projection(
     variances, components = ascending[::-1], vectors.T[::-1]
     if n_components is None:
         n_components = max(
-            range(1, len(names)), key=lambda k: dimension_evidence(variances, k, moments.n), default=1
+            range(1, len(names)),
+            key=lambda k: dimension_evidence(variances, k, moments.n),
+            default=1,
         )
     axes = [axis * np.sign(axis[np.abs(axis).round(12).argmax()]) for axis in components]
     return replace(

@@ -62,7 +62,8 @@ def _compared(cloud: PointCloud, trials: Sequence[Trial], seed: int) -> list[tup
         method(**{"seed": seed, **settings}, weightCol="weight", predictionCol=label)
         for (method, settings), label in zip(trials, labels)
     ]
-    with point_cloud(_labelled_by(cloud, estimators), cloud.coordinates, labels, "weight") as judged:
+    labelled = _labelled_by(cloud, estimators)
+    with point_cloud(labelled, cloud.coordinates, labels, "weight") as judged:
         counts = judged.rows.selectExpr(*[f"max({name}) + 1" for name in judged.labels]).first()
         scores = silhouettes(judged, judged.probes(PROBES, seed), list(counts))
         errors = squared_errors(judged, list(counts))

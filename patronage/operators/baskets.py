@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.customers import category_profile, category_spend
-from patronage.operators.joins import join_lookup
+from patronage.operators.joins import join_lookup, split_by_group_size
+from patronage.operators.reshape import union_all
 from patronage.sources.scratch import materialize
 
+# The most purchases that one task mines for a sequence. Commoner ones are counted across tasks.
+_MINED_PER_TASK = 500_000
+
 
 def category_spans(items: DataFrame) -> DataFrame:
     """The orders per number of distinct categories, marking the largest such number."""
@@ -66,56 +70,68 @@ def favourite_mismatches(purchases: DataFrame, customers: DataFrame) -> DataFram
     return mismatched.withColumn("n_mismatched", mismatched.selectExpr("count(*)").scalar())
 
 
-def _short_histories(purchases: DataFrame) -> DataFrame:
-    """Per repeat buyer, a ``sequence`` of category sets with the same patterns of up to three.
+def _telling_orders(orders: DataFrame) -> DataFrame:
+    """Long histories thinned to the purchases that show all their sequences of up to three.
 
-    A pattern can always start at a category's first purchase and end at a category's last. Its
+    A sequence can always start at a category's first purchase and end at a category's last. Its
     middle can be the earliest purchase after the start. So between two orders that bring a new
-    category, only each category's first and last purchase matter, and the length of a history is
+    category, only each category's first and last purchase matter, and what is left of a history is
     bounded by the number of categories rather than of orders.
     """
+    bought = orders.selectExpr("email", "place", "explode_outer(categories) AS category")
+    debuts = materialize(
+        bought.groupBy("email", "category")
+        .agg(F.expr("min(place) AS debut"))
+        .groupBy("email")
+        .agg(F.expr("collect_set(debut) AS debuts"))
+    )
+    return (
+        join_lookup(bought, debuts, "email", spread_by="place")
+        .groupBy("email", "category", F.expr("size(filter(debuts, debut -> debut < place))"))
+        .agg(F.expr("array(min(place), max(place)) AS places"))
+        .selectExpr("email", "category", "explode(places) AS place")
+        .groupBy("email", "place")
+        .agg(F.expr("collect_set(category) AS categories"))
+    )
+
+
+def _category_histories(purchases: DataFrame, long_history: int) -> DataFrame:
+    """Per repeat buyer, a ``sequence`` with the categories of each order."""
     orders = materialize(
-        purchases.groupBy("email", "order_id").agg(
+        purchases.groupBy("email", "order_id")
+        .agg(
             F.expr("struct(min(created_at) AS created_at, order_id) AS place"),
             F.expr("collect_set(product_category) AS categories"),
         )
+        .drop("order_id")
     )
-    debuts = (
-        orders.selectExpr("email", "order_id", "place", "explode_outer(categories) AS category")
-        .groupBy("email", "category")
-        .agg(F.expr("min(place) debut"), F.expr("min(order_id) low"), F.expr("max(order_id) high"))
-        .groupBy("email")
-        .agg(F.expr("collect_set(debut) AS debuts"), F.expr("min(low) < max(high) AS repeats"))
-        .where("repeats")
-    )
+    short, long, _ = split_by_group_size(orders, "email", long_history, "place")
     return (
-        join_lookup(orders, debuts, "email", spread_by="order_id")
-        .selectExpr("*", "size(filter(debuts, debut -> debut < place)) AS stretch")
-        .selectExpr("email", "stretch", "place", "explode_outer(categories) AS category")
-        .groupBy("email", "stretch", "category")
-        .agg(F.expr("array_distinct(array(min(place), max(place))) AS places"))
-        .selectExpr("email", "category", "explode(places) AS place")
-        .repartition("email")
-        .groupBy("email", "place")
-        .agg(F.expr("collect_list(category) AS categories"))
+        union_all([short, _telling_orders(long).withColumn("thinned", F.lit(True))])
         .groupBy("email")
-        .agg(F.expr("sort_array(collect_list(struct(place, categories))).categories AS sequence"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(place, categories))).categories AS sequence"),
+            F.expr("count(*) > 1 OR bool_or(thinned) AS repeats"),
+        )
+        .where("repeats")
         .select("sequence")
     )
 
 
 def frequent_sequences(
-    purchases: DataFrame, min_support: float = 0.01, min_customers: int = 2
+    purchases: DataFrame, min_support: float = 0.01, min_customers: int = 2, long_history: int = 200
 ) -> DataFrame:
     """Sequences of two or three categories that enough repeat buyers bought in successive orders.
 
-    Other orders may lie between. ``min_support`` is a share of the repeat buyers.
+    Other orders may lie between. ``min_support`` is a share of the repeat buyers. Histories of more
+    than ``long_history`` orders are thinned first, which changes no count.
     """
-    histories = materialize(_short_histories(purchases))
+    histories = materialize(_category_histories(purchases, long_history))
     n_buyers = max(histories.count(), 1)
     needed = max(min_customers, math.ceil(Fraction(str(min_support)) * n_buyers))
     # The miner takes a share and rounds up, so half a customer less gives exactly this count.
-    miner = PrefixSpan(minSupport=min(1.0, (needed - 0.5) / n_buyers), maxPatternLength=3)
+    share = min(1.0, (needed - 0.5) / n_buyers)
+    miner = PrefixSpan(minSupport=share, maxPatternLength=3, maxLocalProjDBSize=_MINED_PER_TASK)
     return (
         miner.findFrequentSequentialPatterns(histories)
         .selectExpr("flatten(sequence) AS categories", "size(sequence) AS n_orders", "freq")

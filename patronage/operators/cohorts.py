@@ -32,6 +32,16 @@ def tier_sizes(customers: DataFrame) -> DataFrame:
     return aggregate_rows(customers, entries)
 
 
+def statuses_by_tier(flagged: DataFrame) -> DataFrame:
+    """The customers per tier and lifetime status, and their share of the tier."""
+    cases = " ".join(f"WHEN {test} THEN '{tier}'" for tier, test in TIERS.items())
+    return (
+        flagged.groupBy(F.expr(f"CASE {cases} END AS tier"), "lifetime_status")
+        .agg(F.expr("count(*) AS n_customers"))
+        .selectExpr("*", "n_customers / sum(n_customers) OVER (PARTITION BY tier) AS share")
+    )
+
+
 def frequent_buyer_shares(customers: DataFrame, thresholds: Sequence[int] = (3, 5)) -> DataFrame:
     """How many repeat buyers reach each order count, and their percentage."""
     entries = [

@@ -10,14 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions import quoted
+from patronage.functions import quoted, text_literal
 from patronage.operators.joins import broadcast_if_small, join_null_safe
+from patronage.operators.reshape import stack_rows
 
 _MILLION = 1_000_000
 
 
 def _millionths(name: str) -> str:
-    return f"bigint(CAST({quoted(name)} AS decimal(18,6)) * {_MILLION})"
+    """A number in millionths, rounded half up as a decimal would be, but without making one."""
+    size = f"abs(double({quoted(name)}))"
+    below = f"floor({size} * {_MILLION})"
+    rounded = f"{below} + int({size} >= ({below} + 0.5D) / {_MILLION})"
+    return f"bigint(sign({quoted(name)})) * ({rounded})"
 
 
 def _bin(value: str, low: str, high: str, bins: int | str) -> str:
@@ -68,25 +73,19 @@ def density_grid(
     Groups share each feature's range, so that their grids can be laid over each other. A constant
     feature has only bin 0.
     """
-    features = list(dict.fromkeys(name for pair in pairs for name in pair))
-    extremes = ", ".join(
-        f"struct(min({_millionths(name)}) AS low, max({_millionths(name)}) AS high)"
-        for name in features
-    )
-    cells = [
-        f"IF({quoted(name)} IS NULL, NULL, "
-        f"{_bin(_millionths(name), f'_ranges[{i}].low', f'_ranges[{i}].high', bins)}) AS _bin{i}"
-        for i, name in enumerate(features)
-    ]
-    binned = customers.withColumn(
-        "_ranges", customers.selectExpr(f"array({extremes})").scalar()
-    ).selectExpr(*map(quoted, by), *cells)
-
-    cell_of = {name: F.col(f"_bin{i}") for i, name in enumerate(features)}
-    parts = [part for x, y in pairs for part in (F.lit(x), F.lit(y), cell_of[x], cell_of[y])]
-    stacked = F.stack(F.lit(len(pairs)), *parts).alias("feature_x", "feature_y", "bin_x", "bin_y")
+    features = dict.fromkeys(name for pair in pairs for name in pair)
+    axes = {name: f"_axis{position}" for position, name in enumerate(features)}
+    points = customers.select(*by, *[F.expr(f"{_millionths(n)} {a}") for n, a in axes.items()])
+    extremes = ", ".join(f"struct(min({a}) AS low, max({a}) AS high) AS {a}" for a in axes.values())
+    cells = {
+        a: F.expr(f"nvl2({a}, {_bin(a, f'_at.{a}.low', f'_at.{a}.high', bins)}, NULL)")
+        for a in axes.values()
+    }
+    ranges = points.selectExpr(f"struct({extremes})").scalar()
+    binned = points.withColumn("_at", ranges).withColumns(cells)
+    entries = [(text_literal(x), text_literal(y), axes[x], axes[y]) for x, y in pairs]
     return (
-        binned.select(*by, stacked)
+        stack_rows(binned, ["feature_x", "feature_y", "bin_x", "bin_y"], entries, by)
         .where("bin_x IS NOT NULL AND bin_y IS NOT NULL")
         .groupBy("feature_x", "feature_y", *by, "bin_x", "bin_y")
         .agg(F.expr("count(*) AS n_customers"))

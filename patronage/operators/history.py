@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.joins import join_lookup
+from patronage.operators.joins import join_lookup, split_by_group_size
 from patronage.operators.ordering import with_row_number
 from patronage.sources.scratch import materialize
 
@@ -27,23 +27,18 @@ def history_pieces(
     numbered across tasks and continue in further pieces.
     """
     entries = purchases.selectExpr("email", "created_at", "id AS item_id", _ENTRY)
-    long_ones = entries.groupBy("email").count().where(F.col("count") > piece_size)
-    heavy_buyers = materialize(customers.join(long_ones, "email", "left_semi"))
+    short, long, heavy_buyers = split_by_group_size(entries, "email", piece_size, "item_id")
 
-    whole_lists = (
-        join_lookup(entries, heavy_buyers, "email", "left_anti", spread_by="item_id")
-        .groupBy("email")
-        .agg(F.expr(_ORDERED_ENTRIES))
-    )
     whole = (
-        customers.join(heavy_buyers.select("email"), "email", "left_anti")
-        .join(whole_lists, "email", "left")
+        customers.join(heavy_buyers, "email", "left_anti")
+        .join(short.groupBy("email").agg(F.expr(_ORDERED_ENTRIES)), "email", "left")
         .selectExpr("id", "1L AS first_entry_no", "order_items")
     )
 
-    heavy_entries = join_lookup(entries, heavy_buyers, "email", spread_by="item_id").drop("email")
+    heavy_ids = materialize(customers.join(heavy_buyers, "email", "left_semi"))
+    owned = join_lookup(long, heavy_ids, "email", spread_by="item_id").drop("email")
     cut = (
-        with_row_number(heavy_entries, "entry_no", ["created_at", "item_id"], within=["id"])
+        with_row_number(owned, "entry_no", ["created_at", "item_id"], within=["id"])
         .groupBy("id", F.expr(f"entry_no - (entry_no - 1) % {piece_size} AS first_entry_no"))
         .agg(F.expr(_ORDERED_ENTRIES))
     )

@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import quoted
+from patronage.sources.scratch import materialize
 
 # A key is hot from this share of the rows, so there are at most 200 hot keys. Milder skew is left
 # to adaptive query execution.
@@ -87,3 +89,25 @@ def join_lookup(
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash({quoted(spread_by)}), {pieces})"))
     copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {pieces} - 1))"))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+class SizeSplit(NamedTuple):
+    """The rows of small groups, the rows of large groups, and the keys of the large groups."""
+
+    small: DataFrame
+    large: DataFrame
+    large_keys: DataFrame
+
+
+def split_by_group_size(rows: DataFrame, key: str, limit: int, spread_by: str) -> SizeSplit:
+    """Set the groups of more than ``limit`` rows apart, so that the others can be gathered whole.
+
+    ``rows`` is read once now, and once more for each part.
+    """
+    sizes = rows.groupBy(key).count()
+    large_keys = materialize(sizes.where(F.col("count") > limit).select(key))
+    return SizeSplit(
+        join_lookup(rows, large_keys, key, "left_anti", spread_by),
+        join_lookup(rows, large_keys, key, "left_semi", spread_by),
+        large_keys,
+    )

@@ -26,8 +26,7 @@ def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 
 def by_slice(sliced: DataFrame) -> DataFrame:
     """Each slice in a partition of its own. Hashing the numbers would pile several into one."""
-    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartitionById(partitions, SLICE)
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), SLICE)
 
 
 def with_row_number(

@@ -118,7 +118,8 @@ def statistic_rows(
 
     def entry(column: str, statistic: str) -> tuple[str, ...]:
         name = _statistic_name(column, statistic)
-        number, time = ("NULL", quoted(name)) if types[name] == TIMESTAMP else (quoted(name), "NULL")
+        figure = quoted(name)
+        number, time = ("NULL", figure) if types[name] == TIMESTAMP else (figure, "NULL")
         values = (f"double({number})", f"CAST({time} AS {TIMESTAMP})")
         return (text_literal(column), text_literal(statistic), *values)
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import quoted, text_literal
-from patronage.operators.joins import join_null_safe
-from patronage.operators.ordering import SLICE, range_slices
+from patronage.operators.joins import broadcast_if_small, join_null_safe
+from patronage.operators.ordering import SLICE, by_slice, range_slices
 from patronage.operators.reshape import aggregate_rows, feature_values, stack_rows, union_all
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -16,11 +16,32 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 def _quantile(probability: float) -> Column:
     position = f"{probability}D * (n_values - 1)"
-    below = f"min(IF(_up_to > floor({position}), value, NULL))"
-    above = f"min(IF(_up_to > ceil({position}), value, NULL))"
+    below = f"min(IF(_before + _in_slice > floor({position}), value, NULL))"
+    above = f"min(IF(_before + _in_slice > ceil({position}), value, NULL))"
     return F.expr(f"{below} + ({above} - {below}) * max({position} - floor({position}))")
 
 
+def _slice_totals(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and slice: the values in earlier slices, and the group's count and mean."""
+    slices = sliced.groupBy(*by, SLICE).agg(
+        F.expr("sum(_n) AS _n"),
+        F.expr("sum(_n * value) AS _sum"),
+        F.expr("min(value) AS _low"),
+        F.expr("max(value) AS _high"),
+    )
+    group = Window.partitionBy(*by)
+    mean = F.try_divide(F.sum("_sum").over(group), F.sum("_n").over(group))
+    # Held within the range, the mean of a constant is exact and its deviation is 0.
+    held = F.least(F.greatest(mean, F.min("_low").over(group)), F.max("_high").over(group))
+    return slices.select(
+        *by,
+        SLICE,
+        (F.sum("_n").over(group.orderBy(SLICE)) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(group).alias("n_values"),
+        held.alias("mean"),
+    )
+
+
 def describe(
     values: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
@@ -32,29 +53,11 @@ def describe(
     """
     counts = values.groupBy(*by, "value").agg(F.expr("count(value) AS _n"))
     sliced = range_slices(counts, [*by, "value"])
-
-    group = Window.partitionBy(*by)
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-    slices = sliced.groupBy(*by, SLICE).agg(
-        F.expr("sum(_n) AS _n"),
-        F.expr("sum(_n * value) AS _sum"),
-        F.expr("min(value) AS minimum"),
-        F.expr("max(value) AS maximum"),
-    )
-    mean = F.try_divide(F.sum("_sum").over(group), F.sum("_n").over(group))
-    low, high = F.min("minimum").over(group), F.max("maximum").over(group)
-    totals = slices.select(
-        *by,
-        SLICE,
-        (F.sum("_n").over(group.orderBy(SLICE).rowsBetween(*so_far)) - F.col("_n")).alias("_before"),
-        F.sum("_n").over(group).alias("n_values"),
-        # Held within the range, the mean of a constant is exact and its deviation is 0.
-        F.least(F.greatest(mean, low), high).alias("mean"),
-    )
-
-    in_slice = Window.partitionBy(*by, SLICE).orderBy("value").rowsBetween(*so_far)
-    ranked = join_null_safe(sliced, totals, [*by, SLICE]).withColumn(
-        "_up_to", F.col("_before") + F.sum("_n").over(in_slice)
+    running = F.sum("_n").over(Window.partitionBy(*by, SLICE).orderBy("value"))
+    ranked = join_null_safe(
+        by_slice(sliced).withColumn("_in_slice", running),
+        broadcast_if_small(_slice_totals(sliced, by)),
+        [*by, SLICE],
     )
     variance = "try_divide(sum(_n * (value - mean) * (value - mean)), max(n_values) - 1)"
     return ranked.groupBy(*by).agg(
@@ -117,7 +120,10 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         )
         .selectExpr("*", "explode(array_distinct(array(array(i, j), array(j, i)))) AS pair")
         .selectExpr(
-            f"{names}[pair[0]] AS feature_x", f"{names}[pair[1]] AS feature_y", "n_pairs", "pearson_r"
+            f"{names}[pair[0]] AS feature_x",
+            f"{names}[pair[1]] AS feature_y",
+            "n_pairs",
+            "pearson_r",
         )
     )
 

@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and the folder of a shop's tables, and gives a DataFrame.
+"""Ready-made queries. Each takes a session and the folder of a shop's tables and gives a DataFrame.
 
 A query that runs a job publishes into a new warehouse in the scratch space, and returns what it
 published. Use :mod:`patronage.jobs` or the command line to publish to a place of your choice.

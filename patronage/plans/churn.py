@@ -1,6 +1,6 @@
 """Flagging churn, tuning and testing the rule, and learned alternatives to it."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +9,8 @@ from patronage.ml.outliers import with_outlier_scores
 from patronage.ml.propensity import repurchase_chances
 from patronage.ml.regression import cross_validate, gap_examples
 from patronage.operators import churn
-from patronage.operators.cohorts import acquisition_outcomes
+from patronage.operators.churn import Clock
+from patronage.operators.cohorts import acquisition_outcomes, statuses_by_tier
 from patronage.operators.histograms import density_grid
 from patronage.plans import inputs
 from patronage.sources.scratch import materialize
@@ -23,13 +24,18 @@ SCATTER_PLOTS = (
 )
 
 
-def churn_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag every stored customer as active, churned or inactive, as of the latest order."""
-    table = inputs.published_customers(Shop(spark, data_dir), inputs.new_warehouse(spark))
-    update_churn_flags(table, "latest_order")
+def churn_status(spark: SparkSession, data_dir: str, clock: Clock = "latest_order") -> DataFrame:
+    """Flag every stored customer as active, churned or inactive by their own buying rhythm."""
+    table = inputs.published_customers(Shop(spark, data_dir), inputs.warehouse_at(spark))
+    update_churn_flags(table, clock)
     return table.read().select("id", *inputs.RHYTHM_COLUMNS, "inactive_days", "lifetime_status")
 
 
+def churn_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many one-off and repeat buyers are active or churned, and how many never ordered."""
+    return statuses_by_tier(inputs.flagged_customers(Shop(spark, data_dir)))
+
+
 def churn_limit_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most and the ten least frequent personal limits among repeat buyers."""
     buyers = inputs.customers(Shop(spark, data_dir), inputs.RHYTHM_COLUMNS, min_orders=2)
@@ -71,9 +77,11 @@ def monthly_churn_history(
     return churn.monthly_history(inputs.orders(Shop(spark, data_dir)), first, last)
 
 
-def churn_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_rule_backtest(
+    spark: SparkSession, data_dir: str, cutoff: datetime = inputs.CUTOFF
+) -> DataFrame:
     """How many of those flagged, and not flagged, at the cutoff ordered again within a year."""
-    return churn.backtest(inputs.orders(Shop(spark, data_dir)), inputs.CUTOFF)
+    return churn.backtest(inputs.orders(Shop(spark, data_dir)), cutoff)
 
 
 def next_gap_regression(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
@@ -82,10 +90,12 @@ def next_gap_regression(spark: SparkSession, data_dir: str, n_folds: int = 5) ->
     return cross_validate(examples, ["previous", "mean"], n_folds)
 
 
-def repurchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def repurchase_propensity(
+    spark: SparkSession, data_dir: str, cutoff: datetime = inputs.CUTOFF
+) -> DataFrame:
     """Each buyer's learned chance, at the cutoff, of ordering within a year, and the outcome."""
     orders = materialize(inputs.orders(Shop(spark, data_dir)).select("email", "created_at"))
-    return repurchase_chances(orders, inputs.CUTOFF)
+    return repurchase_chances(orders, cutoff)
 
 
 def rhythm_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

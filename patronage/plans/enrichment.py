@@ -1,13 +1,15 @@
 """Building, updating and exporting the item and customer tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.jobs import changes, enrich, export
 from patronage.jobs.refresh import full_refresh
-from patronage.operators.accounts import customer_ids, merge_accounts
+from patronage.operators.accounts import merge_accounts
 from patronage.operators.customers import category_spend
-from patronage.operators.history import history_entries, history_pieces
+from patronage.operators.history import history_entries
 from patronage.operators.rhythm import order_sequence
 from patronage.plans import inputs
 from patronage.schemas import ITEM_CHANGES, ITEMS, LABEL_COLUMNS
@@ -17,24 +19,24 @@ from patronage.sources.shop import Shop
 
 def order_items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every unit sold with cleaned product, warehouse and buyer attributes."""
-    return enrich.publish_items(Shop(spark, data_dir), inputs.new_warehouse(spark)).read()
+    return enrich.publish_items(Shop(spark, data_dir), inputs.warehouse_at(spark)).read()
 
 
-def users_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def users_enriched(spark: SparkSession, data_dir: str, as_of: datetime = inputs.AS_OF) -> DataFrame:
     """Publish one customer per email with rhythm, order value, category preference and history."""
     shop = Shop(spark, data_dir)
-    table = inputs.published_customers(shop, inputs.new_warehouse(spark), histories=True)
+    bought = inputs.purchases(shop, products=True)
+    table = enrich.publish_customers(shop.accounts, bought, inputs.warehouse_at(spark), as_of)
     return table.read().drop(*LABEL_COLUMNS)
 
 
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each customer's purchases as an ordered nested list, and give it entry by entry."""
-    shop = Shop(spark, data_dir)
-    table = enrich.history_table(inputs.new_warehouse(spark))
+    shop, warehouse = Shop(spark, data_dir), inputs.warehouse_at(spark)
     purchases = inputs.purchases(shop, products=True).select(*enrich.PURCHASE_COLUMNS)
     with materialized(purchases) as bought:
-        table.replace(history_pieces(bought, customer_ids(shop.accounts)))
-    return history_entries(table.read())
+        enrich.publish_histories(shop.accounts, bought, warehouse)
+    return history_entries(enrich.history_table(warehouse).read())
 
 
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +49,11 @@ def customer_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_spend(inputs.purchases(Shop(spark, data_dir), products=True))
 
 
-def customers_by_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_by_signup(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Publish all customers in order of their first sign-up, numbered from 1."""
-    table = inputs.new_warehouse(spark).table("customers_by_signup")
+    table = inputs.warehouse_at(spark, warehouse_dir).table("customers_by_signup")
     customers = merge_accounts(Shop(spark, data_dir).accounts)
     export.publish_by_signup(customers.select("id", "created_at"), table)
     return table.read()
@@ -57,7 +61,7 @@ def customers_by_signup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the enriched tables and the orders as CSV; give control totals of the files."""
-    shop, warehouse = Shop(spark, data_dir), inputs.new_warehouse(spark)
+    shop, warehouse = Shop(spark, data_dir), inputs.warehouse_at(spark)
     enrich.publish_items(shop, warehouse)
     enrich.rebuild_customers(shop, warehouse, inputs.AS_OF)
     return export.dashboard_totals(export.export_dashboard(warehouse, shop.orders))
@@ -65,7 +69,7 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from base tables to dashboard files; give the labelled customers."""
-    shop, warehouse = Shop(spark, data_dir), inputs.new_warehouse(spark)
+    shop, warehouse = Shop(spark, data_dir), inputs.warehouse_at(spark)
     full_refresh(shop, shop, warehouse, "latest_order", inputs.AS_OF)
     customers = enrich.customer_table(warehouse).read()
     return customers.select(
@@ -85,14 +89,14 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert later versions of items into a stored copy of the item table."""
     shop = Shop(spark, data_dir)
-    items = changes.tracked_items(shop, inputs.new_warehouse(spark))
+    items = changes.tracked_items(shop, inputs.warehouse_at(spark))
     changes.merge_changes(items, shop.read(ITEM_CHANGES))
     return items.read().select(*ITEMS.columns, "change_id", "outcome")
 
 
 def incremental_customer_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a stored customer table up to date by recomputing those whose items changed."""
-    shop, warehouse = Shop(spark, data_dir), inputs.new_warehouse(spark)
+    shop, warehouse = Shop(spark, data_dir), inputs.warehouse_at(spark)
     table = inputs.published_customers(shop, warehouse)
     refreshed = changes.refresh_customers(shop, warehouse, shop.read(ITEM_CHANGES))
     marked = table.read().join(refreshed.withColumn("refreshed", F.lit(True)), "id", "left")

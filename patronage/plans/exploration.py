@@ -69,7 +69,7 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     features = [name for _, _, names in HISTOGRAMS for name in names]
     buyers = inputs.flagged_customers(Shop(spark, data_dir), features, min_orders=2)
     entries = [
-        (str(least), text_literal(name), str(bins), f"double(IF(n_orders >= {least}, {name}, NULL))")
+        (str(least), text_literal(name), str(bins), f"IF(n_orders < {least}, NULL, double({name}))")
         for least, bins, names in HISTOGRAMS
         for name in names
     ]

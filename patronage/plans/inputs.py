@@ -20,7 +20,7 @@ from patronage.operators.customers import (
 )
 from patronage.operators.items import stock_units, with_product_attributes
 from patronage.operators.rhythm import order_rollup
-from patronage.schemas import SEGMENT_MODELS
+from patronage.schemas import CUSTOMERS, SEGMENT_MODELS
 from patronage.sources.scratch import materialize, scratch_folder
 from patronage.sources.shop import Shop, Warehouse
 from patronage.sources.tables import Table
@@ -32,8 +32,9 @@ CUTOFF = datetime(2024, 1, 1)
 RHYTHM_COLUMNS = ("n_orders", "last_order_timestamp", "avg_days_to_order", "std_days_to_order")
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse").path)
+def warehouse_at(spark: SparkSession, path: str | None = None) -> Warehouse:
+    """The warehouse at ``path``, or else a new one in the scratch space."""
+    return Warehouse(spark, path or scratch_folder(spark, "warehouse").path)
 
 
 def units(shop: Shop) -> DataFrame:
@@ -63,13 +64,25 @@ def order_counts(shop: Shop, everyone: bool = False) -> DataFrame:
 
 
 def customers(shop: Shop, columns: Sequence[str], min_orders: int = 0) -> DataFrame:
-    """Columns of the customers with at least ``min_orders`` orders."""
+    """Columns of the customers with at least ``min_orders`` orders.
+
+    If the folder holds a published customer table with all of them, they are read from it.
+    """
+    wanted = dict.fromkeys(columns).keys()
+    if wanted <= set(CUSTOMERS.columns) and shop.has(CUSTOMERS):
+        return shop.read(CUSTOMERS).where(f"n_orders >= {min_orders}").select(*wanted)
+    return computed_customers(shop, shop.items, columns, min_orders)
+
+
+def computed_customers(
+    shop: Shop, items: DataFrame, columns: Sequence[str], min_orders: int = 0
+) -> DataFrame:
+    """:func:`customers` as ``items`` make them. Stock and accounts are joined only if needed."""
     wanted = dict.fromkeys(columns).keys()
-    rows = buyer_features(purchases(shop), AS_OF)
-    if min_orders > 1:
-        rows = rows.where(f"n_orders >= {min_orders}")
+    bought = customer_purchases(items, shop.accounts)
+    rows = buyer_features(bought, AS_OF).where(f"n_orders >= {min_orders}")
     if wanted & CATEGORY_COLUMNS:
-        rows = with_category_preference(rows, purchases(shop, products=True))
+        rows = with_category_preference(rows, with_product_attributes(bought, units(shop), items))
     if wanted & ACCOUNT_COLUMNS or not min_orders:
         rows = with_accounts(rows, shop.accounts, buyers_only=min_orders > 0)
     return rows.select(*wanted)
@@ -86,10 +99,10 @@ def flagged_customers(shop: Shop, columns: Sequence[str] = (), min_orders: int =
     return with_churn_status(everyone).where(f"n_orders >= {min_orders}")
 
 
-def published_customers(shop: Shop, warehouse: Warehouse, histories: bool = False) -> Table:
-    """The whole customer table, for the jobs that update it."""
+def published_customers(shop: Shop, warehouse: Warehouse) -> Table:
+    """The customer table, without histories, for the queries that go on to update it."""
     bought = purchases(shop, products=True)
-    return publish_customers(shop.accounts, bought, warehouse, AS_OF, histories)
+    return publish_customers(shop.accounts, bought, warehouse, AS_OF, histories=False)
 
 
 def saved_models(shop: Shop, names: Sequence[str] = tuple(SEGMENTATIONS)) -> list[SegmentModel]:

@@ -121,7 +121,12 @@ def grouped_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The costs of sold stock per department, category and brand with more than one unit."""
     profile = profiling.aggregates(
         Shop(spark, data_dir).inventory,
-        {"id": ["count"], "product_id": _DISTINCT, "cost": _SPREAD, "product_retail_price": ["avg"]},
+        statistics={
+            "id": ["count"],
+            "product_id": _DISTINCT,
+            "cost": _SPREAD,
+            "product_retail_price": ["avg"],
+        },
         by=["product_department", "product_category", "product_brand"],
         where="sold_at IS NOT NULL",
         having="count > 1",

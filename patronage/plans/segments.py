@@ -1,6 +1,7 @@
 """Scoring customers with the saved models, and what the segments then tell."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def _labelled(shop: Shop, columns: Sequence[str], min_orders: int = 0) -> DataFr
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored customer a loyalty and an order-value segment from the saved models."""
     shop = Shop(spark, data_dir)
-    table = inputs.published_customers(shop, inputs.new_warehouse(spark))
+    table = inputs.published_customers(shop, inputs.warehouse_at(spark))
     return update_segments(table, shop.read(SEGMENT_MODELS)).select(
         "id",
         "n_orders",
@@ -115,14 +116,17 @@ def segment_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.stratified_sample(buyers, SEGMENT_PAIR, SAMPLE_PER_STRATUM, SEED)
 
 
-def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_migration(
+    spark: SparkSession, data_dir: str, cutoff: datetime = inputs.CUTOFF
+) -> DataFrame:
     """How customers moved between loyalty segments since the cutoff."""
     shop = Shop(spark, data_dir)
     models = inputs.saved_models(shop, [LOYALTY.name])
-    earlier = shop.with_items(shop.items.where(F.col("created_at") < timestamp_literal(inputs.CUTOFF)))
+    columns = ["email", *inputs.scoring_columns(models)]
+    earlier = shop.items.where(F.col("created_at") < timestamp_literal(cutoff))
     return segments.migration(
-        before=_scored(earlier, models, ["email"], min_orders=1),
-        after=_scored(shop, models, ["email"], min_orders=0),
+        before=with_segments(inputs.computed_customers(shop, earlier, columns, 1), models),
+        after=with_segments(inputs.customers(shop, columns), models),
     )
 
 
@@ -139,10 +143,12 @@ def top_products_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.top_products(valid_items(shop.items), shop.accounts, segmented, shop.products)
 
 
-def retargeting_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def retargeting_audience(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Export churned repeat buyers for a win-back campaign, ranked by spend within segments."""
     shop = Shop(spark, data_dir)
     buyers = _labelled(shop, ["id", "email", "fav_category", "spend"], min_orders=2)
     audience = segments.win_back_audience(buyers, last_seen(shop.events, shop.accounts))
-    export_audience(audience, inputs.new_warehouse(spark))
+    export_audience(audience, inputs.warehouse_at(spark, warehouse_dir))
     return audience

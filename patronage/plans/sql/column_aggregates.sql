@@ -16,7 +16,8 @@ WITH wanted(table_name, statistics, names) AS (VALUES
     ('shop_orders', 'min max avg stddev', 'num_of_item')
 ), requests AS (
     SELECT table_name, column_name, statistic
-    FROM wanted, unnest(split(names, ' ')) c(column_name), unnest(split(statistics, ' ')) s(statistic)
+    FROM wanted, unnest(split(names, ' ')) c(column_name),
+         unnest(split(statistics, ' ')) s(statistic)
 ), cells AS (
     SELECT *, IF(kind IN ('INTEGER', 'DECIMAL(10,2)'), text, NULL)::DOUBLE AS number,
            IF(kind = 'TIMESTAMP', text, NULL)::TIMESTAMP AS moment

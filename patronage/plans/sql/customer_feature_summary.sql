@@ -11,5 +11,6 @@ WITH wanted AS (
 SELECT cohort, wanted.feature, count(value) AS n_values, avg(value) AS mean,
        round(stddev_samp(value), 9) AS std, min(value) AS minimum, quantile_cont(value, 0.25) AS q1,
        median(value) AS median, quantile_cont(value, 0.75) AS q3, max(value) AS maximum
-FROM wanted LEFT JOIN customer_feature_values v ON v.feature = wanted.feature AND orders >= min_orders
+FROM wanted
+LEFT JOIN customer_feature_values v ON v.feature = wanted.feature AND orders >= min_orders
 GROUP BY ALL

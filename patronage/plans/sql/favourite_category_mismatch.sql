@@ -3,7 +3,8 @@ WITH ranked AS (
     SELECT *,
            row_number() OVER (PARTITION BY email ORDER BY n_items DESC, category NULLS LAST)
                AS by_count,
-           row_number() OVER (PARTITION BY email ORDER BY spend DESC NULLS FIRST, category NULLS LAST)
+           row_number() OVER (PARTITION BY email
+                              ORDER BY spend DESC NULLS FIRST, category NULLS LAST)
                AS by_spend
     FROM customer_category_spend
 )

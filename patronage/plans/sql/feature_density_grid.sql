@@ -4,7 +4,8 @@ SELECT x.feature AS feature_x, y.feature AS feature_y, x.bin AS bin_x, y.bin AS
 FROM grid_bins x JOIN grid_bins y USING (id)
 WHERE list_contains(CASE x.feature
     WHEN 'n_orders' THEN ['avg_days_to_order', 'std_days_to_order', 'avg_order_items',
-                          'max_order_items', 'avg_item_value', 'max_item_value', 'fav_cat_purchases']
+                          'max_order_items', 'avg_item_value', 'max_item_value',
+                          'fav_cat_purchases']
     WHEN 'active_days' THEN ['inactive_days', 'avg_days_to_order', 'std_days_to_order']
     WHEN 'avg_days_to_order' THEN ['std_days_to_order']
     WHEN 'avg_order_items' THEN ['avg_item_value']

@@ -31,6 +31,7 @@ WITH bought AS (
 )
 SELECT id, coalesce(n, 0)::INT AS n_orders, first_order_timestamp, last_order_timestamp,
        avg_days_to_order, std_days_to_order, avg_item_value, avg_order_value, n_categories,
-       fav_category, email IN (SELECT email FROM shop_users JOIN owners ON id = user_id) AS refreshed
+       fav_category,
+       email IN (SELECT email FROM shop_users JOIN owners ON id = user_id) AS refreshed
 FROM merged_accounts
 LEFT JOIN rhythm USING (email) LEFT JOIN taste USING (email) LEFT JOIN favourite USING (email)

@@ -2,7 +2,8 @@
 WITH binned AS (
     SELECT model_name, id, segment, feature, position,
            least(49, coalesce(50 * (millionths - min(millionths) OVER same)
-                 // nullif(max(millionths) OVER same - min(millionths) OVER same, 0), 0))::INT AS bin
+                 // nullif(max(millionths) OVER same - min(millionths) OVER same, 0), 0))::INT
+               AS bin
     FROM cluster_members JOIN model_features USING (model_name)
     JOIN plotted_values USING (id, feature)
     WINDOW same AS (PARTITION BY model_name, feature)

@@ -9,6 +9,7 @@ WITH demand AS (
 )
 SELECT order_value_segment, category,
        (row_number() OVER (PARTITION BY order_value_segment, category
-                           ORDER BY n_customers DESC, n_items DESC, product_id))::INT AS product_rank,
+                           ORDER BY n_customers DESC, n_items DESC, product_id))::INT
+           AS product_rank,
        product_id, product_name, n_customers, n_items, revenue
 FROM demand QUALIFY product_rank <= 10

@@ -10,7 +10,7 @@ from patronage.streaming.churn import current_status
 
 
 def _caught_up(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> Table:
-    table = inputs.new_warehouse(spark).table(feed.__name__)
+    table = inputs.warehouse_at(spark).table(feed.__name__)
     feed(Shop(spark, data_dir), table, None).awaitTermination()
     return table
 

@@ -33,7 +33,8 @@ def robust_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat buyers' clustering features, centred on the median and scaled by the quartiles."""
     buyers = inputs.stored_repeat_buyers(Shop(spark, data_dir), ["id", *CLUSTERING_FEATURES])
     scaled = zip(CLUSTERING_FEATURES, fit_scaling(buyers, CLUSTERING_FEATURES).coordinates())
-    return buyers.select("id", *[F.round(value, 9).alias(f"{name}_scaled") for name, value in scaled])
+    rounded = [F.round(value, 9).alias(f"{name}_scaled") for name, value in scaled]
+    return buyers.select("id", *rounded)
 
 
 def order_value_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,9 @@ def order_value_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, data_dir: str, recipe: Segmentation) -> DataFrame:
-    buyers = inputs.stored_repeat_buyers(Shop(spark, data_dir), ["id", "n_orders", *recipe.features])
-    (model,) = train_models(buyers, [recipe], model_table(inputs.new_warehouse(spark)))
+    columns = ["id", "n_orders", *recipe.features]
+    buyers = inputs.stored_repeat_buyers(Shop(spark, data_dir), columns)
+    (model,) = train_models(buyers, [recipe], model_table(inputs.warehouse_at(spark)))
     centroids = ", ".join(
         f"array({', '.join(map(double_literal, centroid))})"
         for centroid in model.original_centroids()
@@ -77,7 +79,7 @@ def train_order_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both segmentations, then score everyone from the saved files."""
     customers = materialize(inputs.customers(Shop(spark, data_dir), ["id", *CLUSTERING_FEATURES]))
-    store = model_table(inputs.new_warehouse(spark))
+    store = model_table(inputs.warehouse_at(spark))
     models = train_models(customers, [LOYALTY, ORDER_VALUE], store)
     labels = [
         name

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.csv_fields import raw_fields, typed_value, unquoted
+from patronage.functions.csv_fields import field_texts, raw_fields, strict_value
 from patronage.operators.joins import join_lookup
 from patronage.schemas import CSV_RECORDS, TableSpec
 
@@ -48,16 +48,15 @@ def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
 
     ``verdict`` names what is wrong with the record taken by itself, and is null if nothing is.
     """
-    well_formed = f"size(_raw) = {len(spec.fields)} AND array_join(_raw, ',') = record_text"
     typed = {
-        field.name: typed_value(F.expr(f"_texts[{position}]"), field)
+        field.name: strict_value(F.expr(f"_texts[{position}]"), field)
         for position, field in enumerate(spec.fields)
     }
     return (
         without_headers(records)
         .where(F.col("target_table") == spec.name)
         .withColumn("_raw", raw_fields("record_text"))
-        .withColumn("_texts", F.when(F.expr(well_formed), F.transform("_raw", unquoted)))
+        .withColumn("_texts", field_texts("record_text", "_raw", len(spec.fields)))
         .withColumns(typed)
         .withColumn("verdict", F.expr(_own_verdict(spec)))
         .drop("_raw", "_texts")

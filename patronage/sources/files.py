@@ -33,6 +33,11 @@ class Location:
         system, path = self._hadoop()
         return system.getContentSummary(path).getLength()
 
+    def largest_file(self) -> int:
+        """The bytes in this file, or in the largest file in this folder."""
+        system, path = self._hadoop()
+        return max((status.getLen() for status in system.listStatus(path)), default=0)
+
     def modified_at(self) -> int:
         """When this file or folder last changed, in milliseconds since 1970."""
         system, path = self._hadoop()

@@ -1,7 +1,6 @@
 """The shop's input tables, and the warehouse into which jobs publish."""
 
 from collections.abc import Mapping
-from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -76,12 +75,6 @@ class Shop:
         self.register_views()
         return self.spark.sql(statement, args=dict(parameters or {}))
 
-    def with_items(self, items: DataFrame) -> "Shop":
-        """The same shop with other ``items``, such as those known at an earlier time."""
-        variant = copy(self)
-        variant.items = items
-        return variant
-
     @cached_property
     def centers(self) -> DataFrame:
         return self.read(schemas.CENTERS)

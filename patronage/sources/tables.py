@@ -171,7 +171,8 @@ class Table(Publication):
         """Replace the table by a function of itself, keeping its columns, types and notes."""
         before = self._published()
         stored = self.read(before.number)
-        return self.replace(change(stored).to(stored.schema), notes=before.notes | dict(notes or {}))
+        changed = change(stored).to(stored.schema)
+        return self.replace(changed, notes=before.notes | dict(notes or {}))
 
     def upsert(
         self,

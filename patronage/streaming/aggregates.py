@@ -23,6 +23,8 @@ def keep_merged_accounts(
     return _keep_groups(merge_accounts(accounts), "email", table, interval)
 
 
-def keep_daily_status(items: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+def keep_daily_status(
+    items: DataFrame, table: Table, interval: str | None = None
+) -> StreamingQuery:
     """Keep each day's sales, cancellations and returns from a stream of items."""
     return _keep_groups(daily_status(items), "sale_date", table, interval)

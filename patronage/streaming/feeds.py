@@ -45,5 +45,12 @@ def visits(shop: Shop, table: Table, interval: str | None = None) -> StreamingQu
 
 FEEDS: dict[str, Feed] = {
     feed.__name__: feed
-    for feed in (merged_accounts, daily_status, changed_items, delivered_items, buyer_rhythms, visits)
+    for feed in (
+        merged_accounts,
+        daily_status,
+        changed_items,
+        delivered_items,
+        buyer_rhythms,
+        visits,
+    )
 }

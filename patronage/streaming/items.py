@@ -1,4 +1,4 @@
-"""Streams that keep the winning version of each order item. The stored table is their only state."""
+"""Streams that keep the winning version of each order item. The stored table is their state."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery

@@ -1,7 +1,7 @@
 """Starting a stream whose batches are applied to published tables.
 
 No stream here has a watermark, because no row may be dropped for being late. After a stop Spark
-repeats the unfinished batch, so every job makes applying a batch twice the same as applying it once.
+repeats the unfinished batch, so in every job applying a batch twice is the same as once.
 """
 
 from collections.abc import Callable, Iterator, Mapping

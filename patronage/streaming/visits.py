@@ -17,7 +17,8 @@ def _first_copies(events: DataFrame) -> DataFrame:
     content = ", ".join(f"string({quoted(name)})" for name in events.columns if name != "id")
     digest = f"unhex(sha2(to_json(array({content})), 256)) AS digest"
     known = events.where("user_id IS NOT NULL")
-    return known.selectExpr("user_id", "created_at", "event_type", digest).dropDuplicates(["digest"])
+    slim = known.selectExpr("user_id", "created_at", "event_type", digest)
+    return slim.dropDuplicates(["digest"])
 
 
 def keep_visits(
@@ -26,7 +27,7 @@ def keep_visits(
     """Keep the visits of each known account, the unfinished last one included.
 
     Spark's session windows would need a watermark to emit anything, and would send all of an
-    account's events to one task. Here each batch is reduced to visits, and those are united with the
+    account's events to one task. Here each batch is reduced to visits, which are united with the
     stored visits of the same accounts, so that a late event can still join two of them.
     """
     single_events = event_visits(_first_copies(events))
@@ -37,7 +38,8 @@ def keep_visits(
             # Counts add up, so a batch that was applied just before a stop must not be again.
             if table.note("batch_id") == batch_id:
                 return
-            earlier = table.read().join(arrived.select("user_id").distinct(), "user_id", "left_semi")
+            visitors = arrived.select("user_id").distinct()
+            earlier = table.read().join(visitors, "user_id", "left_semi")
             united = unite_visits(earlier.unionByName(arrived), gap)
             table.upsert(united, ["user_id"], notes={"batch_id": batch_id})
 

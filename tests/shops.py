@@ -32,6 +32,7 @@ AWKWARD_TEXTS = [
     "back\\slash\\", "#hash", "it's", "Après 🧵", "x" * 300,
 ]
 GUEST_ID = 1
+HOUR = timedelta(hours=1)
 
 
 def write_rows(path: Path, spec: TableSpec, rows: Iterable[dict]) -> None:
@@ -161,8 +162,8 @@ def _items(rng: random.Random) -> Rows:
                         ["Complete"] * 8 + [None, "Cancelled", "Returned", "cancelled", "Returned "]
                     ),
                     "created_at": created,
-                    "shipped_at": rng.choice([None, created + timedelta(hours=rng.randint(-5, 50))]),
-                    "delivered_at": rng.choice([None, created + timedelta(hours=30)]),
+                    "shipped_at": rng.choice([None, created + HOUR * rng.randint(-5, 50)]),
+                    "delivered_at": rng.choice([None, created + HOUR * 30]),
                     "sale_price": None if buyer % 10 == 2 else _price(rng),
                 }
             )
@@ -172,7 +173,8 @@ def _items(rng: random.Random) -> Rows:
 def _orders(rng: random.Random, items: Rows) -> Rows:
     last_items = {item["order_id"]: item for item in items if item["order_id"] > 10}
     return [
-        item | {"order_id": number, "num_of_item": rng.choice([0, 1, 2]), "returned_at": _moment(rng)}
+        item
+        | {"order_id": number, "num_of_item": rng.choice([0, 1, 2]), "returned_at": _moment(rng)}
         for number, item in (last_items | dict.fromkeys(range(900, 905), items[0])).items()
     ]
 
@@ -242,7 +244,7 @@ def _records(rng: random.Random, tables: Mapping[TableSpec, Rows]) -> Rows:
 
 
 def awkward_tables(seed: int = 1) -> dict[TableSpec, Rows]:
-    """A shop full of nulls, ties, boundary times and dangling keys, with a third sold to a guest."""
+    """A shop full of nulls, ties, boundary times and dangling keys. A guest buys a third."""
     rng = random.Random(seed)
     items = _items(rng)
     tables = {

@@ -135,7 +135,8 @@ def test_silhouette_from_probes_is_close(spark):
     labels = brute_force.nearest(points, BLOB_CENTERS)
     scores = brute_force.silhouettes(points, labels)
     result = silhouette_of(spark, points, labels, probes=400)
-    assert result.per_cluster == pytest.approx([scores[labels == c].mean() for c in range(3)], abs=0.03)
+    by_cluster = [scores[labels == cluster].mean() for cluster in range(3)]
+    assert result.per_cluster == pytest.approx(by_cluster, abs=0.03)
     assert result.overall == pytest.approx(scores.mean(), abs=0.02)
 
 
@@ -178,7 +179,8 @@ def test_kmodes_settles(spark, n_rows, seed):
 
 
 def test_loyalty_clusters_are_named_by_orders_and_then_by_gap():
-    centroids = [(2, gap) for gap in (600, 50, 50, 50, 900, 300)] + [(n, 30) for n in (4, 9, 9, 5, 6)]
+    centroids = [(2, gap) for gap in (600, 50, 50, 50, 900, 300)]
+    centroids += [(orders, 30) for orders in (4, 9, 9, 5, 6)]
     names = LOYALTY.name_clusters(centroids)
     pace = [f"New Repeat Customer ({word} Days-to-Order)" for word in ("High", "Low", "Low", "Mid")]
     assert [names[cluster] for cluster in range(6)] == [*pace, pace[0], pace[0]]
@@ -201,7 +203,9 @@ def test_order_value_clusters_are_named_by_price_and_basket():
     ]
 
 
-MODEL = SegmentModel("side", PLANE, [[-1.0, 0.0], [1.0, 0.0], [0.1, 9.0]], {0: "Left", 1: "It's right"})
+MODEL = SegmentModel(
+    "side", PLANE, [[-1.0, 0.0], [1.0, 0.0], [0.1, 9.0]], {0: "Left", 1: "It's right"}
+)
 
 
 def test_scoring_breaks_ties_low_and_needs_no_shuffle(spark):

@@ -1,22 +1,44 @@
-"""Every query with an exact result, against its statement in plain SQL."""
+"""Every query with an exact result, against its statement in plain SQL.
+
+Each runs on the sample shop as it is, and on the awkward shop with the plans of a large cluster.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from patronage.plans.catalog import QUERIES
 from patronage.plans.cross_checks import cross_check_sql, has_cross_check
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import CLUSTER_LIKE, assert_matches_sql, physical_plan, settings
+
+SETTINGS = {"sample": {}, "awkward": CLUSTER_LIKE}
+UNWANTED_STEPS = ("Cartesian", "NestedLoopJoin", "EvalPython")
+
+
+def compare(spark, data_dir, values, name):
+    with settings(spark.newSession(), values) as session:
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, cross_check_sql(name), data_dir)
+        plan = physical_plan(result)
+    assert not [step for step in UNWANTED_STEPS if step in plan]
+
 
-EXACT_QUERIES = [name for name in QUERIES if has_cross_check(name)]
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, a few at a time: on small data one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(4)
 
+    def started(shop, name):
+        data_dir = request.getfixturevalue(f"{shop}_dir")
+        return pool.submit(compare, spark, data_dir, SETTINGS[shop], name)
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_sample_shop(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), cross_check_sql(name), sample_dir)
+    yield {(case["shop"], case["name"]): started(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_awkward_shop_with_shuffled_joins(cluster_like, awkward_dir, name):
-    result = QUERIES[name](cluster_like, awkward_dir)
-    assert_matches_sql(result, cross_check_sql(name), awkward_dir)
-    plan = physical_plan(result)
-    assert not [step for step in ("Cartesian", "NestedLoopJoin", "EvalPython") if step in plan]
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_cross_check(name)])
+@pytest.mark.parametrize("shop", SETTINGS)
+def test_query_equals_its_sql(comparisons, shop, name):
+    comparisons[shop, name].result()

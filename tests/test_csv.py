@@ -21,7 +21,7 @@ from patronage.sources.csv_files import read_csv, write_csv
 from patronage.sources.csv_records import parse_records
 from patronage.sources.shop import Shop
 from tests.shops import AWKWARD_TEXTS, awkward_tables, csv_line
-from tests.support import assert_rows, frame, sql_rows
+from tests.support import assert_rows, frame, settings, sql_rows
 
 SPEC = TableSpec(
     "things",
@@ -35,14 +35,18 @@ SPEC = TableSpec(
     ),
 )
 
+# Clocks in New York never showed this time.
+SKIPPED_HOUR = datetime(2021, 3, 14, 2, 30)
+LEAP_DAY = datetime(2024, 2, 29, microsecond=500_000)
+
 SOUND = {
     "1,,,,,": (1, None, None, None, None, None),
     '"007","","0.005",,17.0,-0.5': (7, "", Decimal("0.01"), None, 17, -0.5),
     '-1,"a,""\n",-0.005,,,': (-1, 'a,"\n', Decimal("-0.01"), None, None, None),
     "1,null,23.459999084472656,,,": (1, "null", Decimal("23.46"), None, None, None),
     "1,🧵🧵🧵🧵,99999999.994,,,": (1, "🧵🧵🧵🧵", Decimal("99999999.99"), None, None, None),
-    "1, \\ ,,2021-03-14 02:30:00+02:00,,": (1, " \\ ", None, datetime(2021, 3, 14, 2, 30), None, None),
-    "1,,,2024-02-29 00:00:00.5 UTC,,": (1, None, None, datetime(2024, 2, 29, 0, 0, 0, 500000), None, None),
+    "1, \\ ,,2021-03-14 02:30:00+02:00,,": (1, " \\ ", None, SKIPPED_HOUR, None, None),
+    "1,,,2024-02-29 00:00:00.5 UTC,,": (1, None, None, LEAP_DAY, None, None),
 }
 
 UNSOUND = {
@@ -109,11 +113,12 @@ def test_each_record_lands_in_its_table_or_the_quarantine_once(awkward, awkward_
 
 def test_written_files_read_back_unchanged(cluster_like, tmp_path):
     rows = [
-        {"id": n, "name": text, "seen": datetime(2021, 3, 14, 2, 30, 0, n), "ratio": 10.0 ** (n - 7)}
+        {"id": n, "name": text, "seen": SKIPPED_HOUR.replace(microsecond=n), "ratio": 10**n / 1e7}
         for n, text in enumerate(AWKWARD_TEXTS)
     ]
     write_csv(frame(cluster_like, SPEC, rows), str(tmp_path / "things"))
-    assert_rows(read_csv(cluster_like, str(tmp_path / "things"), SPEC), frame(cluster_like, SPEC, rows))
+    read_back = read_csv(cluster_like, str(tmp_path / "things"), SPEC)
+    assert_rows(read_back, frame(cluster_like, SPEC, rows))
 
 
 @pytest.fixture
@@ -153,11 +158,43 @@ def test_one_bad_record_keeps_all_tables_unpublished(delivery, warehouse, record
     assert not [path for path in Path(warehouse.path).rglob("*") if path.is_file()]
 
 
+@pytest.mark.parametrize("max_task_bytes", [10, 1000])
 @pytest.mark.parametrize("record", ["9,West,0", "9,West,0,0,0", '9,"West,0,0', '9,"We"st",0,0'])
-def test_a_malformed_record_fails_the_read(spark, tmp_path, record):
+def test_a_malformed_record_fails_the_read(spark, tmp_path, record, max_task_bytes):
     (tmp_path / "centers.csv").write_text(f"id,name,latitude,longitude\n{record}\n")
-    with pytest.raises(Exception, match="(?i)malformed|centers.csv"):
-        read_csv(spark, str(tmp_path / "centers.csv"), CENTERS).select("id").collect()
+    with pytest.raises(Exception, match="centers.csv"):
+        read_csv(spark, str(tmp_path), CENTERS, max_task_bytes).select("id").collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_read_in_blocks_that_cut_through_records(spark, tmp_path, line_end):
+    texts = [*AWKWARD_TEXTS, '"\n' * 400, "\n" * 700, "1,a,,,,\n2,b,,,,"] * 3
+    files = {
+        "large": [{"id": n, "name": text} for n, text in enumerate(texts)],
+        "small": [{"id": -1}],
+    }
+    for name, rows in files.items():
+        lines = [",".join(SPEC.columns), *(csv_line(SPEC, row) for row in rows), "", ""]
+        (tmp_path / f"{name}.csv").write_text(line_end.join(lines), encoding="utf-8", newline="")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert_rows(
+            read_csv(spark, str(tmp_path), SPEC, max_task_bytes=1000),
+            frame(spark, SPEC, files["large"] + files["small"]),
+        )
+
+
+def test_files_may_spell_values_as_other_systems_do(cluster_like, tmp_path):
+    lines = [
+        "header,is,skipped,,,",
+        "1,,2.345,2021-03-14 02:30:00+02:00,17.0,1e-3",
+        "2,,,2021-03-14 02:30:00 UTC,,",
+    ]
+    (tmp_path / "things.csv").write_text("\n".join(lines))
+    seen = SKIPPED_HOUR
+    assert_rows(
+        read_csv(cluster_like, str(tmp_path), SPEC),
+        [(1, None, Decimal("2.35"), seen, 17, 0.001), (2, None, None, seen, None, None)],
+    )
 
 
 def test_a_missing_file_is_named(tmp_path, warehouse):

@@ -108,9 +108,10 @@ def test_a_refresh_checks_schemas_before_it_writes(spark, tables, tmp_path, ware
     assert not Path(warehouse.path).exists()
 
 
-def test_items_with_a_repeated_id_are_not_published(shop, copied):
+def test_items_with_a_repeated_id_are_not_published(spark, tables, tmp_path, copied):
+    repeated = write_shop(tmp_path / "shop", tables | {ITEMS: tables[ITEMS] + tables[ITEMS][:1]})
     with pytest.raises(DataQualityError, match="1 rows with a repeated id"):
-        enrich.publish_items(shop.with_items(shop.items.union(shop.items.limit(1))), copied)
+        enrich.publish_items(Shop(spark, repeated), copied)
     assert enrich.item_table(copied).current().number == 1
 
 
@@ -128,6 +129,11 @@ def test_labelling_jobs_commute_and_touch_only_their_columns(shop, copied, finis
     assert_rows(table.read().drop(*touched), unlabelled.drop(*touched))
 
 
+def test_reports_on_a_warehouse_read_its_customer_table(spark, shop_dir, finished):
+    for name in ("churn_by_acquisition", "feature_correlations"):
+        assert_rows(QUERIES[name](spark, finished.path), sql_rows(shop_dir, name))
+
+
 def test_exported_files_hold_the_stored_rows(shop, finished):
     folder = export.dashboard(finished).folder()
     stored = [enrich.item_table(finished).read(), customers_of(finished), shop.orders]
@@ -136,10 +142,13 @@ def test_exported_files_hold_the_stored_rows(shop, finished):
 
 
 def test_another_reader_finds_whole_histories_in_the_export(shop_dir, finished):
+    def typed(entry):
+        return entry | {"created_at": datetime.fromisoformat(entry["created_at"])}
+
     folder = export.dashboard(finished).folder()
     continued = list(csv_rows(folder / export.HISTORY_CONTINUED.name))
     entries = [
-        (int(row["id"]), number, *list(entry.values())[:-1], datetime.fromisoformat(entry["created_at"]))
+        (int(row["id"]), number, *typed(entry).values())
         for row in [*csv_rows(folder / "users_enriched"), *continued]
         for number, entry in enumerate(
             json.loads(row["order_items"] or "[]"), int(row.get("first_entry_no", 1))
@@ -153,7 +162,7 @@ def test_an_audience_has_a_folder_per_segment_and_replaces_the_last(spark, wareh
     for segments in (["Gone"], ["Regular", "Devoted"]):
         rows = small_table(spark, list(enumerate(segments)), "id int, loyalty_segment string")
         export.export_audience(rows, warehouse)
-    folder = warehouse.export("audience").folder()
+    folder = export.audience(warehouse).folder()
     assert [name for name in folder.children() if "=" in name] == [
         "loyalty_segment=Devoted",
         "loyalty_segment=Regular",
@@ -218,7 +227,7 @@ def test_commands_take_a_shop_from_base_tables_to_labels(spark, awkward_dir, war
     cli.main(["flag-churn", *target, "--clock", "2030-01-01"])
     cli.main(["train", *target, *models])
     cli.main(["segment", *target, *models])
-    top = "SELECT lifetime_status, loyalty_segment FROM users_enriched ORDER BY n_orders DESC LIMIT 1"
+    top = "SELECT lifetime_status, loyalty_segment FROM users_enriched WHERE n_orders > 100"
     cli.main(["sql", top, "--data", warehouse.path])
     assert "Churned|High-Frequency Loyal Customer" in capsys.readouterr().out
 

@@ -10,6 +10,8 @@ from patronage.ml.outliers import with_outlier_scores
 from patronage.ml.propensity import repurchase_chances
 from patronage.ml.regression import cross_validate
 from patronage.ml.segmentations import LOYALTY, ORDER_VALUE
+from patronage.operators.accounts import customer_purchases
+from patronage.operators.rhythm import order_rollup
 from patronage.plans import inputs
 from patronage.plans.catalog import QUERIES
 from patronage.sources.scratch import materialize, small_table
@@ -85,10 +87,11 @@ def test_sweep(spark, sample_dir, recipe):
 def test_retrain_and_rescore(spark, awkward_dir):
     rows = QUERIES["retrain_and_rescore"](spark, awkward_dir).collect()
     figures = "id, n_orders, n_orders > 1, n_orders > 1 AND avg_item_value IS NOT NULL"
-    assert_rows(
-        [(*row[:2], row.loyalty_cluster is not None, bool(row.order_value_segment)) for row in rows],
-        sql_rows(awkward_dir, "users_enriched", figures),
-    )
+    scored = [
+        (row.id, row.n_orders, row.loyalty_cluster is not None, bool(row.order_value_segment))
+        for row in rows
+    ]
+    assert_rows(scored, sql_rows(awkward_dir, "users_enriched", figures))
     assert all(row.trained_loyalty_cluster == row.loyalty_cluster for row in rows)
     assert all(row.trained_order_value_cluster == row.order_value_cluster for row in rows)
     tiers = {(row.n_orders, row.loyalty_segment) for row in rows if row.n_orders < 2}
@@ -99,14 +102,16 @@ def test_retrain_and_rescore(spark, awkward_dir):
 def test_refine_loyalty_centroids(spark, data_dir):
     loyalty = "WHERE model_name = 'loyalty' ORDER BY"
     points, first = saved_points(data_dir, "loyalty")
-    start, names = zip(*sql_rows(data_dir, "model_clusters", "centroid, segment", f"{loyalty} cluster"))
+    clusters = sql_rows(data_dir, "model_clusters", "centroid, segment", f"{loyalty} cluster")
+    start, names = zip(*clusters)
     scaling = sql_rows(data_dir, "model_features", "center, spread", f"{loyalty} position")
     center, spread = np.transpose(scaling)
     centroids, last = brute_force.lloyd(points, np.array(start))
+    members, newcomers = last.tolist(), last[last != first].tolist()
     assert_rows(
         QUERIES["refine_loyalty_centroids"](spark, data_dir),
         [
-            (c, names[c], int(sum(last == c)), int(sum(first[last == c] != c)), *at * spread + center)
+            (c, names[c], members.count(c), newcomers.count(c), *at * spread + center)
             for c, at in enumerate(centroids)
         ],
     )
@@ -161,7 +166,7 @@ def test_propensity_ranks_the_held_out_year_as_well_as_recency(spark, sample_dir
 
 def test_propensity_ignores_everything_from_the_cutoff_on(awkward):
     def chances(items):
-        orders = materialize(inputs.orders(awkward.with_items(items)))
+        orders = materialize(order_rollup(customer_purchases(items, awkward.accounts)))
         return repurchase_chances(orders, inputs.CUTOFF).drop("came_back")
 
     assert_rows(chances(awkward.items), chances(awkward.items.where("year(created_at) < 2024")))
@@ -209,8 +214,9 @@ def test_outliers_cannot_hide_each_other(spark):
     rows = [(False, *point) for point in crowd] + [(True, 0.0, 40.0)] * 60 + [(True, 0.0, 9.0)]
     table = small_table(spark, rows, "planted boolean, x double, y double")
     scored = with_outlier_scores(table, {"across": "x", "up": "y"})
+    verdict = ("is_outlier", "leading_signal")
     assert_rows(
-        scored.where("is_outlier OR planted").groupBy("planted", "is_outlier", "leading_signal").count(),
+        scored.where("is_outlier OR planted").groupBy("planted", *verdict).count(),
         [(True, True, "up", 61)],
     )
 

@@ -69,11 +69,13 @@ def test_bins_are_closed_on_the_left_and_a_constant_is_widened(spark):
 
 def test_density_grid_has_one_bin_for_a_constant_and_skips_nulls(spark):
     rows = small_table(spark, [(0, 3), (5, 3), (10, 3), (None, 3)], "x int, y int")
-    assert_rows(density_grid(rows, [("x", "y")], bins=2), [("x", "y", 0, 0, 1), ("x", "y", 1, 0, 2)])
+    cells = density_grid(rows, [("x", "y")], bins=2)
+    assert_rows(cells, [("x", "y", 0, 0, 1), ("x", "y", 1, 0, 2)])
 
 
 def test_correlations_are_pairwise_and_null_for_a_constant(spark):
-    rows = small_table(spark, [(1, 6, 0.1), (2, 4, 0.1), (3, 2, 0.1), (9, None, 7.0)], "a int, b int, c double")
+    values = [(1, 6, 0.1), (2, 4, 0.1), (3, 2, 0.1), (9, None, 7.0)]
+    rows = small_table(spark, values, "a int, b int, c double")
     matrix = {row[:2]: row[2:] for row in rows_of(correlations(rows, ["a", "b", "c"]))}
     assert matrix["a", "b"] == matrix["b", "a"] == (3, -1.0)
     assert matrix["b", "c"] == (3, None)
@@ -85,7 +87,8 @@ def test_fixed_reports_keep_their_rows_without_input(spark):
     assert_rows(tier_sizes(nobody), [(tier, 0, None) for tier in ("never", "one_off", "repeat")])
     assert_rows(frequent_buyer_shares(nobody), [(3, 0, 0, None), (5, 0, 0, None)])
     assert_rows(correlations(nobody, ["age"]), [("age", "age", 0, None)])
-    assert_rows(describe_cohorts(nobody, ["age"], {"all": "true"}), [("all", "age", *described([]))])
+    summary = describe_cohorts(nobody, ["age"], {"all": "true"})
+    assert_rows(summary, [("all", "age", *described([]))])
     assert_rows(profiling.count_nulls(nobody, ["age"]), [("age", 0, 0)])
 
 
@@ -112,7 +115,8 @@ def test_duplicate_rows_come_whole(prices):
     assert_rows(profiling.duplicate_rows(prices, "brand"), prices.where("brand = 'a'"))
 
 
-def test_sequences_survive_the_shortening_of_long_histories(cluster_like):
+@pytest.mark.parametrize("long_history", [1, 6])
+def test_sequences_survive_the_thinning_of_long_histories(cluster_like, long_history):
     rng = random.Random(5)
     shelves = [["a", "b"], ["a", "b", "c", None], ["d", "a"], ["e"], [None]]
     histories = [
@@ -138,7 +142,7 @@ def test_sequences_survive_the_shortening_of_long_histories(cluster_like):
     )
     ddl = "email string, order_id long, created_at long, product_category string"
     assert_rows(
-        frequent_sequences(small_table(cluster_like, rows, ddl)),
+        frequent_sequences(small_table(cluster_like, rows, ddl), long_history=long_history),
         [(*sequence, n, n / len(histories)) for sequence, n in supporters.items() if n >= 2],
     )
 
@@ -152,7 +156,8 @@ def test_distinct_estimates_of_many_values(spark):
 
 def test_frequent_values_among_many_rare_ones(spark):
     value = "CASE WHEN id < 600 THEN -1 WHEN id < 890 THEN -2 WHEN id < 300000 THEN id END AS value"
-    (found,) = profiling.frequent_values(spark.range(600_000).selectExpr(value), ["value"]).collect()
+    rows = spark.range(600_000).selectExpr(value)
+    (found,) = profiling.frequent_values(rows, ["value"]).collect()
     assert (found.value_text, found.n_values) == ("-1", 300_000)
     assert found.count_estimate == pytest.approx(600, abs=150)
 
@@ -172,7 +177,8 @@ def test_trailing_buyers_count_each_once_and_forget_after_a_year(spark):
 
 
 def test_approx_distinct_profile(spark, sample_dir):
-    profile, exact = rows_of(QUERIES["approx_distinct_profile"](spark, sample_dir)), duck(sample_dir)
+    profile = rows_of(QUERIES["approx_distinct_profile"](spark, sample_dir))
+    exact = duck(sample_dir)
     assert len(profile) == sum(len(spec.fields) for spec in LARGE_TABLES)
     for table, column, n_values, estimate in profile:
         counts = f"SELECT count({column}), count(DISTINCT {column}) FROM {table}"
@@ -201,7 +207,8 @@ def test_approx_feature_quartiles(spark, sample_dir):
     for feature, quartile, n_values, estimate in result:
         values = np.array([value for name, value in known if name == feature and value is not None])
         assert n_values == len(values)
-        assert (values < estimate).mean() - 0.01 <= quartile / 4 <= (values <= estimate).mean() + 0.01
+        assert (values < estimate).mean() <= quartile / 4 + 0.01
+        assert (values <= estimate).mean() >= quartile / 4 - 0.01
 
 
 def test_approx_active_customers(spark, sample_dir):
