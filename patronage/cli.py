@@ -106,6 +106,13 @@ def _train(spark: SparkSession, args: Arguments) -> None:
     train.train_models(customers, [SEGMENTATIONS[name] for name in args.names], store, args.seed)
 
 
+@_command("refine", "--warehouse", "--models", "--names")
+def _refine(spark: SparkSession, args: Arguments) -> None:
+    """Adapt trained models to the stored customers, keeping their clusters and names."""
+    customers = enrich.customer_table(Warehouse(spark, args.warehouse)).read()
+    train.refine_models(customers, args.names, train.model_table(Warehouse(spark, args.models)))
+
+
 @_command("segment", "--warehouse", "--models", "--names")
 def _segment(spark: SparkSession, args: Arguments) -> None:
     """Set the segments of the stored customers from saved models."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from patronage.ml.kmeans import SEED
 from patronage.ml.model import ModelError, SegmentModel, load_models, models_table
-from patronage.ml.segmentations import Segmentation
+from patronage.ml.segmentations import Segmentation, refine_model
 from patronage.operators.cohorts import repeat_buyers
 from patronage.operators.segments import with_segments
 from patronage.schemas import SEGMENT_MODELS
@@ -54,3 +54,12 @@ def train_models(
     models = map_concurrently(store.spark, lambda recipe: recipe.train(buyers, seed), recipes)
     save_models(buyers, models, store)
     return models
+
+
+def refine_models(customers: DataFrame, names: Sequence[str], store: Table) -> list[SegmentModel]:
+    """Adapt saved models to today's buyers. Unlike training, it keeps their clusters and names."""
+    buyers = repeat_buyers(customers)
+    saved = load_models(store.read(), names)
+    models = map_concurrently(store.spark, lambda model: refine_model(buyers, model)[0], saved)
+    save_models(buyers, models, store)
+    return models

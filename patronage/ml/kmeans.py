@@ -22,8 +22,8 @@ MAX_ITERATIONS = 300
 TOLERANCE = 0.01
 
 # Seeding draws this many candidates in each of its passes, and tries this many starts on them.
-CANDIDATES_PER_PASS = 200
-SEEDING_PASSES = 3
+CANDIDATES_PER_PASS = 400
+SEEDING_PASSES = 2
 STARTS = 10
 
 

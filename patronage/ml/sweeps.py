@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
@@ -23,6 +24,11 @@ from patronage.sources.scratch import small_table
 Trial = tuple[type[Estimator], Mapping[str, object]]
 
 
+def grid(method: type[Estimator], **choices: Sequence[object]) -> list[Trial]:
+    """A trial of the method for every combination of the choices: ``grid(KMeans, k=[4, 8])``."""
+    return [(method, dict(zip(choices, chosen))) for chosen in product(*choices.values())]
+
+
 def sweep_kmeans(
     rows: DataFrame, space: FeatureSpace, cluster_counts: Sequence[int], seed: int = SEED
 ) -> DataFrame:

@@ -14,8 +14,10 @@ from patronage.sources.scratch import materialize
 # to adaptive query execution.
 HOT_SHARE = 0.005
 
-# The share of rows inspected for hot keys. It affects the balance of a join, never its result.
+# Hot keys are sought in this share of the rows, or in the rows of this many bytes if they are
+# fewer. The choice affects the balance of a join, never its result.
 INSPECTED_SHARE = 0.05
+INSPECTED_BYTES = 2**25
 
 # Hot keys are cut finer than the shuffle partitions, so that hashing evens the pieces out.
 PIECES_PER_PARTITION = 8
@@ -41,20 +43,24 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
-    """The estimated share of the rows that each hot key holds, by the key's ``xxhash64``."""
-    limit = round(1 / HOT_SHARE)
-    inspected = rows.select(F.xxhash64(*on).alias("key")).sample(INSPECTED_SHARE, seed=0)
-    total, top = inspected.selectExpr("count(*)", f"approx_top_k(key, {limit})").first()
-    return {key: count / total for key, count in top if count > max(1, HOT_SHARE * total)}
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of all the files from which ``rows`` are computed."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
 
 
-def _reads_little(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` together are within the broadcast threshold."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+def _fits_broadcast(rows: DataFrame) -> bool:
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return _source_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
+    """The estimated share of the rows that each hot key holds, by the key's ``xxhash64``."""
+    share = min(INSPECTED_SHARE, INSPECTED_BYTES / max(_source_bytes(rows), 1))
+    inspected = rows.select(*on).sample(share, seed=0).select(F.xxhash64(*on).alias("key"))
+    commonest = f"approx_top_k(key, {round(1 / HOT_SHARE)})"
+    total, top = inspected.selectExpr("count(*)", commonest).first()
+    return {key: count / total for key, count in top if count > max(1, HOT_SHARE * total)}
 
 
 def join_lookup(
@@ -77,7 +83,7 @@ def join_lookup(
     hot keys as ``rows`` that is cheaper to scan.
     """
     on = [on] if isinstance(on, str) else list(on)
-    shares = {} if _reads_little(lookup) else hot_keys(rows if inspect is None else inspect, on)
+    shares = {} if _fits_broadcast(lookup) else hot_keys(rows if inspect is None else inspect, on)
     if not shares:
         return rows.join(lookup, on, how)
 

@@ -10,13 +10,15 @@ from patronage.functions import ColumnOrName, as_column, quoted, text_literal
 from patronage.functions.times import epoch_seconds
 from patronage.operators.joins import join_lookup
 from patronage.operators.ordering import select_where
-from patronage.operators.reshape import aggregate_rows, stack_rows, union_all
+from patronage.operators.reshape import aggregate_rows, stack_rows, union_all, with_blank_row
 from patronage.schemas import TIMESTAMP
 from patronage.sources.scratch import materialize
 
 # Statistics by column, such as {"age": ["min", "max"], "email": ["count_distinct"]}.
 Statistics = Mapping[str, Sequence[str]]
 
+_SKETCH_MERGERS = 512
+
 
 def by_table(profiles: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """The profiles of several tables in one, told apart by a leading column."""
@@ -163,15 +165,40 @@ def duplicate_rows(rows: DataFrame, key: str) -> DataFrame:
     return join_lookup(rows, repeated, key, "left_semi", rows.columns[0]).select(*rows.columns)
 
 
+def _sketches(rows: DataFrame, columns: Sequence[str], build: str, merge: str) -> DataFrame:
+    """Per column, its ``n_values`` and a ``summary``: ``merge`` of the sketches from ``build``.
+
+    Both are SQL aggregates of ``{c}``. Every scan task gives a sketch, and merging them in two
+    levels keeps one task from receiving them all.
+    """
+    partial = (
+        with_blank_row(rows)
+        .groupBy(F.expr(f"spark_partition_id() % {_SKETCH_MERGERS}"))
+        .agg(
+            *[F.expr(f"count({quoted(name)}) AS n{i}") for i, name in enumerate(columns)],
+            *[F.expr(f"{build.format(c=quoted(name))} AS s{i}") for i, name in enumerate(columns)],
+        )
+    )
+    entries = [(text_literal(name), f"n{i}", f"s{i}") for i, name in enumerate(columns)]
+    return (
+        stack_rows(partial, ["column_name", "n", "sketch"], entries)
+        .groupBy("column_name")
+        .agg(F.expr("sum(n) AS n_values"), F.expr(f"{merge.format(c='sketch')} AS summary"))
+    )
+
+
 def distinct_estimates(rows: DataFrame, precision: int = 14) -> DataFrame:
     """Each column's number of values, and of distinct ones by a HyperLogLog sketch.
 
     The standard error is ``1.04 / sqrt(2 ** precision)``: 0.8% by default. Values are hashed first,
     because the sketch takes only a few types and would skip empty text.
     """
-    sketch = f"hll_sketch_agg(nvl2({{c}}, xxhash64({{c}}), NULL), {precision})"
-    estimate = f"least(hll_sketch_estimate({sketch}), count({{c}}))"
-    return per_column(rows, f"count({{c}}) AS n_values, {estimate} AS distinct_estimate")
+    return _sketches(
+        rows,
+        rows.columns,
+        build=f"hll_sketch_agg(nvl2({{c}}, xxhash64({{c}}), NULL), {precision})",
+        merge="hll_sketch_estimate(hll_union_agg({c}))",
+    ).selectExpr("column_name", "n_values", "least(summary, n_values) AS distinct_estimate")
 
 
 def frequent_values(
@@ -183,12 +210,16 @@ def frequent_values(
     and none below ``share - 2 * error`` is reported.
     """
     # The sketch's error is at most 3.5 / size. Null is tracked too and takes one place.
-    size, places = math.ceil(3.5 / error), math.ceil(1 / (share - 2 * error)) + 1
-    top = f"approx_top_k({{c}}, {places}, {max(size, places)})"
-    as_text = f"CAST({top} AS array<struct<value_text: string, count_estimate: bigint>>)"
+    places = math.ceil(1 / (share - 2 * error)) + 1
+    size = max(math.ceil(3.5 / error), places)
+    tops = _sketches(
+        rows,
+        columns,
+        build=f"approx_top_k_accumulate(string({{c}}), {size})",
+        merge=f"approx_top_k_estimate(approx_top_k_combine({{c}}, {size}), {places})",
+    )
     return (
-        per_column(rows, f"count({{c}}) AS n_values, {as_text} AS top", columns)
-        .selectExpr("column_name", "n_values", "inline(top)")
+        tops.selectExpr("*", "inline(summary) AS (value_text, count_estimate)")
         .where(f"value_text IS NOT NULL AND count_estimate >= {share - error}D * n_values")
         .select("column_name", "value_text", "n_values", "count_estimate")
     )

@@ -16,6 +16,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """``rows`` and a row of nulls, which counts for nothing but lets groups exist without input."""
+    return union_all([rows, rows.sparkSession.range(1, numPartitions=1).select()])
+
+
 def stack_rows(
     rows: DataFrame,
     names: Sequence[str],

@@ -105,11 +105,11 @@ def carts_left_behind(
         .selectExpr("session_id", "cart.user_id", "cart.created_at AS cart_at")
     )
     emails = accounts.selectExpr("id AS user_id", "email")
-    known = join_lookup(open_carts, emails, "user_id", spread_by="session_id")
+    known = materialize(join_lookup(open_carts, emails, "user_id", spread_by="session_id"))
 
     views = tracked.where("event_type = 'product'").select("session_id", "created_at", "id", "uri")
     last_views = (
-        join_lookup(views, open_carts.select("session_id", "cart_at"), "session_id")
+        join_lookup(views, known.select("session_id", "cart_at"), "session_id")
         .where("created_at <= cart_at")
         .groupBy("session_id")
         .agg(F.expr("max_by(uri, struct(created_at, id)) AS product_uri"))

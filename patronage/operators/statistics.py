@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronage.functions import quoted, text_literal
 from patronage.operators.joins import broadcast_if_small, join_null_safe
 from patronage.operators.ordering import SLICE, by_slice, range_slices
-from patronage.operators.reshape import aggregate_rows, feature_values, stack_rows, union_all
+from patronage.operators.reshape import aggregate_rows, feature_values, stack_rows, with_blank_row
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -81,7 +81,7 @@ def describe_features(
 
 
 def approximate_quartiles(
-    rows: DataFrame, features: Sequence[str], accuracy: int = 2000
+    rows: DataFrame, features: Sequence[str], accuracy: int = 1000
 ) -> DataFrame:
     """``n_values``, ``q1``, ``median`` and ``q3`` per feature from fixed-size sketches.
 
@@ -106,12 +106,10 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         (str(i), str(j), f"double({quoted(features[i])})", f"double({quoted(features[j])})")
         for i, j in combinations_with_replacement(range(len(features)), 2)
     ]
-    # A row of nulls counts for nothing, but makes every pair appear even without input.
-    padded = union_all([rows.select(*features), rows.sparkSession.range(0, 1, 1, 1).select()])
     r = "regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x))"
     names = f"array({', '.join(map(text_literal, features))})"
     return (
-        stack_rows(padded, ["i", "j", "x", "y"], pairs)
+        stack_rows(with_blank_row(rows), ["i", "j", "x", "y"], pairs)
         .selectExpr("i", "j", "nvl2(y, x, NULL) AS x", "nvl2(x, y, NULL) AS y")
         .groupBy("i", "j")
         .agg(

@@ -1,5 +1,7 @@
 """Preparing features, searching settings and training the segmentation models."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,7 @@ from patronage.ml.segmentations import (
     refine_model,
 )
 from patronage.ml.space import fit_scaling
-from patronage.ml.sweeps import sweep_estimators, sweep_kmeans, sweep_kmodes
-from patronage.operators.reshape import union_all
+from patronage.ml.sweeps import Trial, grid, sweep_estimators, sweep_kmeans, sweep_kmodes
 from patronage.plans import inputs
 from patronage.session import run_concurrently
 from patronage.sources.scratch import materialize
@@ -26,6 +27,10 @@ from patronage.sources.shop import Shop
 
 SWEPT_CLUSTER_COUNTS = range(2, 21)
 COMPARED_CLUSTER_COUNTS = (4, 8)
+COMPARED_TRIALS = (
+    *grid(KMeans, k=COMPARED_CLUSTER_COUNTS, initMode=["k-means||", "random"]),
+    *grid(BisectingKMeans, k=COMPARED_CLUSTER_COUNTS),
+)
 TASTE_CLUSTERS = 8
 
 
@@ -113,20 +118,22 @@ def order_value_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _swept(spark, data_dir, ORDER_VALUE)
 
 
-def custom_clustering_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare clustering methods and settings: two on the numeric features, k-modes on taste."""
+def custom_clustering_sweep(
+    spark: SparkSession, data_dir: str, trials: Sequence[Trial] = COMPARED_TRIALS
+) -> DataFrame:
+    """Compare clustering methods and settings: ``trials`` on numeric features, k-modes on taste.
+
+    ``best`` marks the trial with the highest silhouette.
+    """
     features = [*EXPLORED_FEATURES, *TASTE_FEATURES]
     buyers = inputs.stored_repeat_buyers(Shop(spark, data_dir), features)
-    trials = [
-        (method, {"k": k}) for method in (KMeans, BisectingKMeans) for k in COMPARED_CLUSTER_COUNTS
-    ]
-    return union_all(
-        run_concurrently(
-            spark,
-            lambda: sweep_estimators(buyers, fit_scaling(buyers, EXPLORED_FEATURES), trials),
-            lambda: sweep_kmodes(buyers, TASTE_FEATURES, COMPARED_CLUSTER_COUNTS),
-        )
+    numeric, categorical = run_concurrently(
+        spark,
+        lambda: sweep_estimators(buyers, fit_scaling(buyers, EXPLORED_FEATURES), trials),
+        lambda: sweep_kmodes(buyers, TASTE_FEATURES, COMPARED_CLUSTER_COUNTS),
     )
+    best = F.col("silhouette") == numeric.selectExpr("max(silhouette)").scalar()
+    return numeric.unionByName(categorical).withColumn("best", best.eqNullSafe(True))
 
 
 def category_choice_segments(spark: SparkSession, data_dir: str) -> DataFrame:

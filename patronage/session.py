@@ -30,6 +30,11 @@ def get_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether the session's tasks run inside its own process, as under ``local[8]``."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def map_concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]
 ) -> list[R]:

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from patronage.session import is_one_process
 from patronage.sources.tables import Table
 
 # Without a watermark state only grows, so it is kept on disk and only its changes are checkpointed.
@@ -52,6 +53,10 @@ def start_stream(
         .trigger(**trigger)
         .option("checkpointLocation", (target.location / "_progress").path)
     )
-    # A query copies the session's settings as it starts.
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    spark, settings = stream.sparkSession, dict(STATE_SETTINGS)
+    if is_one_process(spark):
+        # State partitions are never merged, and each opens a store of its own in every batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # A query copies the session's settings as it starts. Those that the user has set are kept.
+    with _defaults(spark, settings):
         return writer.start()

@@ -4,6 +4,7 @@ Each runs on the sample shop as it is, and on the awkward shop with the plans of
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 
@@ -14,9 +15,14 @@ from tests.support import CLUSTER_LIKE, assert_matches_sql, physical_plan, setti
 SETTINGS = {"sample": {}, "awkward": CLUSTER_LIKE}
 UNWANTED_STEPS = ("Cartesian", "NestedLoopJoin", "EvalPython")
 
+EXACT_QUERIES = [name for name in QUERIES if has_cross_check(name)]
+
+# Two runs of one query could publish to the same database table.
+ONE_RUN_AT_A_TIME = {name: Lock() for name in EXACT_QUERIES}
+
 
 def compare(spark, data_dir, values, name):
-    with settings(spark.newSession(), values) as session:
+    with ONE_RUN_AT_A_TIME[name], settings(spark.newSession(), values) as session:
         result = QUERIES[name](session, data_dir)
         assert_matches_sql(result, cross_check_sql(name), data_dir)
         plan = physical_plan(result)
@@ -38,7 +44,7 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_cross_check(name)])
+@pytest.mark.parametrize("name", EXACT_QUERIES)
 @pytest.mark.parametrize("shop", SETTINGS)
 def test_query_equals_its_sql(comparisons, shop, name):
     comparisons[shop, name].result()

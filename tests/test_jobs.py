@@ -226,6 +226,7 @@ def test_commands_take_a_shop_from_base_tables_to_labels(spark, awkward_dir, war
     cli.main(["enrich-customers", *data, *target, "--as-of", "2025-01-01"])
     cli.main(["flag-churn", *target, "--clock", "2030-01-01"])
     cli.main(["train", *target, *models])
+    cli.main(["refine", *target, *models])
     cli.main(["segment", *target, *models])
     top = "SELECT lifetime_status, loyalty_segment FROM users_enriched WHERE n_orders > 100"
     cli.main(["sql", top, "--data", warehouse.path])

@@ -1,5 +1,7 @@
 """The queries that fit something, against brute force and held-out outcomes."""
 
+import json
+from collections import defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -139,10 +141,16 @@ def test_category_choice_segments(spark, data_dir):
 
 def test_custom_clustering_sweep(spark, awkward_dir):
     rows = QUERIES["custom_clustering_sweep"](spark, awkward_dir).collect()
-    for method in ("KMeans", "BisectingKMeans", "KModes"):
-        few, many = sorted(row for row in rows if row.method == method)
-        assert few.n_clusters < many.n_clusters and few.error > many.error > 0
-        assert (few.silhouette is None) == (method == "KModes")
+    fits = defaultdict(dict)
+    for row in rows:
+        settings = json.loads(row.settings)
+        fits[row.method, settings.get("initMode")][settings["k"]] = row
+    assert {method for method, _ in fits} == {"KMeans", "BisectingKMeans", "KModes"}
+    for by_k in fits.values():
+        assert by_k[4].n_clusters < by_k[8].n_clusters and by_k[4].error > by_k[8].error > 0
+    assert all((row.silhouette is None) == (row.method == "KModes") for row in rows)
+    highest = max(row.silhouette or -1 for row in rows)
+    assert all(row.best == (row.silhouette == highest) for row in rows)
 
 
 def area_under_curve(scores, outcomes):

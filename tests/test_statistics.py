@@ -90,6 +90,8 @@ def test_fixed_reports_keep_their_rows_without_input(spark):
     summary = describe_cohorts(nobody, ["age"], {"all": "true"})
     assert_rows(summary, [("all", "age", *described([]))])
     assert_rows(profiling.count_nulls(nobody, ["age"]), [("age", 0, 0)])
+    assert_rows(profiling.distinct_estimates(nobody.select("age")), [("age", 0, 0)])
+    assert_rows(profiling.frequent_values(nobody, ["age"]), [])
 
 
 @pytest.fixture
