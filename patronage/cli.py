@@ -4,19 +4,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import changes, enrich, export, labels, load, refresh, train
 from patronage.ml.kmeans import SEED
+from patronage.ml.model import ModelError, parse_label_map
 from patronage.ml.segmentations import SEGMENTATIONS
 from patronage.operators.churn import DEFAULT_RULE, ChurnRule, Clock
 from patronage.plans.catalog import QUERIES
 from patronage.plans.segments import retargeting_audience
-from patronage.schemas import CSV_RECORDS, CUSTOMERS, ITEM_CHANGES, SEGMENT_MODELS
+from patronage.schemas import CSV_RECORDS, CUSTOMERS, ITEM_CHANGES, SEGMENT_MODELS, DataQualityError
 from patronage.session import get_session
 from patronage.sources.database import Database
+from patronage.sources.files import Location
 from patronage.sources.shop import Shop, Warehouse
 from patronage.streaming.feeds import FEEDS
 
@@ -38,12 +41,15 @@ _OPTIONS = {
     "--sigmas": {"type": float, "default": DEFAULT_RULE.sigmas, "help": "deviations allowed"},
     "--limit": {"type": int, "default": DEFAULT_RULE.global_limit, "help": "days allowed anyone"},
     "--names": {"nargs": "+", "default": list(SEGMENTATIONS), "help": "the models to use"},
-    "--seed": {"type": int, "default": SEED},
+    "--clusters": {"type": int, "help": "number of clusters, if not each model's usual one"},
+    "--seed": {"type": int, "default": SEED, "help": "seed of the starting centroids"},
     "--table": {"default": CUSTOMERS.name, "help": "name of the database table"},
     "--interval": {"help": "keep running at this interval, such as '1 minute'"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "feed": {"choices": FEEDS},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name that 'list' shows"},
+    "model": {"help": "name of the model"},
+    "name_map": {"help": 'file with a JSON object such as {"0": "Regular"}'},
     "statement": {"help": "SQL text"},
 }
 
@@ -98,12 +104,18 @@ def _flag_churn(spark: SparkSession, args: Arguments) -> None:
     labels.update_churn_flags(customers, args.clock, ChurnRule(args.sigmas, args.limit))
 
 
-@_command("train", "--warehouse", "--models", "--names", "--seed")
+@_command("train", "--warehouse", "--models", "--names", "--clusters", "--seed")
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train segmentation models on the stored customers and save them."""
     customers = enrich.customer_table(Warehouse(spark, args.warehouse)).read()
     store = train.model_table(Warehouse(spark, args.models))
-    train.train_models(customers, [SEGMENTATIONS[name] for name in args.names], store, args.seed)
+    recipes = [SEGMENTATIONS[name] for name in args.names]
+    if args.clusters:
+        recipes = [replace(recipe, n_clusters=args.clusters) for recipe in recipes]
+    for model in train.train_models(customers, recipes, store, args.seed):
+        print(f"{model.name}: {', '.join(model.features)}")
+        for cluster, centroid in enumerate(model.original_centroids()):
+            print(f"{cluster:4}", *[f"{value:10.2f}" for value in centroid], model.labels[cluster])
 
 
 @_command("refine", "--warehouse", "--models", "--names")
@@ -113,6 +125,13 @@ def _refine(spark: SparkSession, args: Arguments) -> None:
     train.refine_models(customers, args.names, train.model_table(Warehouse(spark, args.models)))
 
 
+@_command("name-clusters", "model", "name_map", "--models")
+def _name_clusters(spark: SparkSession, args: Arguments) -> None:
+    """Rename the clusters of a trained model from a JSON file."""
+    labels = parse_label_map(Location(spark, args.name_map).read_text())
+    train.rename_clusters(train.model_table(Warehouse(spark, args.models)), args.model, labels)
+
+
 @_command("segment", "--warehouse", "--models", "--names")
 def _segment(spark: SparkSession, args: Arguments) -> None:
     """Set the segments of the stored customers from saved models."""
@@ -188,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. Missing or invalid data ends it with a message and a failure status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in QUERIES.items():
@@ -196,4 +216,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
-    run(get_session(f"patronage {args.command}"), args)
+    try:
+        run(get_session(f"patronage {args.command}"), args)
+    except (DataQualityError, FileNotFoundError, ModelError) as error:
+        raise SystemExit(f"patronage {args.command}: {error}") from error

@@ -19,14 +19,17 @@ from patronage.sources.tables import Table
 
 
 def tracked_items(shop: Shop, warehouse: Warehouse) -> Table:
-    """The item table to which changes are applied, begun as a copy of the shop's if need be.
+    """The item table to which changes are applied.
 
-    Each row remembers its winning change, so that an older one is recognised however late it
-    comes, and its ``outcome``: ``kept``, ``updated`` or ``inserted``.
+    It starts as a copy of the shop's items, and starts over whenever the customer table is rebuilt
+    from those, so that the two always reflect the same changes. Each row remembers its winning
+    change, by which an older one is recognised however late it comes, and its ``outcome``:
+    ``kept``, ``updated`` or ``inserted``.
     """
     table = warehouse.table("tracked_order_items")
-    if not table.exists():
-        table.replace(ITEM_CHANGES.conform(shop.items, "'kept' AS outcome"))
+    build = enrich.customer_table(warehouse).note("build")
+    if not table.exists() or table.note("build") != build:
+        table.replace(ITEM_CHANGES.conform(shop.items, "'kept' AS outcome"), notes={"build": build})
     return table
 
 
@@ -64,7 +67,8 @@ def refresh_customers(shop: Shop, warehouse: Warehouse, changes: DataFrame) -> D
     """Merge changes and recompute only the customers they affect. Returns those customers' ids.
 
     Their labels are null until the labelling jobs run again. The tracked items are published last:
-    after a stop, the same changes still count as new and the work is repeated.
+    after a stop, the same changes still count as new and the work is repeated. The accounts must be
+    those that the customer table was built from; new sign-ups call for a rebuild.
     """
     if not enrich.customer_table(warehouse).exists():
         raise FileNotFoundError(f"{warehouse.path} has no customer table to refresh")

@@ -1,5 +1,6 @@
 """Rebuilding the enriched item table, and the customer table with its purchase histories."""
 
+import uuid
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
@@ -35,10 +36,12 @@ check_customers = partial(require_valid, spec=CUSTOMERS)
 
 
 def item_table(warehouse: Warehouse) -> Table:
+    """The warehouse's enriched items."""
     return warehouse.table(ENRICHED_ITEMS.name)
 
 
 def customer_table(warehouse: Warehouse) -> Table:
+    """The warehouse's customers."""
     return warehouse.table(CUSTOMERS.name)
 
 
@@ -79,7 +82,7 @@ def publish_customers(
     histories that goes with it, so the two change for readers at the same moment.
     """
     table = customer_table(warehouse)
-    notes = {**(notes or {}), "as_of": as_of.isoformat()}
+    notes = {**(notes or {}), "as_of": as_of.isoformat(), "build": uuid.uuid4().hex}
 
     def customers(bought: DataFrame) -> DataFrame:
         return CUSTOMERS.conform(customer_features(accounts, bought, as_of))

@@ -27,6 +27,7 @@ HISTORY_CONTINUED = TableSpec(
 
 
 def dashboard(warehouse: Warehouse) -> Export:
+    """The warehouse's dashboard files."""
     return warehouse.export("dashboard")
 
 
@@ -73,6 +74,7 @@ def dashboard_totals(folder: Location) -> DataFrame:
 
 
 def audience(warehouse: Warehouse) -> Export:
+    """The warehouse's win-back audience."""
     return warehouse.export("audience")
 
 

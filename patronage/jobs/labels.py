@@ -26,14 +26,7 @@ def update_segments(
     stored_models: DataFrame,
     names: Sequence[str] = tuple(SEGMENTATIONS),
     notes: Mapping | None = None,
-) -> DataFrame:
-    """Set the segment column of each named model. Nothing is fitted.
-
-    Returns the updated customers with each model's cluster, which the table does not keep.
-    """
+) -> None:
+    """Set the segment column of each named model in the model table. Nothing is fitted."""
     models = load_models(stored_models, names)
     customers.update(lambda rows: with_segments(rows, models), notes)
-    stored = customers.read()
-    kept = {f"stored_{model.segment_column}": model.segment_column for model in models}
-    set_aside = stored.withColumnsRenamed({name: aside for aside, name in kept.items()})
-    return with_segments(set_aside, models).drop(*kept.values()).withColumnsRenamed(kept)

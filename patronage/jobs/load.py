@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,25 +56,36 @@ def load_files(folder: str, warehouse: Warehouse) -> None:
 
 
 def judge_records(records: DataFrame, specs: Sequence[TableSpec]) -> dict[str, DataFrame]:
-    """Each table's records with typed columns and a final verdict. Parents must come first.
+    """Each table's records with typed columns and a final verdict. ``specs`` includes all parents.
 
-    Records are parsed once. The checks of keys and parents then handle only the key columns.
+    Records are parsed once. The checks of keys and parents then handle only the key columns, and
+    each table waits only for the generations above it.
     """
-    parsed = map_concurrently(
-        records.sparkSession,
-        lambda spec: materialize(csv_records.parse_records(records, spec)),
-        specs,
-    )
+    spark, by_name = records.sparkSession, {spec.name: spec for spec in specs}
     firsts: dict[str, DataFrame] = {}
-    for spec, rows in zip(specs, parsed):
-        firsts[spec.name] = materialize(csv_records.first_deliveries(rows, spec, firsts))
+
+    def parse(name: str) -> DataFrame:
+        return materialize(csv_records.parse_records(records, by_name[name]))
+
+    def find_firsts(name: str) -> DataFrame:
+        return materialize(csv_records.first_deliveries(parsed[name], by_name[name], firsts))
+
+    parsed = dict(zip(by_name, map_concurrently(spark, parse, by_name)))
+    generations = TopologicalSorter(
+        {spec.name: [link.parent for link in spec.foreign_keys] for spec in specs}
+    )
+    generations.prepare()
+    while ready := generations.get_ready():
+        firsts.update(zip(ready, map_concurrently(spark, find_firsts, ready)))
+        generations.done(*ready)
     return {
-        spec.name: csv_records.with_final_verdict(rows, spec, firsts[spec.name])
-        for spec, rows in zip(specs, parsed)
+        name: csv_records.with_final_verdict(parsed[name], spec, firsts[name])
+        for name, spec in by_name.items()
     }
 
 
 def loaded_only(judged: DataFrame) -> DataFrame:
+    """The records of :func:`judge_records` that passed every check."""
     return judged.where(F.col("verdict") == csv_records.LOADED)
 
 

@@ -1,6 +1,6 @@
 """Training segmentation models and saving them in the table that scoring reads."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from patronage.sources.tables import Table
 
 
 def model_table(warehouse: Warehouse) -> Table:
+    """The warehouse's saved models, one per row."""
     return warehouse.table(SEGMENT_MODELS.name)
 
 
@@ -63,3 +64,14 @@ def refine_models(customers: DataFrame, names: Sequence[str], store: Table) -> l
     models = map_concurrently(store.spark, lambda model: refine_model(buyers, model)[0], saved)
     save_models(buyers, models, store)
     return models
+
+
+def rename_clusters(store: Table, name: str, labels: Mapping[int, str]) -> SegmentModel:
+    """Give some or all clusters of a saved model the names that a person chose for them."""
+    (model,) = load_models(store.read(), [name])
+    unknown = sorted(labels.keys() - range(len(model.centroids)))
+    if unknown:
+        raise ModelError(f"model {name!r} has no clusters {unknown}")
+    renamed = replace(model, labels={**model.labels, **labels})
+    store.upsert(models_table(store.spark, [renamed]), [SEGMENT_MODELS.key])
+    return renamed

@@ -48,11 +48,11 @@ class SegmentModel:
         """The centroids with projection and scaling undone."""
         return self.space.to_original(self.centroids)
 
-    def score(self, customers: DataFrame, where: str = "true") -> DataFrame:
-        """Set the nearest cluster, the squared distance to it and its name, without a shuffle.
+    def assign(self, customers: DataFrame, where: str = "true") -> DataFrame:
+        """Set the nearest cluster and the squared distance to it, without a shuffle.
 
-        Ties go to the lowest cluster. All three are null for a row that fails ``where`` or lacks
-        a feature.
+        Ties go to the lowest cluster. Both are null for a row that fails ``where`` or lacks a
+        feature.
         """
         absent = [name for name in self.features if name not in customers.columns]
         if absent:
@@ -79,11 +79,16 @@ class SegmentModel:
                     self.cluster_column: F.expr(f"int(array_position(_distances, {nearest})) - 1"),
                 }
             )
-            .withColumn(self.segment_column, mapped(self.cluster_column, self.labels))
             .drop(*axes, "_distances")
         )
 
+    def score(self, customers: DataFrame, where: str = "true") -> DataFrame:
+        """:meth:`assign`, and set the segment to the cluster's name, or null if it has none."""
+        segment = mapped(self.cluster_column, self.labels)
+        return self.assign(customers, where).withColumn(self.segment_column, segment)
+
     def to_row(self) -> tuple:
+        """The model as a row of the model table."""
         space = self.space
         names = {str(cluster): name for cluster, name in sorted(self.labels.items())}
         numbers = (space.center, space.spread, space.origin, space.axes, self.centroids)
@@ -94,15 +99,21 @@ class SegmentModel:
         """The model in a row of the model table. It raises unless all its parts fit together."""
         try:
             _check_numbers(row)
-            labels = {int(cluster): name for cluster, name in json.loads(row.label_map).items()}
-            if not all(isinstance(name, str) for name in labels.values()):
-                raise ValueError("segment names must be text")
-        except (AttributeError, TypeError, ValueError) as error:
+            labels = parse_label_map(row.label_map)
+        except (TypeError, ValueError) as error:
             raise ModelError(f"model {row.model_name!r} is ill-formed: {error}") from error
         space = FeatureSpace(row.features, row.center, row.spread, row.origin, row.axes)
         return cls(row.model_name, space, row.centroids, labels)
 
 
+def parse_label_map(text: str) -> dict[int, str]:
+    """Segment names by cluster, from a JSON object such as ``{"0": "Regular"}``."""
+    names = json.loads(text)
+    if not isinstance(names, dict) or not all(isinstance(name, str) for name in names.values()):
+        raise ModelError("a name map must be a JSON object whose values are text")
+    return {int(cluster): name for cluster, name in names.items()}
+
+
 def _check_numbers(row: Row) -> None:
     shapes = dict.fromkeys(("center", "spread", "origin"), (len(row.features),)) | {
         "axes": (len(row.axes), len(row.features)),

@@ -52,6 +52,7 @@ DEFAULT_RULE = ChurnRule()
 
 
 def has_status(status: str) -> Column:
+    """Whether a flagged customer has this lifetime status."""
     return F.col("lifetime_status") == status
 
 

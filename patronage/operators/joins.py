@@ -14,10 +14,11 @@ from patronage.sources.scratch import materialize
 # to adaptive query execution.
 HOT_SHARE = 0.005
 
-# Hot keys are sought in this share of the rows, or in the rows of this many bytes if they are
-# fewer. The choice affects the balance of a join, never its result.
-INSPECTED_SHARE = 0.05
+# Hot keys are sought in the rows of about this many bytes, but within these shares of all rows.
+# The choice affects the balance of a join, never its result.
 INSPECTED_BYTES = 2**25
+MIN_INSPECTED_SHARE = 1e-5
+MAX_INSPECTED_SHARE = 0.05
 
 # Hot keys are cut finer than the shuffle partitions, so that hashing evens the pieces out.
 PIECES_PER_PARTITION = 8
@@ -56,7 +57,8 @@ def _fits_broadcast(rows: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
     """The estimated share of the rows that each hot key holds, by the key's ``xxhash64``."""
-    share = min(INSPECTED_SHARE, INSPECTED_BYTES / max(_source_bytes(rows), 1))
+    wanted = INSPECTED_BYTES / max(_source_bytes(rows), 1)
+    share = min(max(wanted, MIN_INSPECTED_SHARE), MAX_INSPECTED_SHARE)
     inspected = rows.select(*on).sample(share, seed=0).select(F.xxhash64(*on).alias("key"))
     commonest = f"approx_top_k(key, {round(1 / HOT_SHARE)})"
     total, top = inspected.selectExpr("count(*)", commonest).first()

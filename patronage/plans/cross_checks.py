@@ -5,12 +5,11 @@ The statements in ``sql/`` take the most obvious route and pay no heed to scale.
 """
 
 import re
-from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
 
-def _file(name: str) -> Traversable:
-    return files(__package__) / "sql" / f"{name}.sql"
+def _file(name: str) -> Path:
+    return Path(__file__).parent / "sql" / f"{name}.sql"
 
 
 def _statement(name: str) -> str:
@@ -32,4 +31,5 @@ def cross_check_sql(name: str) -> str:
 
 
 def has_cross_check(name: str) -> bool:
+    """Whether SQL states this query. It cannot state sketches, samples and most fits."""
     return _file(name).is_file()

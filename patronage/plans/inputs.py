@@ -38,6 +38,7 @@ def warehouse_at(spark: SparkSession, path: str | None = None) -> Warehouse:
 
 
 def units(shop: Shop) -> DataFrame:
+    """The stock units with their cleaned attributes."""
     return stock_units(shop.inventory, shop.centers)
 
 
@@ -52,6 +53,7 @@ def purchases(shop: Shop, products: bool = False) -> DataFrame:
 
 
 def orders(shop: Shop) -> DataFrame:
+    """Each customer's orders, made from valid items rather than from the order headers."""
     return order_rollup(purchases(shop))
 
 
@@ -106,8 +108,10 @@ def published_customers(shop: Shop, warehouse: Warehouse) -> Table:
 
 
 def saved_models(shop: Shop, names: Sequence[str] = tuple(SEGMENTATIONS)) -> list[SegmentModel]:
+    """The named models from the shop's model table."""
     return load_models(shop.read(SEGMENT_MODELS), names)
 
 
 def scoring_columns(models: Sequence[SegmentModel]) -> list[str]:
+    """The customer columns that scoring with these models needs."""
     return ["n_orders", *(name for model in models for name in model.features)]

@@ -13,6 +13,7 @@ from patronage.ml.kmeans import SEED
 from patronage.ml.model import SegmentModel
 from patronage.ml.segmentations import LOYALTY, ORDER_VALUE
 from patronage.operators import clusters, segments
+from patronage.operators.cohorts import TIERS
 from patronage.operators.items import valid_items
 from patronage.operators.segments import SEGMENT_PAIR, with_segments
 from patronage.operators.sessions import last_seen
@@ -50,7 +51,12 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stored customer a loyalty and an order-value segment from the saved models."""
     shop = Shop(spark, data_dir)
     table = inputs.published_customers(shop, inputs.warehouse_at(spark))
-    return update_segments(table, shop.read(SEGMENT_MODELS)).select(
+    update_segments(table, shop.read(SEGMENT_MODELS))
+    # The table keeps only the names, so the cluster numbers behind them are added here.
+    customers = table.read()
+    for model in inputs.saved_models(shop):
+        customers = model.assign(customers, where=TIERS["repeat"])
+    return customers.select(
         "id",
         "n_orders",
         "loyalty_cluster",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +22,9 @@ DEFAULT_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def get_session(
     app_name: str = "patronage", settings: Mapping[str, str] | None = None
@@ -35,9 +39,7 @@ def is_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def map_concurrently[T, R](
-    spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]
-) -> list[R]:
+def map_concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run one Spark action per input at once, so that one's tail does not idle the cluster.
 
     Results keep the order of the inputs, and the actions stay in the caller's job group.

@@ -22,6 +22,7 @@ QUARANTINE_COLUMNS = (*CSV_RECORDS.columns, "verdict")
 
 
 def without_headers(records: DataFrame) -> DataFrame:
+    """All records but the first of each file."""
     return records.where("record_no != 1")
 
 

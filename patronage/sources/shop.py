@@ -45,17 +45,18 @@ class Shop:
     def read(self, spec: TableSpec, as_stored: bool = False) -> DataFrame:
         """A table in its declared schema or, with ``as_stored``, in the schema of its files."""
         plain = self._plain(spec)
-        if not plain.exists():
-            return self._folder.table(spec.name).read()
-        reader = self.spark.read if as_stored else self.spark.read.schema(spec.ddl)
-        return reader.parquet(plain.path)
-
-    def stream(self, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
-        """A plain table as a stream, to which later files add rows."""
+        if plain.exists():
+            reader = self.spark.read if as_stored else self.spark.read.schema(spec.ddl)
+            return reader.parquet(plain.path)
+        if not self.has(spec):
+            raise FileNotFoundError(f"{self._folder.path} has neither {plain.name} nor {spec.name}")
+        return self._folder.table(spec.name).read()
+
+    def stream(self, spec: TableSpec) -> DataFrame:
+        """A plain table as a stream. Each batch takes all the files that are new."""
         # As a pattern, the name matches a single file as well as a folder of files.
         pattern = self._folder.location(f"{{{spec.name}.parquet}}").path
-        reader = self.spark.readStream.schema(spec.ddl)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return self.spark.readStream.schema(spec.ddl).parquet(pattern)
 
     def fingerprint(self, spec: TableSpec) -> str:
         """Text that changes when the table is delivered anew."""

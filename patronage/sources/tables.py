@@ -8,7 +8,7 @@ numbered file that names the folder is created::
     users_enriched/data-3f9c.../part-00000....parquet
 
 Earlier versions stay in place for the readers that are still on them. One job writes to a location
-at a time.
+at a time: an update or upsert that another job overtakes fails rather than undo that job's work.
 """
 
 import json
@@ -171,8 +171,9 @@ class Table(Publication):
         """Replace the table by a function of itself, keeping its columns, types and notes."""
         before = self._published()
         stored = self.read(before.number)
-        changed = change(stored).to(stored.schema)
-        return self.replace(changed, notes=before.notes | dict(notes or {}))
+        draft = self.draft(change(stored).to(stored.schema))
+        folders, notes = [draft.folder.name], before.notes | dict(notes or {})
+        return self._commit(Version(before.number + 1, folders, draft.schema, notes=notes))
 
     def upsert(
         self,

@@ -18,28 +18,34 @@ Feed = Callable[[Shop, Table, str | None], StreamingQuery]
 
 
 def merged_accounts(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
+    """Sign-ups into one row per email."""
     return keep_merged_accounts(shop.stream(schemas.ACCOUNTS), table, interval)
 
 
 def daily_status(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
+    """Order items into one row per day."""
     return keep_daily_status(shop.stream(schemas.ITEMS), table, interval)
 
 
 def changed_items(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
+    """Item changes into the latest enriched version of each item."""
     changes, units = shop.stream(schemas.ITEM_CHANGES), stock_units(shop.inventory, shop.centers)
     return keep_enriched_items(changes, units, shop.accounts, table, interval)
 
 
 def delivered_items(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
+    """CSV records into typed order items, with a quarantine in the table's folder."""
     records = shop.stream(schemas.CSV_RECORDS)
     return keep_delivered_items(records, table, table.companion("quarantine"), interval)
 
 
 def buyer_rhythms(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
+    """Order items into one row of rhythm figures per buyer."""
     return keep_buyer_rhythms(shop.stream(schemas.ITEMS), shop.accounts, table, interval)
 
 
 def visits(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
+    """Page events into one row per account and visit."""
     return keep_visits(shop.stream(schemas.EVENTS), table, interval=interval)
 
 

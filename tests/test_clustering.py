@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
 
-from patronage.jobs.train import model_table, save_models
+from patronage.jobs.train import model_table, rename_clusters, save_models
 from patronage.ml import cloud as clouds
 from patronage.ml.cloud import point_cloud
 from patronage.ml.kmeans import fit_kmeans, refine_kmeans
@@ -231,6 +231,16 @@ def test_saved_models_load_unchanged_beside_others(buyers, warehouse):
     assert load_models(store.read(), ["side", "other"]) == [MODEL, other]
 
 
+def test_clusters_can_be_renamed_by_hand(buyers, warehouse):
+    store = model_table(warehouse)
+    save_models(buyers, [MODEL], store)
+    rename_clusters(store, "side", {0: "Port", 2: "Bow"})
+    with pytest.raises(ModelError, match="no clusters"):
+        rename_clusters(store, "side", {3: "Stern"})
+    labels = {0: "Port", 1: "It's right", 2: "Bow"}
+    assert load_models(store.read(), ["side"]) == [replace(MODEL, labels=labels)]
+
+
 def test_a_model_whose_saved_form_scores_differently_is_not_published(buyers, warehouse):
     garbled = replace(MODEL, centroids=MODEL.centroids[::-1]).to_row()
     with (

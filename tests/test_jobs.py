@@ -15,7 +15,7 @@ from patronage.jobs.labels import update_churn_flags, update_segments
 from patronage.jobs.refresh import full_refresh
 from patronage.operators.history import PIECE_SIZE, history_entries
 from patronage.plans.catalog import QUERIES
-from patronage.plans.inputs import AS_OF
+from patronage.plans.inputs import AS_OF, published_customers
 from patronage.schemas import (
     ITEM_CHANGES,
     ITEMS,
@@ -219,6 +219,14 @@ def test_an_interrupted_incremental_refresh_equals_a_rebuild(
     assert enrich.customer_table(copied).current() == version
 
 
+def test_changes_count_as_new_again_after_a_rebuild(shop, warehouse):
+    counts = []
+    for _ in range(2):
+        published_customers(shop, warehouse)
+        counts.append(changes.refresh_customers(shop, warehouse, shop.read(ITEM_CHANGES)).count())
+    assert counts[0] == counts[1] > 0
+
+
 def test_commands_take_a_shop_from_base_tables_to_labels(spark, awkward_dir, warehouse, capsys):
     data, target = ["--data", awkward_dir], ["--warehouse", warehouse.path]
     models = ["--models", warehouse.path, "--names", "loyalty"]
@@ -238,3 +246,8 @@ def test_commands_list_and_run_queries(spark, awkward_dir, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
     cli.main(["query", "purchase_tiers", "--data", awkward_dir, "--output", str(tmp_path / "out")])
     assert_rows(spark.read.parquet(str(tmp_path / "out")), sql_rows(awkward_dir, "purchase_tiers"))
+
+
+def test_a_command_on_a_missing_table_says_so(spark, warehouse):
+    with pytest.raises(SystemExit, match="nothing is published at .*users_enriched"):
+        cli.main(["flag-churn", "--warehouse", warehouse.path])

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -57,10 +58,15 @@ def test_failures_leave_the_previous_version(spark, table):
     assert_rows(table.read(), [(0, "old")])
 
 
-def test_a_version_number_is_taken_only_once(spark, table):
-    version = table.replace(numbers(spark, 0, 1, "a"))
+def test_an_update_that_is_overtaken_fails(spark, table):
+    def overtaken(rows):
+        table.replace(numbers(spark, 0, 1, "rival"))
+        return rows
+
+    table.replace(numbers(spark, 0, 1, "a"))
     with pytest.raises(FileExistsError):
-        table._commit(version)
+        table.update(overtaken)
+    assert_rows(table.read(), [(0, "rival")])
 
 
 def test_small_upserts_leave_the_base_alone_and_patches_shrink_geometrically(spark, table):
@@ -96,7 +102,7 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_keeps_to_that_key(spark, table
 
 def test_a_stage_is_removed_after_its_block(spark):
     with materialized(spark.range(3)) as rows:
-        file = Path.from_uri(rows.inputFiles()[0])
+        file = Path(urlparse(rows.inputFiles()[0]).path)
         assert file.exists() and rows.count() == 3
     assert not file.parent.exists() and file.parent.parent.exists()
 
