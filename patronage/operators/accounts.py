@@ -51,6 +51,6 @@ def customer_purchases(
     ``units`` adds product attributes. Items of unknown accounts are left out, unless ``how`` is
     ``"left"``.
     """
-    sold = valid_items(items)
-    owned = join_lookup(sold, accounts.selectExpr("id AS user_id", "email"), "user_id", how)
-    return owned if units is None else with_product_attributes(owned, units, inspect=sold)
+    emails = accounts.selectExpr("id AS user_id", "email")
+    owned = join_lookup(valid_items(items), emails, "user_id", how, inspect=items)
+    return owned if units is None else with_product_attributes(owned, units, inspect=items)

@@ -16,7 +16,7 @@ HOT_SHARE = 0.005
 
 # Hot keys are sought in the rows of about this many bytes, but within these shares of all rows.
 # The choice affects the balance of a join, never its result.
-INSPECTED_BYTES = 2**25
+INSPECTED_BYTES = 2**22
 MIN_INSPECTED_SHARE = 1e-5
 MAX_INSPECTED_SHARE = 0.05
 

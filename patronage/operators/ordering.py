@@ -4,24 +4,27 @@ A window sends each group to one task. Here the sorted table is instead cut into
 size, each slice is numbered by itself, and only the totals of earlier slices are carried forward.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions import ColumnOrName
-from patronage.operators.joins import join_null_safe
+from patronage.operators.joins import broadcast_if_small, join_null_safe
 from patronage.sources.scratch import materialize
 
 SLICE = "_slice"
+_POSITION = "_position"
 
 
 def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """``rows`` with a slice number that never falls along ``order``.
+    """``rows`` with a slice that never falls along ``order``, and a position that counts within it.
 
     Spark picks the cuts from a sample, so the slices are written once for all readers to agree.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    return materialize(in_order.withColumns(marks))
 
 
 def by_slice(sliced: DataFrame) -> DataFrame:
@@ -30,46 +33,23 @@ def by_slice(sliced: DataFrame) -> DataFrame:
 
 
 def with_row_number(
-    rows: DataFrame,
-    name: str,
-    order: Sequence[ColumnOrName],
-    within: Sequence[str] = (),
-    previous: Mapping[str, str] | None = None,
+    rows: DataFrame, name: str, order: Sequence[ColumnOrName], within: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows of each ``within`` group from 1 along ``order``, which must have no ties.
 
-    ``previous`` maps new columns to columns that never fall along ``order``. Each gets the value
-    of the row before, or null in the first row of a group.
+    The sort is the only shuffle of the rows, unless the groups are too many to broadcast.
     """
-    previous = previous or {}
     sliced = range_slices(rows, [*within, *order])
-
-    earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*within, SLICE)
-        .agg(F.count("*").alias("_rows"), *[F.max(old).alias(new) for new, old in previous.items()])
-        .select(
-            *within,
-            SLICE,
-            F.struct(
-                F.sum("_rows").over(earlier).alias("_rows"),
-                *[F.max(new).over(earlier).alias(new) for new in previous],
-            ).alias("_carried"),
-        )
-        .where("_carried._rows IS NOT NULL")
+    parts = sliced.groupBy(*within, SLICE).agg(
+        F.count("*").alias("n_rows"), F.max(_POSITION).alias("last_position")
     )
-
-    local = Window.partitionBy(*within, SLICE).orderBy(*order)
-    numbered = by_slice(sliced).withColumns(
-        {name: F.row_number().over(local)}
-        | {new: F.lag(old).over(local) for new, old in previous.items()}
+    last_number = F.sum("n_rows").over(Window.partitionBy(*within).orderBy(SLICE))
+    shifts = parts.select(*within, SLICE, (last_number - F.col("last_position")).alias("_shift"))
+    return (
+        join_null_safe(sliced, broadcast_if_small(shifts), [*within, SLICE])
+        .withColumn(name, F.col(_POSITION) + F.col("_shift"))
+        .drop(SLICE, _POSITION, "_shift")
     )
-    # Only the first group of a slice can have begun earlier, so this is one row per slice at most.
-    joined = join_null_safe(numbered, F.broadcast(carried), [*within, SLICE], "left")
-    return joined.withColumns(
-        {name: F.col(name) + F.expr("coalesce(_carried._rows, 0)")}
-        | {new: F.coalesce(new, f"_carried.{new}") for new in previous}
-    ).drop(SLICE, "_carried")
 
 
 def top_k(rows: DataFrame, k: int, order: Sequence[ColumnOrName], rank: str = "rank") -> DataFrame:

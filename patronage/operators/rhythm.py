@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from patronage.functions.money import cents
 from patronage.functions.times import whole_days
+from patronage.operators.joins import split_by_group_size
 from patronage.operators.ordering import with_row_number
+from patronage.sources.scratch import materialize
+
+MAX_WINDOW_ROWS = 2000
 
 
 def order_rollup(purchases: DataFrame) -> DataFrame:
@@ -30,15 +34,24 @@ def order_rollup(purchases: DataFrame) -> DataFrame:
     )
 
 
-def order_sequence(orders: DataFrame) -> DataFrame:
-    """Every order with its place in the customer's sequence and the days since the one before."""
-    numbered = with_row_number(
-        orders.select("email", "order_id", "created_at", "n_items", "spend_cents"),
-        "order_no",
-        order=["created_at", "order_id"],
-        within=["email"],
-        previous={"previous_at": "created_at"},
+def order_sequence(orders: DataFrame, window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+    """Every order with its place in the customer's sequence and the days since the one before.
+
+    A window serves customers with up to ``window_rows`` orders. The others' orders are numbered
+    across tasks, and find their predecessors by a join on that number.
+    """
+    in_time = ["created_at", "order_id"]
+    stored = materialize(orders.select("email", *in_time, "n_items", "spend_cents"))
+    few, many, _ = split_by_group_size(stored, "email", window_rows, "order_id")
+
+    history = Window.partitionBy("email").orderBy(*in_time)
+    windowed = few.withColumns(
+        {"order_no": F.row_number().over(history), "previous_at": F.lag("created_at").over(history)}
     )
+    ranked = with_row_number(many, "order_no", in_time, within=["email"])
+    predecessors = ranked.selectExpr("email", "order_no + 1 AS order_no", "created_at previous_at")
+    numbered = windowed.unionByName(ranked.join(predecessors, ["email", "order_no"], "left"))
+
     return numbered.withColumn("days_to_order", whole_days("previous_at", "created_at")).selectExpr(
         "email",
         "order_id",

@@ -15,7 +15,7 @@ from patronage.operators.customers import (
 )
 from patronage.operators.history import history_entries, history_pieces
 from patronage.operators.items import enrich_items, stock_units
-from patronage.operators.rhythm import buying_rhythm
+from patronage.operators.rhythm import buying_rhythm, order_sequence
 from patronage.plans import inputs
 from patronage.schemas import ACCOUNTS, CENTERS, INVENTORY, ITEMS
 from patronage.sources.scratch import materialize, small_table
@@ -194,6 +194,11 @@ def test_missing_labels_are_filled_and_no_item_is_lost(spark, accounts):
     )
 
 
+def test_heavy_buyers_get_the_same_order_sequence(cluster_like, awkward, awkward_dir):
+    sequence = order_sequence(inputs.orders(awkward), window_rows=5)
+    assert_rows(sequence, sql_rows(awkward_dir, "order_gaps"))
+
+
 def test_long_histories_are_cut_into_pieces_but_stay_whole(cluster_like, awkward, awkward_dir):
     ids = customer_ids(awkward.accounts)
     bought = materialize(inputs.purchases(awkward, products=True))

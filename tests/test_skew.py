@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from patronage.operators.identity import connected_components
-from patronage.operators.joins import broadcast_if_small, hot_keys, join_lookup
+from patronage.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, hot_keys, join_lookup
 from patronage.operators.ordering import (
     SLICE,
     range_slices,
@@ -74,13 +74,18 @@ def test_slices_split_a_hot_group(cluster_like, skewed):
 
 
 @pytest.mark.parametrize("within", [[], ["key"]])
-def test_row_numbers_and_predecessors_equal_a_window(cluster_like, skewed, within):
+def test_row_numbers_equal_a_window(cluster_like, skewed, within):
     order = ["moment", F.desc("id")]
+    numbered = with_row_number(skewed, "n", order, within)
     window = Window.partitionBy(*within).orderBy(*order)
-    assert_rows(
-        with_row_number(skewed, "n", order, within, previous={"before": "moment"}),
-        skewed.select("*", F.row_number().over(window), F.lag("moment").over(window)),
-    )
+    assert_rows(numbered, skewed.select("*", F.row_number().over(window)))
+    assert "hashpartitioning" not in physical_plan(numbered)
+
+
+def test_row_numbers_of_more_groups_than_can_be_broadcast(cluster_like):
+    rows = cluster_like.range(3 * (MAX_BROADCAST_ROWS + 1)).selectExpr("id", "id div 3 AS key")
+    numbered = with_row_number(rows, "n", ["id"], ["key"])
+    assert numbered.where("n = id % 3 + 1").count() == rows.count()
 
 
 @pytest.mark.parametrize("k", [2, 1500])
