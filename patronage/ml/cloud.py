@@ -1,6 +1,5 @@
 """A distributed set of points, held ready for the repeated passes of clustering."""
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +14,7 @@ from patronage.functions import ColumnOrName
 from patronage.functions.sampling import uniform, weighted_lot
 from patronage.ml import kernels
 from patronage.ml.kernels import Block
+from patronage.operators.sizing import task_count
 from patronage.sources.scratch import materialized
 
 # A task gets enough points to be worth starting, and few enough to be retried quickly.
@@ -103,10 +103,7 @@ def point_cloud(
     )
     with materialized(distinct) as stored:
         n_points, n_rows = stored.selectExpr("count(*)", "bigint(nvl(sum(weight), 0))").first()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_partitions = max(
-            1, min(cores, n_points // MIN_TASK_POINTS), math.ceil(n_points / MAX_TASK_POINTS)
-        )
+        n_partitions = task_count(rows.sparkSession, n_points, MIN_TASK_POINTS, MAX_TASK_POINTS)
         # Sorted, a partition that is rebuilt after a lost executor gives the very same sums.
         cached = stored.repartition(n_partitions, *axes).sortWithinPartitions(*axes).persist()
         try:

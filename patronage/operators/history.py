@@ -36,7 +36,7 @@ def history_pieces(
     )
 
     heavy_ids = materialize(customers.join(heavy_buyers, "email", "left_semi"))
-    owned = join_lookup(long, heavy_ids, "email", spread_by="item_id").drop("email")
+    owned = join_lookup(long, heavy_ids, "email", "inner", "item_id", inspect=entries).drop("email")
     cut = (
         with_row_number(owned, "entry_no", ["created_at", "item_id"], within=["id"])
         .groupBy("id", F.expr(f"entry_no - (entry_no - 1) % {piece_size} AS first_entry_no"))

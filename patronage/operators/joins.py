@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import quoted
+from patronage.operators.sizing import fits_broadcast, shuffle_partitions, source_bytes
 from patronage.sources.scratch import materialize
 
 # A key is hot from this share of the rows, so there are at most 200 hot keys. Milder skew is left
@@ -44,20 +45,9 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of all the files from which ``rows`` are computed."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _source_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
     """The estimated share of the rows that each hot key holds, by the key's ``xxhash64``."""
-    wanted = INSPECTED_BYTES / max(_source_bytes(rows), 1)
+    wanted = INSPECTED_BYTES / max(source_bytes(rows), 1)
     share = min(max(wanted, MIN_INSPECTED_SHARE), MAX_INSPECTED_SHARE)
     inspected = rows.select(*on).sample(share, seed=0).select(F.xxhash64(*on).alias("key"))
     commonest = f"approx_top_k(key, {round(1 / HOT_SHARE)})"
@@ -85,11 +75,11 @@ def join_lookup(
     hot keys as ``rows`` that is cheaper to scan.
     """
     on = [on] if isinstance(on, str) else list(on)
-    shares = {} if _fits_broadcast(lookup) else hot_keys(rows if inspect is None else inspect, on)
+    shares = {} if fits_broadcast(lookup) else hot_keys(rows if inspect is None else inspect, on)
     if not shares:
         return rows.join(lookup, on, how)
 
-    budget = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    budget = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     entries = ", ".join(f"{key}L, {math.ceil(share * budget)}" for key, share in shares.items())
     types = dict(rows.dtypes)
     key = ", ".join(f"CAST({quoted(name)} AS {types[name]})" for name in on)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions import ColumnOrName
 from patronage.operators.joins import broadcast_if_small, join_null_safe
+from patronage.operators.sizing import partition_count
 from patronage.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -21,8 +22,10 @@ def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """``rows`` with a slice that never falls along ``order``, and a position that counts within it.
 
     Spark picks the cuts from a sample, so the slices are written once for all readers to agree.
+    Their number is fixed here, because adaptive execution would merge them by compressed size and
+    so put a long run of similar rows into one.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = rows.repartitionByRange(partition_count(rows), *order).sortWithinPartitions(*order)
     marks = {SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     return materialize(in_order.withColumns(marks))
 

@@ -119,7 +119,8 @@ def top_products(
     """
     shelf = ["order_value_segment", "category"]
     segments = segmented.select("email", "order_value_segment").dropna()
-    buyers = accounts.selectExpr("id AS user_id", "email").join(segments, "email")
+    emails = accounts.selectExpr("id AS user_id", "email")
+    buyers = join_lookup(emails, segments, "email", spread_by="user_id")
     demand = (
         join_lookup(sold, buyers, "user_id")
         .groupBy("order_value_segment", "product_id")

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage.functions import quoted
@@ -13,12 +14,22 @@ from patronage.streaming.runner import start_stream
 
 
 def _first_copies(events: DataFrame) -> DataFrame:
-    """Events that are equal in all but id, once. The state holds a digest of each, not its text."""
+    """In update mode, each set of events that are equal in all but id, when it first appears.
+
+    ``dropDuplicates`` would shuffle every copy of an event to one task, whereas an aggregate
+    reduces them first. The state holds a digest of each event, not its text.
+    """
     content = ", ".join(f"string({quoted(name)})" for name in events.columns if name != "id")
     digest = f"unhex(sha2(to_json(array({content})), 256)) AS digest"
-    known = events.where("user_id IS NOT NULL")
-    slim = known.selectExpr("user_id", "created_at", "event_type", digest)
-    return slim.dropDuplicates(["digest"])
+    kept = ["user_id", "created_at", "event_type"]
+    # In a stream the current time is that of the batch, and stays so if the batch is repeated.
+    return (
+        events.where("user_id IS NOT NULL")
+        .selectExpr(*kept, digest, "current_timestamp() AS batch_time")
+        .groupBy("digest", *kept)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+    )
 
 
 def keep_visits(
@@ -43,4 +54,4 @@ def keep_visits(
             united = unite_visits(earlier.unionByName(arrived), gap)
             table.upsert(united, ["user_id"], notes={"batch_id": batch_id})
 
-    return start_stream(single_events, apply, table, interval)
+    return start_stream(single_events, apply, table, interval, "update")

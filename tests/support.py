@@ -22,6 +22,7 @@ from patronage.sources.tables import Publication, Version
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.session.timeZone": "America/New_York",
 }

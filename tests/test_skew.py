@@ -73,6 +73,10 @@ def test_slices_split_a_hot_group(cluster_like, skewed):
     assert sizes.selectExpr("max(count)").first()[0] < N_ROWS / 10
 
 
+def test_little_data_makes_one_slice(skewed):
+    assert_rows(range_slices(skewed, ["id"]).select(SLICE).distinct(), [(0,)])
+
+
 @pytest.mark.parametrize("within", [[], ["key"]])
 def test_row_numbers_equal_a_window(cluster_like, skewed, within):
     order = ["moment", F.desc("id")]
