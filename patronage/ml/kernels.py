@@ -12,8 +12,10 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows handled at once. It bounds the size of the distance matrices.
+# The points, distances and silhouette probes handled at once. Larger temporary matrices leave the
+# CPU cache and are several times slower.
 BLOCK_ROWS = 2048
+MATRIX_CELLS = 2**15
 PROBE_ROWS = 64
 
 
@@ -64,10 +66,16 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return total
 
 
+def _strips(points: np.ndarray, n_others: int) -> Iterator[np.ndarray]:
+    height = max(1, MATRIX_CELLS // n_others)
+    return (points[start : start + height] for start in range(0, len(points), height))
+
+
 def nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centroid, the first in a tie, and the squared distance to it."""
-    distances = squared_distances(centroids, points)
-    return distances.argmin(axis=0), distances.min(axis=0)
+    matrices = (squared_distances(centroids, strip) for strip in _strips(points, len(centroids)))
+    labels, distances = zip(*[(matrix.argmin(axis=0), matrix.min(axis=0)) for matrix in matrices])
+    return np.concatenate(labels), np.concatenate(distances)
 
 
 def sums_by_label(labels: np.ndarray, columns: Sequence[np.ndarray], size: int) -> np.ndarray:
@@ -97,7 +105,7 @@ def with_gaps(
 ) -> Iterator[pa.RecordBatch]:
     """The rows with ``gap``, their squared distance to the nearest landmark."""
     for batch in _small_batches(batches):
-        gaps = squared_distances(landmarks, Block.of(batch, dimension).points).min(axis=0)
+        _, gaps = nearest(Block.of(batch, dimension).points, landmarks)
         yield batch.append_column("gap", pa.array(gaps))
 
 
@@ -130,8 +138,14 @@ def distance_totals(
 ) -> np.ndarray:
     """A row per probe with its summed distance to each cluster, then a row of cluster sizes."""
     members = _memberships(label(block), block.weights, counts)
-    sums = [
-        np.sqrt(squared_distances(probes[start : start + PROBE_ROWS], block.points)) @ members
-        for start in range(0, len(probes), PROBE_ROWS)
-    ]
+    # One product gives |p|^2 + |x|^2 - 2 p.x. Taking its rounding error off the lengths, and then
+    # cutting at 0, leaves equal points at exactly 0.
+    lengths = [(1 - 2e-15) * (points**2).sum(axis=1) for points in (probes, block.points)]
+    left = np.column_stack([probes, lengths[0], np.ones(len(probes))])
+    right = np.vstack([-2 * block.points.T, np.ones(len(block.points)), lengths[1]])
+    buffer, sums = np.empty((PROBE_ROWS, len(block.points))), []
+    for start in range(0, len(left), PROBE_ROWS):
+        strip = left[start : start + PROBE_ROWS]
+        squares = np.matmul(strip, right, out=buffer[: len(strip)])
+        sums.append(np.sqrt(np.maximum(squares, 0, out=squares), out=squares) @ members)
     return np.vstack([*sums, members.sum(axis=0)])
