@@ -9,7 +9,7 @@ from patronage.jobs import enrich
 from patronage.operators.accounts import customer_ids, customer_purchases
 from patronage.operators.customers import customer_features
 from patronage.operators.history import history_pieces
-from patronage.operators.items import enrich_items, stock_units
+from patronage.operators.items import enrich_items, stock_units, with_product_attributes
 from patronage.operators.joins import join_lookup
 from patronage.operators.versions import LATEST_CHANGE
 from patronage.schemas import CUSTOMERS, ITEM_CHANGES, ITEMS
@@ -52,6 +52,16 @@ def _affected_accounts(accounts: DataFrame, newer: DataFrame) -> DataFrame:
     return join_lookup(accounts, emails, "email", "left_semi")
 
 
+def _purchases_after(
+    stored: DataFrame, versions: DataFrame, accounts: DataFrame, units: DataFrame
+) -> DataFrame:
+    """The purchases of ``accounts`` once ``versions`` have replaced the stored items."""
+    before = customer_purchases(stored.select(ITEMS.columns), accounts)
+    kept = before.join(versions, "id", "left_anti")
+    after = kept.unionByName(customer_purchases(versions, accounts))
+    return with_product_attributes(after, units, inspect=stored)
+
+
 def _upsert_customers(accounts: DataFrame, purchases: DataFrame, warehouse: Warehouse) -> None:
     table, notes = enrich.customer_table(warehouse), {}
     as_of = datetime.fromisoformat(table.note("as_of"))
@@ -78,8 +88,7 @@ def refresh_customers(shop: Shop, warehouse: Warehouse, changes: DataFrame) -> D
         if not newer.isEmpty():
             units = stock_units(shop.inventory, shop.centers)
             versions = newer.select(ITEMS.columns)
-            unchanged = items.read().select(ITEMS.columns).join(versions, "id", "left_anti")
-            purchases = customer_purchases(unchanged.unionByName(versions), accounts, units)
+            purchases = _purchases_after(items.read(), versions, accounts, units)
             _upsert_customers(accounts, purchases, warehouse)
             if (enriched := enrich.item_table(warehouse)).exists():
                 enriched.upsert(enrich_items(versions, units, shop.accounts), LATEST_CHANGE.key)

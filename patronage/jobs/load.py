@@ -12,7 +12,7 @@ from patronage.operators.reshape import union_all
 from patronage.schemas import BASE_TABLES, TableSpec
 from patronage.session import map_concurrently
 from patronage.sources import csv_records
-from patronage.sources.csv_files import read_csv
+from patronage.sources.csv_files import read_csv, require_paired_quotes
 from patronage.sources.files import Location
 from patronage.sources.scratch import materialize
 from patronage.sources.shop import Warehouse
@@ -41,6 +41,7 @@ def load_files(folder: str, warehouse: Warehouse) -> None:
     drafts: dict[str, Draft] = {}
 
     def write_draft(spec: TableSpec) -> None:
+        require_paired_quotes(spark, paths[spec])
         rows = read_csv(spark, paths[spec], spec)
         check = partial(require_valid, spec=spec)
         drafts[spec.name] = warehouse.table(spec.name).draft(rows, check)

@@ -82,12 +82,11 @@ def _starting_modes(combinations: DataFrame, features: tuple[str, ...], k: int,
 
     As the cost never rises, the fit ends below that of the overall mode alone.
     """
-    overall = _most_frequent(combinations, Modes(features, ((None,) * len(features),)))
-    if not overall:
-        raise ValueError("there are no rows to cluster")
+    blank = (None,) * len(features)
+    overall = _most_frequent(combinations, Modes(features, (blank,)))
     drawn = combinations.orderBy(weighted_lot(F.col("weight"), seed, *features), *features)
     candidates = {tuple(values): weight for *values, weight in drawn.take(max(CANDIDATES, k))}
-    chosen = [overall[0]]
+    chosen = [overall.get(0, blank)]
 
     def appeal(candidate: tuple) -> int:
         mismatches = min(sum(a != b for a, b in zip(candidate, mode)) for mode in chosen)
@@ -101,6 +100,8 @@ def _starting_modes(combinations: DataFrame, features: tuple[str, ...], k: int,
 def _improved(combinations: DataFrame, modes: Modes) -> Modes:
     """One iteration. If a cluster is empty, it takes the worst-served combination instead."""
     frequent = _most_frequent(combinations, modes)
+    if not frequent:
+        return modes
     values = list(modes.values)
     empty = [cluster for cluster in range(len(values)) if cluster not in frequent]
     if empty:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from patronage.ml.cloud import point_cloud
 from patronage.ml.kmeans import SEED, fit_kmeans, refine_kmeans
-from patronage.ml.model import SegmentModel
+from patronage.ml.model import ModelError, SegmentModel
 from patronage.ml.space import FeatureSpace, fit_projection, fit_scaling
 from patronage.sources.scratch import small_table
 
@@ -57,6 +57,8 @@ class Segmentation:
         """Scale, project, cluster and name. ``buyers`` is read up to three times."""
         space = self.fit_space(buyers)
         with point_cloud(buyers.dropna(subset=self.features), space.coordinates()) as cloud:
+            if not cloud.n_points:
+                raise ModelError(f"no repeat buyer has the features to train {self.name!r} on")
             (fit,) = fit_kmeans(cloud, [self.n_clusters], seed)
         labels = self.name_clusters(space.to_original(fit.centroids))
         return SegmentModel(self.name, space, fit.centroids.tolist(), labels)

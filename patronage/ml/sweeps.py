@@ -126,6 +126,7 @@ def sweep_kmodes(
                 "double(sum(mismatches)) AS error",
                 "double(NULL) AS silhouette",
             )
+            .where("n_customers > 0")
         )
 
     return union_all(map_concurrently(rows.sparkSession, judged, cluster_counts))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from patronage.functions.csv_fields import field_texts, lenient_value, raw_fields
-from patronage.schemas import Field, TableSpec
+from patronage.schemas import DataQualityError, Field, TableSpec
 from patronage.sources.files import Location
 from patronage.sources.scratch import materialize
 
@@ -20,6 +20,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # The largest file that one task reads whole.
 MAX_TASK_BYTES = 2**31
 
+_QUOTES_IN_LINE = """octet_length(value) - octet_length(replace(value, '"'))"""
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -45,6 +47,24 @@ def write_csv(
     writer.options(**_DIALECT, timestampNTZFormat=timestamp_format).csv(path)
 
 
+def require_paired_quotes(spark: SparkSession, path: str) -> None:
+    """Raise if a file has an odd number of quotes.
+
+    Where a quote opens in the last column and never closes, Spark's reader takes all later records
+    as the text of that one field, without complaint.
+    """
+    unpaired = (
+        spark.read.text(path)
+        .selectExpr("_metadata.file_path AS file", f"{_QUOTES_IN_LINE} AS quotes")
+        .groupBy("file")
+        .agg(F.expr("sum(quotes) % 2 = 1 AS is_odd"))
+        .where("is_odd")
+        .first()
+    )
+    if unpaired:
+        raise DataQualityError(f"{unpaired.file} has a stray or unclosed quote")
+
+
 def _readable(field: Field, table: str) -> Column:
     text = F.col(field.name)
     if field.type == "string":
@@ -77,7 +97,7 @@ def _records_of_large_files(spark: SparkSession, path: str, above: int) -> DataF
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS line",
             "value",
-            """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+            f"{_QUOTES_IN_LINE} AS quotes",
         )
     )
     marked = materialize(_with_running_total(lines, "quotes", "quotes_so_far"))

@@ -77,7 +77,7 @@ class Publication:
         return self.current().notes.get(name)
 
     def unused_folders(self) -> list[str]:
-        """The paths that the current version does not need, for a retention job to remove."""
+        """The paths that the current version does not need. Remove them only while no job runs."""
         used = self.current().folders
         names = [name for name in self.location.children() if name.startswith("data-")]
         return [(self.location / name).path for name in names if name not in used]

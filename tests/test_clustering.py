@@ -178,6 +178,13 @@ def test_kmodes_settles(spark, n_rows, seed):
     assert_modes_have_settled(rows_of(assigned), min(8, len(set(rows))))
 
 
+def test_without_buyers_kmodes_assigns_nobody_and_training_refuses(spark):
+    nobody = small_table(spark, [], "n_orders int, avg_days_to_order int")
+    assert fit_kmodes(nobody, nobody.columns, 8).assign(nobody).isEmpty()
+    with pytest.raises(ModelError, match="no repeat buyer"):
+        LOYALTY.train(nobody)
+
+
 def test_loyalty_clusters_are_named_by_orders_and_then_by_gap():
     centroids = [(2, gap) for gap in (600, 50, 50, 50, 900, 300)]
     centroids += [(orders, 30) for orders in (4, 9, 9, 5, 6)]

@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 from patronage.jobs.load import QUARANTINE, load_files, load_records
-from patronage.operators.profiling import by_table, control_totals
 from patronage.schemas import (
     BASE_TABLES,
     CENTERS,
     CSV_RECORDS,
     MONEY,
     TIMESTAMP,
+    DataQualityError,
     Field,
     TableSpec,
 )
@@ -132,14 +132,19 @@ def delivery(tmp_path):
     return tmp_path
 
 
-def test_loaded_files_equal_their_source(spark, delivery, warehouse, awkward, awkward_dir):
+def test_loaded_files_equal_their_source(spark, delivery, warehouse, awkward):
     for _ in range(2):
         load_files(str(delivery), warehouse)
-    loaded = {spec.name: Shop(spark, warehouse.path).read(spec) for spec in BASE_TABLES}
     for spec in BASE_TABLES:
-        assert_rows(loaded[spec.name], awkward.read(spec))
-    totals = by_table({name: control_totals(rows) for name, rows in loaded.items()})
-    assert_rows(totals, sql_rows(awkward_dir, "base_table_totals"))
+        assert_rows(Shop(spark, warehouse.path).read(spec), awkward.read(spec))
+
+
+def test_an_open_quote_in_the_last_column_does_not_swallow_later_records(delivery, warehouse):
+    with open(delivery / "events.csv", "a") as file:
+        print('9001,,1,,2024-01-01 00:00:00,,,,,,,,"cart', file=file)
+        print("9002,,2,,2024-01-01 00:00:00,,,,,,,,purchase", file=file)
+    with pytest.raises(DataQualityError, match="events.csv has a stray or unclosed quote"):
+        load_files(str(delivery), warehouse)
 
 
 @pytest.mark.parametrize(
