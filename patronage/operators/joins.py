@@ -65,7 +65,7 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key: inner, left, semi or anti.
 
-    A small lookup is left to Spark, which broadcasts it. Otherwise each hot key's rows are salted
+    A lookup from sources of checked size is broadcast. Otherwise each hot key's rows are salted
     over as many partitions as their share calls for, and only those keys' lookup rows are copied.
     Adaptive execution alone would not do: it leaves a skewed join whole when one side is an
     aggregate or when the next step reuses the join's partitioning.
@@ -75,7 +75,9 @@ def join_lookup(
     hot keys as ``rows`` that is cheaper to scan.
     """
     on = [on] if isinstance(on, str) else list(on)
-    shares = {} if fits_broadcast(lookup) else hot_keys(rows if inspect is None else inspect, on)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    shares = hot_keys(rows if inspect is None else inspect, on)
     if not shares:
         return rows.join(lookup, on, how)
 
