@@ -24,6 +24,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The path with its scheme and authority, as programs other than Spark need it."""
+        system, path = self._hadoop()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._hadoop()
         return system.exists(path)
@@ -59,12 +64,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         system, path = self._hadoop()
         _, draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")._hadoop()
         stream = system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
