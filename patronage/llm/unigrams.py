@@ -99,7 +99,10 @@ def fit_unigrams(
 
 
 def _common_word_sums(model: UnigramModel) -> Column:
-    """A text's number of words, the sums over its common ones, and its ``rare`` ones."""
+    """A text's number of words, the sums over its common ones, and its ``rare`` ones.
+
+    A word's ``gain`` is how much higher it scores than one that was never seen.
+    """
     is_common = f"uses >= {model.common_from} AND length(word) <= {MAX_COMMON_WORD_BYTES}"
     table = model.counts.where(is_common).select("word", "count").toArrow()
     context = model.counts.sparkSession.sparkContext
@@ -112,17 +115,18 @@ def _common_word_sums(model: UnigramModel) -> Column:
         places = pc.index_in(words, vocabulary)
         is_rare, text = np.asarray(places.is_null()), owners_of(n_words)
         count, common_text = counts[places.drop_null().to_numpy()], text[~is_rare]
+        gains = np.log10(1 + count / SMOOTHING)
         n_rare = np.bincount(text[is_rare], minlength=len(texts))
         return pa.record_batch(
             {
                 "n_words": n_words,
                 "n_known": np.bincount(common_text[count > 0], minlength=len(texts)),
-                "logs": 1.0 * np.bincount(common_text, np.log10(count + SMOOTHING), len(texts)),
+                "gain": np.bincount(common_text, gains, len(texts)).astype(np.float64),
                 "rare": pa.ListArray.from_arrays(offsets_of(n_rare), words.filter(is_rare)),
             }
         ).to_struct_array()
 
-    result = "n_words long, n_known long, logs double, rare array<binary>"
+    result = "n_words long, n_known long, gain double, rare array<binary>"
     return per_text("text", sums, result, LOOKUP_SLAB_BYTES)
 
 
@@ -147,10 +151,10 @@ def unigram_scores(docs: DataFrame, model: UnigramModel, *carried: ColumnOrName)
     rare_sums = (
         join_lookup(rare_words, known, "word", spread_by="row")
         .groupBy("row")
-        .agg(F.expr("count(*) AS n_rare"), F.expr(f"sum(log10(count + {SMOOTHING}D)) AS rare_logs"))
+        .agg(F.count("*").alias("n_rare"), F.expr(f"sum(log10(1 + count / {SMOOTHING}D)) rare_gain"))
     )
-    end_log = math.log10(model.n_texts + SMOOTHING)
-    total_log = math.log10(model.n_tokens + SMOOTHING * (model.n_distinct + 1))
+    end_gain = math.log10(1 + model.n_texts / SMOOTHING)
+    unseen = -math.log10(model.n_tokens / SMOOTHING + model.n_distinct + 1)
     return (
         texts.drop("rare")
         .join(rare_sums, "row", "left")
@@ -158,6 +162,6 @@ def unigram_scores(docs: DataFrame, model: UnigramModel, *carried: ColumnOrName)
             "carried.*",
             "n_words + 1 AS n_tokens",
             f"n_known + nvl(n_rare, 0) + {int(model.n_texts > 0)} AS n_known",
-            f"logs + nvl(rare_logs, 0) + {end_log}D - (n_words + 1) * {total_log}D AS base_score",
+            f"(n_words + 1) * {unseen}D + gain + nvl(rare_gain, 0) + {end_gain}D AS base_score",
         )
     )
