@@ -106,13 +106,17 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     n_variants = distinct.count() * (len(ball) + len(rim) // 2)
     tasks = task_count(distinct.sparkSession, n_variants, *VARIANTS_PER_TASK)
 
-    def variants(masks: str, name: str) -> DataFrame:
-        flips = distinct.selectExpr(f"fingerprint AS {name}", f"explode({masks}) AS mask")
-        return flips.selectExpr(name, f"{name} ^ mask AS variant").repartition(tasks, "variant")
+    spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
 
-    reach = f"if(bit_count(fingerprint) % 2 = 0, {_long_array(ball + rim)}, {_long_array(ball)})"
-    hubs = variants(_long_array(ball), "b").groupBy("variant").agg(F.min("b").alias("b"))
-    met = variants(reach, "a").join(hubs.hint("shuffle_hash"), "variant")
+    def variants(name: str, count: str) -> DataFrame:
+        # A variant travels as its fingerprint and the number of its flip, which compresses best.
+        variant = F.expr(f"{name} ^ {_long_array(ball + rim)}[flip]")
+        flips = spread.selectExpr(f"fingerprint AS {name}", f"explode(sequence(0, {count} - 1)) flip")
+        return flips.repartition(tasks, variant).select(name, variant.alias("variant"))
+
+    hubs = variants("b", f"{len(ball)}").groupBy("variant").agg(F.min("b").alias("b"))
+    reach = f"{len(ball)} + if(bit_count(fingerprint) % 2 = 0, {len(rim)}, 0)"
+    met = variants("a", reach).join(hubs.hint("shuffle_hash"), "variant")
     return met.where(f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}").select("a", "b").distinct()
 
 
