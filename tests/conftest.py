@@ -7,13 +7,17 @@ from pyspark.sql import SparkSession
 
 from patronage.session import get_session
 from patronage.sources.shop import Shop, Warehouse
+from tests.event_log import UNLOGGED_EVENTS, EventLog
 from tests.shops import awkward_tables, write_shop
 from tests.support import CLUSTER_LIKE, settings
 
+UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
+    (scratch / "events").mkdir()
     # The JVM's zone has daylight saving, so that a timestamp that passes through it would show.
     java_options = f"-Duser.timezone=Europe/Berlin -Dderby.system.home={scratch}"
     java_options += " -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
@@ -25,6 +29,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": java_options,
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(scratch / "events"),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
         },
@@ -33,6 +43,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module", autouse=True)
+def scalable_plans(spark: SparkSession) -> Iterator[None]:
+    """No plan that any test runs may pair all rows with all, or call Python row by row."""
+    log = EventLog(spark)
+    yield
+    steps = log.plan_steps()
+    assert not {step: steps[step] for step in UNWANTED_STEPS if step in steps}
+
+
 @pytest.fixture
 def cluster_like(spark: SparkSession) -> Iterator[SparkSession]:
     with settings(spark, CLUSTER_LIKE):

@@ -35,12 +35,12 @@ GUEST_ID = 1
 HOUR = timedelta(hours=1)
 
 
-def write_rows(path: Path, spec: TableSpec, rows: Iterable[dict]) -> None:
+def write_rows(path: Path, spec: TableSpec, rows: Iterable[dict], **options) -> None:
     """One Parquet file, which appears whole. Columns that a row leaves out are null."""
     schema = pa.schema([(field.name, _ARROW_TYPES[field.type]) for field in spec.fields])
     path.parent.mkdir(parents=True, exist_ok=True)
     hidden = path.with_name(f".{path.name}")
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden, **options)
     hidden.replace(path)
 
 

@@ -32,14 +32,17 @@ _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[SparkSession]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield spark
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFrame:

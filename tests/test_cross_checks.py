@@ -10,10 +10,9 @@ import pytest
 
 from patronage.plans.catalog import QUERIES
 from patronage.plans.cross_checks import cross_check_sql, has_cross_check
-from tests.support import CLUSTER_LIKE, assert_matches_sql, physical_plan, settings
+from tests.support import CLUSTER_LIKE, assert_matches_sql, settings
 
 SETTINGS = {"sample": {}, "awkward": CLUSTER_LIKE}
-UNWANTED_STEPS = ("Cartesian", "NestedLoopJoin", "EvalPython")
 
 EXACT_QUERIES = [name for name in QUERIES if has_cross_check(name)]
 
@@ -23,10 +22,8 @@ ONE_RUN_AT_A_TIME = {name: Lock() for name in EXACT_QUERIES}
 
 def compare(spark, data_dir, values, name):
     with ONE_RUN_AT_A_TIME[name], settings(spark.newSession(), values) as session:
-        result = QUERIES[name](session, data_dir)
-        assert_matches_sql(result, cross_check_sql(name), data_dir)
-        plan = physical_plan(result)
-    assert not [step for step in UNWANTED_STEPS if step in plan]
+        session.sparkContext.setJobDescription(name)
+        assert_matches_sql(QUERIES[name](session, data_dir), cross_check_sql(name), data_dir)
 
 
 @pytest.fixture(scope="module")
