@@ -13,6 +13,7 @@ _FIELD = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 _INTEGER = r"\A(-?[0-9]+)\z"
 _INTEGER_WITH_ZERO_FRACTION = r"\A(-?[0-9]+)(?:\.0)?\z"
 _DECIMAL = r"\A(-?[0-9]+(?:\.[0-9]+)?)\z"
+_SCIENTIFIC = r"\A([-+]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?|Infinity)|NaN)\z"
 _TIMESTAMP = (
     r"\A([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
     r"(?: UTC|[-+][0-9]{2}:[0-9]{2})?\z"
@@ -55,8 +56,8 @@ def strict_value(text: ColumnOrName, field: Field) -> Column:
     return F.when(F.abs(value) < float("inf"), value) if field.type == "double" else value
 
 
-def lenient_value(text: ColumnOrName, field: Field) -> Column:
-    """Like :func:`strict_value`, but faster, and for any spelling that a cast takes: ``1.5E-4``."""
-    if field.zero_fraction:
-        return strict_value(text, field)
-    return as_column(text).try_cast(field.type)
+def file_value(text: ColumnOrName, field: Field) -> Column:
+    """Like :func:`strict_value`, but also for fractions as programs print them: ``1.5E-4``."""
+    if field.type == "double" or field.type.startswith("decimal"):
+        return F.regexp_extract(text, _SCIENTIFIC, 1).try_cast(field.type)
+    return strict_value(text, field)

@@ -12,11 +12,12 @@ from patronage.operators.reshape import union_all
 from patronage.schemas import BASE_TABLES, TableSpec
 from patronage.session import map_concurrently
 from patronage.sources import csv_records
-from patronage.sources.csv_files import read_csv, require_paired_quotes
+from patronage.sources.csv_blocks import TASK_BYTES
+from patronage.sources.csv_files import read_csv
 from patronage.sources.files import Location
 from patronage.sources.scratch import materialize
 from patronage.sources.shop import Warehouse
-from patronage.sources.tables import Draft
+from patronage.sources.tables import Draft, Table
 
 QUARANTINE = "quarantine"
 
@@ -30,7 +31,24 @@ def _find_files(folder: Location, spec: TableSpec) -> str:
     raise FileNotFoundError(f"{folder.path} has none of {names}")
 
 
-def load_files(folder: str, warehouse: Warehouse) -> None:
+def _checked_draft(path: str, spec: TableSpec, warehouse: Warehouse, task_bytes: int) -> Draft:
+    rows = read_csv(warehouse.spark, path, spec, task_bytes)
+    return warehouse.table(spec.name).draft(rows, partial(require_valid, spec=spec))
+
+
+def load_file(
+    path: str, spec: TableSpec, warehouse: Warehouse, task_bytes: int = TASK_BYTES
+) -> Table:
+    """Replace one base table from a CSV file of any size, of which a task reads ``task_bytes``.
+
+    An unreadable record, a repeated key or a missing required value fails it, publishing nothing.
+    """
+    table = warehouse.table(spec.name)
+    table.publish(_checked_draft(path, spec, warehouse, task_bytes))
+    return table
+
+
+def load_files(folder: str, warehouse: Warehouse, task_bytes: int = TASK_BYTES) -> None:
     """Load all base tables from a file or folder each, such as ``users.csv`` or ``shop_users/``.
 
     An unreadable record, a repeated key or a missing required value in any of them fails the load,
@@ -41,10 +59,7 @@ def load_files(folder: str, warehouse: Warehouse) -> None:
     drafts: dict[str, Draft] = {}
 
     def write_draft(spec: TableSpec) -> None:
-        require_paired_quotes(spark, paths[spec])
-        rows = read_csv(spark, paths[spec], spec)
-        check = partial(require_valid, spec=spec)
-        drafts[spec.name] = warehouse.table(spec.name).draft(rows, check)
+        drafts[spec.name] = _checked_draft(paths[spec], spec, warehouse, task_bytes)
 
     try:
         map_concurrently(spark, write_draft, BASE_TABLES)

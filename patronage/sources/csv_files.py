@@ -3,25 +3,18 @@
 Inner quotes are doubled, null is an unquoted empty field, and empty text is a quoted one.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from patronage.functions.csv_fields import field_texts, lenient_value, raw_fields
-from patronage.schemas import DataQualityError, Field, TableSpec
-from patronage.sources.files import Location
-from patronage.sources.scratch import materialize
+from patronage.functions.csv_fields import field_texts, file_value, raw_fields
+from patronage.schemas import Field, TableSpec
+from patronage.sources.csv_blocks import MAX_RECORD_BYTES, TASK_BYTES, read_records
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# The largest file that one task reads whole.
-MAX_TASK_BYTES = 2**31
-
-_QUOTES_IN_LINE = """octet_length(value) - octet_length(replace(value, '"'))"""
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -47,102 +40,30 @@ def write_csv(
     writer.options(**_DIALECT, timestampNTZFormat=timestamp_format).csv(path)
 
 
-def require_paired_quotes(spark: SparkSession, path: str) -> None:
-    """Raise if a file has an odd number of quotes.
-
-    Where a quote opens in the last column and never closes, Spark's reader takes all later records
-    as the text of that one field, without complaint.
-    """
-    unpaired = (
-        spark.read.text(path)
-        .selectExpr("_metadata.file_path AS file", f"{_QUOTES_IN_LINE} AS quotes")
-        .groupBy("file")
-        .agg(F.expr("sum(quotes) % 2 = 1 AS is_odd"))
-        .where("is_odd")
-        .first()
-    )
-    if unpaired:
-        raise DataQualityError(f"{unpaired.file} has a stray or unclosed quote")
-
-
 def _readable(field: Field, table: str) -> Column:
     text = F.col(field.name)
     if field.type == "string":
         return text
     complaint = F.concat(F.lit(f"{table}.{field.name} is no {field.type}: "), text)
-    value = F.coalesce(lenient_value(text, field), F.raise_error(complaint))
+    value = F.coalesce(file_value(text, field), F.raise_error(complaint))
     return F.when(text.isNotNull(), value).alias(field.name)
 
 
-def _with_running_total(lines: DataFrame, amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over a file's lines so far. Only block totals cross blocks."""
-    before = "sum(total) OVER (PARTITION BY file ORDER BY block) - total AS before"
-    blocks = lines.groupBy("file", "block").agg(F.expr(f"sum({amount}) AS total"))
-    in_block = f"sum({amount}) OVER (PARTITION BY file, block ORDER BY line)"
-    return lines.join(blocks.selectExpr("file", "block", before), ["file", "block"]).selectExpr(
-        *lines.columns, f"before + {in_block} AS {name}"
-    )
-
-
-def _records_of_large_files(spark: SparkSession, path: str, above: int) -> DataFrame:
-    """The ``record`` texts of large files, read in blocks although fields may hold line breaks.
-
-    A line begins a record if an even number of quotes precedes it in its file.
-    """
-    lines = (
-        spark.read.text(path, lineSep="\n")
-        .where(f"_metadata.file_size > {above}")
-        .selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS line",
-            "value",
-            f"{_QUOTES_IN_LINE} AS quotes",
-        )
-    )
-    marked = materialize(_with_running_total(lines, "quotes", "quotes_so_far"))
-    text = r"array_join(sort_array(collect_list(struct(block, line, value))).value, '\n')"
-    return (
-        _with_running_total(marked, "int((quotes_so_far - quotes) % 2 = 0)", "record_no")
-        .where("record_no > 1")
-        .groupBy("file", "record_no")
-        .agg(F.expr(rf"trim(TRAILING '\r' FROM {text}) AS record"))
-        .where("record != ''")
-    )
-
-
-def _texts_of_large_files(spark: SparkSession, path: str, spec: TableSpec, above: int) -> DataFrame:
-    complaint = F.raise_error(F.expr("concat('malformed record ', record_no, ' of ', file)"))
-    return (
-        _records_of_large_files(spark, path, above)
-        .withColumn("raw", raw_fields("record"))
-        .withColumn("texts", F.coalesce(field_texts("record", "raw", len(spec.fields)), complaint))
-        .selectExpr(*[f"texts[{position}] AS {name}" for position, name in enumerate(spec.columns)])
-    )
-
-
 def read_csv(
-    spark: SparkSession, path: str, spec: TableSpec, max_task_bytes: int = MAX_TASK_BYTES
+    spark: SparkSession, path: str, spec: TableSpec, task_bytes: int = TASK_BYTES
 ) -> DataFrame:
-    """Read a file or folder by column position into the declared types. A bad record fails it.
+    """Read a file or folder by column position into the declared types.
 
-    Spark's reader cannot split a file whose fields may hold line breaks. It gets the files of up
-    to ``max_task_bytes``, and larger ones are read in blocks and their lines rejoined.
+    A stray or unclosed quote, a wrong number of fields or an unreadable value fails it. Files of
+    all sizes go through one grammar, so neither rows nor failures depend on ``task_bytes``.
     """
-    texts = (
-        spark.read.schema(", ".join(f"{name} string" for name in spec.columns))
-        .options(
-            **_DIALECT,
-            multiLine=True,
-            mode="FAILFAST",
-            unescapedQuoteHandling="RAISE_ERROR",
-            columnPruning=False,
-            # With a marker that no file holds, only an unquoted empty field is null.
-            nullValue=uuid.uuid4().hex,
-        )
-        .csv(path)
+    complaint = F.expr("raise_error('malformed record in ' || file || ': ' || left(record, 200))")
+    texts = field_texts("record", "raw", len(spec.fields))
+    is_bounded = F.octet_length("record") < MAX_RECORD_BYTES
+    return (
+        read_records(spark, path, task_bytes)
+        .withColumn("raw", F.when(is_bounded, raw_fields("record")))
+        .withColumn("texts", F.coalesce(texts, complaint))
+        .selectExpr(*[f"texts[{position}] AS {name}" for position, name in enumerate(spec.columns)])
+        .select(*[_readable(field, spec.name) for field in spec.fields])
     )
-    if Location(spark, path).largest_file() > max_task_bytes:
-        large = _texts_of_large_files(spark, path, spec, above=max_task_bytes)
-        texts = texts.where(f"_metadata.file_size <= {max_task_bytes}").unionByName(large)
-    return texts.select(*[_readable(field, spec.name) for field in spec.fields])

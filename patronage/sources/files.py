@@ -38,15 +38,19 @@ class Location:
         system, path = self._hadoop()
         return system.getContentSummary(path).getLength()
 
-    def largest_file(self) -> int:
-        """The bytes in this file, or in the largest file in this folder."""
+    def files(self) -> list[tuple[str, int, int]]:
+        """The path, size and time of change of this file, or of each file below this folder."""
         system, path = self._hadoop()
-        return max((status.getLen() for status in system.listStatus(path)), default=0)
+        listing, found = system.listFiles(path, True), []
+        while listing.hasNext():
+            status = listing.next()
+            found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+        return sorted(found)
 
-    def modified_at(self) -> int:
-        """When this file or folder last changed, in milliseconds since 1970."""
-        system, path = self._hadoop()
-        return system.getFileStatus(path).getModificationTime()
+    def head(self, size: int) -> bytes:
+        """The first ``size`` bytes of this file, or of the largest file below this folder."""
+        largest = max(self.files(), key=lambda file: file[1], default=None)
+        return Location(self.spark, largest[0])._read(size) if largest else b""
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
@@ -56,10 +60,13 @@ class Location:
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def read_text(self) -> str:
+        return self._read(2**31 - 1).decode()
+
+    def _read(self, size: int) -> bytes:
         system, path = self._hadoop()
         stream = system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(size))
         finally:
             stream.close()
 

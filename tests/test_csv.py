@@ -5,8 +5,9 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from patronage.jobs.load import QUARANTINE, load_files, load_records
+from patronage.jobs.load import QUARANTINE, load_file, load_files, load_records
 from patronage.schemas import (
     BASE_TABLES,
     CENTERS,
@@ -17,11 +18,12 @@ from patronage.schemas import (
     Field,
     TableSpec,
 )
+from patronage.sources import csv_blocks
 from patronage.sources.csv_files import read_csv, write_csv
 from patronage.sources.csv_records import parse_records
 from patronage.sources.shop import Shop
 from tests.shops import AWKWARD_TEXTS, awkward_tables, csv_line
-from tests.support import assert_rows, frame, settings, sql_rows
+from tests.support import assert_rows, frame, sql_rows
 
 SPEC = TableSpec(
     "things",
@@ -114,7 +116,7 @@ def test_each_record_lands_in_its_table_or_the_quarantine_once(awkward, awkward_
 def test_written_files_read_back_unchanged(cluster_like, tmp_path):
     rows = [
         {"id": n, "name": text, "seen": SKIPPED_HOUR.replace(microsecond=n), "ratio": 10**n / 1e7}
-        for n, text in enumerate(AWKWARD_TEXTS)
+        for n, text in enumerate([*AWKWARD_TEXTS, "lone\rreturn"])
     ]
     write_csv(frame(cluster_like, SPEC, rows), str(tmp_path / "things"))
     read_back = read_csv(cluster_like, str(tmp_path / "things"), SPEC)
@@ -163,17 +165,73 @@ def test_one_bad_record_keeps_all_tables_unpublished(delivery, warehouse, record
     assert not [path for path in Path(warehouse.path).rglob("*") if path.is_file()]
 
 
-@pytest.mark.parametrize("max_task_bytes", [10, 1000])
-@pytest.mark.parametrize("record", ["9,West,0", "9,West,0,0,0", '9,"West,0,0', '9,"We"st",0,0'])
-def test_a_malformed_record_fails_the_read(spark, tmp_path, record, max_task_bytes):
-    (tmp_path / "centers.csv").write_text(f"id,name,latitude,longitude\n{record}\n")
+HEADER = "id,name,latitude,longitude"
+
+
+@pytest.fixture(params=[7, csv_blocks.TASK_BYTES])
+def read_centers(request, spark, tmp_path):
+    """Reads a text as a file, in blocks of a few bytes or in one."""
+
+    def read(text):
+        (tmp_path / "centers.csv").write_text(text, encoding="utf-8", newline="")
+        return read_csv(spark, str(tmp_path), CENTERS, request.param).select("id", "name").collect()
+
+    return read
+
+
+@pytest.mark.parametrize(
+    "records",
+    [
+        "9,West,0",
+        "9,West,0,0,0",
+        '9,"West,0,0',
+        '9,"We"st",0,0',
+        '9,We"s"t,0,0',
+        "9,West\r,0,0",
+        '1,a,0,5" heel\n2,b,0,"cart\n3,x,0,0\n4,y,0,0',
+    ],
+)
+def test_a_malformed_record_fails_the_read_at_every_block_size(read_centers, records):
     with pytest.raises(Exception, match="centers.csv"):
-        read_csv(spark, str(tmp_path), CENTERS, max_task_bytes).select("id").collect()
+        read_centers(f"{HEADER}\n{records}\n")
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_read_in_blocks_that_cut_through_records(spark, tmp_path, line_end):
-    texts = [*AWKWARD_TEXTS, '"\n' * 400, "\n" * 700, "1,a,,,,\n2,b,,,,"] * 3
+@pytest.mark.parametrize(
+    "text",
+    [
+        f'{HEADER}\r1,"a\r",0,0\r2,é,0,0\r',
+        "\r\n" * 9 + f'{HEADER}\n\n1,"a\r",0,0\r\n2,é,0,0',
+        '\ufeff"the\nlong\nid",name,latitude,longitude\n1,"a\r",0,0\r2,é,0,0\n',
+    ],
+)
+def test_line_ends_blank_lines_and_headers_are_alike_at_every_block_size(read_centers, text):
+    assert_rows(read_centers(text), [(1, "a\r"), (2, "é")])
+
+
+@pytest.mark.parametrize("text", ["", HEADER])
+def test_a_file_without_records_gives_no_rows(read_centers, text):
+    assert read_centers(text) == []
+
+
+def test_two_stray_quotes_that_would_swallow_records_publish_nothing(delivery, warehouse):
+    with open(delivery / "events.csv", "a") as file:
+        for number, last in enumerate(['5" heel', '"cart', "x", "y"], start=9001):
+            print(f"{number},,1,,2024-01-01 00:00:00,,,,,,,,{last}", file=file)
+    with pytest.raises(Exception, match="malformed record in .*events.csv"):
+        load_files(str(delivery), warehouse)
+    assert not [path for path in Path(warehouse.path).rglob("*.json")]
+
+
+@pytest.mark.parametrize("record", ["1,,,2024,,", "1,,,2024-01-01 10,,", "1,,,,,1d", "1,,2f,,,"])
+def test_a_truncated_or_decorated_value_is_unreadable(spark, tmp_path, record):
+    (tmp_path / "things.csv").write_text(f"header\n{record}")
+    with pytest.raises(Exception, match="things.* is no "):
+        read_csv(spark, str(tmp_path), SPEC).collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_large_file_is_shared_by_tasks_that_cut_through_records(spark, tmp_path, line_end):
+    texts = [*AWKWARD_TEXTS, '"\n' * 400, "\n" * 700, "\r" * 400, "1,a,,,,\n2,b,,,,"] * 3
     files = {
         "large": [{"id": n, "name": text} for n, text in enumerate(texts)],
         "small": [{"id": -1}],
@@ -181,11 +239,21 @@ def test_a_large_file_is_read_in_blocks_that_cut_through_records(spark, tmp_path
     for name, rows in files.items():
         lines = [",".join(SPEC.columns), *(csv_line(SPEC, row) for row in rows), "", ""]
         (tmp_path / f"{name}.csv").write_text(line_end.join(lines), encoding="utf-8", newline="")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
-        assert_rows(
-            read_csv(spark, str(tmp_path), SPEC, max_task_bytes=1000),
-            frame(spark, SPEC, files["large"] + files["small"]),
-        )
+    loaded = read_csv(spark, str(tmp_path), SPEC, task_bytes=301)
+    assert_rows(loaded, frame(spark, SPEC, files["large"] + files["small"]))
+    assert loaded.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_one_file_loads_into_its_table_and_a_repeated_key_keeps_the_last_load(
+    delivery, warehouse, awkward
+):
+    path = delivery / "distribution_centers.csv"
+    for _ in range(2):
+        table = load_file(str(path), CENTERS, warehouse, task_bytes=20)
+    path.write_text(path.read_text() + "1,Again,0,0")
+    with pytest.raises(DataQualityError, match="repeated id"):
+        load_file(str(path), CENTERS, warehouse, task_bytes=20)
+    assert_rows(table.read(), awkward.centers)
 
 
 def test_files_may_spell_values_as_other_systems_do(cluster_like, tmp_path):
