@@ -1,7 +1,8 @@
 """Joins that stay balanced when one key, such as the guest account, holds much of a table."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,13 +12,13 @@ from patronage.functions import quoted
 from patronage.operators.sizing import fits_broadcast, shuffle_partitions, source_bytes
 from patronage.sources.scratch import materialize
 
-# A key is hot from this share of the rows, so there are at most 200 hot keys. Milder skew is left
-# to adaptive query execution.
+# A key is hot if it would half fill a partition by itself, or holds this share of the rows.
 HOT_SHARE = 0.005
+MAX_HOT_KEYS = 200_000
 
-# Hot keys are sought in the rows of about this many bytes, but within these shares of all rows.
-# The choice affects the balance of a join, never its result.
-INSPECTED_BYTES = 2**22
+# Hot keys are sought in the rows of about this many bytes for each key that could be hot, but
+# within these shares of all rows. The choice affects the balance of a join, never its result.
+INSPECTED_BYTES_PER_KEY = 20_000
 MIN_INSPECTED_SHARE = 1e-5
 MAX_INSPECTED_SHARE = 0.05
 
@@ -46,13 +47,26 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
-    """The estimated share of the rows that each hot key holds, by the key's ``xxhash64``."""
-    wanted = INSPECTED_BYTES / max(source_bytes(rows), 1)
+    """The estimated share of the rows that each hot key holds, by the key's ``xxhash64``.
+
+    The more partitions a shuffle has, the smaller the share from which a key stands out.
+    """
+    most = min(max(round(1 / HOT_SHARE), 2 * shuffle_partitions(rows.sparkSession)), MAX_HOT_KEYS)
+    wanted = most * INSPECTED_BYTES_PER_KEY / max(source_bytes(rows), 1)
     share = min(max(wanted, MIN_INSPECTED_SHARE), MAX_INSPECTED_SHARE)
     inspected = rows.select(*on).sample(share, seed=0).select(F.xxhash64(*on).alias("key"))
-    commonest = f"approx_top_k(key, {round(1 / HOT_SHARE)})"
+    commonest = f"approx_top_k(key, {most}, {max(10_000, 5 * most)})"
     total, top = inspected.selectExpr("count(*)", commonest).first()
-    return {key: count / total for key, count in top if count > max(1, HOT_SHARE * total)}
+    return {key: count / total for key, count in top if count > max(1, total / most)}
+
+
+def _piece_count(key_hash: str, shares: Mapping[int, float], budget: int) -> str:
+    """SQL for the pieces of a key. They are powers of two, so a few set lookups find any key's."""
+    by_pieces = defaultdict(list)
+    for key, share in shares.items():
+        by_pieces[1 << (math.ceil(share * budget) - 1).bit_length()].append(f"{key}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(keys)}) THEN {n}" for n, keys in by_pieces.items()]
+    return f"CASE {' '.join(cases)} ELSE 1 END"
 
 
 def join_lookup(
@@ -82,10 +96,9 @@ def join_lookup(
         return rows.join(lookup, on, how)
 
     budget = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    entries = ", ".join(f"{key}L, {math.ceil(share * budget)}" for key, share in shares.items())
     types = dict(rows.dtypes)
     key = ", ".join(f"CAST({quoted(name)} AS {types[name]})" for name in on)
-    pieces = f"coalesce(try_element_at(map({entries}), xxhash64({key})), 1)"
+    pieces = _piece_count(f"xxhash64({key})", shares, budget)
     salted = rows.withColumn("_salt", F.expr(f"pmod(hash({quoted(spread_by)}), {pieces})"))
     copied = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {pieces} - 1))"))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronage.session import is_one_process
 from patronage.sources.files import FreshFolder, Location
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -28,11 +29,11 @@ def _single_machine_root() -> str:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session may do without the setting."""
+    """The folder that all executors share. Only one process may do without the setting."""
     shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if spark.sparkContext.master.startswith("local"):
+    if is_one_process(spark):
         return _single_machine_root()
     raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
 

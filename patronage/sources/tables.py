@@ -13,12 +13,13 @@ at a time: an update or upsert that another job overtakes fails rather than undo
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patronage.operators.joins import join_lookup
 from patronage.sources.files import FreshFolder, Location
 
 # Inspects rows as read back from their files, and raises to prevent their publication.
@@ -31,13 +32,17 @@ FOLD_SHARE = 0.5
 
 @dataclass(frozen=True)
 class Version:
-    """One published state. Rows in later ``folders`` replace earlier rows with the same ``key``."""
+    """One published state. Rows in later ``folders`` replace earlier rows with the same ``key``.
+
+    Where many rows can share a key, ``spread_by`` is a column that tells them apart.
+    """
 
     number: int
     folders: list[str]
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    spread_by: str | None = None
 
 
 UNPUBLISHED = Version(0, [])
@@ -128,10 +133,12 @@ class Draft:
 class Table(Publication):
     """A published Parquet table."""
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one."""
-        version = self._published() if number is None else self.version(number)
-        return self._overlay(version.folders, version.schema, version.key)
+    def read(self, number: int | None = None, keys: str = "true") -> DataFrame:
+        """The rows of the current version, or of an earlier one.
+
+        ``keys`` is a SQL filter on key columns alone. It reaches the scans of all patches.
+        """
+        return self._overlay(self._published() if number is None else self.version(number), keys)
 
     def companion(self, name: str) -> "Table":
         """Another table that belongs to this one and lies within its folder."""
@@ -166,12 +173,21 @@ class Table(Publication):
         return self.publish(self.draft(rows, check), notes)
 
     def update(
-        self, change: Callable[[DataFrame], DataFrame], notes: Mapping | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        notes: Mapping | None = None,
+        added: Sequence[str] = (),
+        check: Check | None = None,
     ) -> Version:
-        """Replace the table by a function of itself, keeping its columns, types and notes."""
+        """Replace the table by a function of itself, keeping its columns, types and notes.
+
+        Of the function's other columns, only those named in ``added`` are stored.
+        """
         before = self._published()
         stored = self.read(before.number)
-        draft = self.draft(change(stored).to(stored.schema))
+        changed = change(stored)
+        new = [changed.schema[name] for name in added if name not in stored.columns]
+        draft = self.draft(changed.to(StructType([*stored.schema, *new])), check)
         folders, notes = [draft.folder.name], before.notes | dict(notes or {})
         return self._commit(Version(before.number + 1, folders, draft.schema, notes=notes))
 
@@ -181,41 +197,50 @@ class Table(Publication):
         key: Sequence[str],
         check: Check | None = None,
         notes: Mapping | None = None,
+        spread_by: str | None = None,
+        in_key_order: bool = False,
     ) -> Version:
         """Replace all stored rows whose non-null ``key`` occurs in ``rows``, and add the rest.
 
         Only ``rows`` is written, as a patch, so the cost follows the change and not the table.
+        Writing ``in_key_order`` takes a sort, and lets a read of few keys skip most of the files.
         """
         before, key = self.current(), list(key)
         if before.key and before.key != key:
             raise ValueError(f"{self.location.path} is keyed by {before.key}, not {key}")
         if before.schema:
             rows = rows.to(StructType.fromJson(before.schema).toNullable())
-        patch = self.draft(rows, check)
-        folders = self._folded([*before.folders, patch.folder.name], patch.schema, key)
-        notes = before.notes | dict(notes or {})
-        version = self._commit(Version(before.number + 1, folders, patch.schema, key, notes))
-        if patch.folder.name not in folders:
+        patch = self.draft(rows.orderBy(*key) if in_key_order else rows, check)
+        folders, notes = [*before.folders, patch.folder.name], before.notes | dict(notes or {})
+        patched = Version(before.number + 1, folders, patch.schema, key, notes, spread_by)
+        version = self._commit(self._folded(patched, in_key_order))
+        if patch.folder.name not in version.folders:
             patch.folder.discard()
         return version
 
-    def _folded(self, folders: list[str], schema: dict, key: list[str]) -> list[str]:
-        sizes = [(self.location / name).size() for name in folders]
-        start = len(folders) - 1
+    def _folded(self, version: Version, in_key_order: bool) -> Version:
+        sizes = [(self.location / name).size() for name in version.folders]
+        start = len(sizes) - 1
         while start > 0 and sum(sizes[start:]) >= FOLD_SHARE * sizes[start - 1]:
             start -= 1
-        if start == len(folders) - 1:
-            return folders
-        united = self.draft(self._overlay(folders[start:], schema, key))
-        return [*folders[:start], united.folder.name]
-
-    def _overlay(self, folders: list[str], schema: dict, key: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        if not folders:
+        if start == len(sizes) - 1:
+            return version
+        rows = self._overlay(replace(version, folders=version.folders[start:]))
+        united = self.draft(rows.orderBy(*version.key) if in_key_order else rows)
+        return replace(version, folders=[*version.folders[:start], united.folder.name])
+
+    def _overlay(self, version: Version, keys: str = "true") -> DataFrame:
+        reader, key = self.spark.read.schema(StructType.fromJson(version.schema)), version.key
+        if not version.folders:
             return reader.parquet().limit(0)
-        newest_first = [reader.parquet((self.location / name).path) for name in reversed(folders)]
+        paths = [(self.location / name).path for name in reversed(version.folders)]
+        newest_first = [reader.parquet(path).where(keys) for path in paths]
         visible = newest_first[:1]
         for position, layer in enumerate(newest_first[1:], start=1):
             replaced = reduce(DataFrame.union, newest_first[:position]).select(*key)
-            visible.append(layer.join(replaced, key, "left_anti"))
+            if version.spread_by:
+                kept = join_lookup(layer, replaced.distinct(), key, "left_anti", version.spread_by)
+            else:
+                kept = layer.join(replaced, key, "left_anti")
+            visible.append(kept)
         return reduce(DataFrame.unionByName, visible)

@@ -3,12 +3,15 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from patronage.operators.accounts import shared_email_accounts
 from patronage.operators.identity import connected_components
 from patronage.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, hot_keys, join_lookup
+from patronage.operators.narrowing import MAX_RANGES, key_ranges, within
 from patronage.operators.ordering import (
     SLICE,
     range_slices,
@@ -17,6 +20,7 @@ from patronage.operators.ordering import (
     with_row_number,
 )
 from patronage.plans import inputs
+from patronage.schemas import ACCOUNTS
 from patronage.sources.scratch import small_table
 from tests.support import assert_rows, physical_plan, settings
 
@@ -54,6 +58,27 @@ def test_salted_join_spreads_hot_and_null_keys(cluster_like, skewed, lookup):
         assert largest_partition(join_lookup(skewed, lookup, "key", "left")) < N_ROWS / 10
 
 
+def test_a_placeholder_email_is_split_once_partitions_are_smaller_than_its_share(cluster_like):
+    accounts = cluster_like.range(500_000).selectExpr(
+        "id", "IF(id % 250 = 0, 'placeholder', string(id div 2)) AS email"
+    )
+    with settings(cluster_like, {"spark.sql.shuffle.partitions": "1000"}):
+        shared = shared_email_accounts(ACCOUNTS.conform(accounts))
+        sizes = np.bincount(shared.select(F.spark_partition_id()).toArrow()[0])
+    assert sizes.sum() == 498_000 and sizes.max() < 1.5 * np.median(sizes)
+
+
+def test_key_ranges_cover_a_batch_and_leave_out_its_gaps(spark):
+    def ranges(keys):
+        return key_ranges(small_table(spark, zip(keys), "key long"), "key")
+
+    extremes = [(-(2**63),) * 2, (2**63 - 1,) * 2]
+    assert ranges([5, None, *range(10**6, 10**6 + 500)]) == [(5, 5), (10**6, 10**6 + 499)]
+    assert ranges([low for low, _ in extremes]) == extremes
+    assert len(ranges(range(1000))) == MAX_RANGES and ranges([None]) == []
+    assert_rows(spark.range(9).where(within("id", [(2, 3), *extremes])), [(2,), (3,)])
+
+
 def test_small_lookup_is_broadcast_without_salt(skewed, lookup):
     plan = physical_plan(join_lookup(skewed, lookup, "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

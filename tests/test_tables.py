@@ -11,7 +11,7 @@ from patronage.schemas import DataQualityError
 from patronage.sources.database import Database
 from patronage.sources.scratch import materialized, scratch_root, small_table
 from tests.shops import AWKWARD_TEXTS
-from tests.support import assert_rows, stopping_at_commit
+from tests.support import assert_rows, physical_plan, stopping_at_commit
 
 
 @pytest.fixture
@@ -100,6 +100,15 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_keeps_to_that_key(spark, table
         table.upsert(numbers(spark, 0, 1, "c"), ["id"])
 
 
+def test_a_patch_of_a_key_with_many_rows_is_applied_by_a_salted_join(cluster_like, table):
+    cold = numbers(cluster_like, 0, 2, "cold")
+    table.replace(numbers(cluster_like, 0, 20_000, "hot").union(cold))
+    patch = numbers(cluster_like, 5, 50, "hot")
+    table.upsert(patch, ["tag"], spread_by="id")
+    assert "_salt" in physical_plan(table.read())
+    assert_rows(table.read(), patch.union(cold))
+
+
 def test_a_stage_is_removed_after_its_block(spark):
     with materialized(spark.range(3)) as rows:
         file = Path(urlparse(rows.inputFiles()[0]).path)
@@ -118,8 +127,9 @@ def session_on(master, checkpoint_dir=None):
 def test_a_cluster_must_name_its_scratch_space():
     assert scratch_root(session_on("yarn", "hdfs:///scratch")) == "hdfs:///scratch"
     assert Path(scratch_root(session_on("local[2]"))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(session_on("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch_root(session_on(master))
 
 
 def test_database_keeps_every_value_and_publishing_twice_adds_nothing(cluster_like):
