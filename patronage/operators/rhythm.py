@@ -63,21 +63,29 @@ def order_sequence(orders: DataFrame, window_rows: int = MAX_WINDOW_ROWS) -> Dat
     )
 
 
-def order_days(
+def daily_orders(
     orders: DataFrame, sums: Sequence[str] = (), maxima: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per ``email`` and ``day``, with the ``gap`` before the day's first order."""
-    days = orders.groupBy("email", F.expr("date(created_at) AS day")).agg(
+    """One row per ``email`` and ``day``, with its order count and its first and last order time."""
+    return orders.groupBy("email", F.expr("date(created_at) AS day")).agg(
         F.expr("count(*) AS n_orders"),
         F.expr("min(created_at) AS first_order_timestamp"),
         F.expr("max(created_at) AS last_order_timestamp"),
         *[F.expr(f"sum({name}) AS {name}") for name in sums],
         *[F.expr(f"max({name}) AS max_{name}") for name in maxima],
     )
+
+
+def _with_gaps(days: DataFrame) -> DataFrame:
     before = F.lag("last_order_timestamp").over(Window.partitionBy("email").orderBy("day"))
     return days.withColumn("gap", whole_days(before, "first_order_timestamp").cast("bigint"))
 
 
+def order_days(orders: DataFrame) -> DataFrame:
+    """:func:`daily_orders` with the ``gap`` before each day's first order."""
+    return _with_gaps(daily_orders(orders))
+
+
 def with_gap_statistics(totals: DataFrame) -> DataFrame:
     """Add the mean and sample deviation of gaps, from ``n_orders``, ``gap_sum``, ``gap_squares``.
 
@@ -101,8 +109,15 @@ def buying_rhythm(
     The order columns in ``sums`` are totalled under their own name in the same pass, and those in
     ``maxima`` give ``max_<name>``.
     """
+    return rhythm_of_days(daily_orders(orders, sums, maxima), sums, maxima)
+
+
+def rhythm_of_days(
+    days: DataFrame, sums: Sequence[str] = (), maxima: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`buying_rhythm` from the rows of :func:`daily_orders`."""
     totals = (
-        order_days(orders, sums, maxima)
+        _with_gaps(days)
         .groupBy("email")
         .agg(
             F.expr("min(first_order_timestamp) AS first_order_timestamp"),

@@ -13,7 +13,7 @@ from patronage.sources.scratch import materialize
 VISIT_GAP = timedelta(minutes=30)
 
 
-def _period(moment: str, length: timedelta) -> Column:
+def period_number(moment: str, length: timedelta) -> Column:
     """The number of the period of that length, counted from 1970, in which a time falls."""
     return F.floor(F.floor(epoch_seconds(moment)) / length.total_seconds())
 
@@ -65,7 +65,7 @@ def _without_purchase(carts: DataFrame, purchases: DataFrame, grace: timedelta)
     of the next. The last purchase of the one and the first of the other decide: each cart meets one
     row, where a range join would pair it with all purchases of its email.
     """
-    extremes = purchases.groupBy("email", _period("created_at", grace).alias("own")).agg(
+    extremes = purchases.groupBy("email", period_number("created_at", grace).alias("own")).agg(
         F.expr("min(created_at) AS earliest"), F.expr("max(created_at) AS latest")
     )
     roles = [("own", "latest", "NULL"), ("own - 1", "NULL", "earliest")]
@@ -74,7 +74,7 @@ def _without_purchase(carts: DataFrame, purchases: DataFrame, grace: timedelta)
         .groupBy("email", "period")
         .agg(F.expr("max(last_at) AS last_at"), F.expr("max(next_at) AS next_at"))
     )
-    dated = carts.withColumn("period", _period("cart_at", grace))
+    dated = carts.withColumn("period", period_number("cart_at", grace))
     bought = F.expr("last_at >= cart_at") | (F.expr("next_at - cart_at") <= F.lit(grace))
     return (
         join_lookup(dated, nearby, ["email", "period"], "left", spread_by="session_id")
@@ -158,7 +158,7 @@ def unite_visits(visits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     Visits that start in the same period of that length belong together, and are summed before the
     shuffle. The window then sees one row per account and period, however many events there are.
     """
-    periods = visits.groupBy("user_id", _period("visit_start", gap)).agg(*_visit_totals())
+    periods = visits.groupBy("user_id", period_number("visit_start", gap)).agg(*_visit_totals())
     in_order = Window.partitionBy("user_id").orderBy("visit_start")
     reach = F.max("visit_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

@@ -7,6 +7,7 @@ from patronage.sources.shop import Shop
 from patronage.sources.tables import Table
 from patronage.streaming import feeds
 from patronage.streaming.churn import current_status
+from patronage.streaming.visits import stored_visits
 
 
 def _caught_up(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> Table:
@@ -42,4 +43,4 @@ def stream_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each known account's page events into visits as they arrive."""
-    return _caught_up(spark, data_dir, feeds.visits).read()
+    return stored_visits(_caught_up(spark, data_dir, feeds.visits))

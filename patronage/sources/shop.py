@@ -1,5 +1,6 @@
 """The shop's input tables, and the warehouse into which jobs publish."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,10 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage import schemas
-from patronage.schemas import TableSpec
+from patronage.schemas import DataQualityError, TableSpec
 from patronage.sources.files import Location
 from patronage.sources.tables import Export, Table
 
+# A stream works through a backlog in batches of this size, so a stop loses no more than one.
+STREAM_BATCH_BYTES = 2**38
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -28,19 +32,24 @@ class Warehouse:
     def export(self, name: str) -> Export:
         return Export(self.spark, self.location(name).path)
 
+    @property
+    def tracked_items(self) -> Table:
+        """The copy of the items into which their later versions are merged."""
+        return self.table("tracked_order_items")
+
 
 class Shop:
     """A folder of input tables, each either plain ``<name>.parquet`` or published by a load job."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._folder = Warehouse(spark, path)
+        self.folder = Warehouse(spark, path)
 
     def _plain(self, spec: TableSpec) -> Location:
-        return self._folder.location(f"{spec.name}.parquet")
+        return self.folder.location(f"{spec.name}.parquet")
 
     def has(self, spec: TableSpec) -> bool:
-        return self._plain(spec).exists() or self._folder.table(spec.name).exists()
+        return self._plain(spec).exists() or self.folder.table(spec.name).exists()
 
     def read(self, spec: TableSpec, as_stored: bool = False) -> DataFrame:
         """A table in its declared schema or, with ``as_stored``, in the schema of its files."""
@@ -49,21 +58,47 @@ class Shop:
             reader = self.spark.read if as_stored else self.spark.read.schema(spec.ddl)
             return reader.parquet(plain.path)
         if not self.has(spec):
-            raise FileNotFoundError(f"{self._folder.path} has neither {plain.name} nor {spec.name}")
-        return self._folder.table(spec.name).read()
+            raise FileNotFoundError(f"{self.folder.path} has neither {plain.name} nor {spec.name}")
+        return self.folder.table(spec.name).read()
+
+    def stream_source(self, spec: TableSpec) -> str:
+        """The files that :meth:`stream` watches. It raises unless they hold each row once."""
+        if self._plain(spec).exists():
+            # As a pattern, the name matches a single file as well as a folder of files.
+            return self.folder.location(f"{{{spec.name}.parquet}}").qualified()
+        table = self.folder.table(spec.name)
+        if not table.exists():
+            raise FileNotFoundError(f"{self.folder.path} has no {spec.name} to stream")
+        folders = table.current().folders
+        if len(folders) != 1:
+            raise DataQualityError(f"{table.location.path} has patches and cannot be streamed")
+        return (table.location / folders[0]).qualified()
 
     def stream(self, spec: TableSpec) -> DataFrame:
-        """A plain table as a stream. Each batch takes all the files that are new."""
-        # As a pattern, the name matches a single file as well as a folder of files.
-        pattern = self._folder.location(f"{{{spec.name}.parquet}}").path
-        return self.spark.readStream.schema(spec.ddl).parquet(pattern)
+        """A plain table's files as they arrive, or those of a loaded table's current version."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
+        return reader.schema(spec.ddl).parquet(self.stream_source(spec))
 
     def fingerprint(self, spec: TableSpec) -> str:
-        """Text that changes when the table is delivered anew."""
+        """Text that changes when the table is delivered anew, but not when its folder is moved."""
         plain = self._plain(spec)
-        if plain.exists():
-            return f"{plain.path} {plain.size()} {plain.modified_at()}"
-        return " ".join(self._folder.table(spec.name).current().folders)
+        if not plain.exists():
+            return " ".join(self.folder.table(spec.name).current().folders)
+        listing = [(path.rpartition(plain.name)[2], *facts) for path, *facts in plain.files()]
+        return hashlib.sha256(repr(listing).encode()).hexdigest()
+
+    def merge_count(self, warehouse: Warehouse) -> int | None:
+        """How often changes were merged into this delivery of items; None if it is not tracked."""
+        notes = warehouse.tracked_items.current().notes
+        if notes and notes.get("delivery") == self.fingerprint(schemas.ITEMS):
+            return notes["merges"]
+        return None
+
+    def merged_items(self, warehouse: Warehouse) -> DataFrame:
+        """The items with all the changes that have been merged into them in that warehouse."""
+        if self.merge_count(warehouse):
+            return warehouse.tracked_items.read().select(schemas.ITEMS.columns)
+        return self.read(schemas.ITEMS)
 
     def register_views(self) -> None:
         """Make the input and enriched tables of this folder available to SQL under their names."""
@@ -98,7 +133,8 @@ class Shop:
 
     @cached_property
     def items(self) -> DataFrame:
-        return self.read(schemas.ITEMS)
+        """The items as they stand: in a warehouse, with the changes that were merged there."""
+        return self.merged_items(self.folder)
 
     @cached_property
     def events(self) -> DataFrame:

@@ -1,50 +1,110 @@
 """Keeping buyers' rhythms current from a stream of items, and judging churn from them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from patronage.operators.accounts import customer_ids, customer_purchases
+from patronage.operators.accounts import customer_ids
 from patronage.operators.churn import DEFAULT_RULE, ChurnRule, Clock, with_churn_status
+from patronage.operators.items import valid_items
 from patronage.operators.joins import join_lookup
-from patronage.operators.rhythm import buying_rhythm, order_rollup
-from patronage.operators.versions import Precedence
+from patronage.operators.narrowing import covering, named_in
+from patronage.operators.reshape import union_all
+from patronage.operators.rhythm import daily_orders, rhythm_of_days
 from patronage.schemas import TIMESTAMP
 from patronage.sources.scratch import materialized
 from patronage.sources.tables import Table
 from patronage.streaming.runner import start_stream
 
-_ORDER_TIMES = f"email string, order_id bigint, created_at {TIMESTAMP}"
+# A ``bucket`` is the hash of an email, by which a customer's rows are stored together and found.
+_ORDER_KEY = ("day_no", "order_id", "email")
+_DAY_KEY = ("bucket", "email", "day")
+_BUYER_KEY = ("bucket", "email")
+
+_ORDER_TIMES = f"day_no int, order_id bigint, email string, created_at {TIMESTAMP}"
+_ORDER_DAYS = (
+    "bucket int, email string, day date, n_orders bigint,"
+    f" first_order_timestamp {TIMESTAMP}, last_order_timestamp {TIMESTAMP}"
+)
 _RHYTHMS = (
-    f"email string, id bigint, n_orders int, last_order_timestamp {TIMESTAMP},"
+    f"bucket int, email string, id bigint, n_orders int, last_order_timestamp {TIMESTAMP},"
     " avg_days_to_order int, std_days_to_order int"
 )
 
-_EARLIEST_ITEM = Precedence(("email", "order_id"), "TIMESTAMP_NTZ '1970-01-01' - created_at")
+
+def _account_owners(accounts: DataFrame, delivery: str, table: Table) -> DataFrame:
+    """Each account's email and customer, in order of ``user_id``. Kept until accounts change."""
+    if table.note("delivery") != delivery:
+        customers = customer_ids(accounts).withColumnRenamed("id", "customer_id")
+        owners = join_lookup(accounts.select("id", "email"), customers, "email")
+        ordered = owners.withColumnRenamed("id", "user_id").orderBy("user_id")
+        table.replace(ordered, notes={"delivery": delivery})
+    return table.read()
+
+
+def _sightings(arrived: DataFrame, orders: Table) -> DataFrame:
+    """Every day on which an arrived order was ever timed. Only the earliest keeps its time."""
+    order = ["email", "order_id"]
+    known = orders.read(keys=covering(arrived, "order_id")).join(arrived, order, "left_semi")
+    new = arrived.selectExpr(*order, "unix_date(date(created_at)) AS day_no", "created_at")
+    return (
+        union_all([known, new])
+        .groupBy(*order)
+        .agg(F.expr("min(created_at) AS earliest"), F.expr("collect_set(day_no) AS days"))
+        .selectExpr(*order, "earliest", "explode(days) AS day_no")
+        .withColumn("created_at", F.expr("IF(day_no = unix_date(date(earliest)), earliest, NULL)"))
+    )
+
+
+def _recounted_days(sightings: DataFrame, orders: Table) -> DataFrame:
+    """The figures of each customer's sighted days. They are null for a day that lost all orders."""
+    touched = sightings.select("email", "day_no").distinct()
+    stored = orders.read(keys=covering(sightings, "day_no")).where("created_at IS NOT NULL")
+    theirs = join_lookup(stored, touched, touched.columns, "left_semi", spread_by="order_id")
+    days = touched.selectExpr("hash(email) bucket", "email", "date_from_unix_date(day_no) AS day")
+    return days.join(daily_orders(theirs), ["email", "day"], "left")
+
+
+def _rhythms(arrived: DataFrame, days: Table) -> DataFrame:
+    buyers = arrived.selectExpr("hash(email) AS bucket", "email", "customer_id AS id").distinct()
+    stored = days.read(keys=covering(buyers, "bucket")).where("n_orders > 0")
+    return rhythm_of_days(stored.join(buyers, "email", "left_semi")).join(buyers, "email")
 
 
 def keep_buyer_rhythms(
-    items: DataFrame, accounts: DataFrame, buyers: Table, interval: str | None = None
+    items: DataFrame,
+    accounts: DataFrame,
+    accounts_delivery: str,
+    buyers: Table,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each buyer's order count, last order and gap statistics.
 
-    A late item can fall anywhere in a history, so every order's time must be remembered. They are
-    kept as a table of one row per order, not as state per customer, which for a guest account would
-    not fit in a task. Each batch recomputes only the buyers that it touches.
+    A late item can fall anywhere in a history, so every order's time is kept, in a table by day. A
+    batch recounts only the days that it touches, and derives its buyers' figures from their one row
+    per day. So a guest account with millions of orders costs no more than its calendar.
+    ``accounts_delivery`` is any text that changes when the accounts do.
     """
+    owners = _account_owners(accounts, accounts_delivery, buyers.companion("account_owners"))
     orders = buyers.companion("order_times").create(StructType.fromDDL(_ORDER_TIMES))
+    days = buyers.companion("order_days").create(StructType.fromDDL(_ORDER_DAYS))
     buyers.create(StructType.fromDDL(_RHYTHMS))
 
     def apply(batch: DataFrame, _: int) -> None:
-        timed = order_rollup(customer_purchases(batch, accounts))
-        with materialized(timed.select("email", "order_id", "created_at"), buyers.spark) as arrived:
-            orders.upsert(_EARLIEST_ITEM.improvements(arrived, orders.read()), _EARLIEST_ITEM.key)
-            touched = arrived.select("email").distinct()
-            histories = join_lookup(orders.read(), touched, "email", "left_semi", "order_id")
-            ids = customer_ids(join_lookup(accounts, touched, "email", "left_semi"))
-            buyers.upsert(buying_rhythm(histories).join(ids, "email"), ["email"])
+        with materialized(batch, buyers.spark) as sold:
+            timed = (
+                join_lookup(sold, named_in(owners, "user_id", sold, "user_id"), "user_id")
+                .groupBy("email", "customer_id", "order_id")
+                .agg(F.expr("min(created_at) AS created_at"))
+            )
+            with materialized(timed) as arrived, materialized(_sightings(arrived, orders)) as seen:
+                orders.upsert(seen, _ORDER_KEY, in_key_order=True)
+                days.upsert(_recounted_days(seen, orders), _DAY_KEY, in_key_order=True)
+                buyers.upsert(_rhythms(arrived, days), _BUYER_KEY, in_key_order=True)
 
-    return start_stream(items, apply, buyers, interval)
+    needed = valid_items(items).select("id", "user_id", "order_id", "created_at")
+    return start_stream(needed, apply, buyers, interval)
 
 
 def current_status(
@@ -55,4 +115,4 @@ def current_status(
     Every new order moves the clock for everyone. Deriving the flag on reading keeps it current
     without rewriting all buyers in each batch.
     """
-    return with_churn_status(buyers.read().drop("email"), clock, rule)
+    return with_churn_status(buyers.read().drop(*_BUYER_KEY), clock, rule)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from patronage import schemas
@@ -17,36 +18,53 @@ from patronage.streaming.visits import keep_visits
 Feed = Callable[[Shop, Table, str | None], StreamingQuery]
 
 
+def _arrivals(shop: Shop, spec: schemas.TableSpec, target: Table) -> DataFrame:
+    """The shop's table as a stream into a target that has never been fed from anywhere else.
+
+    A reloaded table lies in new files, whose rows a resumed stream would count a second time.
+    """
+    source, noted = shop.stream_source(spec), target.location / "_source"
+    if not noted.exists():
+        noted.create_text(source)
+    if noted.read_text() != source:
+        raise schemas.DataQualityError(
+            f"{target.location.path} was fed by {noted.read_text()}; stream {source} to a new table"
+        )
+    return shop.stream(spec)
+
+
 def merged_accounts(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
     """Sign-ups into one row per email."""
-    return keep_merged_accounts(shop.stream(schemas.ACCOUNTS), table, interval)
+    return keep_merged_accounts(_arrivals(shop, schemas.ACCOUNTS, table), table, interval)
 
 
 def daily_status(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
     """Order items into one row per day."""
-    return keep_daily_status(shop.stream(schemas.ITEMS), table, interval)
+    return keep_daily_status(_arrivals(shop, schemas.ITEMS, table), table, interval)
 
 
 def changed_items(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
     """Item changes into the latest enriched version of each item."""
-    changes, units = shop.stream(schemas.ITEM_CHANGES), stock_units(shop.inventory, shop.centers)
+    changes = _arrivals(shop, schemas.ITEM_CHANGES, table)
+    units = stock_units(shop.inventory, shop.centers)
     return keep_enriched_items(changes, units, shop.accounts, table, interval)
 
 
 def delivered_items(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
     """CSV records into typed order items, with a quarantine in the table's folder."""
-    records = shop.stream(schemas.CSV_RECORDS)
+    records = _arrivals(shop, schemas.CSV_RECORDS, table)
     return keep_delivered_items(records, table, table.companion("quarantine"), interval)
 
 
 def buyer_rhythms(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
     """Order items into one row of rhythm figures per buyer."""
-    return keep_buyer_rhythms(shop.stream(schemas.ITEMS), shop.accounts, table, interval)
+    items, delivery = _arrivals(shop, schemas.ITEMS, table), shop.fingerprint(schemas.ACCOUNTS)
+    return keep_buyer_rhythms(items, shop.accounts, delivery, table, interval)
 
 
 def visits(shop: Shop, table: Table, interval: str | None = None) -> StreamingQuery:
     """Page events into one row per account and visit."""
-    return keep_visits(shop.stream(schemas.EVENTS), table, interval=interval)
+    return keep_visits(_arrivals(shop, schemas.EVENTS, table), table, interval=interval)
 
 
 FEEDS: dict[str, Feed] = {

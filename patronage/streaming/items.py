@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from patronage.operators.items import enrich_items
+from patronage.operators.narrowing import covering, named_in
 from patronage.operators.versions import LATEST_CHANGE, Precedence
 from patronage.schemas import ENRICHED_ITEMS, ITEMS, TIMESTAMP
 from patronage.sources.csv_records import QUARANTINE_COLUMNS, parse_records
@@ -15,9 +16,9 @@ from patronage.streaming.runner import start_stream
 _FIRST_DELIVERY = Precedence(("id",), "-record_id")
 
 
-def _named_in(rows: DataFrame, key: str, batch: DataFrame, column: str) -> DataFrame:
-    """The rows of a static table that a batch needs. A small batch spares the table a shuffle."""
-    return rows.join(batch.selectExpr(f"{column} AS {key}").distinct(), key, "left_semi")
+def _improvements(order: Precedence, versions: DataFrame, table: Table) -> DataFrame:
+    """The versions that win. Of the table, only the ranges of ids that they fall in are read."""
+    return order.improvements(order.winners(versions), table.read(keys=covering(versions, "id")))
 
 
 def keep_enriched_items(
@@ -33,11 +34,13 @@ def keep_enriched_items(
     )
 
     def apply(batch: DataFrame, _: int) -> None:
-        newer = LATEST_CHANGE.improvements(LATEST_CHANGE.winners(batch), table.read())
-        with materialized(newer, table.spark) as versions:
-            sold = _named_in(units, "inventory_item_id", versions, "inventory_item_id")
-            buyers = _named_in(accounts, "id", versions, "user_id")
-            table.upsert(enrich_items(versions, sold, buyers), LATEST_CHANGE.key)
+        with (
+            materialized(batch, table.spark) as arrived,
+            materialized(_improvements(LATEST_CHANGE, arrived, table)) as versions,
+        ):
+            sold = named_in(units, "inventory_item_id", versions, "inventory_item_id")
+            buyers = named_in(accounts, "id", versions, "user_id")
+            table.upsert(enrich_items(versions, sold, buyers), ["id"], in_key_order=True)
 
     return start_stream(changes, apply, table, interval)
 
@@ -57,7 +60,7 @@ def keep_delivered_items(
     def apply(batch: DataFrame, _: int) -> None:
         with materialized(batch, table.spark) as judged:
             quarantine.upsert(judged.where("verdict IS NOT NULL"), ["record_id"])
-            firsts = _FIRST_DELIVERY.winners(judged.where("verdict IS NULL").select(*columns))
-            table.upsert(_FIRST_DELIVERY.improvements(firsts, table.read()), _FIRST_DELIVERY.key)
+            sound = judged.where("verdict IS NULL").select(*columns)
+            table.upsert(_improvements(_FIRST_DELIVERY, sound, table), ["id"], in_key_order=True)
 
     return start_stream(parsed, apply, table, interval)

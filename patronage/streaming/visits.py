@@ -1,37 +1,55 @@
-"""Grouping a stream of page events into visits by inactivity."""
+"""Grouping a stream of page events into visits by inactivity.
+
+Time is cut into periods as long as the gap that ends a visit. Visits, and the digests by which
+repeated events are recognised, are stored in order of period. A batch reads only the periods around
+its own events, and writes only the visits that it changes.
+"""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from patronage.functions import quoted
-from patronage.operators.sessions import VISIT_GAP, event_visits, unite_visits
+from patronage.operators.narrowing import key_ranges, within
+from patronage.operators.sessions import VISIT_GAP, event_visits, period_number, unite_visits
 from patronage.sources.scratch import materialized
 from patronage.sources.tables import Table
 from patronage.streaming.runner import start_stream
 
+_PERIODS = ("last_period", "first_period")
+_VISIT_KEY = (*_PERIODS, "user_id", "visit_start")
+_DIGEST_KEY = ("period", "digest")
+_DIGESTS = "period bigint, digest binary, batch_id bigint"
 
-def _first_copies(events: DataFrame) -> DataFrame:
-    """In update mode, each set of events that are equal in all but id, when it first appears.
 
-    ``dropDuplicates`` would shuffle every copy of an event to one task, whereas an aggregate
-    reduces them first. The state holds a digest of each event, not its text.
-    """
+def _digested(events: DataFrame, gap: timedelta) -> DataFrame:
+    """The events of known accounts, with a digest that is equal for those equal in all but id."""
     content = ", ".join(f"string({quoted(name)})" for name in events.columns if name != "id")
-    digest = f"unhex(sha2(to_json(array({content})), 256)) AS digest"
-    kept = ["user_id", "created_at", "event_type"]
-    # In a stream the current time is that of the batch, and stays so if the batch is repeated.
-    return (
-        events.where("user_id IS NOT NULL")
-        .selectExpr(*kept, digest, "current_timestamp() AS batch_time")
-        .groupBy("digest", *kept)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
+    return events.where("user_id IS NOT NULL").select(
+        period_number("created_at", gap).alias("period"),
+        F.expr(f"unhex(sha2(to_json(array({content})), 256)) AS digest"),
+        "user_id",
+        "created_at",
+        "event_type",
     )
 
 
+def _with_periods(visits: DataFrame, gap: timedelta) -> DataFrame:
+    ends = zip(_PERIODS, ("visit_end", "visit_start"))
+    return visits.withColumns({name: period_number(moment, gap) for name, moment in ends})
+
+
+def _changed_visits(nearby: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The visits that are new or have grown, and without figures those that others took in."""
+    earlier = nearby.join(arrived.select("user_id").distinct(), "user_id", "left_semi")
+    united = _with_periods(unite_visits(earlier.drop(*_PERIODS).unionByName(arrived), gap), gap)
+    sizes = earlier.select(*_VISIT_KEY, F.expr("n_events AS n_before"))
+    return united.join(sizes, list(_VISIT_KEY), "full").where("NOT n_events <=> n_before")
+
+
 def keep_visits(
     events: DataFrame, table: Table, gap: timedelta = VISIT_GAP, interval: str | None = None
 ) -> StreamingQuery:
@@ -39,19 +57,31 @@ def keep_visits(
 
     Spark's session windows would need a watermark to emit anything, and would send all of an
     account's events to one task. Here each batch is reduced to visits, which are united with the
-    stored visits of the same accounts, so that a late event can still join two of them.
+    stored ones around them, so that an event can join two visits however late it is. Read the table
+    with :func:`stored_visits`.
     """
-    single_events = event_visits(_first_copies(events))
-    table.create(single_events.schema)
+    digests = table.companion("event_digests").create(StructType.fromDDL(_DIGESTS))
+    table.create(_with_periods(event_visits(events), gap).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with materialized(unite_visits(batch, gap), table.spark) as arrived:
-            # Counts add up, so a batch that was applied just before a stop must not be again.
-            if table.note("batch_id") == batch_id:
-                return
-            visitors = arrived.select("user_id").distinct()
-            earlier = table.read().join(visitors, "user_id", "left_semi")
-            united = unite_visits(earlier.unionByName(arrived), gap)
-            table.upsert(united, ["user_id"], notes={"batch_id": batch_id})
-
-    return start_stream(single_events, apply, table, interval, "update")
+        # Counts add up, so a batch that was applied just before a stop must not be again.
+        if table.note("batch_id") == batch_id:
+            return
+        with materialized(batch.distinct(), table.spark) as distinct:
+            periods = key_ranges(distinct, "period")
+            seen = digests.read(keys=within("period", periods)).where(f"batch_id < {batch_id}")
+            with materialized(distinct.join(seen, list(_DIGEST_KEY), "left_anti")) as new:
+                marked = new.withColumn("batch_id", F.lit(batch_id))
+                digests.upsert(marked, _DIGEST_KEY, in_key_order=True)
+                around = [(first - 1, last + 1) for first, last in periods]
+                nearby = table.read(keys=within("first_period", around, until="last_period"))
+                changed = _changed_visits(nearby.where("n_events > 0"), event_visits(new), gap)
+                table.upsert(changed, _VISIT_KEY, notes={"batch_id": batch_id}, in_key_order=True)
+
+    return start_stream(_digested(events, gap), apply, table, interval)
+
+
+def stored_visits(table: Table) -> DataFrame:
+    """The visits that :func:`keep_visits` has found so far."""
+    columns = ("user_id", "visit_start", "visit_end", "n_events", "purchased")
+    return table.read().where("n_events > 0").select(*columns)

@@ -1,6 +1,7 @@
 """Streams end with the batch answer, whatever the order of arrival, the batches and the stops."""
 
 import random
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -8,8 +9,10 @@ from patronage import schemas
 from patronage.sources.shop import Shop
 from patronage.streaming import feeds
 from patronage.streaming.churn import current_status
-from tests.shops import awkward_tables, write_rows
-from tests.support import assert_rows, sql_rows, stopping_at_commit
+from patronage.streaming.visits import stored_visits
+from tests.event_log import EventLog
+from tests.shops import GUEST_ID, awkward_tables, csv_line, write_rows
+from tests.support import assert_rows, settings, sql_rows, stopping_at_commit
 
 # Each feed with the table that it streams and the statement that gives its final result.
 STREAMS = {
@@ -21,6 +24,9 @@ STREAMS = {
     "visits": (schemas.EVENTS, "stream_visits"),
 }
 
+# The feeds that write to more than one table, and so can be stopped between two of them.
+COMMITS_PER_BATCH = {"delivered_items": 2, "visits": 2, "buyer_rhythms": 3}
+
 
 class Deliveries:
     """The awkward shop, one of whose tables arrives in shuffled parts."""
@@ -40,7 +46,8 @@ class Deliveries:
 
 
 def result_of(name, table):
-    return current_status(table) if name == "buyer_rhythms" else table.read().drop("changed_at")
+    readers = {"buyer_rhythms": current_status, "visits": stored_visits}
+    return readers[name](table) if name in readers else table.read().drop("changed_at")
 
 
 @pytest.mark.parametrize("name", feeds.FEEDS)
@@ -58,8 +65,9 @@ def test_shuffled_batches_and_stops_lose_and_repeat_nothing(
         catch_up()
     catch_up()
     deliveries.deliver()
-    with stopping_at_commit(1, after=True):
-        catch_up()
+    for commit in range(1, COMMITS_PER_BATCH.get(name, 1) + 1):
+        with stopping_at_commit(commit, after=True):
+            catch_up()
     deliveries.deliver()
     catch_up()
 
@@ -85,3 +93,67 @@ def test_a_running_stream_picks_up_new_files(spark, awkward_dir, tmp_path, wareh
         query.stop()
     assert_rows(table.read(), sql_rows(awkward_dir, "stream_daily_status"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("name", ["merged_accounts", "daily_status", "buyer_rhythms", "visits"])
+def test_loaded_tables_can_be_streamed(spark, awkward, awkward_dir, warehouse, name):
+    streamed, statement = STREAMS[name]
+    for spec in {streamed, schemas.ACCOUNTS}:
+        warehouse.table(spec.name).replace(awkward.read(spec))
+    feeds.FEEDS[name](Shop(spark, warehouse.path), warehouse.table(name), None).awaitTermination()
+    assert_rows(result_of(name, warehouse.table(name)), sql_rows(awkward_dir, statement))
+
+
+def test_a_missing_reloaded_or_patched_table_is_refused(spark, awkward, warehouse):
+    def catch_up():
+        feeds.daily_status(Shop(spark, warehouse.path), warehouse.table("days")).awaitTermination()
+
+    items = warehouse.table(schemas.ITEMS.name)
+    with pytest.raises(FileNotFoundError, match="no shop_order_items to stream"):
+        catch_up()
+    items.replace(awkward.items)
+    catch_up()
+    items.replace(awkward.items)
+    with pytest.raises(schemas.DataQualityError, match="to a new table"):
+        catch_up()
+    items.upsert(awkward.items.limit(1), ["id"])
+    with pytest.raises(schemas.DataQualityError, match="cannot be streamed"):
+        catch_up()
+
+
+def guest_row(number):
+    """A row of the guest for any of the streamed tables. There is one every hour."""
+    moment = datetime(2020, 1, 1) + timedelta(hours=number)
+    row = dict.fromkeys(["id", "order_id", "product_id", "change_id", "record_id"], int(2 * number))
+    row |= {"user_id": GUEST_ID, "status": "Complete", "created_at": moment, "changed_at": moment}
+    text = csv_line(schemas.ITEMS, row)
+    return row | {"target_table": schemas.ITEMS.name, "record_no": 2, "record_text": text}
+
+
+@pytest.mark.parametrize("name", ["changed_items", "delivered_items", "buyer_rhythms", "visits"])
+def test_one_late_row_of_the_guest_reads_and_rewrites_little(spark, tmp_path, warehouse, name):
+    (streamed, _), table, history = STREAMS[name], warehouse.table(name), 12_000
+    signed_up = datetime(2020, 1, 1)
+    accounts = [{"id": n, "email": str(n), "created_at": signed_up} for n in range(history)]
+    static = {schemas.ACCOUNTS: accounts, schemas.INVENTORY: [], schemas.CENTERS: []}
+    for spec, rows in static.items():
+        write_rows(tmp_path / f"{spec.name}.parquet", spec, rows, row_group_size=200)
+
+    def deliver(numbers):
+        path = tmp_path / f"{streamed.name}.parquet" / f"{len(numbers)}.parquet"
+        write_rows(path, streamed, map(guest_row, numbers))
+        feeds.FEEDS[name](Shop(spark, str(tmp_path)), table, None).awaitTermination()
+
+    # Pages as small as the table is make it stand for a large one.
+    with settings(spark, {"parquet.page.row.count.limit": "200"}):
+        deliver(range(history))
+        log = EventLog(spark)
+        deliver([5000.5])
+    read, written = log.rows_moved()
+    assert 0 < read <= 1200 and 0 < written <= 3
+
+    result = result_of(name, table)
+    if name == "buyer_rhythms":
+        assert result.first().n_orders == history + 1
+    else:
+        assert result.count() == (history - 1 if name == "visits" else history + 1)
