@@ -61,22 +61,13 @@ class PointCloud:
         drawn = rows.orderBy(weighted_lot(chance, seed, *self.coordinates)).limit(size)
         return np.array(drawn.select(*self.coordinates).collect()).reshape(-1, self.dimension)
 
-    def probes(self, size: int, seed: int, per_label: str | None = None) -> Block:
-        """About ``size`` points, in all or per value of a label, weighted to stand for the rest.
-
-        A group of at most ``size`` rows is returned whole.
-        """
-        group_rows = F.lit(self.n_rows)
-        if per_label:
-            totals = self.rows.groupBy(per_label).agg(F.expr("sum(weight) AS n"))
-            by_label = totals.selectExpr(f"map_from_entries(collect_list(struct({per_label}, n)))")
-            group_rows = F.element_at(by_label.scalar(), F.col(per_label))
-        drawn = (
-            self.rows.withColumn("chance", F.least(F.lit(1.0), size * F.col("weight") / group_rows))
-            .where(uniform(seed, *self.coordinates) < F.col("chance"))
-            .withColumn("weight", F.expr("weight / chance"))
-        )
-        return Block.of(drawn.drop("chance").toArrow(), self.dimension)
+    def probes(
+        self, label: Callable[[Block], np.ndarray], rates: Sequence[np.ndarray], seed: int
+    ) -> Block:
+        """A weighted sample that holds at least the share ``rates`` of each cluster's rows."""
+        task = partial(kernels.drawn_probes, label, rates, self.dimension)
+        lots = self.rows.withColumn("lot", uniform(seed, *self.coordinates))
+        return Block.of(lots.mapInArrow(task, self.rows.schema).toArrow(), self.dimension)
 
 
 @contextmanager

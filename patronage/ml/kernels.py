@@ -127,6 +127,46 @@ def _memberships(labels: np.ndarray, weights: np.ndarray, counts: Sequence[int])
     return matrix
 
 
+def label_sizes(
+    label: Callable[[Block], np.ndarray], counts: Sequence[int], block: Block
+) -> np.ndarray:
+    """The rows in each cluster of all clusterings."""
+    columns = zip(label(block).T, counts)
+    return np.concatenate([np.bincount(own, block.weights, count) for own, count in columns])
+
+
+def drawn_probes(
+    label: Callable[[Block], np.ndarray],
+    rates: Sequence[np.ndarray],
+    dimension: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The points whose ``lot`` is drawn, weighted to stand for those that are not.
+
+    ``rates`` has the chance per row that each cluster of each clustering calls for.
+    """
+    for batch in _small_batches(batches):
+        rows = batch.drop_columns("lot")
+        block = Block.of(rows, dimension)
+        rate = np.max([wanted[own] for wanted, own in zip(rates, label(block).T)], axis=0)
+        chance = np.minimum(1, rate * block.weights)
+        weighted = rows.set_column(dimension, "weight", pa.array(block.weights / chance))
+        yield weighted.filter(batch["lot"].to_numpy() < chance)
+
+
+def with_nearest(
+    centroid_sets: Sequence[np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows with ``clusters``, each set's nearest centroid, for their leading coordinates."""
+    dimension = centroid_sets[0].shape[1]
+    for batch in _small_batches(batches):
+        points = np.column_stack([column.to_numpy() for column in batch.columns[:dimension]])
+        labels = np.column_stack([nearest(points, centroids)[0] for centroids in centroid_sets])
+        offsets = np.arange(0, labels.size + 1, len(centroid_sets))
+        clusters = pa.ListArray.from_arrays(offsets, labels.ravel().astype(np.int32))
+        yield batch.select(batch.schema.names[dimension:]).append_column("clusters", clusters)
+
+
 def label_moments(counts: Sequence[int], block: Block) -> np.ndarray:
     """A row per stored cluster: its members' count, summed squared length and coordinate sums."""
     moments = np.column_stack([np.ones(len(block.points)), (block.points**2).sum(1), block.points])
@@ -149,3 +189,28 @@ def distance_totals(
         squares = np.matmul(strip, right, out=buffer[: len(strip)])
         sums.append(np.sqrt(np.maximum(squares, 0, out=squares), out=squares) @ members)
     return np.vstack([*sums, members.sum(axis=0)])
+
+
+def point_silhouettes(sums: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The silhouettes of points, from their ``own`` clusters and their summed distances to each."""
+    point = np.arange(len(own))
+    inside = sums[point, own] / np.maximum(sizes[own] - 1, 1)
+    means = np.divide(sums, sizes, out=np.full(sums.shape, np.inf), where=sizes > 0)
+    means[point, own] = np.inf
+    outside = means.min(axis=1)
+    larger = np.maximum(inside, outside)
+    defined = (larger > 0) & (larger < np.inf) & (sizes[own] > 1)
+    return np.divide(outside - inside, larger, out=np.zeros(len(own)), where=defined)
+
+
+def squared_silhouette_sums(clusterings: Sequence[tuple], block: Block) -> np.ndarray:
+    """Per stored clustering, the summed silhouettes by squared distance.
+
+    A clustering is given as its clusters' sizes, means and squared errors, from which a point's
+    summed squared distance to all the members of a cluster follows exactly.
+    """
+    totals = []
+    for (sizes, means, errors), own in zip(clusterings, block.labels.T):
+        sums = sizes * squared_distances(block.points, means) + errors
+        totals.append(block.weights @ point_silhouettes(sums, sizes, own))
+    return np.array(totals)

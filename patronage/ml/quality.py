@@ -1,5 +1,6 @@
 """How good clusterings are: silhouettes and squared errors, for many clusterings in one pass."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,8 +11,16 @@ from patronage.ml import kernels
 from patronage.ml.cloud import PointCloud
 from patronage.ml.kernels import Block
 
-# Silhouettes vary by about 0.25, so the mean of this many has a standard error near 0.005.
-PROBES = 2500
+# How far an estimated mean silhouette may lie from the true one.
+TOLERANCE = 0.03
+
+# Silhouettes vary by about 0.25 within a cluster. Samples are sized so that a tolerance is three
+# standard errors even at twice that.
+_ASSUMED_DEVIATION = 0.5
+_STANDARD_ERRORS = 3
+
+# Every cluster gets this many probes, or all its members. Its chance of getting none is e^-30.
+MIN_CLUSTER_PROBES = 30
 
 
 @dataclass(frozen=True)
@@ -23,47 +32,72 @@ class Silhouette:
     overall: float | None
 
 
+def probes_needed(tolerance: float) -> int:
+    """The sample whose mean silhouette is within ``tolerance`` of the true mean."""
+    return math.ceil((_STANDARD_ERRORS * _ASSUMED_DEVIATION / tolerance) ** 2)
+
+
 def _silhouette(totals: np.ndarray, own: np.ndarray, weights: np.ndarray) -> Silhouette:
     sums, sizes = totals[:-1], totals[-1]
     counts = [round(size) for size in sizes]
     if np.count_nonzero(sizes) < 2:
         return Silhouette(counts, [None] * len(sizes), None)
-
-    probe = np.arange(len(own))
-    inside = sums[probe, own] / np.maximum(sizes[own] - 1, 1)
-    means = np.divide(sums, sizes, out=np.full(sums.shape, np.inf), where=sizes > 0)
-    means[probe, own] = np.inf
-    outside = means.min(axis=1)
-    larger = np.maximum(inside, outside)
-    defined = (larger > 0) & (sizes[own] > 1)
-    scores = np.divide(outside - inside, larger, out=np.zeros(len(own)), where=defined)
-
-    by_cluster = kernels.sums_by_label(own, [weights * scores, weights], len(sizes))
-    per_cluster = [float(total / weight) if weight else None for total, weight in by_cluster]
-    probed = [(mean, size) for mean, size in zip(per_cluster, counts) if mean is not None]
-    overall = sum(mean * size for mean, size in probed) / sum(size for _, size in probed)
-    return Silhouette(counts, per_cluster, overall)
+    scores = kernels.point_silhouettes(sums, sizes, own)
+    by_cluster = kernels.sums_by_label(own, [weights * scores, weights], len(sizes)).tolist()
+    means = [total / weight if size else None for (total, weight), size in zip(by_cluster, counts)]
+    overall = sum(mean * size for mean, size in zip(means, counts) if size) / sum(counts)
+    return Silhouette(counts, means, overall)
 
 
 def silhouettes(
     cloud: PointCloud,
-    probes: Block,
     cluster_counts: Sequence[int],
+    seed: int,
+    tolerance: float = TOLERANCE,
+    cluster_tolerance: float = 1.0,
     label: Callable[[Block], np.ndarray] = kernels.stored_labels,
 ) -> list[Silhouette]:
-    """The mean Euclidean silhouette of each clustering that ``label`` gives.
+    """The mean Euclidean silhouette of each clustering that ``label`` gives, within ``tolerance``.
 
-    Every probe is measured against every point, so its silhouette is exact and the work is linear
-    in the points. Only the mean over probes is an estimate, and it is exact where they are all the
-    points. The distances are computed once for all clusterings.
+    Probes are drawn from every cluster of every clustering, enough for each cluster's own mean to
+    be within ``cluster_tolerance``. Every probe is measured against every point, so its silhouette
+    is exact and the work is linear in the points. The distances are computed once for all
+    clusterings.
     """
+    edges, width = np.cumsum(cluster_counts)[:-1], sum(cluster_counts)
+    (sizes,) = cloud.total(partial(kernels.label_sizes, label, cluster_counts), width)
+    per_cluster = max(MIN_CLUSTER_PROBES, probes_needed(cluster_tolerance))
+    rates = np.maximum(probes_needed(tolerance) / cloud.n_rows, per_cluster / np.maximum(sizes, 1))
+    probes = cloud.probes(label, np.split(rates, edges), seed)
+
     kernel = partial(kernels.distance_totals, probes.points, label, cluster_counts)
-    totals = np.hsplit(cloud.total(kernel, sum(cluster_counts)), np.cumsum(cluster_counts)[:-1])
+    totals = np.hsplit(cloud.total(kernel, width), edges)
     return [_silhouette(part, own, probes.weights) for part, own in zip(totals, label(probes).T)]
 
 
-def squared_errors(cloud: PointCloud, cluster_counts: Sequence[int]) -> list[float]:
-    """For each stored clustering, the summed squared distance of rows to their cluster's mean."""
+@dataclass(frozen=True)
+class Tightness:
+    """A clustering's clusters with members, its squared error, and its squared silhouette."""
+
+    n_clusters: int
+    error: float
+    squared_silhouette: float | None
+
+
+def tightness(cloud: PointCloud, cluster_counts: Sequence[int]) -> list[Tightness]:
+    """Exact figures of each stored clustering, from two passes over all the points.
+
+    The error sums the rows' squared distances to their cluster's mean. The silhouette uses squared
+    distances too, which is what makes it linear. It is None for a single cluster.
+    """
     moments = cloud.total(partial(kernels.label_moments, cluster_counts), cloud.dimension + 2)
-    errors = moments[:, 1] - (moments[:, 2:] ** 2).sum(axis=1) / np.maximum(moments[:, 0], 1)
-    return [float(part.sum()) for part in np.split(errors, np.cumsum(cluster_counts)[:-1])]
+    sizes, means = moments[:, 0], moments[:, 2:] / np.maximum(moments[:, :1], 1)
+    errors = np.maximum(moments[:, 1] - sizes * (means**2).sum(axis=1), 0)
+    edges = np.cumsum(cluster_counts)[:-1]
+    clusterings = list(zip(*(np.split(figures, edges) for figures in (sizes, means, errors))))
+    (sums,) = cloud.total(partial(kernels.squared_silhouette_sums, clusterings), len(clusterings))
+    filled = [int(np.count_nonzero(members)) for members, _, _ in clusterings]
+    return [
+        Tightness(count, float(squares.sum()), float(total / cloud.n_rows) if count > 1 else None)
+        for count, (_, _, squares), total in zip(filled, clusterings, sums)
+    ]

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple
 from functools import partial
 from itertools import product
 
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame
 from patronage.functions import text_literal
 from patronage.ml import kernels
 from patronage.ml.cloud import PointCloud, point_cloud
-from patronage.ml.kmeans import SEED, fit_kmeans
+from patronage.ml.kmeans import SEED, Clustering, fit_kmeans
 from patronage.ml.kmodes import fit_kmodes
-from patronage.ml.quality import PROBES, silhouettes, squared_errors
+from patronage.ml.quality import TOLERANCE, Tightness, silhouettes, tightness
 from patronage.ml.space import FeatureSpace
 from patronage.operators.reshape import union_all
 from patronage.session import map_concurrently
@@ -29,17 +30,28 @@ def grid(method: type[Estimator], **choices: Sequence[object]) -> list[Trial]:
     return [(method, dict(zip(choices, chosen))) for chosen in product(*choices.values())]
 
 
+def fit_each_count(
+    cloud: PointCloud, cluster_counts: Sequence[int], seed: int = SEED
+) -> list[Clustering]:
+    """A k-means fit for each count that is below the number of distinct points."""
+    counts = [k for k in cluster_counts if k < cloud.n_points]
+    return fit_kmeans(cloud, counts, seed) if counts else []
+
+
 def sweep_kmeans(
-    rows: DataFrame, space: FeatureSpace, cluster_counts: Sequence[int], seed: int = SEED
+    rows: DataFrame,
+    space: FeatureSpace,
+    cluster_counts: Sequence[int],
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """Inertia, silhouette and centroids for each count below the number of distinct points."""
+    """The inertia, centroids and silhouette, within ``tolerance``, of :func:`fit_each_count`."""
     curve = []
     with point_cloud(rows.dropna(subset=space.features), space.coordinates()) as cloud:
-        counts = [k for k in cluster_counts if k < cloud.n_points]
-        if counts:
-            fits = fit_kmeans(cloud, counts, seed)
+        if fits := fit_each_count(cloud, cluster_counts, seed):
+            counts = [len(fit.centroids) for fit in fits]
             label = partial(kernels.nearest_labels, [fit.centroids for fit in fits])
-            scores = silhouettes(cloud, cloud.probes(PROBES, seed), counts, label)
+            scores = silhouettes(cloud, counts, seed, tolerance, label=label)
             curve = [
                 (k, cloud.n_rows, fit.inertia, score.overall, fit.centroids.tolist())
                 for k, fit, score in zip(counts, fits, scores)
@@ -62,7 +74,7 @@ def _labelled_by(cloud: PointCloud, estimators: Sequence[Estimator]) -> DataFram
     return labelled
 
 
-def _compared(cloud: PointCloud, trials: Sequence[Trial], seed: int) -> list[tuple]:
+def _compared(cloud: PointCloud, trials: Sequence[Trial], seed: int) -> list[Tightness]:
     labels = [f"trial{position}" for position in range(len(trials))]
     estimators = [
         method(**{"seed": seed, **settings}, weightCol="weight", predictionCol=label)
@@ -71,19 +83,7 @@ def _compared(cloud: PointCloud, trials: Sequence[Trial], seed: int) -> list[tup
     labelled = _labelled_by(cloud, estimators)
     with point_cloud(labelled, cloud.coordinates, labels, "weight") as judged:
         counts = judged.rows.selectExpr(*[f"max({name}) + 1" for name in judged.labels]).first()
-        scores = silhouettes(judged, judged.probes(PROBES, seed), list(counts))
-        errors = squared_errors(judged, list(counts))
-    return [
-        (
-            method.__name__,
-            json.dumps(dict(settings), sort_keys=True),
-            sum(size > 0 for size in score.sizes),
-            cloud.n_rows,
-            error,
-            score.overall,
-        )
-        for (method, settings), error, score in zip(trials, errors, scores)
-    ]
+        return tightness(judged, list(counts))
 
 
 def sweep_estimators(
@@ -91,18 +91,26 @@ def sweep_estimators(
 ) -> DataFrame:
     """Fit any MLlib clustering methods that take ``seed`` and ``weightCol``, and compare them.
 
-    All are judged alike, in shared passes: ``error`` is the summed squared distance of customers
-    to their cluster's mean, and ``n_clusters`` counts the clusters with members. A trial is left
-    out unless there are more distinct points than its ``k``.
+    All are judged alike and exactly, by the figures of :func:`patronage.ml.quality.tightness`. A
+    trial whose ``k`` is not below the number of distinct points gets a row without figures.
     """
     with point_cloud(rows.dropna(subset=space.features), space.coordinates()) as cloud:
         feasible = [trial for trial in trials if trial[1].get("k", 2) < cloud.n_points]
-        comparison = _compared(cloud, feasible, seed) if feasible else []
+        results = iter(_compared(cloud, feasible, seed) if feasible else [])
+    comparison = [
+        (
+            method.__name__,
+            json.dumps(dict(settings), sort_keys=True),
+            cloud.n_rows,
+            *(astuple(next(results)) if (method, settings) in feasible else [None] * 3),
+        )
+        for method, settings in trials
+    ]
     return small_table(
         rows.sparkSession,
         comparison,
-        "method string, settings string, n_clusters int, n_customers bigint, error double,"
-        " silhouette double",
+        "method string, settings string, n_customers bigint, n_clusters int, error double,"
+        " squared_silhouette double",
     )
 
 
@@ -121,12 +129,11 @@ def sweep_kmodes(
             .selectExpr(
                 "'KModes' AS method",
                 f"{text_literal(json.dumps({'k': k}))} AS settings",
-                "max(cluster) + 1 AS n_clusters",
                 "count(*) AS n_customers",
+                "max(cluster) + 1 AS n_clusters",
                 "double(sum(mismatches)) AS error",
-                "double(NULL) AS silhouette",
+                "double(NULL) AS squared_silhouette",
             )
-            .where("n_customers > 0")
         )
 
     return union_all(map_concurrently(rows.sparkSession, judged, cluster_counts))

@@ -13,8 +13,8 @@ from patronage.functions import quoted, text_literal
 from patronage.ml.cloud import point_cloud
 from patronage.ml.kmeans import SEED
 from patronage.ml.model import SegmentModel
-from patronage.ml.quality import PROBES, silhouettes
-from patronage.operators.histograms import density_grid, histograms
+from patronage.ml.quality import TOLERANCE, silhouettes
+from patronage.operators.histograms import density_grid, edged_grid, histograms
 from patronage.operators.reshape import stack_rows, union_all
 from patronage.operators.statistics import describe
 from patronage.session import map_concurrently
@@ -97,6 +97,26 @@ def segment_densities(
     return union_all(grids(model) for model in models if len(model.features) > 1)
 
 
+def cluster_densities(
+    scored: DataFrame,
+    models: Sequence[SegmentModel],
+    pairs: Mapping[str, Sequence[tuple[str, str]]],
+    counts: Sequence[str],
+) -> DataFrame:
+    """A grid per cluster for each of a model's ``pairs`` of features, its own or any others.
+
+    Features that are ``counts`` have a bin per value. Clusters that share a name stay apart.
+    """
+
+    def grids(model: SegmentModel) -> DataFrame:
+        names = {model.cluster_column: "cluster", model.segment_column: "segment"}
+        members = scored.withColumnsRenamed(names).where("cluster IS NOT NULL")
+        cells = edged_grid(members, pairs[model.name], list(names.values()), counts)
+        return cells.select(F.lit(model.name).alias("model_name"), "*")
+
+    return union_all(map(grids, models))
+
+
 def inertia(scored: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
     """The members of each stored centroid and their summed squared distance to it."""
     distances = {model.name: [model.distance_column] for model in models}
@@ -144,19 +164,20 @@ def drift(scored: DataFrame, models: Sequence[SegmentModel]) -> DataFrame:
 
 
 def separation(
-    scored: DataFrame, models: Sequence[SegmentModel], probes: int = PROBES, seed: int = SEED
+    scored: DataFrame,
+    models: Sequence[SegmentModel],
+    tolerance: float = 0.02,
+    cluster_tolerance: float = TOLERANCE,
+    seed: int = SEED,
 ) -> DataFrame:
-    """The mean silhouette of each cluster with members, and of its model.
-
-    It is exact for clusters of up to ``probes`` members, and estimated from that many in others.
-    """
+    """The mean silhouette of each cluster with members, and of its model, within the tolerances."""
 
     def judged(model: SegmentModel) -> list[tuple]:
         with point_cloud(scored, model.space.coordinates(), [model.cluster_column]) as cloud:
             if not cloud.n_points:
                 return []
-            drawn = cloud.probes(probes, seed, per_label=cloud.labels[0])
-            (score,) = silhouettes(cloud, drawn, [len(model.centroids)])
+            counts = [len(model.centroids)]
+            (score,) = silhouettes(cloud, counts, seed, tolerance, cluster_tolerance)
         return [
             (model.name, cluster, size, score.per_cluster[cluster], score.overall)
             for cluster, size in enumerate(score.sizes)

@@ -14,6 +14,8 @@ from patronage.functions import quoted, text_literal
 from patronage.operators.joins import broadcast_if_small, join_null_safe
 from patronage.operators.reshape import stack_rows
 
+EDGES = ("x_low", "x_high", "y_low", "y_high")
+
 _MILLION = 1_000_000
 
 
@@ -65,28 +67,52 @@ def histograms(values: DataFrame, by: Sequence[str], bins: int | Column = 20) ->
     )
 
 
-def density_grid(
-    customers: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = (), bins: int = 50
+def edged_grid(
+    customers: DataFrame,
+    pairs: Sequence[tuple[str, str]],
+    by: Sequence[str] = (),
+    counts: Sequence[str] = (),
+    bins: int = 50,
 ) -> DataFrame:
-    """Customers per occupied cell of a ``bins`` by ``bins`` grid, for each pair of features.
+    """Customers per occupied cell of a grid, with the cell's edges, for each pair of features.
 
-    Groups share each feature's range, so that their grids can be laid over each other. A constant
-    feature has only bin 0.
+    A feature has ``bins`` of equal width over its range, which all groups share so that their grids
+    can be laid over each other; a constant has only bin 0. Features that are ``counts`` have a bin
+    per value instead, because one guest account would stretch their range until all others fell
+    into its first bin.
     """
     features = dict.fromkeys(name for pair in pairs for name in pair)
     axes = {name: f"_axis{position}" for position, name in enumerate(features)}
     points = customers.select(*by, *[F.expr(f"{_millionths(n)} {a}") for n, a in axes.items()])
     extremes = ", ".join(f"struct(min({a}) AS low, max({a}) AS high) AS {a}" for a in axes.values())
-    cells = {
-        a: F.expr(f"nvl2({a}, {_bin(a, f'_at.{a}.low', f'_at.{a}.high', bins)}, NULL)")
-        for a in axes.values()
-    }
-    ranges = points.selectExpr(f"struct({extremes})").scalar()
-    binned = points.withColumn("_at", ranges).withColumns(cells)
-    entries = [(text_literal(x), text_literal(y), axes[x], axes[y]) for x, y in pairs]
+
+    def placed(name: str) -> tuple[str, str, str]:
+        axis = axes[name]
+        if name in counts:
+            return f"int({axis} div {_MILLION})", axis, axis
+        low, high = f"_at.{axis}.low", f"_at.{axis}.high"
+        return f"nvl2({axis}, {_bin(axis, low, high, bins)}, NULL)", low, high
+
+    def edge(side: str, steps: int) -> str:
+        reach = f"(bin_{side} + {steps}) * (_{side}_max - _{side}_min)"
+        return f"({bins} * _{side}_min + {reach}) / {bins * _MILLION}"
+
+    cell = ["feature_x", "feature_y", "bin_x", "_x_min", "_x_max", "bin_y", "_y_min", "_y_max"]
+    entries = [(text_literal(x), text_literal(y), *placed(x), *placed(y)) for x, y in pairs]
+    ranged = points.withColumn("_at", points.selectExpr(f"struct({extremes})").scalar())
+    edges = [edge(side, steps) for side in "xy" for steps in (0, 1)]
     return (
-        stack_rows(binned, ["feature_x", "feature_y", "bin_x", "bin_y"], entries, by)
+        stack_rows(ranged, cell, entries, by)
         .where("bin_x IS NOT NULL AND bin_y IS NOT NULL")
-        .groupBy("feature_x", "feature_y", *by, "bin_x", "bin_y")
+        .groupBy(*cell, *by)
         .agg(F.expr("count(*) AS n_customers"))
+        .withColumns(dict(zip(EDGES, map(F.expr, edges))))
+        .select("feature_x", "feature_y", *by, "bin_x", "bin_y", *EDGES, "n_customers")
     )
+
+
+def density_grid(
+    customers: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = (), bins: int = 50
+) -> DataFrame:
+    """:func:`edged_grid` with bins of equal width throughout, and without their edges."""
+    return edged_grid(customers, pairs, by, bins=bins).drop(*EDGES)

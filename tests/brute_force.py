@@ -44,11 +44,11 @@ def best_inertia(points, k, fits=10):
     return min(inertia(points, lloyd(points, start())[0]) for _ in range(fits))
 
 
-def silhouettes(points, labels):
-    """Each point's silhouette."""
+def silhouettes(points, labels, power=1):
+    """Each point's silhouette, by that power of the distance."""
     scores = np.zeros(len(points))
     members = {cluster: labels == cluster for cluster in set(labels)}
-    for position, (row, own) in enumerate(zip(distances(points, points), labels)):
+    for position, (row, own) in enumerate(zip(distances(points, points) ** power, labels)):
         if members[own].sum() > 1:
             inside = row[members[own]].sum() / (members[own].sum() - 1)
             outside = min(row[members[other]].mean() for other in members if other != own)

@@ -112,45 +112,54 @@ def test_refining_equals_plain_lloyd_and_leaves_an_empty_cluster(spark):
     assert joined.tolist() == np.bincount(moved, minlength=4).tolist()
 
 
-def silhouette_of(spark, points, labels, probes):
+def silhouette_of(spark, points, labels, *tolerances):
     rows = table_of(spark, np.column_stack([points, labels]), ["x", "y", "label"])
     with point_cloud(rows, ["x", "y"], [rows.label.cast("int")]) as cloud:
-        drawn = cloud.probes(probes, seed=0, per_label=cloud.labels[0])
-        return silhouettes(cloud, drawn, [max(labels) + 1])[0]
+        return silhouettes(cloud, [max(labels) + 1], 0, *tolerances)[0]
 
 
 def test_silhouette_is_exact_for_small_clusters(spark):
     points = np.array([[0.0, 0], [0, 0], [1, 0], [10, 0], [11, 0], [50, 5], [7, 7], [7, 7]])
     labels = np.array([0, 0, 0, 1, 1, 3, 4, 4])
     scores = brute_force.silhouettes(points, labels)
-    result = silhouette_of(spark, points, labels, probes=3)
+    result = silhouette_of(spark, points, labels)
     assert result.sizes == [3, 2, 0, 1, 2]
     assert result.per_cluster == pytest.approx([scores[:3].mean(), scores[3:5].mean(), None, 0, 1])
     assert result.overall == pytest.approx(scores.mean())
-    assert silhouette_of(spark, points, [0] * 8, probes=9).overall is None
+    assert silhouette_of(spark, points, [0] * 8).overall is None
 
 
 def test_silhouette_from_probes_is_close(spark):
     points = np.vstack([blobs(800, deviation=3), [[1, 1]] * 600])
     labels = brute_force.nearest(points, BLOB_CENTERS)
     scores = brute_force.silhouettes(points, labels)
-    result = silhouette_of(spark, points, labels, probes=400)
+    result = silhouette_of(spark, points, labels, 0.075, 0.075)
     by_cluster = [scores[labels == cluster].mean() for cluster in range(3)]
     assert result.per_cluster == pytest.approx(by_cluster, abs=0.03)
     assert result.overall == pytest.approx(scores.mean(), abs=0.02)
 
 
+def test_even_a_coarse_silhouette_probes_a_tiny_cluster(spark):
+    points = np.vstack([blobs(800), [[90, 90], [90, 91]]])
+    labels = brute_force.nearest(points, [*BLOB_CENTERS, [90, 90]])
+    result = silhouette_of(spark, points, labels, 0.3)
+    scores = brute_force.silhouettes(points, labels)
+    assert result.per_cluster[3] == pytest.approx(scores[-2:].mean())
+
+
 def test_any_estimator_can_be_swept(spark):
     points = blobs(100, deviation=0.5)
     trials = [(KMeans, {"k": 2}), (KMeans, {"k": 3}), (BisectingKMeans, {"k": 3})]
-    trials.append((GaussianMixture, {"k": 2, "maxIter": 3}))
+    trials += [(KMeans, {"k": 300}), (GaussianMixture, {"k": 2, "maxIter": 3})]
     results = sweep_estimators(table_of(spark, points), PLANE, trials).collect()
-    best = max(results, key=lambda row: row.silhouette or 0)
+    best = max(results, key=lambda row: row.squared_silhouette or 0)
     centroids, labels = brute_force.lloyd(points, BLOB_CENTERS)
     assert [row.method for row in results] == [method.__name__ for method, _ in trials]
     assert (best.settings, best.n_clusters, best.n_customers) == ('{"k": 3}', 3, 300)
     assert best.error == pytest.approx(brute_force.inertia(points, centroids))
-    assert best.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean())
+    scores = brute_force.silhouettes(points, labels, power=2)
+    assert best.squared_silhouette == pytest.approx(scores.mean())
+    assert tuple(results[3]) == ("KMeans", '{"k": 300}', 300, None, None, None)
 
 
 def assert_modes_have_settled(rows, k):
