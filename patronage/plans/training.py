@@ -1,12 +1,13 @@
 """Preparing features, searching settings and training the segmentation models."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions import double_literal
+from patronage.jobs import sweep
 from patronage.jobs.train import model_table, score_both_ways, train_models
 from patronage.ml.kmodes import fit_kmodes
 from patronage.ml.segmentations import (
@@ -14,18 +15,19 @@ from patronage.ml.segmentations import (
     EXPLORED_FEATURES,
     LOYALTY,
     ORDER_VALUE,
+    SEGMENTATIONS,
     TASTE_FEATURES,
     Segmentation,
     refine_model,
 )
 from patronage.ml.space import fit_scaling
 from patronage.ml.sweeps import Trial, grid, sweep_estimators, sweep_kmeans, sweep_kmodes
+from patronage.operators.reshape import union_all
 from patronage.plans import inputs
-from patronage.session import run_concurrently
+from patronage.session import map_concurrently, run_concurrently
 from patronage.sources.scratch import materialize
 from patronage.sources.shop import Shop
 
-SWEPT_CLUSTER_COUNTS = range(2, 21)
 COMPARED_CLUSTER_COUNTS = (4, 8)
 COMPARED_TRIALS = (
     *grid(KMeans, k=COMPARED_CLUSTER_COUNTS, initMode=["k-means||", "random"]),
@@ -104,7 +106,7 @@ def refine_loyalty_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _swept(spark: SparkSession, data_dir: str, recipe: Segmentation) -> DataFrame:
     buyers = inputs.stored_repeat_buyers(Shop(spark, data_dir), recipe.features)
-    curve = sweep_kmeans(buyers, recipe.fit_space(buyers), SWEPT_CLUSTER_COUNTS)
+    curve = sweep_kmeans(buyers, recipe.fit_space(buyers), sweep.CLUSTER_COUNTS)
     return curve.withColumn("chosen", F.col("n_clusters") == recipe.n_clusters)
 
 
@@ -118,12 +120,38 @@ def order_value_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return _swept(spark, data_dir, ORDER_VALUE)
 
 
+def promote_swept_models(
+    spark: SparkSession, data_dir: str, picks: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Save every fit of both sweeps and publish the picked ones; give each saved fit's clusters.
+
+    ``picks`` has the number of clusters by model name, where it is not the model's usual one.
+    """
+    buyers = inputs.stored_repeat_buyers(Shop(spark, data_dir), ["id", *CLUSTERING_FEATURES])
+    warehouse = inputs.warehouse_at(spark)
+    picks = {name: recipe.n_clusters for name, recipe in SEGMENTATIONS.items()} | dict(picks or {})
+
+    def swept(recipe: Segmentation) -> DataFrame:
+        sweep.save_sweep(buyers, recipe, warehouse)
+        clusters = sweep.score_saved_fits(buyers, warehouse, recipe.name)
+        return clusters.selectExpr(
+            *clusters.drop("segment").columns,
+            f"n_clusters = {picks[recipe.name]} AS chosen",
+            "IF(chosen, segment, NULL) AS segment",
+        )
+
+    reports = map_concurrently(spark, swept, SEGMENTATIONS.values())
+    for name, n_clusters in picks.items():
+        sweep.promote(warehouse, name, n_clusters)
+    return union_all(reports)
+
+
 def custom_clustering_sweep(
     spark: SparkSession, data_dir: str, trials: Sequence[Trial] = COMPARED_TRIALS
 ) -> DataFrame:
     """Compare clustering methods and settings: ``trials`` on numeric features, k-modes on taste.
 
-    ``best`` marks the trial with the highest silhouette.
+    ``best`` marks the trial with the highest silhouette by squared distance, which is exact.
     """
     features = [*EXPLORED_FEATURES, *TASTE_FEATURES]
     buyers = inputs.stored_repeat_buyers(Shop(spark, data_dir), features)
@@ -132,7 +160,7 @@ def custom_clustering_sweep(
         lambda: sweep_estimators(buyers, fit_scaling(buyers, EXPLORED_FEATURES), trials),
         lambda: sweep_kmodes(buyers, TASTE_FEATURES, COMPARED_CLUSTER_COUNTS),
     )
-    best = F.col("silhouette") == numeric.selectExpr("max(silhouette)").scalar()
+    best = F.col("squared_silhouette") == numeric.selectExpr("max(squared_silhouette)").scalar()
     return numeric.unionByName(categorical).withColumn("best", best.eqNullSafe(True))
 
 

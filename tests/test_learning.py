@@ -2,22 +2,30 @@
 
 import json
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
+from decimal import Decimal
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patronage.jobs import sweep
+from patronage.jobs.train import model_table
+from patronage.ml.model import ModelError, load_models
 from patronage.ml.outliers import with_outlier_scores
 from patronage.ml.propensity import repurchase_chances
+from patronage.ml.quality import probes_needed
 from patronage.ml.regression import cross_validate
 from patronage.ml.segmentations import LOYALTY, ORDER_VALUE
 from patronage.operators.accounts import customer_purchases
 from patronage.operators.rhythm import order_rollup
 from patronage.plans import inputs
 from patronage.plans.catalog import QUERIES
+from patronage.schemas import ACCOUNTS, ITEMS
 from patronage.sources.scratch import materialize, small_table
 from tests import brute_force
+from tests.shops import write_shop
 from tests.support import assert_rows, rows_of, sql_rows
 from tests.test_clustering import assert_modes_have_settled
 
@@ -131,6 +139,80 @@ def test_cluster_silhouette(spark, data_dir):
     assert_rows(QUERIES["cluster_silhouette"](spark, data_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def crowd_dir(tmp_path_factory):
+    """A made-up shop of 4,000 repeat buyers, of whom two are far from all others."""
+    rng, start, items = np.random.default_rng(0), datetime(2020, 1, 1), []
+    for buyer in range(4000):
+        gap = int(rng.integers(150))
+        items += [
+            {
+                "order_id": order,
+                "user_id": buyer,
+                "status": "Complete",
+                "created_at": start + timedelta(days=order * gap),
+                "sale_price": Decimal(int(rng.integers(500, 2500))) / (100 if buyer > 1 else 1),
+            }
+            for order in range(rng.integers(2, 4) if buyer > 1 else 60)
+            for _ in range(rng.integers(1, 3))
+        ]
+    accounts = [{"id": buyer, "email": str(buyer), "created_at": start} for buyer in range(4000)]
+    tables = {ACCOUNTS: accounts, ITEMS: [item | {"id": n} for n, item in enumerate(items)]}
+    return write_shop(tmp_path_factory.mktemp("crowd"), tables)
+
+
+def test_silhouettes_of_a_crowd_and_a_tiny_cluster_keep_their_tolerances(spark, crowd_dir):
+    rows = QUERIES["cluster_silhouette"](spark, crowd_dir).collect()
+    sizes = sorted(row.n_customers for row in rows)
+    assert sizes[:2] == [2, 2] and sizes[-2] > probes_needed(0.03)
+    for row in rows:
+        points, labels = saved_points(crowd_dir, row.model_name)
+        scores = brute_force.silhouettes(points, labels)
+        assert row.silhouette == pytest.approx(scores[labels == row.cluster].mean(), abs=0.03)
+        assert row.model_silhouette == pytest.approx(scores.mean(), abs=0.02)
+
+
+@RECIPES
+def test_sweeps_of_a_crowd_keep_their_tolerance(spark, crowd_dir, recipe):
+    _, features, to_points = expected_space(crowd_dir, recipe)
+    points = to_points(features)
+    for row in QUERIES[f"{recipe.name}_k_sweep"](spark, crowd_dir).collect()[::6]:
+        scores = brute_force.silhouettes(points, brute_force.nearest(points, row.centroids))
+        assert row.silhouette == pytest.approx(scores.mean(), abs=0.03)
+
+
+def test_every_saved_fit_scores_as_it_was_swept(spark, data_dir):
+    fits = defaultdict(list)
+    for row in sorted(QUERIES["promote_swept_models"](spark, data_dir).collect()):
+        fits[row.model_name, row.n_clusters].append(row)
+    assert len(fits) == 38
+    for recipe in (LOYALTY, ORDER_VALUE):
+        _, features, to_points = expected_space(data_dir, recipe)
+        for k in range(2, 21):
+            columns = zip(*fits[recipe.name, k])
+            *_, clusters, centroids, sizes, inertias, swept, chosen, names = columns
+            labels = brute_force.nearest(to_points(features), centroids)
+            total = brute_force.inertia(to_points(features), centroids)
+            assert list(zip(clusters, sizes)) == list(enumerate(np.bincount(labels, minlength=k)))
+            assert [sum(inertias), *swept] == pytest.approx([total] * (k + 1))
+            assert set(chosen) == {name is not None for name in names} == {k == recipe.n_clusters}
+
+
+def test_a_picked_fit_is_published_without_fitting_unless_it_scores_otherwise(awkward, warehouse):
+    buyers = inputs.stored_repeat_buyers(awkward, ["id", *LOYALTY.features])
+    fits = sweep.save_sweep(buyers, LOYALTY, warehouse, [5, 3, 10_000])
+    assert sweep.promote(warehouse, "loyalty", 10_000) is None
+    assert not model_table(warehouse).exists()
+
+    with mock.patch.object(sweep, "fit_each_count", side_effect=AssertionError):
+        picked = sweep.promote(warehouse, "loyalty", 5)
+    assert picked.labels == LOYALTY.name_clusters(picked.original_centroids())
+    fits.update(lambda rows: rows.withColumn("centroids", F.reverse("centroids")))
+    with pytest.raises(ModelError, match="to other clusters"):
+        sweep.promote(warehouse, "loyalty", 3)
+    assert load_models(model_table(warehouse).read(), ["loyalty"]) == [picked]
+
+
 def test_category_choice_segments(spark, data_dir):
     rows = rows_of(QUERIES["category_choice_segments"](spark, data_dir))
     taste = "id, fav_category, n_categories, fav_cat_purchases::BIGINT"
@@ -148,9 +230,9 @@ def test_custom_clustering_sweep(spark, awkward_dir):
     assert {method for method, _ in fits} == {"KMeans", "BisectingKMeans", "KModes"}
     for by_k in fits.values():
         assert by_k[4].n_clusters < by_k[8].n_clusters and by_k[4].error > by_k[8].error > 0
-    assert all((row.silhouette is None) == (row.method == "KModes") for row in rows)
-    highest = max(row.silhouette or -1 for row in rows)
-    assert all(row.best == (row.silhouette == highest) for row in rows)
+    assert all((row.squared_silhouette is None) == (row.method == "KModes") for row in rows)
+    highest = max(row.squared_silhouette or -1 for row in rows)
+    assert all(row.best == (row.squared_silhouette == highest) for row in rows)
 
 
 def area_under_curve(scores, outcomes):
