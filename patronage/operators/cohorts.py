@@ -5,13 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions import text_literal
 from patronage.functions.times import month_from_number, month_number
 from patronage.operators.churn import ACTIVE, CHURNED, INACTIVE, has_status
 from patronage.operators.joins import join_null_safe
-from patronage.operators.reshape import aggregate_rows, feature_values, stack_rows
-from patronage.operators.statistics import describe
-from patronage.sources.scratch import small_table
+from patronage.operators.reshape import aggregate_rows, feature_values, with_blank_row
+from patronage.operators.statistics import describe, describe_subsets
 
 # The tiers into which the order count splits customers.
 TIERS = {"never": "n_orders = 0", "one_off": "n_orders = 1", "repeat": "n_orders > 1"}
@@ -55,19 +53,17 @@ def frequent_buyer_shares(customers: DataFrame, thresholds: Sequence[int] = (3,
 
 
 def describe_cohorts(
-    customers: DataFrame, features: Sequence[str], cohorts: Mapping[str, str]
+    customers: DataFrame,
+    features: Sequence[str],
+    cohorts: Mapping[str, str],
+    max_customers: int | None = None,
 ) -> DataFrame:
     """Statistics of each feature in each cohort, which is a SQL test. Cohorts may overlap."""
-    tests = [(text_literal(name), test) for name, test in cohorts.items()]
-    members = stack_rows(customers, ["cohort", "is_member"], tests, features).where("is_member")
-    # Null values count for nothing, but give an empty cohort its rows.
-    blanks = small_table(
-        customers.sparkSession,
-        [(cohort, feature, None) for cohort in cohorts for feature in features],
-        "cohort string, feature string, value double",
-    )
-    values = feature_values(members, features, ["cohort"]).unionByName(blanks)
-    return describe(values, ["cohort", "feature"])
+    flags = {name: f"_in_cohort{position}" for position, name in enumerate(cohorts)}
+    marked = customers.withColumns({flags[name]: F.expr(test) for name, test in cohorts.items()})
+    values = feature_values(with_blank_row(marked), features, list(flags.values()))
+    max_values = max_customers and max_customers * len(features)
+    return describe_subsets(values, ["feature"], flags, "cohort", max_values)
 
 
 def acquisition_outcomes(flagged: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -18,14 +18,17 @@ SLICE = "_slice"
 _POSITION = "_position"
 
 
-def range_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def range_slices(
+    rows: DataFrame, order: Sequence[ColumnOrName], max_rows: int | None = None
+) -> DataFrame:
     """``rows`` with a slice that never falls along ``order``, and a position that counts within it.
 
     Spark picks the cuts from a sample, so the slices are written once for all readers to agree.
     Their number is fixed here, because adaptive execution would merge them by compressed size and
-    so put a long run of similar rows into one.
+    so put a long run of similar rows into one. It follows ``max_rows``, or else the sources' size.
     """
-    in_order = rows.repartitionByRange(partition_count(rows), *order).sortWithinPartitions(*order)
+    count = partition_count(rows, max_rows)
+    in_order = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
     marks = {SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     return materialize(in_order.withColumns(marks))
 
@@ -36,11 +39,16 @@ def by_slice(sliced: DataFrame) -> DataFrame:
 
 
 def with_row_number(
-    rows: DataFrame, name: str, order: Sequence[ColumnOrName], within: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    order: Sequence[ColumnOrName],
+    within: Sequence[str] = (),
+    in_order: bool = False,
 ) -> DataFrame:
     """Number the rows of each ``within`` group from 1 along ``order``, which must have no ties.
 
-    The sort is the only shuffle of the rows, unless the groups are too many to broadcast.
+    The sort is the only shuffle of the rows, unless the groups are too many to broadcast. With
+    ``in_order`` the slices are then lined up as partitions, for a write that keeps their order.
     """
     sliced = range_slices(rows, [*within, *order])
     parts = sliced.groupBy(*within, SLICE).agg(
@@ -48,11 +56,11 @@ def with_row_number(
     )
     last_number = F.sum("n_rows").over(Window.partitionBy(*within).orderBy(SLICE))
     shifts = parts.select(*within, SLICE, (last_number - F.col("last_position")).alias("_shift"))
-    return (
-        join_null_safe(sliced, broadcast_if_small(shifts), [*within, SLICE])
-        .withColumn(name, F.col(_POSITION) + F.col("_shift"))
-        .drop(SLICE, _POSITION, "_shift")
-    )
+    numbered = join_null_safe(sliced, broadcast_if_small(shifts), [*within, SLICE])
+    if in_order:
+        numbered = by_slice(numbered).sortWithinPartitions(_POSITION)
+    number = F.col(_POSITION) + F.col("_shift")
+    return numbered.withColumn(name, number).drop(SLICE, _POSITION, "_shift")
 
 
 def top_k(rows: DataFrame, k: int, order: Sequence[ColumnOrName], rank: str = "rank") -> DataFrame:

@@ -28,10 +28,15 @@ def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
     return max(1, busy, math.ceil(amount / most))
 
 
-def partition_count(rows: DataFrame) -> int:
-    """The partitions for a shuffle of ``rows``, from the sizes that adaptive execution aims at."""
+def partition_count(rows: DataFrame, max_rows: int | None = None) -> int:
+    """The partitions for a shuffle of ``rows``, from the sizes that adaptive execution aims at.
+
+    Give ``max_rows`` where the rows can far outgrow their sources, as after an unpivot.
+    """
+    row_bytes = 8 + rows._jdf.schema().defaultSize()
+    size = source_bytes(rows) if max_rows is None else max_rows * row_bytes
     spark = rows.sparkSession
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     least = as_bytes(spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize"))
     most = as_bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
-    return min(task_count(spark, source_bytes(rows), least, most), shuffle_partitions(spark))
+    return min(task_count(spark, size, least, most), shuffle_partitions(spark))

@@ -53,10 +53,40 @@ def describe(
     """
     counts = values.groupBy(*by, "value").agg(F.expr("count(value) AS _n"))
     sliced = range_slices(counts, [*by, "value"])
+    return _described(sliced, by_slice(sliced), by, quantiles)
+
+
+def describe_subsets(
+    values: DataFrame,
+    by: Sequence[str],
+    subsets: Mapping[str, str],
+    label: str,
+    max_values: int | None = None,
+) -> DataFrame:
+    """:func:`describe` for each of several subsets, which are SQL tests by name and may overlap.
+
+    A value is shuffled once, with a count for each subset. ``max_values`` bounds their number.
+    """
+    tests = enumerate(subsets.values())
+    tallies = [F.expr(f"count(IF({test}, value, NULL)) AS _n{i}") for i, test in tests]
+    sliced = range_slices(values.groupBy(*by, "value").agg(*tallies), [*by, "value"], max_values)
+    entries = [(text_literal(name), f"_n{i}") for i, name in enumerate(subsets)]
+
+    def per_subset(counts: DataFrame) -> DataFrame:
+        stacked = stack_rows(counts, [label, "_n"], entries, [*by, "value", SLICE])
+        return stacked.where("_n > 0 OR value IS NULL")
+
+    return _described(per_subset(sliced), per_subset(by_slice(sliced)), [label, *by], QUARTILES)
+
+
+def _described(
+    counts: DataFrame, in_slices: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Statistics from sliced ``counts`` of values, and the same rows with a partition per slice."""
     running = F.sum("_n").over(Window.partitionBy(*by, SLICE).orderBy("value"))
     ranked = join_null_safe(
-        by_slice(sliced).withColumn("_in_slice", running),
-        broadcast_if_small(_slice_totals(sliced, by)),
+        in_slices.withColumn("_in_slice", running),
+        broadcast_if_small(_slice_totals(counts, by)),
         [*by, SLICE],
     )
     variance = "try_divide(sum(_n * (value - mean) * (value - mean)), max(n_values) - 1)"
@@ -100,22 +130,42 @@ def approximate_quartiles(
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's r of every ordered pair of features, each over the rows that have both.
 
-    It is null where either feature is constant. Each unordered pair is computed once.
+    It is null where either feature is constant. The rows pass through one aggregate, grouped by
+    which features they lack. Only those few groups are then taken pair by pair and pooled.
     """
-    pairs = [
-        (str(i), str(j), f"double({quoted(features[i])})", f"double({quoted(features[j])})")
+    values = [f"double({quoted(name)})" for name in features]
+    pairs = ", ".join(
+        f"struct({i} AS i, {j} AS j, covar_pop({values[i]}, {values[j]}) AS covariance)"
         for i, j in combinations_with_replacement(range(len(features)), 2)
-    ]
-    r = "regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x))"
+    )
+    singles = ", ".join(
+        f"struct(avg({v}) mean, covar_pop({v}, {v}) variance, min({v}) low, max({v}) high)"
+        for v in values
+    )
+    groups = (
+        with_blank_row(rows)
+        .groupBy(*[F.expr(f"{value} IS NULL") for value in values])
+        .agg(F.expr("count(*) n"), F.expr(f"array({singles}) own"), F.expr(f"array({pairs}) pairs"))
+        .selectExpr("n", "own", "inline(pairs)")
+        .selectExpr(
+            "i",
+            "j",
+            "covariance",
+            "nvl2(covariance, n, 0) AS n",
+            "nvl2(covariance, own[i], NULL) AS x",
+            "nvl2(covariance, own[j], NULL) AS y",
+        )
+    )
+    pair = "OVER (PARTITION BY i, j)"
+    offsets = [f"{v}.mean - try_divide(sum(n * {v}.mean) {pair}, sum(n) {pair}) d{v}" for v in "xy"]
+    spreads = "sum(n * (x.variance + dx * dx)) * sum(n * (y.variance + dy * dy))"
+    r = f"round(sum(n * (covariance + dx * dy)) / sqrt({spreads}), 9)"
+    varies = "min(x.low) < max(x.high) AND min(y.low) < max(y.high)"
     names = f"array({', '.join(map(text_literal, features))})"
     return (
-        stack_rows(with_blank_row(rows), ["i", "j", "x", "y"], pairs)
-        .selectExpr("i", "j", "nvl2(y, x, NULL) AS x", "nvl2(x, y, NULL) AS y")
+        groups.selectExpr("*", *offsets)
         .groupBy("i", "j")
-        .agg(
-            F.expr("count(x) AS n_pairs"),
-            F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), round({r}, 9), NULL) AS pearson_r"),
-        )
+        .agg(F.expr("sum(n) AS n_pairs"), F.expr(f"IF({varies}, {r}, NULL) AS pearson_r"))
         .selectExpr("*", "explode(array_distinct(array(array(i, j), array(j, i)))) AS pair")
         .selectExpr(
             f"{names}[pair[0]] AS feature_x",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from patronage.operators import profiling
 from patronage.operators.baskets import frequent_sequences
 from patronage.operators.cohorts import describe_cohorts, frequent_buyer_shares, tier_sizes
-from patronage.operators.histograms import density_grid, histograms
+from patronage.operators.histograms import density_grid, edged_grid, histograms
 from patronage.operators.sales import active_customer_estimates
 from patronage.operators.segments import stratified_sample
 from patronage.operators.statistics import approximate_quartiles, correlations, describe
@@ -73,6 +73,21 @@ def test_density_grid_has_one_bin_for_a_constant_and_skips_nulls(spark):
     assert_rows(cells, [("x", "y", 0, 0, 1), ("x", "y", 1, 0, 2)])
 
 
+def test_a_grid_keeps_small_counts_apart_beside_a_guest_and_gives_its_edges(spark):
+    values = [(2, 0.0), (3, 0.2), (5, 0.199999), (90_000, 10.0)]
+    rows = small_table(spark, values, "n int, y double")
+    cells = edged_grid(rows, [("n", "y")], counts=["n"]).drop("feature_x", "feature_y")
+    assert_rows(
+        cells,
+        [
+            (2, 0, 2.0, 2.0, 0.0, 0.2, 1),
+            (3, 1, 3.0, 3.0, 0.2, 0.4, 1),
+            (5, 0, 5.0, 5.0, 0.0, 0.2, 1),
+            (90_000, 49, 90_000.0, 90_000.0, 9.8, 10.0, 1),
+        ],
+    )
+
+
 def test_correlations_are_pairwise_and_null_for_a_constant(spark):
     values = [(1, 6, 0.1), (2, 4, 0.1), (3, 2, 0.1), (9, None, 7.0)]
     rows = small_table(spark, values, "a int, b int, c double")
