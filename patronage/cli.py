@@ -9,15 +9,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.jobs import changes, enrich, export, labels, load, refresh, train
+from patronage.jobs import changes, enrich, export, labels, load, refresh, sweep, train
 from patronage.ml.kmeans import SEED
 from patronage.ml.model import ModelError, parse_label_map
 from patronage.ml.segmentations import SEGMENTATIONS
-from patronage.operators.churn import DEFAULT_RULE, ChurnRule, Clock
+from patronage.operators.churn import DEFAULT_RULE, ChurnRule, parse_clock
+from patronage.operators.profiling import duplicate_rows
 from patronage.plans.catalog import QUERIES
-from patronage.plans.segments import retargeting_audience
-from patronage.schemas import CSV_RECORDS, CUSTOMERS, ITEM_CHANGES, SEGMENT_MODELS, DataQualityError
+from patronage.schemas import (
+    BASE_TABLES,
+    CSV_RECORDS,
+    CUSTOMERS,
+    ITEM_CHANGES,
+    SEGMENT_MODELS,
+    DataQualityError,
+)
 from patronage.session import get_session
+from patronage.sources.csv_blocks import TASK_BYTES
 from patronage.sources.database import Database
 from patronage.sources.files import Location
 from patronage.sources.shop import Shop, Warehouse
@@ -26,18 +34,16 @@ from patronage.streaming.feeds import FEEDS
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
-
-def _clock(text: str) -> Clock:
-    return text if text in ("latest_order", "now") else datetime.fromisoformat(text)
-
+_BASE_TABLES = {spec.name: spec for spec in BASE_TABLES}
 
 _OPTIONS = {
     "--data": {"required": True, "help": "folder of the shop's tables"},
     "--warehouse": {"required": True, "help": "folder of the published tables"},
     "--models": {"required": True, "help": "folder that holds the model table"},
     "--files": {"required": True, "help": "folder with a CSV file or folder per table"},
+    "--task-bytes": {"type": int, "default": TASK_BYTES, "help": "bytes of CSV that a task reads"},
     "--as-of": {"type": datetime.fromisoformat, "help": "count absences to this time, not to now"},
-    "--clock": {"type": _clock, "default": "latest_order", "help": "latest_order, now or a time"},
+    "--clock": {"type": parse_clock, "default": "latest_order", "help": "or now, or a time"},
     "--sigmas": {"type": float, "default": DEFAULT_RULE.sigmas, "help": "deviations allowed"},
     "--limit": {"type": int, "default": DEFAULT_RULE.global_limit, "help": "days allowed anyone"},
     "--names": {"nargs": "+", "default": list(SEGMENTATIONS), "help": "the models to use"},
@@ -46,6 +52,10 @@ _OPTIONS = {
     "--table": {"default": CUSTOMERS.name, "help": "name of the database table"},
     "--interval": {"help": "keep running at this interval, such as '1 minute'"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "base_table": {"choices": _BASE_TABLES},
+    "file": {"help": "a CSV file of any size"},
+    "column": {"help": "name of a column"},
+    "n_clusters": {"type": int, "help": "number of clusters of the saved fit"},
     "feed": {"choices": FEEDS},
     "query": {"choices": QUERIES, "metavar": "QUERY", "help": "a name that 'list' shows"},
     "model": {"help": "name of the model"},
@@ -71,10 +81,17 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(50, truncate=40)
 
 
-@_command("load-files", "--files", "--warehouse")
+@_command("load-files", "--files", "--warehouse", "--task-bytes")
 def _load_files(spark: SparkSession, args: Arguments) -> None:
     """Load CSV files into the base tables, failing on any bad record."""
-    load.load_files(args.files, Warehouse(spark, args.warehouse))
+    load.load_files(args.files, Warehouse(spark, args.warehouse), args.task_bytes)
+
+
+@_command("load-file", "base_table", "file", "--warehouse", "--task-bytes")
+def _load_file(spark: SparkSession, args: Arguments) -> None:
+    """Load one CSV file into one base table, failing on any bad record."""
+    warehouse = Warehouse(spark, args.warehouse)
+    load.load_file(args.file, _BASE_TABLES[args.base_table], warehouse, args.task_bytes)
 
 
 @_command("load-records", "--data", "--warehouse")
@@ -118,6 +135,23 @@ def _train(spark: SparkSession, args: Arguments) -> None:
             print(f"{cluster:4}", *[f"{value:10.2f}" for value in centroid], model.labels[cluster])
 
 
+@_command("sweep", "--warehouse", "--models", "--names", "--seed")
+def _sweep(spark: SparkSession, args: Arguments) -> None:
+    """Fit models with 2 to 20 clusters, save every fit, and show their inertia."""
+    customers = enrich.customer_table(Warehouse(spark, args.warehouse)).read()
+    models = Warehouse(spark, args.models)
+    for name in args.names:
+        fits = sweep.save_sweep(customers, SEGMENTATIONS[name], models, seed=args.seed).read()
+        _deliver(fits.select("model_name", "n_clusters", "inertia").orderBy("n_clusters"), None)
+
+
+@_command("promote", "model", "n_clusters", "--models")
+def _promote(spark: SparkSession, args: Arguments) -> None:
+    """Make a fit that a sweep saved the model that scoring uses."""
+    if not sweep.promote(Warehouse(spark, args.models), args.model, args.n_clusters):
+        raise ModelError(f"no {args.model!r} fit with {args.n_clusters} clusters is saved")
+
+
 @_command("refine", "--warehouse", "--models", "--names")
 def _refine(spark: SparkSession, args: Arguments) -> None:
     """Adapt trained models to the stored customers, keeping their clusters and names."""
@@ -148,9 +182,10 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 @_command("export-audience", "--data", "--warehouse")
 def _export_audience(spark: SparkSession, args: Arguments) -> None:
-    """Export the win-back audience as CSV and print its folder."""
-    retargeting_audience(spark, args.data, args.warehouse)
-    print(export.audience(Warehouse(spark, args.warehouse)).folder().path)
+    """Export the stored customers' win-back audience as CSV and print its folder."""
+    warehouse = Warehouse(spark, args.warehouse)
+    audience = export.stored_audience(Shop(spark, args.data), warehouse)
+    print(export.export_audience(audience, warehouse).path)
 
 
 @_command("refresh", "--data", "--models", "--warehouse", "--clock")
@@ -163,12 +198,22 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 @_command("apply-changes", "--data", "--warehouse")
 def _apply_changes(spark: SparkSession, args: Arguments) -> None:
-    """Merge item changes and recompute the customers they affect."""
+    """Merge item changes, recompute the customers they affect, and keep all labels current."""
     shop, warehouse = Shop(spark, args.data), Warehouse(spark, args.warehouse)
     refreshed = changes.refresh_customers(shop, warehouse, shop.read(ITEM_CHANGES))
     print(f"{refreshed.count()} customers refreshed")
 
 
+@_command("daily-update", "--data", "--models", "--warehouse", "--clock")
+def _daily_update(spark: SparkSession, args: Arguments) -> None:
+    """Carry item changes through the stored tables, the labels, the dashboard and the audience."""
+    shop, warehouse = Shop(spark, args.data), Warehouse(spark, args.warehouse)
+    delivery = shop.read(ITEM_CHANGES)
+    refresh.daily_update(shop, Shop(spark, args.models), warehouse, delivery, args.clock)
+    print(export.dashboard(warehouse).folder().path)
+    print(export.audience(warehouse).folder().path)
+
+
 @_command("publish-database", "--warehouse", "--table")
 def _publish_database(spark: SparkSession, args: Arguments) -> None:
     """Copy the stored customers to the database that PATRONAGE_JDBC_URL names."""
@@ -189,6 +234,13 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(QUERIES[args.query](spark, args.data), args.output)
 
 
+@_command("duplicates", "base_table", "column", "--data", "--output")
+def _duplicates(spark: SparkSession, args: Arguments) -> None:
+    """Show the rows of a base table that share their value of a column with another row."""
+    rows = Shop(spark, args.data).read(_BASE_TABLES[args.base_table])
+    _deliver(duplicate_rows(rows, args.column), args.output)
+
+
 @_command("sql", "statement", "--data", "--output")
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run SQL over the tables of an input folder or a warehouse."""

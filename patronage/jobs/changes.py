@@ -1,4 +1,9 @@
-"""Applying later versions of order items to stored tables, instead of rebuilding them."""
+"""Applying later versions of order items to stored tables, instead of rebuilding them.
+
+Changes are first merged into the tracked items, whose rows remember the merge that set them. Each
+derived table then catches up with the merges that it does not yet reflect. So after a stop at any
+point, the next run finishes the work, whichever changes it brings.
+"""
 
 from datetime import datetime
 
@@ -6,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.jobs import enrich
+from patronage.jobs.labels import Labelling, update_labels
 from patronage.operators.accounts import customer_ids, customer_purchases
 from patronage.operators.customers import customer_features
 from patronage.operators.history import history_pieces
 from patronage.operators.items import enrich_items, stock_units, with_product_attributes
 from patronage.operators.joins import join_lookup
+from patronage.operators.narrowing import covering, named_in
+from patronage.operators.reshape import union_all
 from patronage.operators.versions import LATEST_CHANGE
-from patronage.schemas import CUSTOMERS, ITEM_CHANGES, ITEMS
+from patronage.schemas import CUSTOMERS, ITEM_CHANGES, ITEMS, DataQualityError
 from patronage.sources.scratch import materialize, materialized
 from patronage.sources.shop import Shop, Warehouse
 from patronage.sources.tables import Table
@@ -21,76 +29,108 @@ from patronage.sources.tables import Table
 def tracked_items(shop: Shop, warehouse: Warehouse) -> Table:
     """The item table to which changes are applied.
 
-    It starts as a copy of the shop's items, and starts over whenever the customer table is rebuilt
-    from those, so that the two always reflect the same changes. Each row remembers its winning
-    change, by which an older one is recognised however late it comes, and its ``outcome``:
-    ``kept``, ``updated`` or ``inserted``.
+    It starts as a copy of the shop's items, and starts over only when those are delivered anew.
+    Each row remembers its winning change, by which an older one is recognised however late it
+    comes, its ``outcome`` (``kept``, ``updated`` or ``inserted``) and all its ``owners`` so far.
     """
-    table = warehouse.table("tracked_order_items")
-    build = enrich.customer_table(warehouse).note("build")
-    if not table.exists() or table.note("build") != build:
-        table.replace(ITEM_CHANGES.conform(shop.items, "'kept' AS outcome"), notes={"build": build})
+    table = warehouse.tracked_items
+    if shop.merge_count(warehouse) is None:
+        history = ("'kept' AS outcome", "array(user_id) AS owners", "0 AS merge_no")
+        notes = {"delivery": shop.fingerprint(ITEMS), "merges": 0}
+        table.replace(ITEM_CHANGES.conform(shop.read(ITEMS), *history), notes=notes)
     return table
 
 
-def _newer_versions(items: Table, changes: DataFrame) -> DataFrame:
-    winners = LATEST_CHANGE.winners(changes)
-    newer = LATEST_CHANGE.improvements(winners, items.read(), recall=["outcome", "user_id"])
-    outcome = "IF(previous_outcome IN ('kept', 'updated'), 'updated', 'inserted')"
-    return newer.withColumn("outcome", F.expr(outcome))
-
-
 def merge_changes(items: Table, changes: DataFrame) -> None:
     """Upsert changes into :func:`tracked_items`, with the same result in any batches and order."""
-    items.upsert(_newer_versions(items, changes), LATEST_CHANGE.key)
+    number = items.note("merges") + 1
+    stored = items.read(keys=covering(changes, "id"))
+    winners = LATEST_CHANGE.winners(changes)
+    newer = LATEST_CHANGE.improvements(winners, stored, recall=["outcome", "owners"])
+    history = {
+        "outcome": F.expr("IF(previous_outcome IN ('kept', 'updated'), 'updated', 'inserted')"),
+        "owners": F.expr("array_union(nvl(previous_owners, array()), array(user_id))"),
+        "merge_no": F.lit(number),
+    }
+    with materialized(newer.withColumns(history)) as versions:
+        if not versions.isEmpty():
+            items.upsert(versions, LATEST_CHANGE.key, notes={"merges": number}, in_key_order=True)
+
+
+def _versions_ahead_of(table: Table, items: Table) -> DataFrame:
+    return items.read().where(f"merge_no > {table.note('merges')}")
+
+
+def _units_sold_in(shop: Shop, items: DataFrame) -> DataFrame:
+    units = stock_units(shop.inventory, shop.centers)
+    return materialize(named_in(units, "inventory_item_id", items, "inventory_item_id"))
+
+
+def _catch_up_items(shop: Shop, enriched: Table, items: Table) -> None:
+    with materialized(_versions_ahead_of(enriched, items).select(ITEMS.columns)) as versions:
+        buyers = named_in(shop.accounts, "id", versions, "user_id")
+        rows = enrich_items(versions, _units_sold_in(shop, versions), buyers)
+        enriched.upsert(rows, LATEST_CHANGE.key, notes={"merges": items.note("merges")})
+
+
+def _affected_accounts(accounts: DataFrame, versions: DataFrame) -> DataFrame:
+    """All accounts of the customers who own a changed item, or have owned it."""
+    owners = versions.selectExpr("explode(owners) AS id")
+    emails = named_in(accounts, "id", owners, "id").select("email").distinct()
+    with materialized(emails) as affected:
+        return materialize(join_lookup(accounts, affected, "email", "left_semi"))
+
+
+def _catch_up_customers(
+    shop: Shop, warehouse: Warehouse, accounts: DataFrame, labelling: Labelling
+) -> None:
+    table, items = enrich.customer_table(warehouse), warehouse.tracked_items
+    as_of, notes = datetime.fromisoformat(table.note("as_of")), {"merges": items.note("merges")}
+    with materialized(customer_purchases(items.read().select(ITEMS.columns), accounts)) as owned:
+        described = with_product_attributes(owned, _units_sold_in(shop, owned))
+        bought = materialize(described.select(*enrich.PURCHASE_COLUMNS))
+    if table.note("history_version"):
+        pieces = history_pieces(bought, customer_ids(accounts))
+        histories = enrich.history_table(warehouse).upsert(
+            pieces, ["id"], spread_by="first_entry_no"
+        )
+        notes["history_version"] = histories.number
+
+    rows = CUSTOMERS.conform(customer_features(accounts, bought, as_of))
+    if not labelling:
+        table.upsert(rows, [CUSTOMERS.key], enrich.check_customers, notes)
+        return
+    # A new order can move the clock for everyone, so a labelled table is written whole.
+    with materialized(rows) as fresh:
 
+        def replaced(stored: DataFrame) -> DataFrame:
+            return union_all([stored.join(fresh, CUSTOMERS.key, "left_anti"), fresh])
 
-def _affected_accounts(accounts: DataFrame, newer: DataFrame) -> DataFrame:
-    """All accounts of the customers who own a changed item, before or after its change."""
-    owners = newer.selectExpr("explode(array(user_id, previous_user_id)) AS id").distinct()
-    emails = accounts.join(owners, "id", "left_semi").select("email").distinct()
-    return join_lookup(accounts, emails, "email", "left_semi")
+        update_labels(table, labelling, notes, replaced, enrich.check_customers)
 
 
-def _purchases_after(
-    stored: DataFrame, versions: DataFrame, accounts: DataFrame, units: DataFrame
+def refresh_customers(
+    shop: Shop, warehouse: Warehouse, changes: DataFrame, labelling: Labelling = Labelling()
 ) -> DataFrame:
-    """The purchases of ``accounts`` once ``versions`` have replaced the stored items."""
-    before = customer_purchases(stored.select(ITEMS.columns), accounts)
-    kept = before.join(versions, "id", "left_anti")
-    after = kept.unionByName(customer_purchases(versions, accounts))
-    return with_product_attributes(after, units, inspect=stored)
-
-
-def _upsert_customers(accounts: DataFrame, purchases: DataFrame, warehouse: Warehouse) -> None:
-    table, notes = enrich.customer_table(warehouse), {}
-    as_of = datetime.fromisoformat(table.note("as_of"))
-    with materialized(purchases.select(*enrich.PURCHASE_COLUMNS)) as bought:
-        if table.note("history_version"):
-            pieces = history_pieces(bought, customer_ids(accounts))
-            notes["history_version"] = enrich.history_table(warehouse).upsert(pieces, ["id"]).number
-        rows = CUSTOMERS.conform(customer_features(accounts, bought, as_of))
-        table.upsert(rows, [CUSTOMERS.key], enrich.check_customers, notes)
-
-
-def refresh_customers(shop: Shop, warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Merge changes and recompute only the customers they affect. Returns those customers' ids.
 
-    Their labels are null until the labelling jobs run again. The tracked items are published last:
-    after a stop, the same changes still count as new and the work is repeated. The accounts must be
-    those that the customer table was built from; new sign-ups call for a rebuild.
+    A labelled table is labelled again as it was, in the same version, so no reader finds a label
+    missing. ``labelling`` adds to that or overrides it. The base tables must be those that the
+    customers were built from; a new delivery calls for a rebuild.
     """
-    if not enrich.customer_table(warehouse).exists():
+    customers, enriched = enrich.customer_table(warehouse), enrich.item_table(warehouse)
+    if not customers.exists():
         raise FileNotFoundError(f"{warehouse.path} has no customer table to refresh")
+    if names := enrich.redelivered(shop, customers):
+        raise DataQualityError(f"rebuild the customers first: {', '.join(names)} delivered anew")
+
     items = tracked_items(shop, warehouse)
-    with materialized(_newer_versions(items, changes)) as newer:
-        accounts = materialize(_affected_accounts(shop.accounts, newer))
-        if not newer.isEmpty():
-            units = stock_units(shop.inventory, shop.centers)
-            versions = newer.select(ITEMS.columns)
-            purchases = _purchases_after(items.read(), versions, accounts, units)
-            _upsert_customers(accounts, purchases, warehouse)
-            if (enriched := enrich.item_table(warehouse)).exists():
-                enriched.upsert(enrich_items(versions, units, shop.accounts), LATEST_CHANGE.key)
-            items.upsert(newer, LATEST_CHANGE.key)
+    merge_changes(items, changes)
+    if enriched.exists() and enriched.note("merges") < items.note("merges"):
+        _catch_up_items(shop, enriched, items)
+    accounts = _affected_accounts(shop.accounts, _versions_ahead_of(customers, items))
+    if customers.note("merges") < items.note("merges"):
+        _catch_up_customers(shop, warehouse, accounts, Labelling.of(customers).then(labelling))
+    elif labelling:
+        update_labels(customers, labelling)
     return customer_ids(accounts).select("id")

@@ -1,6 +1,9 @@
-"""Rebuilding the enriched item table, and the customer table with its purchase histories."""
+"""Rebuilding the enriched item table, and the customer table with its purchase histories.
+
+Both tables note what they reflect: the ``deliveries`` of the base tables, and the number of
+``merges`` of item changes. By these, other jobs and reports know whether a table is current.
+"""
 
-import uuid
 from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
@@ -12,7 +15,7 @@ from patronage.operators.constraints import require_valid
 from patronage.operators.customers import customer_features
 from patronage.operators.history import history_pieces
 from patronage.operators.items import enrich_items, stock_units
-from patronage.schemas import CUSTOMERS, ENRICHED_ITEMS
+from patronage.schemas import ACCOUNTS, CENTERS, CUSTOMERS, ENRICHED_ITEMS, INVENTORY, ITEMS
 from patronage.session import run_concurrently
 from patronage.sources.scratch import materialized
 from patronage.sources.shop import Shop, Warehouse
@@ -31,6 +34,8 @@ PURCHASE_COLUMNS = (
     "product_brand",
 )
 
+SOURCES = (ITEMS, INVENTORY, CENTERS, ACCOUNTS)
+
 check_items = partial(require_valid, spec=ENRICHED_ITEMS)
 check_customers = partial(require_valid, spec=CUSTOMERS)
 
@@ -55,9 +60,35 @@ def read_histories(warehouse: Warehouse) -> DataFrame:
     return history_table(warehouse).read(customer_table(warehouse).note("history_version"))
 
 
+def lineage(shop: Shop, warehouse: Warehouse) -> dict:
+    """The notes for a table that is built from the shop as it now stands."""
+    deliveries = {spec.name: shop.fingerprint(spec) for spec in SOURCES}
+    return {"deliveries": deliveries, "merges": shop.merge_count(warehouse) or 0}
+
+
+def redelivered(shop: Shop, table: Table) -> list[str]:
+    """The shop's tables that are no longer those from which ``table`` was built."""
+    noted = table.note("deliveries") or {}
+    present = [spec for spec in SOURCES if shop.has(spec)]
+    return [spec.name for spec in present if shop.fingerprint(spec) != noted.get(spec.name)]
+
+
+def has_current_customers(shop: Shop) -> bool:
+    """Whether the folder holds a customer table that reflects the folder's other tables."""
+    table = customer_table(shop.folder)
+    if not table.exists() or redelivered(shop, table):
+        return False
+    return shop.merge_count(shop.folder) in (None, table.note("merges"))
+
+
 def publish_items(shop: Shop, warehouse: Warehouse, notes: Mapping | None = None) -> Table:
-    """Replace the enriched item table, provided that its ids are unique and its keys filled."""
-    rows = enrich_items(shop.items, stock_units(shop.inventory, shop.centers), shop.accounts)
+    """Replace the enriched item table, provided that its ids are unique and its keys filled.
+
+    Changes that were merged in this warehouse stay in effect until the items are delivered anew.
+    """
+    notes = {**(notes or {}), **lineage(shop, warehouse)}
+    units = stock_units(shop.inventory, shop.centers)
+    rows = enrich_items(shop.merged_items(warehouse), units, shop.accounts)
     table = item_table(warehouse)
     table.replace(rows, check_items, notes)
     return table
@@ -82,7 +113,7 @@ def publish_customers(
     histories that goes with it, so the two change for readers at the same moment.
     """
     table = customer_table(warehouse)
-    notes = {**(notes or {}), "as_of": as_of.isoformat(), "build": uuid.uuid4().hex}
+    notes = {**(notes or {}), "as_of": as_of.isoformat()}
 
     def customers(bought: DataFrame) -> DataFrame:
         return CUSTOMERS.conform(customer_features(accounts, bought, as_of))
@@ -106,7 +137,10 @@ def rebuild_customers(
     shop: Shop, warehouse: Warehouse, as_of: datetime | None = None, notes: Mapping | None = None
 ) -> Table:
     """:func:`publish_customers` from the stored enriched items, by default as of now."""
-    purchases = customer_purchases(item_table(warehouse).read(), shop.accounts)
+    items = item_table(warehouse)
+    purchases = customer_purchases(items.read(), shop.accounts)
+    deliveries = {**(items.note("deliveries") or {}), ACCOUNTS.name: shop.fingerprint(ACCOUNTS)}
+    notes = {**(notes or {}), "deliveries": deliveries, "merges": items.note("merges") or 0}
     return publish_customers(
         shop.accounts, purchases, warehouse, as_of or datetime.now(), notes=notes
     )

@@ -3,15 +3,29 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from patronage.functions.money import cents
 from patronage.jobs.enrich import customer_table, item_table, read_histories
+from patronage.jobs.labels import Labelling
+from patronage.operators.items import valid_items
 from patronage.operators.ordering import with_row_number
 from patronage.operators.profiling import by_table, control_totals
-from patronage.schemas import CUSTOMERS, ENRICHED_ITEMS, LABEL_COLUMNS, ORDERS, Field, TableSpec
+from patronage.operators.segments import win_back_audience
+from patronage.operators.sessions import last_seen
+from patronage.schemas import (
+    CUSTOMERS,
+    ENRICHED_ITEMS,
+    LABEL_COLUMNS,
+    ORDERS,
+    DataQualityError,
+    Field,
+    TableSpec,
+)
 from patronage.session import map_concurrently
 from patronage.sources.csv_files import read_csv, write_csv
 from patronage.sources.files import Location
-from patronage.sources.shop import Warehouse
+from patronage.sources.shop import Shop, Warehouse
 from patronage.sources.tables import Export, Table
 
 # The folders of the dashboard export and their columns.
@@ -78,6 +92,25 @@ def audience(warehouse: Warehouse) -> Export:
     return warehouse.export("audience")
 
 
+def stored_audience(shop: Shop, warehouse: Warehouse) -> DataFrame:
+    """The win-back audience by the stored customers' own flags and segments."""
+    customers = customer_table(warehouse)
+    rows = customers.read()
+    if not Labelling.of(customers).clock:
+        raise DataQualityError(f"the customers in {warehouse.path} have no churn flags yet")
+    emails = shop.accounts.select("id", "email")
+    spend = (
+        valid_items(shop.merged_items(warehouse))
+        .groupBy(F.expr("user_id AS id"))
+        .agg(F.sum(cents("sale_price")).alias("spend_cents"))
+        .join(emails, "id")
+        .groupBy("email")
+        .agg(F.expr("sum(spend_cents) / 100 AS spend"))
+    )
+    labelled = rows.join(emails, "id").join(spend, "email")
+    return win_back_audience(labelled, last_seen(shop.events, shop.accounts))
+
+
 def export_audience(customers: DataFrame, warehouse: Warehouse) -> Location:
     """Replace the win-back audience: CSV files in one folder per loyalty segment."""
     return audience(warehouse).replace(
@@ -87,5 +120,5 @@ def export_audience(customers: DataFrame, warehouse: Warehouse) -> Location:
 
 def publish_by_signup(customers: DataFrame, table: Table) -> None:
     """Publish customers numbered by sign-up, so that the files in name order hold that order."""
-    numbered = with_row_number(customers, "row_no", ["created_at", "id"])
-    table.replace(numbered.select("row_no", *customers.columns).orderBy("row_no"))
+    numbered = with_row_number(customers, "row_no", ["created_at", "id"], in_order=True)
+    table.replace(numbered.select("row_no", *customers.columns))

@@ -1,32 +1,84 @@
-"""Setting the label columns of the stored customer table. The two jobs touch different columns."""
+"""Setting the label columns of the stored customer table.
 
-from collections.abc import Mapping, Sequence
+The table notes how its labels were made, so that a job that changes customers can label them alike.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from datetime import datetime
 
-from patronage.ml.model import load_models
+from pyspark.sql import DataFrame, Row
+
+from patronage.ml.model import SegmentModel, load_models
 from patronage.ml.segmentations import SEGMENTATIONS
-from patronage.operators.churn import DEFAULT_RULE, ChurnRule, Clock, with_churn_status
+from patronage.operators.churn import DEFAULT_RULE, ChurnRule, Clock, parse_clock, with_churn_status
 from patronage.operators.segments import with_segments
-from patronage.sources.tables import Table
+from patronage.schemas import SEGMENT_MODELS
+from patronage.sources.tables import Check, Table
 
 
-def update_churn_flags(
+@dataclass(frozen=True)
+class Labelling:
+    """The churn flag by a ``rule`` as of a ``clock``, if there is one, and a segment per model."""
+
+    clock: Clock | None = None
+    rule: ChurnRule = DEFAULT_RULE
+    models: Sequence[SegmentModel] = ()
+
+    def __bool__(self) -> bool:
+        return bool(self.clock or self.models)
+
+    @classmethod
+    def of(cls, customers: Table) -> "Labelling":
+        """How the table's current labels were made."""
+        note = customers.note("labelling")
+        if not note:
+            return cls()
+        row_of = Row(*SEGMENT_MODELS.columns)
+        models = [SegmentModel.from_row(row_of(*values)) for values in note["models"]]
+        return cls(note["clock"] and parse_clock(note["clock"]), ChurnRule(**note["rule"]), models)
+
+    def as_note(self) -> dict:
+        models = [model.to_row() for model in self.models]
+        clock = str(self.clock) if self.clock else None
+        return {"clock": clock, "rule": asdict(self.rule), "models": models}
+
+    def then(self, later: "Labelling") -> "Labelling":
+        """The labels that there are once ``later`` has been applied too."""
+        churn = later if later.clock else self
+        models = {model.name: model for model in (*self.models, *later.models)}
+        return Labelling(churn.clock, churn.rule, list(models.values()))
+
+    def apply(self, customers: DataFrame) -> DataFrame:
+        flagged = with_churn_status(customers, self.clock, self.rule) if self.clock else customers
+        return with_segments(flagged, self.models)
+
+
+def update_labels(
     customers: Table,
-    clock: Clock = "latest_order",
-    rule: ChurnRule = DEFAULT_RULE,
+    labelling: Labelling,
     notes: Mapping | None = None,
+    change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    check: Check | None = None,
+) -> None:
+    """Make a ``change`` to the customers and set these labels, in one write. Other labels stay.
+
+    A model for which the table has no column yet gets one.
+    """
+    noted = {**(notes or {}), "labelling": Labelling.of(customers).then(labelling).as_note()}
+    columns = [model.segment_column for model in labelling.models]
+    customers.update(lambda rows: labelling.apply(change(rows)), noted, columns, check)
+
+
+def update_churn_flags(
+    customers: Table, clock: Clock = "latest_order", rule: ChurnRule = DEFAULT_RULE
 ) -> None:
     """Set ``inactive_days`` and ``lifetime_status`` as of the clock."""
-    customers.update(lambda rows: with_churn_status(rows, clock, rule), notes)
+    update_labels(customers, Labelling(clock, rule))
 
 
 def update_segments(
-    customers: Table,
-    stored_models: DataFrame,
-    names: Sequence[str] = tuple(SEGMENTATIONS),
-    notes: Mapping | None = None,
+    customers: Table, stored_models: DataFrame, names: Sequence[str] = tuple(SEGMENTATIONS)
 ) -> None:
     """Set the segment column of each named model in the model table. Nothing is fitted."""
-    models = load_models(stored_models, names)
-    customers.update(lambda rows: with_segments(rows, models), notes)
+    update_labels(customers, Labelling(models=load_models(stored_models, names)))

@@ -1,17 +1,22 @@
-"""The whole refresh, from base tables to dashboard files, in stages that survive a stop."""
+"""The runs that end in dashboard files: the whole refresh, and the daily update by item changes."""
 
 import hashlib
 import logging
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from patronage import schemas
+from patronage.jobs.changes import refresh_customers
 from patronage.jobs.enrich import customer_table, item_table, publish_items, rebuild_customers
-from patronage.jobs.export import dashboard, export_dashboard
-from patronage.jobs.labels import update_churn_flags, update_segments
+from patronage.jobs.export import dashboard, export_audience, export_dashboard, stored_audience
+from patronage.jobs.labels import Labelling, update_labels
 from patronage.ml.model import load_models
 from patronage.ml.segmentations import SEGMENTATIONS
 from patronage.operators.churn import Clock
+from patronage.session import run_concurrently
 from patronage.sources.shop import Shop, Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,19 +41,17 @@ def full_refresh(
     sources = [(shop, spec) for spec in _INPUTS] + [(models, schemas.SEGMENT_MODELS)]
     for folder, spec in sources:
         spec.check_schema(folder.read(spec, as_stored=True))
-    stored_models = models.read(schemas.SEGMENT_MODELS)
-    load_models(stored_models, list(SEGMENTATIONS))
+    saved = load_models(models.read(schemas.SEGMENT_MODELS), list(SEGMENTATIONS))
 
     items, customers, files = item_table(warehouse), customer_table(warehouse), dashboard(warehouse)
     fingerprints = [folder.fingerprint(spec) for folder, spec in sources]
-    identity = repr((fingerprints, clock, as_of, files.current().number))
-    run = hashlib.sha256(identity.encode()).hexdigest()
+    identity = (fingerprints, shop.merge_count(warehouse), clock, as_of, files.current().number)
+    run = hashlib.sha256(repr(identity).encode()).hexdigest()
 
     stages = {
         "items": (items, partial(publish_items, shop, warehouse)),
         "customers": (customers, partial(rebuild_customers, shop, warehouse, as_of)),
-        "churn": (customers, partial(update_churn_flags, customers, clock)),
-        "segments": (customers, partial(update_segments, customers, stored_models)),
+        "labels": (customers, partial(update_labels, customers, Labelling(clock, models=saved))),
         "export": (files, partial(export_dashboard, warehouse, shop.orders)),
     }
     ran = []
@@ -58,3 +61,25 @@ def full_refresh(
             stage(notes={f"{name}_run": run})
             ran.append(name)
     return ran
+
+
+def daily_update(
+    shop: Shop,
+    models: Shop,
+    warehouse: Warehouse,
+    changes: DataFrame,
+    clock: Clock = "latest_order",
+) -> None:
+    """Carry item changes through the stored items, customers, labels, dashboard and audience.
+
+    The warehouse ends as :func:`full_refresh` would leave it on the merged items, however the
+    changes are split, ordered or repeated. After a stop, run it again. No model is fitted.
+    """
+    saved = load_models(models.read(schemas.SEGMENT_MODELS), list(SEGMENTATIONS))
+    labelling = replace(Labelling.of(customer_table(warehouse)), clock=clock, models=saved)
+    refresh_customers(shop, warehouse, changes, labelling)
+    run_concurrently(
+        warehouse.spark,
+        lambda: export_dashboard(warehouse, shop.orders),
+        lambda: export_audience(stored_audience(shop, warehouse), warehouse),
+    )

@@ -31,6 +31,11 @@ INACTIVE = "Inactive"
 Clock = datetime | Literal["latest_order", "now"]
 
 
+def parse_clock(text: str) -> Clock:
+    """A clock from its name, or from a time in ISO form."""
+    return text if text in ("latest_order", "now") else datetime.fromisoformat(text)
+
+
 def personal_limit(sigmas: float = 2) -> Column:
     """The longest absence that fits a customer's rhythm, in days. One order gives no limit."""
     return F.expr(f"avg_days_to_order + {sigmas} * std_days_to_order")

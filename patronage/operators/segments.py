@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import text_literal
@@ -138,11 +138,37 @@ def top_products(
     )
 
 
+def _is_targeted() -> Column:
+    return F.expr(TIERS["repeat"]) & has_status(CHURNED)
+
+
+def label_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each customer's old and new labels, and what that means for the win-back audience.
+
+    ``audience_action`` is ``add``, ``keep``, ``remove``, or null for one who is in it at no time.
+    """
+    labels = ("lifetime_status", *SEGMENT_PAIR)
+    old = [F.col(name).alias(f"old_{name}") for name in labels]
+    was_targeted = F.col("was_targeted")
+    action = (
+        F.when(_is_targeted() & was_targeted, "keep")
+        .when(_is_targeted(), "add")
+        .when(was_targeted, "remove")
+    )
+    earlier = before.select("id", *old, _is_targeted().alias("was_targeted"))
+    return after.join(earlier, "id", "left").select(
+        "id",
+        "n_orders",
+        "inactive_days",
+        *[column for name in labels for column in (f"old_{name}", name)],
+        action.alias("audience_action"),
+    )
+
+
 def win_back_audience(labelled: DataFrame, last_seen: DataFrame) -> DataFrame:
     """Churned repeat buyers with their latest visit, ranked by spend within loyalty segments."""
     audience = (
-        repeat_buyers(labelled)
-        .where(has_status(CHURNED))
+        labelled.where(_is_targeted())
         .join(last_seen, "email", "left")
         .selectExpr(
             "id",

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.jobs import changes, enrich, export
-from patronage.jobs.refresh import full_refresh
+from patronage.jobs.refresh import daily_update, full_refresh
 from patronage.operators.accounts import merge_accounts
 from patronage.operators.customers import category_spend
 from patronage.operators.history import history_entries
+from patronage.operators.profiling import column_profile
 from patronage.operators.rhythm import order_sequence
+from patronage.operators.segments import label_changes
 from patronage.plans import inputs
 from patronage.schemas import ITEM_CHANGES, ITEMS, LABEL_COLUMNS
 from patronage.sources.scratch import materialized
@@ -24,12 +26,25 @@ def order_items_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_enriched(spark: SparkSession, data_dir: str, as_of: datetime = inputs.AS_OF) -> DataFrame:
     """Publish one customer per email with rhythm, order value, category preference and history."""
-    shop = Shop(spark, data_dir)
-    bought = inputs.purchases(shop, products=True)
-    table = enrich.publish_customers(shop.accounts, bought, inputs.warehouse_at(spark), as_of)
+    shop, warehouse = Shop(spark, data_dir), inputs.warehouse_at(spark)
+    table = inputs.published_customers(shop, warehouse, as_of, histories=True)
     return table.read().drop(*LABEL_COLUMNS)
 
 
+def customer_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of a newly published customer table with its position, type and missing values.
+
+    The purchase history counts as the column ``order_items``, however many pieces it is stored in.
+    """
+    shop, warehouse = Shop(spark, data_dir), inputs.warehouse_at(spark)
+    customers = inputs.published_customers(shop, warehouse, histories=True).read()
+    beginnings = enrich.read_histories(warehouse).where("first_entry_no = 1")
+    histories = beginnings.selectExpr("id", "slice(order_items.order_id, 1, 1) AS order_items")
+    columns = [*customers.drop(*LABEL_COLUMNS).columns, "order_items", *LABEL_COLUMNS]
+    profile = column_profile(customers.join(histories, "id", "left").select(columns))
+    return profile.withColumn("data_type", F.substring_index("data_type", "<", 1))
+
+
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each customer's purchases as an ordered nested list, and give it entry by entry."""
     shop, warehouse = Shop(spark, data_dir), inputs.warehouse_at(spark)
@@ -86,6 +101,17 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the item changes through a refreshed warehouse; give all labels before and after."""
+    shop, warehouse = Shop(spark, data_dir), inputs.warehouse_at(spark)
+    full_refresh(shop, shop, warehouse, "latest_order", inputs.AS_OF)
+    export.export_audience(export.stored_audience(shop, warehouse), warehouse)
+    customers = enrich.customer_table(warehouse)
+    before = customers.read()
+    daily_update(shop, shop, warehouse, shop.read(ITEM_CHANGES))
+    return label_changes(before, customers.read())
+
+
 def merge_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert later versions of items into a stored copy of the item table."""
     shop = Shop(spark, data_dir)

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.jobs.enrich import publish_customers
+from patronage.functions.times import timestamp_literal, whole_days
+from patronage.jobs.enrich import has_current_customers, lineage, publish_customers
 from patronage.ml.model import SegmentModel, load_models
 from patronage.ml.segmentations import SEGMENTATIONS
 from patronage.operators.accounts import customer_purchases
@@ -20,7 +22,7 @@ from patronage.operators.customers import (
 )
 from patronage.operators.items import stock_units, with_product_attributes
 from patronage.operators.rhythm import order_rollup
-from patronage.schemas import CUSTOMERS, SEGMENT_MODELS
+from patronage.schemas import ACCOUNTS, CUSTOMERS, SEGMENT_MODELS
 from patronage.sources.scratch import materialize, scratch_folder
 from patronage.sources.shop import Shop, Warehouse
 from patronage.sources.tables import Table
@@ -31,6 +33,19 @@ CUTOFF = datetime(2024, 1, 1)
 
 RHYTHM_COLUMNS = ("n_orders", "last_order_timestamp", "avg_days_to_order", "std_days_to_order")
 
+# The features that count things, and are plotted with a bin for each value.
+COUNT_FEATURES = (
+    "n_orders",
+    "avg_order_items",
+    "max_order_items",
+    "n_categories",
+    "fav_cat_purchases",
+)
+
+# Where customers come from: the base tables, the folder's published customer table, or whichever
+# is current. The published table counts as current only if it reflects the base tables beside it.
+Source = Literal["base", "stored", "current"]
+
 
 def warehouse_at(spark: SparkSession, path: str | None = None) -> Warehouse:
     """The warehouse at ``path``, or else a new one in the scratch space."""
@@ -65,15 +80,27 @@ def order_counts(shop: Shop, everyone: bool = False) -> DataFrame:
     return ones.groupBy("email").agg(F.expr("sum(n_orders) AS n_orders"))
 
 
-def customers(shop: Shop, columns: Sequence[str], min_orders: int = 0) -> DataFrame:
+def customers(
+    shop: Shop, columns: Sequence[str], min_orders: int = 0, source: Source = "current"
+) -> DataFrame:
     """Columns of the customers with at least ``min_orders`` orders.
 
-    If the folder holds a published customer table with all of them, they are read from it.
+    ``inactive_days`` runs to ``AS_OF``, whatever clock a stored table was last flagged by.
     """
     wanted = dict.fromkeys(columns).keys()
-    if wanted <= set(CUSTOMERS.columns) and shop.has(CUSTOMERS):
-        return shop.read(CUSTOMERS).where(f"n_orders >= {min_orders}").select(*wanted)
-    return computed_customers(shop, shop.items, columns, min_orders)
+    if source == "current":
+        is_stored = wanted <= set(CUSTOMERS.columns) and has_current_customers(shop)
+        source = "stored" if is_stored else "base"
+    if source == "base":
+        return computed_customers(shop, shop.items, columns, min_orders)
+    absence = whole_days("last_order_timestamp", timestamp_literal(AS_OF))
+    stored = shop.read(CUSTOMERS).withColumn("inactive_days", absence)
+    return stored.where(f"n_orders >= {min_orders}").select(*wanted)
+
+
+def customer_bound(shop: Shop) -> int:
+    """There are no more customers than this. It is read from the footers of the files."""
+    return shop.read(ACCOUNTS if shop.has(ACCOUNTS) else CUSTOMERS).count()
 
 
 def computed_customers(
@@ -101,10 +128,13 @@ def flagged_customers(shop: Shop, columns: Sequence[str] = (), min_orders: int =
     return with_churn_status(everyone).where(f"n_orders >= {min_orders}")
 
 
-def published_customers(shop: Shop, warehouse: Warehouse) -> Table:
-    """The customer table, without histories, for the queries that go on to update it."""
-    bought = purchases(shop, products=True)
-    return publish_customers(shop.accounts, bought, warehouse, AS_OF, histories=False)
+def published_customers(
+    shop: Shop, warehouse: Warehouse, as_of: datetime = AS_OF, histories: bool = False
+) -> Table:
+    """The customer table, straight from the base tables, for the queries that go on to use it."""
+    bought = customer_purchases(shop.merged_items(warehouse), shop.accounts, units(shop))
+    notes = lineage(shop, warehouse)
+    return publish_customers(shop.accounts, bought, warehouse, as_of, histories, notes)
 
 
 def saved_models(shop: Shop, names: Sequence[str] = tuple(SEGMENTATIONS)) -> list[SegmentModel]:

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.times import timestamp_literal
-from patronage.jobs.export import export_audience
-from patronage.jobs.labels import update_segments
+from patronage.jobs.enrich import customer_table
+from patronage.jobs.export import export_audience, stored_audience
+from patronage.jobs.labels import Labelling, update_segments
 from patronage.ml.kmeans import SEED
 from patronage.ml.model import SegmentModel
 from patronage.ml.segmentations import LOYALTY, ORDER_VALUE
@@ -24,6 +26,16 @@ from patronage.sources.shop import Shop
 
 SAMPLE_PER_STRATUM = 50
 
+# The scatter plots from which a person names each model's clusters.
+NAMING_PLOTS = {
+    LOYALTY.name: list(combinations([*LOYALTY.features, "std_days_to_order"], 2)),
+    ORDER_VALUE.name: [
+        pair
+        for pair in combinations(["n_orders", *ORDER_VALUE.features], 2)
+        if pair != ("avg_order_items", "max_order_items")
+    ],
+}
+
 
 def _scored(
     shop: Shop, models: Sequence[SegmentModel], columns: Sequence[str] = (), min_orders: int = 2
@@ -85,6 +97,13 @@ def segment_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.segment_densities(materialize(scored), models)
 
 
+def cluster_feature_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's members on grids of features in and outside its model, to name it by."""
+    scored, models = _scored_buyers(spark, data_dir, ["std_days_to_order"])
+    members = materialize(scored)
+    return clusters.cluster_densities(members, models, NAMING_PLOTS, inputs.COUNT_FEATURES)
+
+
 def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly the saved models fit today's customers, per cluster and in total."""
     return clusters.inertia(*_scored_buyers(spark, data_dir))
@@ -152,9 +171,15 @@ def top_products_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def retargeting_audience(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Export churned repeat buyers for a win-back campaign, ranked by spend within segments."""
+    """Export churned repeat buyers for a win-back campaign, ranked by spend within segments.
+
+    In a folder whose stored customers have churn flags, those flags decide who is targeted.
+    """
     shop = Shop(spark, data_dir)
-    buyers = _labelled(shop, ["id", "email", "fav_category", "spend"], min_orders=2)
-    audience = segments.win_back_audience(buyers, last_seen(shop.events, shop.accounts))
+    if Labelling.of(customer_table(shop.folder)).clock:
+        audience = stored_audience(shop, shop.folder)
+    else:
+        buyers = _labelled(shop, ["id", "email", "fav_category", "spend"], min_orders=2)
+        audience = segments.win_back_audience(buyers, last_seen(shop.events, shop.accounts))
     export_audience(audience, inputs.warehouse_at(spark, warehouse_dir))
     return audience

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -12,11 +13,13 @@ import pytest
 from patronage import cli
 from patronage.jobs import changes, enrich, export
 from patronage.jobs.labels import update_churn_flags, update_segments
-from patronage.jobs.refresh import full_refresh
+from patronage.jobs.load import load_files
+from patronage.jobs.refresh import daily_update, full_refresh
 from patronage.operators.history import PIECE_SIZE, history_entries
 from patronage.plans.catalog import QUERIES
 from patronage.plans.inputs import AS_OF, published_customers
 from patronage.schemas import (
+    BASE_TABLES,
     ITEM_CHANGES,
     ITEMS,
     LABEL_COLUMNS,
@@ -25,12 +28,13 @@ from patronage.schemas import (
     DataQualityError,
     TableSpec,
 )
+from patronage.sources.csv_files import write_csv
 from patronage.sources.scratch import small_table
 from patronage.sources.shop import Shop, Warehouse
-from tests.shops import GUEST_ID, awkward_tables, write_rows, write_shop
-from tests.support import assert_rows, rows_of, sql_rows, stopping_at_commit
+from tests.shops import GUEST_ID, awkward_tables, models, write_rows, write_shop
+from tests.support import assert_rows, frame, sql_rows, stopping_at_commit
 
-STAGES = ["items", "customers", "churn", "segments", "export"]
+STAGES = ["items", "customers", "labels", "export"]
 
 
 @pytest.fixture(scope="module")
@@ -77,13 +81,13 @@ def csv_rows(folder):
 
 
 def test_a_refresh_stopped_in_every_stage_never_redoes_a_finished_one(shop, warehouse, finished):
-    for commit in (1, 3, 3, 2, 2):
+    for commit in (1, 3, 3, 2):
         with stopping_at_commit(commit):
             full_refresh(shop, shop, warehouse, as_of=AS_OF)
     assert not export.dashboard(warehouse).exists()
     assert full_refresh(shop, shop, warehouse, as_of=AS_OF) == ["export"]
     assert enrich.item_table(warehouse).current().number == 1
-    assert enrich.customer_table(warehouse).current().number == 3
+    assert enrich.customer_table(warehouse).current().number == 2
     assert_rows(customers_of(warehouse), customers_of(finished))
 
 
@@ -130,7 +134,7 @@ def test_labelling_jobs_commute_and_touch_only_their_columns(shop, copied, finis
 
 
 def test_reports_on_a_warehouse_read_its_customer_table(spark, shop_dir, finished):
-    for name in ("churn_by_acquisition", "feature_correlations"):
+    for name in ("churn_by_acquisition", "feature_correlations", "customer_feature_summary"):
         assert_rows(QUERIES[name](spark, finished.path), sql_rows(shop_dir, name))
 
 
@@ -188,43 +192,108 @@ def test_changes_merge_alike_in_any_batches_and_order(shop, shop_dir, warehouse)
     assert_rows(merged, sql_rows(shop_dir, "merge_item_changes"))
 
 
-def test_an_interrupted_incremental_refresh_equals_a_rebuild(
-    shop, shop_dir, tables, copied, finished, tmp_path
-):
-    with stopping_at_commit(2):
-        changes.refresh_customers(shop, copied, shop.read(ITEM_CHANGES))
-    assert_rows(enrich.read_histories(copied), enrich.read_histories(finished))
-    refreshed = changes.refresh_customers(shop, copied, shop.read(ITEM_CHANGES))
-
+@pytest.fixture(scope="module")
+def merged_dir(shop_dir, tables, tmp_path_factory):
+    """The shop as it would have been delivered with all its item changes made."""
     merged = [dict(zip(ITEMS.columns, row)) for row in sql_rows(shop_dir, "merge_item_changes")]
-    rebuilt = write_shop(tmp_path / "rebuilt", tables | {ITEMS: merged})
-    histories = history_entries(enrich.read_histories(copied))
-    ids = {row.id for row in refreshed.collect()}
-    expected = [row for row in sql_rows(rebuilt, "users_enriched") if row[0] in ids]
-    assert_rows(customers_of(copied).join(refreshed, "id").drop(*LABEL_COLUMNS), expected)
-    # The other customers keep the absence that the churn job counted by its own clock.
+    return write_shop(tmp_path_factory.mktemp("merged"), tables | {ITEMS: merged})
+
+
+def assert_refreshed_from(warehouse, data_dir):
+    """Assert that items, customers, histories and labels are those of a full refresh."""
+    customers = customers_of(warehouse)
+    labels = ["id", "inactive_days", *LABEL_COLUMNS]
+    histories = history_entries(enrich.read_histories(warehouse))
+    assert_rows(enrich.item_table(warehouse).read(), sql_rows(data_dir, "order_items_enriched"))
     assert_rows(
-        customers_of(copied).drop(*LABEL_COLUMNS, "inactive_days"),
-        sql_rows(rebuilt, "users_enriched", "* EXCLUDE (inactive_days)"),
+        customers.drop(*labels[1:]),
+        sql_rows(data_dir, "users_enriched", "* EXCLUDE (inactive_days)"),
     )
-    assert_rows(histories, sql_rows(rebuilt, "purchase_history"))
-    assert_rows(enrich.item_table(copied).read(), sql_rows(rebuilt, "order_items_enriched"))
+    assert_rows(customers.select(labels), sql_rows(data_dir, "full_refresh_run", ", ".join(labels)))
+    assert_rows(histories, sql_rows(data_dir, "purchase_history"))
+
+
+def exported_audience(warehouse):
+    folder = export.audience(warehouse).folder()
+    rows = [row for name in folder.children() for row in csv_rows(folder / name)]
+    return [(int(row["id"]), float(row["spend"]), int(row["spend_rank"])) for row in rows]
+
 
-    untouched = rows_of(customers_of(finished).join(refreshed, "id", "left_anti"))
-    assert untouched
-    assert_rows(customers_of(copied).where("lifetime_status IS NOT NULL"), untouched)
+def test_an_interrupted_incremental_refresh_equals_a_rebuild(shop, merged_dir, copied, finished):
+    for commit in (2, 3):
+        with stopping_at_commit(commit):
+            changes.refresh_customers(shop, copied, shop.read(ITEM_CHANGES))
+    assert_rows(enrich.read_histories(copied), enrich.read_histories(finished))
+    refreshed = changes.refresh_customers(shop, copied, shop.read(ITEM_CHANGES).limit(0))
+    assert 0 < refreshed.count() < customers_of(copied).count()
+    assert_refreshed_from(copied, merged_dir)
 
     version = enrich.customer_table(copied).current()
     assert changes.refresh_customers(shop, copied, shop.read(ITEM_CHANGES)).isEmpty()
     assert enrich.customer_table(copied).current() == version
 
 
-def test_changes_count_as_new_again_after_a_rebuild(shop, warehouse):
-    counts = []
-    for _ in range(2):
-        published_customers(shop, warehouse)
-        counts.append(changes.refresh_customers(shop, warehouse, shop.read(ITEM_CHANGES)).count())
-    assert counts[0] == counts[1] > 0
+def test_all_jobs_agree_on_one_warehouse(spark, shop, merged_dir, warehouse, tmp_path):
+    for spec in BASE_TABLES:
+        write_csv(shop.read(spec), str(tmp_path / "files" / spec.name))
+    load_files(str(tmp_path / "files"), warehouse)
+    loaded, delivery = Shop(spark, warehouse.path), shop.read(ITEM_CHANGES)
+    full_refresh(loaded, shop, warehouse, as_of=AS_OF)
+
+    changes.refresh_customers(loaded, warehouse, delivery.where("day(changed_at) = 3"))
+    assert customers_of(warehouse).where("lifetime_status IS NULL").isEmpty()
+    enrich.publish_items(loaded, warehouse)
+    enrich.rebuild_customers(loaded, warehouse, AS_OF)
+    daily_update(loaded, shop, warehouse, delivery.where("day(changed_at) < 3"))
+
+    assert_refreshed_from(warehouse, merged_dir)
+    audience = sql_rows(merged_dir, "retargeting_audience", "id, spend, spend_rank")
+    assert_rows(exported_audience(warehouse), audience)
+    exported = export.read_exported(export.dashboard(warehouse).folder(), export.DASHBOARD_FILES[1])
+    assert_rows(exported.drop("order_items"), customers_of(warehouse))
+    for name in ("retargeting_audience", "order_gaps", "cohort_churn_limit"):
+        assert_rows(QUERIES[name](spark, warehouse.path), sql_rows(merged_dir, name))
+
+
+def test_the_audience_follows_the_stored_flags_and_needs_some(shop, copied):
+    update_churn_flags(enrich.customer_table(copied), datetime(2040, 1, 1))
+    targets = export.stored_audience(shop, copied).select("id")
+    assert_rows(targets, customers_of(copied).where("n_orders > 1").select("id"))
+    published_customers(shop, copied)
+    with pytest.raises(DataQualityError, match="no churn flags"):
+        export.stored_audience(shop, copied)
+
+
+def test_a_third_model_gets_a_column_that_changes_keep_current(spark, shop, copied):
+    third = frame(spark, SEGMENT_MODELS, [models()[1] | {"model_name": "basket"}])
+    update_segments(enrich.customer_table(copied), third, ["basket"])
+    changes.refresh_customers(shop, copied, shop.read(ITEM_CHANGES))
+    customers = customers_of(copied)
+    assert not customers.where("basket_segment IS NOT NULL").isEmpty()
+    assert customers.where("NOT basket_segment <=> order_value_segment").isEmpty()
+
+
+def test_a_new_delivery_of_items_voids_merged_changes_and_stored_customers(spark, tables, tmp_path):
+    shop = Shop(spark, write_shop(tmp_path, tables))
+    changes.merge_changes(changes.tracked_items(shop, shop.folder), shop.read(ITEM_CHANGES))
+    published_customers(shop, shop.folder)
+    assert enrich.has_current_customers(shop) and shop.merge_count(shop.folder) == 1
+
+    write_rows(tmp_path / f"{ITEMS.name}.parquet", ITEMS, tables[ITEMS][:5])
+    assert not enrich.has_current_customers(shop)
+    assert shop.merged_items(shop.folder).count() == 5
+    with pytest.raises(DataQualityError, match="shop_order_items delivered anew"):
+        changes.refresh_customers(shop, shop.folder, shop.read(ITEM_CHANGES))
+
+
+def test_a_delivery_is_known_by_its_files_and_not_by_its_folder(spark, tables, tmp_path):
+    folder, shop = tmp_path / f"{ITEMS.name}.parquet", Shop(spark, str(tmp_path))
+    write_rows(folder / "first.parquet", ITEMS, tables[ITEMS][:1])
+    before = shop.fingerprint(ITEMS)
+    os.utime(folder, (0, 0))
+    assert shop.fingerprint(ITEMS) == before
+    os.utime(folder / "first.parquet", (0, 0))
+    assert shop.fingerprint(ITEMS) != before
 
 
 def test_commands_take_a_shop_from_base_tables_to_labels(spark, awkward_dir, warehouse, capsys):
@@ -234,6 +303,8 @@ def test_commands_take_a_shop_from_base_tables_to_labels(spark, awkward_dir, war
     cli.main(["enrich-customers", *data, *target, "--as-of", "2025-01-01"])
     cli.main(["flag-churn", *target, "--clock", "2030-01-01"])
     cli.main(["train", *target, *models])
+    cli.main(["sweep", *target, *models])
+    cli.main(["promote", "loyalty", "7", *models[:2]])
     cli.main(["refine", *target, *models])
     cli.main(["segment", *target, *models])
     top = "SELECT lifetime_status, loyalty_segment FROM users_enriched WHERE n_orders > 100"
@@ -248,6 +319,12 @@ def test_commands_list_and_run_queries(spark, awkward_dir, tmp_path, capsys):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), sql_rows(awkward_dir, "purchase_tiers"))
 
 
+def test_a_command_lists_rows_that_share_a_value(spark, awkward_dir, capsys):
+    cli.main(["duplicates", "shop_distribution_centers", "name", "--data", awkward_dir])
+    shown = capsys.readouterr().out
+    assert shown.count("South") == 2 and "North" not in shown
+
+
 def test_a_command_on_a_missing_table_says_so(spark, warehouse):
     with pytest.raises(SystemExit, match="nothing is published at .*users_enriched"):
         cli.main(["flag-churn", "--warehouse", warehouse.path])
