@@ -11,7 +11,8 @@ from patronage.ml.regression import cross_validate, gap_examples
 from patronage.operators import churn
 from patronage.operators.churn import Clock
 from patronage.operators.cohorts import acquisition_outcomes, statuses_by_tier
-from patronage.operators.histograms import density_grid
+from patronage.operators.histograms import density_grid, edged_grid
+from patronage.operators.reshape import union_all
 from patronage.plans import inputs
 from patronage.sources.scratch import materialize
 from patronage.sources.shop import Shop
@@ -23,6 +24,21 @@ SCATTER_PLOTS = (
     ("n_orders", "avg_days_to_order"),
 )
 
+# The scatter plots on which the churn rule is judged, by the least number of orders shown.
+_RHYTHM_PLOTS = (
+    ("avg_days_to_order", "std_days_to_order"),
+    ("active_days", "avg_days_to_order"),
+    ("active_days", "std_days_to_order"),
+)
+_ABSENCE_PLOT = ("avg_days_to_order", "inactive_days")
+FREQUENT_BUYER_PLOTS = {
+    3: _RHYTHM_PLOTS,
+    4: (_ABSENCE_PLOT, ("active_days", "n_orders")),
+    5: _RHYTHM_PLOTS,
+    6: (_ABSENCE_PLOT,),
+    11: (_ABSENCE_PLOT,),
+}
+
 
 def churn_status(spark: SparkSession, data_dir: str, clock: Clock = "latest_order") -> DataFrame:
     """Flag every stored customer as active, churned or inactive by their own buying rhythm."""
@@ -54,6 +70,19 @@ def churn_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_grid(buyers, SCATTER_PLOTS, by=["lifetime_status"])
 
 
+def frequent_buyer_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and churned buyers on grids of their rhythm, for ever more frequent cohorts."""
+    least = min(FREQUENT_BUYER_PLOTS)
+    buyers = materialize(inputs.flagged_customers(Shop(spark, data_dir), ["active_days"], least))
+
+    def grids(orders: int) -> DataFrame:
+        cohort, pairs = buyers.where(f"n_orders >= {orders}"), FREQUENT_BUYER_PLOTS[orders]
+        cells = edged_grid(cohort, pairs, ["lifetime_status"], inputs.COUNT_FEATURES)
+        return cells.selectExpr(f"{orders} AS min_orders", "*")
+
+    return union_all(map(grids, FREQUENT_BUYER_PLOTS))
+
+
 def churn_by_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activation and churn per country and acquisition channel."""
     groups = ["country", "traffic_source"]

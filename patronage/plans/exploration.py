@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patronage.functions import text_literal
 from patronage.ml.segmentations import CLUSTERING_FEATURES, EXPLORED_FEATURES
 from patronage.operators import cohorts, statistics
-from patronage.operators.histograms import density_grid, histograms
+from patronage.operators.histograms import edged_grid, histograms
 from patronage.operators.reshape import stack_rows
 from patronage.plans import inputs
 from patronage.schemas import CUSTOMERS
@@ -44,10 +44,14 @@ def cohort_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.frequent_buyer_shares(inputs.order_counts(Shop(spark, data_dir)))
 
 
-def customer_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_feature_summary(
+    spark: SparkSession, data_dir: str, source: inputs.Source = "current"
+) -> DataFrame:
     """Count, mean, deviation, range and exact quartiles of every feature, for three cohorts."""
-    customers = inputs.customers(Shop(spark, data_dir), NUMERIC_FEATURES)
-    return cohorts.describe_cohorts(customers, NUMERIC_FEATURES, COHORTS)
+    shop = Shop(spark, data_dir)
+    customers = inputs.customers(shop, NUMERIC_FEATURES, source=source)
+    most = inputs.customer_bound(shop)
+    return cohorts.describe_cohorts(customers, NUMERIC_FEATURES, COHORTS, most)
 
 
 def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +87,7 @@ def feature_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = [(x, y) for x, others in SCATTER_PLOTS.items() for y in others]
     features = [name for pair in pairs for name in pair]
     buyers = inputs.flagged_customers(Shop(spark, data_dir), features, min_orders=2)
-    return density_grid(buyers, pairs)
+    return edged_grid(buyers, pairs, counts=inputs.COUNT_FEATURES)
 
 
 def category_cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
