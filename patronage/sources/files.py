@@ -3,7 +3,8 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -38,19 +39,23 @@ class Location:
         system, path = self._hadoop()
         return system.getContentSummary(path).getLength()
 
-    def files(self) -> list[tuple[str, int, int]]:
-        """The path, size and time of change of this file, or of each file below this folder."""
+    def _listing(self) -> DataFrame:
+        """The data files below this folder. Spark lists them, so there may be millions."""
+        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+
+    def digest(self) -> str:
+        """Text that changes with the name, size or time of this file or any below this folder."""
         system, path = self._hadoop()
-        listing, found = system.listFiles(path, True), []
-        while listing.hasNext():
-            status = listing.next()
-            found.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
-        return sorted(found)
+        if (status := system.getFileStatus(path)).isFile():
+            return f"{status.getLen()} {status.getModificationTime()}"
+        name = F.substring_index("path", f"/{self.name}/", -1)
+        hashes = F.bit_xor(F.xxhash64(name, "length", "modificationTime"))
+        return " ".join(map(str, self._listing().agg(F.count("*"), hashes).first()))
 
     def head(self, size: int) -> bytes:
         """The first ``size`` bytes of this file, or of the largest file below this folder."""
-        largest = max(self.files(), key=lambda file: file[1], default=None)
-        return Location(self.spark, largest[0])._read(size) if largest else b""
+        largest = self._listing().orderBy(F.desc("length")).select("path").first()
+        return Location(self.spark, largest.path)._read(size) if largest else b""
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""

@@ -1,6 +1,5 @@
 """The shop's input tables, and the warehouse into which jobs publish."""
 
-import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -82,10 +81,9 @@ class Shop:
     def fingerprint(self, spec: TableSpec) -> str:
         """Text that changes when the table is delivered anew, but not when its folder is moved."""
         plain = self._plain(spec)
-        if not plain.exists():
-            return " ".join(self.folder.table(spec.name).current().folders)
-        listing = [(path.rpartition(plain.name)[2], *facts) for path, *facts in plain.files()]
-        return hashlib.sha256(repr(listing).encode()).hexdigest()
+        if plain.exists():
+            return plain.digest()
+        return " ".join(self.folder.table(spec.name).current().folders)
 
     def merge_count(self, warehouse: Warehouse) -> int | None:
         """How often changes were merged into this delivery of items; None if it is not tracked."""
