@@ -8,7 +8,7 @@ block in the right state and rejoin its lines. Only the records that straddle bl
 import sys
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -53,13 +53,13 @@ def _lines(spark: SparkSession, path: str, task_bytes: int) -> DataFrame:
     Which of the two line ends the files are cut at affects the balance, but never the records.
     """
     unquoted = b"".join(Location(spark, path).head(_SNIFFED_BYTES).split(b'"')[::2])
-    end = "\r" if unquoted.count(b"\r") > unquoted.count(b"\n") else "\n"
+    end = "\r" if unquoted.count(b"\r") > 2 * unquoted.count(b"\n") else "\n"
     reader = spark.newSession()
     reader.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
     lines = reader.read.text(path, lineSep=end).select(
         F.expr("_metadata.file_path AS file"),
         F.expr("_metadata.file_block_start AS block"),
-        F.concat("value", F.lit(end)).alias("line"),
+        F.concat(F.validate_utf8("value"), F.lit(end)).alias("line"),
     )
     # Each query would cut the files anew, by its own settings and the executors of the moment. As
     # a JVM RDD the blocks are fixed, so both scans see the same ones.
@@ -109,8 +109,8 @@ def _closed_runs(layout: _Layout, lines: Iterator[tuple]) -> Iterator[tuple]:
 def _run_batches(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["file", "block", "began_in", "has_header", "text"]
     types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
-    lines = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    runs = _closed_runs(layout, lines)
+    columns = ([c.to_numpy(zero_copy_only=False).tolist() for c in b.columns] for b in batches)
+    runs = _closed_runs(layout, chain.from_iterable(starmap(zip, columns)))
     while rows := list(islice(runs, _ROWS_AT_ONCE)):
         yield pa.record_batch(list(zip(*rows)), schema=pa.schema(zip(names, types)))
 
@@ -135,13 +135,18 @@ def read_records(spark: SparkSession, path: str, task_bytes: int = TASK_BYTES) -
     """
     lines = _lines(spark, path, task_bytes)
     layout = _layout(lines)
-    runs = lines.withColumn("line", F.col("line").cast("binary")).mapInArrow(
-        partial(_run_batches, layout),
-        "file string, block long, began_in long, has_header boolean, text binary",
-    )
-    texts = runs.where("began_in IS NULL").selectExpr("file", "has_header", "string(text) AS text")
-    if layout.continuing:
-        texts = texts.union(_rejoined(runs.where("began_in IS NOT NULL")))
+
+    def runs(blocks: DataFrame) -> DataFrame:
+        return blocks.withColumn("line", F.col("line").cast("binary")).mapInArrow(
+            partial(_run_batches, layout),
+            "file string, block long, began_in long, has_header boolean, text binary",
+        )
+
+    whole = runs(lines).where("began_in IS NULL")
+    texts = whole.selectExpr("file", "has_header", "string(text) AS text")
+    if cut := {block for (_, last), first in layout.continuing.items() for block in (first, last)}:
+        parts = runs(lines.where(f"block IN ({', '.join(map(str, cut))})"))
+        texts = texts.union(_rejoined(parts.where("began_in IS NOT NULL")))
     records = f"posexplode(regexp_extract_all(text, {text_literal(_RECORD)}, 0)) AS (place, record)"
     return (
         texts.selectExpr("file", "has_header", records)

@@ -1,5 +1,6 @@
 """Loading CSV. All records here, sound or deliberately damaged, are made up for the tests."""
 
+import gzip
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -213,6 +214,15 @@ def test_a_file_without_records_gives_no_rows(read_centers, text):
     assert read_centers(text) == []
 
 
+def test_a_file_may_be_compressed_but_must_be_utf8(spark, tmp_path):
+    text = f"{HEADER}\n1,Après,0,0\n"
+    (tmp_path / "sound.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "latin.csv").write_bytes(text.encode("latin-1"))
+    assert_rows(read_csv(spark, str(tmp_path / "sound.csv.gz"), CENTERS), [(1, "Après", 0, 0)])
+    with pytest.raises(Exception, match="INVALID_UTF8"):
+        read_csv(spark, str(tmp_path / "latin.csv"), CENTERS).collect()
+
+
 def test_two_stray_quotes_that_would_swallow_records_publish_nothing(delivery, warehouse):
     with open(delivery / "events.csv", "a") as file:
         for number, last in enumerate(['5" heel', '"cart', "x", "y"], start=9001):
