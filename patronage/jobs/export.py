@@ -107,7 +107,7 @@ def stored_audience(shop: Shop, warehouse: Warehouse) -> DataFrame:
         .groupBy("email")
         .agg(F.expr("sum(spend_cents) / 100 AS spend"))
     )
-    labelled = rows.join(emails, "id").join(spend, "email")
+    labelled = rows.join(emails, "id").join(spend, "email", "left")
     return win_back_audience(labelled, last_seen(shop.events, shop.accounts))
 
 

@@ -5,7 +5,6 @@ The table notes how its labels were made, so that a job that changes customers c
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 

@@ -305,3 +305,10 @@ def test_a_daily_update_moves_the_clock_and_with_it_the_audience(report):
             (4, 0, None, "Active", "Inactive", "One-Off Purchasers", "Never Ordered", *[None] * 3),
         ],
     )
+
+
+def test_a_shop_without_customers_has_a_profile_but_no_fits_or_grids(report):
+    profile = report("customer_table_profile", tables={ACCOUNTS: []})
+    assert_rows(profile.select("column_no", "n_rows"), [(number, 0) for number in range(1, 33)])
+    for name in ("promote_swept_models", "cluster_feature_grids", "frequent_buyer_grids"):
+        assert_rows(report(name, tables={ACCOUNTS: []}), [])
