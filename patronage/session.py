@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of each column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, and nothing reads marker files.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # A refresh generates several hundred classes, many of them again in each iteration or batch.
     # The default cache holds a hundred, and would not be shared with a stream's own session.
     "spark.sql.codegen.cache.maxEntries": "2000",
