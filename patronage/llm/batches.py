@@ -35,6 +35,11 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def python_values(values: pa.Array) -> list:
+    """Non-null values as a list, several times faster than by ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def list_array(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as Arrow lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -106,6 +111,7 @@ def map_texts(
     tag: ColumnOrName,
     kernel: Callable[[Iterator[tuple[pa.Array, pa.Array]]], Iterator[pa.RecordBatch]],
     schema: str,
+    slab_bytes: int = SLAB_BYTES,
 ) -> DataFrame:
     """The rows that a ``kernel`` makes of a partition, given as slabs of tags and ``text`` bytes."""
 
@@ -113,7 +119,7 @@ def map_texts(
         yield from kernel(
             (tags[part], texts[part])
             for tags, texts in (batch.columns for batch in batches)
-            for part in _slabs(texts, SLAB_BYTES)
+            for part in _slabs(texts, slab_bytes)
         )
 
     tagged = rows.select(as_column(tag).alias("tag"), utf8("text").alias("text"))

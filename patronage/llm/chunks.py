@@ -5,7 +5,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from patronage.llm.batches import binary_array, byte_view
+from patronage.llm.batches import binary_array, byte_view, python_values
 
 MAX_REMEMBERED_CHUNKS = 600_000
 MAX_REMEMBERED_BYTES = 32
@@ -14,7 +14,8 @@ _BYTES = np.arange(256)
 _ASCII_LETTER = ((_BYTES | 32) >= ord("a")) & ((_BYTES | 32) <= ord("z"))
 # These UTF-8 lead bytes begin no white space character.
 _OPENS_WORD = _ASCII_LETTER | ((_BYTES >= 0xC3) & ((_BYTES < 0xE1) | (_BYTES > 0xE3)))
-_CLOSES_WORD = np.isin(_BYTES, list(b" \n.,"))
+# Special tokens are spelt with the characters that are left out here.
+_CLOSES_WORD = (_BYTES < 128) & ~_ASCII_LETTER & ~np.isin(_BYTES, list(b"|>_"))
 
 
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -28,8 +29,8 @@ def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 class ChunkedEncoder:
     """Cuts texts into chunks, encodes those that it has not met, and joins the codes again.
 
-    A cut falls before a space that precedes a word, and between an ASCII letter and a space, line
-    break, full stop or comma. ``encode`` must give the same codes with or without such cuts.
+    A cut falls before a space that precedes a word, and between an ASCII letter and most other
+    ASCII characters. ``encode`` must give the same codes with or without such cuts.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
@@ -40,7 +41,7 @@ class ChunkedEncoder:
         data, text_offsets = byte_view(texts)
         chunk_offsets = _chunk_offsets(data, text_offsets)
         chunks = binary_array(data, chunk_offsets).dictionary_encode()
-        distinct_codes = pa.array(self._codes(chunks.dictionary.to_pylist()), pa.large_binary())
+        distinct_codes = pa.array(self._codes(python_values(chunks.dictionary)), pa.large_binary())
         codes, code_offsets = byte_view(distinct_codes.take(chunks.indices))
         return binary_array(codes, code_offsets[np.searchsorted(chunk_offsets, text_offsets)])
 

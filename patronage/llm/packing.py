@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronage.llm.batches import binary_array, byte_view, map_texts, offsets_of, owners_of, ranges
-from patronage.llm.tokens import ID_BYTES, token_encoder
+from patronage.llm.tokens import ID_BYTES, TOKENISED_AT_ONCE, token_encoder
 
 CAPACITY = 2048
 
@@ -132,6 +132,7 @@ def token_pieces(
         F.col("doc_id").cast("long"),
         lambda slabs: (_cut(ids, encode(texts), capacity, end_id) for ids, texts in slabs),
         "doc_id long, piece int, start long, length long, ids binary",
+        TOKENISED_AT_ONCE,
     )
 
 

@@ -4,7 +4,9 @@ import json
 import os
 import re
 import struct
+from codecs import charmap_decode
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,7 +19,17 @@ from patronage.llm.chunks import ChunkedEncoder
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_ENCODED_AT_ONCE = 512
+# The more text is encoded at once, the more of its words are repeats.
+TOKENISED_AT_ONCE = 2**22
+
+# A byte-level vocabulary spells the bytes that do not print as the characters from U+0100 on.
+_UNPRINTED = [*range(33), *range(127, 161), 173]
+_BYTE_SPELLING = "".join(
+    chr(256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte) for byte in range(256)
+)
+
+# A word in Latin, Greek or Cyrillic, on whose letters all Unicode versions in use agree.
+_PLAIN_WORD = re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, range(0x500))))}]+")
 
 
 def default_vocabulary() -> str:
@@ -34,13 +46,33 @@ def _splits_at_words(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            re.fullmatch(r"<[^\s.,]*", token["content"])
+            re.fullmatch(r"<[A-Za-z|>_]*", token["content"])
             and not (token["lstrip"] or token["rstrip"])
             for token in settings["added_tokens"]
         )
     )
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _text_ids(tokenizer: Tokenizer, text: bytes) -> bytes:
+    texts = [text.decode(errors="replace")]
+    return _packed(tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids)
+
+
+def _chunk_ids(tokenizer: Tokenizer, chunks: list[bytes]) -> list[bytes]:
+    """A chunk that is one word needs no splitting, and goes straight to the merging of bytes."""
+    merged, is_word = tokenizer.model.tokenize, _PLAIN_WORD.fullmatch
+    return [
+        _packed([token.id for token in merged(charmap_decode(chunk, "strict", _BYTE_SPELLING)[0])])
+        if is_word(chunk.decode("utf-8", "replace"))
+        else _text_ids(tokenizer, chunk)
+        for chunk in chunks
+    ]
+
+
 def token_encoder(
     spark: SparkSession, vocabulary: str, special_as_text: bool = False
 ) -> Callable[[pa.Array], pa.Array]:
@@ -59,18 +91,9 @@ def token_encoder(
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = special_as_text
-
-        def encode(texts: list[bytes]) -> list[bytes]:
-            codes = []
-            for start in range(0, len(texts), _ENCODED_AT_ONCE):
-                part = [t.decode(errors="replace") for t in texts[start : start + _ENCODED_AT_ONCE]]
-                encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                codes += [struct.pack(f"<{len(each)}I", *each.ids) for each in encoded]
-            return codes
-
         if by_word:
-            return ChunkedEncoder(encode)
-        return lambda texts: pa.array(encode(texts.to_pylist()), pa.large_binary())
+            return ChunkedEncoder(partial(_chunk_ids, tokenizer))
+        return lambda texts: pa.array([_text_ids(tokenizer, text) for text in texts.to_pylist()])
 
     encoder = once_per_worker(spark, build)
     return lambda texts: encoder()(texts)
