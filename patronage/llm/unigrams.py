@@ -2,11 +2,11 @@
 
 import math
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +18,17 @@ from patronage.llm.batches import (
     owners_of,
     partial_sums,
     per_text,
+    python_values,
 )
 from patronage.operators.joins import join_lookup
 from patronage.sources.scratch import materialize
 
 SMOOTHING = 0.5
 
-# The commonest words are broadcast, which takes no more than 44 MiB. The others are joined.
-MAX_COMMON_WORDS = 2**20
+# The commonest words are broadcast, which takes no more than 22 MiB. The others are joined.
+MAX_COMMON_WORDS = 2**19
 MAX_COMMON_WORD_BYTES = 32
 
-# Arrow hashes the common words anew for each slab of text, so these slabs are large.
-LOOKUP_SLAB_BYTES = 2**23
-
 
 class UnigramModel(NamedTuple):
     """``counts`` has each ``word``, its ``uses`` in all texts and its ``count`` in training texts.
@@ -105,16 +103,17 @@ def _common_word_sums(model: UnigramModel) -> Column:
     """
     is_common = f"uses >= {model.common_from} AND length(word) <= {MAX_COMMON_WORD_BYTES}"
     table = model.counts.where(is_common).select("word", "count").toArrow()
-    context = model.counts.sparkSession.sparkContext
-    common = context.broadcast((table["word"].combine_chunks(), table["count"].to_numpy()))
+    counts = dict(zip(*map(python_values, table.columns)))
+    common = model.counts.sparkSession.sparkContext.broadcast(counts)
 
     def sums(texts: pa.Array) -> pa.Array:
-        vocabulary, counts = common.value
         lists = lower_words(texts)
         words, n_words = lists.values.cast(pa.binary()), np.diff(lists.offsets.to_numpy())
-        places = pc.index_in(words, vocabulary)
-        is_rare, text = np.asarray(places.is_null()), owners_of(n_words)
-        count, common_text = counts[places.drop_null().to_numpy()], text[~is_rare]
+        coded = words.dictionary_encode()
+        found = map(common.value.get, python_values(coded.dictionary), repeat(-1))
+        count = np.fromiter(found, np.int64, len(coded.dictionary)).take(coded.indices.to_numpy())
+        is_rare, text = count < 0, owners_of(n_words)
+        count, common_text = count[~is_rare], text[~is_rare]
         gains = np.log10(1 + count / SMOOTHING)
         n_rare = np.bincount(text[is_rare], minlength=len(texts))
         return pa.record_batch(
@@ -127,7 +126,7 @@ def _common_word_sums(model: UnigramModel) -> Column:
         ).to_struct_array()
 
     result = "n_words long, n_known long, gain double, rare array<binary>"
-    return per_text("text", sums, result, LOOKUP_SLAB_BYTES)
+    return per_text("text", sums, result)
 
 
 def unigram_scores(docs: DataFrame, model: UnigramModel, *carried: ColumnOrName) -> DataFrame:
