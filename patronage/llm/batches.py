@@ -113,7 +113,7 @@ def map_texts(
     schema: str,
     slab_bytes: int = SLAB_BYTES,
 ) -> DataFrame:
-    """The rows that a ``kernel`` makes of a partition, given as slabs of tags and ``text`` bytes."""
+    """The rows that ``kernel`` makes of a partition, given as slabs of tags and text bytes."""
 
     def over_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from kernel(
@@ -150,8 +150,8 @@ def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for a cache that outlives single tasks. No result may depend on what it holds.
 
-    A Python worker keeps its copy of a broadcast while consecutive tasks use it, and drops it at the
-    first that does not. That is just the lifetime that such a cache should have.
+    A Python worker keeps its copy of a broadcast while consecutive tasks use it, and drops it at
+    the first that does not. That is just the lifetime that such a cache should have.
     """
     holder = spark.sparkContext.broadcast([])
 

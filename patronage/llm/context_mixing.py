@@ -1,8 +1,9 @@
 """Scoring texts by the bits that a context-mixing model of the corpus needs to code them.
 
-A text is modelled as its words, with A to Z lowered and single spaces between them, and an end mark.
-A byte's prediction depends only on the few bytes before it. So the corpus is reduced to counts of
-such windows, and the costly mixing is done once per distinct window rather than once per byte.
+A text is modelled as its words, with A to Z lowered and single spaces between them, and an end
+mark. A byte's prediction depends only on the few bytes before it. So the corpus is reduced to
+counts of such windows, and the costly mixing is done once per distinct window rather than once per
+byte.
 """
 
 import math
@@ -151,9 +152,9 @@ def _train_mixer(windows: DataFrame, n_windows: int, counters: Broadcast) -> Mix
 def fit_context_mixing(docs: DataFrame, max_slots: int = MAX_SLOTS) -> ContextMixingModel:
     """Learn the counters and the mixer from every byte of every ``text``.
 
-    ``max_slots``, a power of two, bounds the table that is broadcast, at four bytes a slot. Contexts
-    that collide in it share their counters. A null text counts as an empty one, and a repeated text
-    as often as it occurs. A model of no texts spends eight bits on every byte.
+    ``max_slots``, a power of two, bounds the table that is broadcast, at four bytes a slot.
+    Contexts that collide in it share their counters. A null text counts as an empty one, and a
+    repeated text as often as it occurs. A model of no texts spends eight bits on every byte.
     """
     with materialized(_window_counts(docs)) as windows:
         n_windows = windows.count()
@@ -188,8 +189,8 @@ class _Coder:
 def text_likelihood(spark: SparkSession, model: ContextMixingModel, text: ColumnOrName) -> Column:
     """A struct of the text's log10 probability as ``score``, and its ``bits_per_byte``.
 
-    The model is not changed by scoring, so a score depends on nothing but the text. A null, empty or
-    blank text is its end mark alone, and texts of any length are scored whole.
+    The model is not changed by scoring, so a score depends on nothing but the text. A null, empty
+    or blank text is its end mark alone, and texts of any length are scored whole.
     """
     counters, mixer = model
     coder = once_per_worker(spark, lambda: _Coder(mixer, counters.value))

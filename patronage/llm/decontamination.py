@@ -22,7 +22,8 @@ from patronage.llm.templates import (
 from patronage.operators.joins import join_lookup
 from patronage.sources.scratch import materialize
 
-# The Bloom filter takes 32 MiB at most. A benchmark that crowds it only sends more rows to the join.
+# The Bloom filter takes 32 MiB at most. A benchmark that crowds it only sends more rows to the
+# join.
 FILTER_BITS_PER_WINDOW = 64
 MAX_FILTER_BITS = 2**28
 _FILTER_SHIFTS = (0, 18, 36)
@@ -86,7 +87,7 @@ def _bloom_filter(windows: DataFrame, count: int) -> Callable[[np.ndarray], np.n
 
 
 def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Windows of a document and an item with the same template, and the ``slots`` that they fill."""
+    """Windows of a document and an item with the same template, and the ``slots`` they fill."""
     items = materialize(
         _windows(benchmark, "item_id", range(rule.min_fixed, rule.window + 1)).where(
             f"size(tokens) = least(n_tokens, {rule.window}) AND n_fixed >= {rule.min_fixed}"
@@ -99,7 +100,8 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
         )
     )
     paired = (
-        f"transform(tokens, (token, i) -> named_struct('place', position + i, 'kind', token & {KIND_MASK},"
+        "transform(tokens, (token, i) -> named_struct("
+        f" 'place', position + i, 'kind', token & {KIND_MASK},"
         f" 'was', shiftright(token, {KIND_BITS}), 'now', shiftright(doc_tokens[i], {KIND_BITS})))"
     )
     return join_lookup(suspects, items, "template", spread_by="doc_id").selectExpr(
@@ -153,10 +155,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``last_token``. ``exchanged_slots`` counts the numbers, names and units that differ, so it is 0
     for a plain copy. Case, punctuation and spacing are ignored, and an item may be found in parts.
 
-    Whole texts are read, once. Only windows that pass a Bloom filter of the benchmark reach the join,
-    where a template that many documents share is salted. Null and empty texts match nothing. Rows
-    with the same id, null included, are reported as one. Further columns are ignored, and if either
-    input is empty so is the result.
+    Whole texts are read, once. Only windows that pass a Bloom filter of the benchmark reach the
+    join, where a template that many documents share is salted. Null and empty texts match nothing.
+    Rows with the same id, null included, are reported as one. Further columns are ignored, and if
+    either input is empty so is the result.
     """
     passages = _passages(_matching_windows(docs, benchmark, rule), rule)
     leaks = passages.groupBy("doc_id", "item_id", "item_tokens").agg(

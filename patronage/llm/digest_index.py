@@ -65,8 +65,8 @@ def _file_content(segment: pa.Table) -> bytes:
 class DigestIndex:
     """Arrow ``files`` of digest, key and value, sorted by digest, that Spark hands to executors.
 
-    The tasks of a machine share the mapped pages, and load only those that a search touches. The rows
-    that are looked up are never shuffled.
+    The tasks of a machine share the mapped pages, and load only those that a search touches. The
+    rows that are looked up are never shuffled.
     """
 
     files: Sequence[str]

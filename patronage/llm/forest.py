@@ -14,7 +14,7 @@ from patronage.functions import double_literal
 
 
 class Split(NamedTuple):
-    """A tree whose ``low`` branch takes the values up to the threshold. A leaf is a vote, 0 or 1."""
+    """A tree whose ``low`` branch takes values up to the threshold. A leaf is a vote, 0 or 1."""
 
     feature: int
     threshold: float
@@ -53,10 +53,10 @@ class Forest:
 def fit_forest(
     examples: DataFrame, max_examples: int, n_trees: int, max_depth: int, seed: int = 0
 ) -> Forest:
-    """Fit on arrays of ``features`` and a boolean ``label``. With no examples, the vote is always 1.
+    """Fit on arrays of ``features`` and a boolean ``label``. Without examples, all votes are 1.
 
-    At most ``max_examples`` distinct rows are used. They are drawn and ordered by a hash, so the forest
-    does not depend on how they were partitioned.
+    At most ``max_examples`` distinct rows are used. They are drawn and ordered by a hash, so the
+    forest does not depend on how they were partitioned.
     """
     usable = examples.where("label IS NOT NULL").select("features", "label").distinct()
     drawn = usable.orderBy(F.xxhash64("features", "label")).limit(max_examples)

@@ -114,15 +114,15 @@ def fit_language_model(
 def language_chances(model: LanguageModel, text: ColumnOrName) -> Column:
     """For each of the model's languages, its mean chance over all the byte positions of a text."""
     weights = model.weights
-    return per_text(text, lambda texts: list_array(_pooled_chances(weights, texts)), "array<double>")
+    return per_text(text, lambda slab: list_array(_pooled_chances(weights, slab)), "array<double>")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, likeliest language ``lang_pred``, and that one's chance as ``score``.
 
-    A text that is null or has no letter is ``und`` with a score of 0. A tie goes to the language that
-    sorts first. Texts of any length are read whole. Rows with a null or repeated id are labelled like
-    any other, further columns are ignored, and no rows give no rows.
+    A text that is null or has no letter is ``und`` with a score of 0. A tie goes to the language
+    that sorts first. Texts of any length are read whole. Rows with a null or repeated id are
+    labelled like any other, further columns are ignored, and no rows give no rows.
     """
     names = F.lit(list(model.languages)).cast("array<string>")
 

@@ -1,7 +1,7 @@
 """Predicting a byte bit by bit, from counters of hashed contexts (after Mahoney, 2005).
 
-A window is an integer whose lowest byte is the one to predict and whose higher bytes came before it.
-Arrays are indexed by window, bit and predictor, as far as they have these axes.
+A window is an integer whose lowest byte is the one to predict and whose higher bytes came before
+it. Arrays are indexed by window, bit and predictor, as far as they have these axes.
 """
 
 from typing import NamedTuple
@@ -61,8 +61,8 @@ def bit_paths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class _Prediction:
     """The mixer's view of each bit of some windows.
 
-    With ``counted``, each window is first taken out of the counters. Otherwise a context that was seen
-    once would predict its own byte perfectly, and the mixer would learn to trust it.
+    With ``counted``, each window is first taken out of the counters. Otherwise a context that was
+    seen once would predict its own byte perfectly, and the mixer would learn to trust it.
     """
 
     def __init__(self, mixer: Mixer, counters: np.ndarray, windows: np.ndarray, counted: bool):
@@ -96,7 +96,7 @@ def code_lengths(mixer: Mixer, counters: np.ndarray, windows: np.ndarray) -> np.
 
 
 def learn_online(counters: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> Mixer:
-    """The mixer after predicting the counted ``windows`` in turn, with an AdaGrad step on its errors."""
+    """The mixer after predicting the counted ``windows`` in turn, correcting itself by AdaGrad."""
     mixer = untrained_mixer()
     squares = Mixer(*(np.ones_like(part) for part in mixer))
     for start in range(0, len(windows), WINDOWS_PER_UPDATE):

@@ -18,7 +18,8 @@ AXES = 64
 VERTICES = 2 * AXES
 BUCKETS = VERTICES**2
 
-# The vector components in a shard of the index or a block of queries, of which a task holds one each.
+# The vector components in a shard of the index or a block of queries, of which a task holds one
+# each.
 VALUES_PER_PART = 2**23
 MIN_SHARDS = 8
 MIN_SHARD_ROWS = 256
@@ -45,8 +46,8 @@ class CrossPolytopeHashing:
     """Hash tables over the directions of vectors, and how widely a search probes them.
 
     A search for k neighbours among n vectors probes the share ``effort * (k / n) ** 0.4`` of a
-    table's buckets, spread over all ``tables``. So candidates grow as n to the power 0.6. The default
-    reaches a recall of 0.95 on vectors without any structure; clustered ones need less.
+    table's buckets, spread over all ``tables``. So candidates grow as n to the power 0.6. The
+    default reaches a recall of 0.95 on vectors without any structure; clustered ones need less.
     """
 
     tables: int = 32
@@ -139,7 +140,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, hashing: CrossPolytopeHashing) -> DataFrame:
-    """Every usable ``vec_id`` and ``embedding`` with its ``buckets``: a table to store and search."""
+    """Each usable ``vec_id`` and ``embedding`` with its ``buckets``, to be stored and searched."""
 
     def buckets(lists: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(lists).to_numpy()
@@ -203,15 +204,16 @@ def nearest_neighbours(
     k: int = 10,
     hashing: CrossPolytopeHashing = CrossPolytopeHashing(),
 ) -> DataFrame:
-    """The ``k`` nearest vectors found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and ``embedding``. The score is the exact Euclidean distance, and ties
-    go to the smaller id. Candidates are found by direction, which suits vectors of similar length.
-    A query never finds its own id, and gets fewer than ``k`` rows only if there are no more.
+    Both inputs have ``vec_id`` and ``embedding``. The score is the exact Euclidean distance, and
+    ties go to the smaller id. Candidates are found by direction, which suits vectors of similar
+    length. A query never finds its own id, and gets fewer than ``k`` rows only if there are no
+    more.
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or has a null or
-    non-finite component. Only vectors of one dimension are compared. A repeated id is found once, at
-    its nearest, and asks once, with the vector that sorts first. Further columns are ignored, and an
-    empty input gives no rows.
+    non-finite component. Only vectors of one dimension are compared. A repeated id is found once,
+    at its nearest, and asks once, with the vector that sorts first. Further columns are ignored,
+    and an empty input gives no rows.
     """
     return search_index(materialize(build_index(vectors, hashing)), queries, k, hashing)

@@ -121,10 +121,11 @@ def token_pieces(
 ) -> DataFrame:
     """Each row's ``text`` as token ids followed by ``end_id``, in pieces that fit a sequence.
 
-    Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian unsigned
-    32-bit integers. Only a document of more than ``capacity`` ids is cut, and all its pieces but the
-    first are full. A null or empty text is the end id alone. Rows with a null or repeated
-    ``doc_id`` are tokenised like any other, further columns are ignored, and no rows give no rows.
+    Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian
+    unsigned 32-bit integers. Only a document of more than ``capacity`` ids is cut, and all its
+    pieces but the first are full. A null or empty text is the end id alone. Rows with a null or
+    repeated ``doc_id`` are tokenised like any other, further columns are ignored, and no rows give
+    no rows.
     """
     encode = token_encoder(docs.sparkSession, vocabulary)
     return map_texts(
@@ -162,11 +163,11 @@ def pack_pieces(
     expected_pieces: int | None = None,
     pool_pieces: int = POOL_PIECES,
 ) -> DataFrame:
-    """The rows of :func:`token_pieces` with a ``sequence_id`` and their ``offset`` in that sequence.
+    """The rows of :func:`token_pieces` with a ``sequence_id`` and their ``offset`` in it.
 
-    One shuffle deals the pieces into random pools, so that each pool has the corpus's mix of lengths
-    however the input is ordered. ``expected_pieces``, such as :func:`piece_bound`, sizes it without
-    computing ``pieces`` twice. A task packs twice ``pool_pieces`` at a time at most.
+    One shuffle deals the pieces into random pools, so that each pool has the corpus's mix of
+    lengths however the input is ordered. ``expected_pieces``, such as :func:`piece_bound`, sizes it
+    without computing ``pieces`` twice. A task packs twice ``pool_pieces`` at a time at most.
 
     Every row is placed, repeated ones too, and equal lengths go in the order of a hash. All other
     columns are carried along, except earlier ones with the names of the two results.
@@ -202,7 +203,7 @@ def pack_documents(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its joined ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``, its joined ``ids`` and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS pieces")
     return (
         placed.groupBy("sequence_id")

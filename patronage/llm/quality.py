@@ -130,13 +130,13 @@ def fit_quality(
     ridge: float = 0.03,
     seed: int = 0,
 ) -> QualityModel:
-    """Fit on every row of ``statistics`` whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
+    """Fit on all rows of ``statistics`` whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    ``bandwidth`` is in standard deviations of the statistics. Labels that are null or something else,
-    and null ids, are ignored. An id with several labels counts with their mean. With no labelled
-    document at all, every text that has a word scores one half.
+    ``bandwidth`` is in standard deviations of the statistics. Labels that are null or something
+    else, and null ids, are ignored. An id with several labels counts with their mean. With no
+    labelled document at all, every text that has a word scores one half.
     """
-    targets = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    targets = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.expr("avg(quality) label"))
     joined = statistics.select("doc_id", "statistics").join(targets, "doc_id")
     with materialized(joined.select("statistics", "label")) as examples:
         columns = [F.col("statistics")[place] for place in range(len(STATISTICS))]
@@ -146,7 +146,7 @@ def fit_quality(
             # A statistic that barely varies among the examples must not dominate the distances.
             F.array([F.greatest(F.stddev_pop(column), F.lit(0.05)) for column in columns]),
         ).first()
-        features = FourierFeatures.draw(np.array(mean), np.array(scale), n_features, bandwidth, seed)
+        features = FourierFeatures.draw(*np.array([mean, scale]), n_features, bandwidth, seed)
         if base_rate is None:
             weights = np.zeros(n_features // 2 * 2)
             return QualityModel(features, weights, 0.5, np.array([0.5]), np.array([0.5]))

@@ -62,7 +62,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that hold benchmark items, as they are or with other numbers, names or units."""
+    """The documents that hold benchmark items, even with other numbers, names or units."""
     return find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
@@ -74,7 +74,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
     docs = read_documents(spark, data_dir)
     pieces = token_pieces(docs, default_vocabulary()).withColumn("ids_crc32", F.crc32("ids"))
     return pack_pieces(pieces.drop("ids"), expected_pieces=piece_bound(docs))
@@ -100,7 +100,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the documents hold credentials. Each is reported by a digest, so as not to spread it."""
+    """Where the documents hold credentials. Each is given as a digest, so as not to spread it."""
     forest = fit_secret_forest(starter_findings(spark))
     return find_secrets(read_documents(spark, data_dir), forest, "source").selectExpr(
         "doc_id", "start", "length(value) AS length", "kind", "score", "sha2(value, 256) AS sha256"
@@ -108,7 +108,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's fingerprint in hexadecimal, and the first document of its group of copies."""
+    """Each document's fingerprint in hexadecimal, and the first document of its group of copies."""
     return near_duplicate_groups(read_documents(spark, data_dir)).selectExpr(
         "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id"
     )

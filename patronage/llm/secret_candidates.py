@@ -81,8 +81,8 @@ def has_candidate_sql(text: str) -> str:
 def segments_sql(text: str) -> str:
     """SQL that cuts a text into an array of structs, each some ``plain`` text and then a candidate.
 
-    A candidate has a ``value``, a ``kind``, and the characters ``before`` and ``after`` it. In the last
-    struct, which holds the rest of the text, value and kind are null.
+    A candidate has a ``value``, a ``kind``, and the characters ``before`` and ``after`` it. In the
+    last struct, which holds the rest of the text, value and kind are null.
     """
     issued = " ".join(
         f"WHEN {_matches('part.match', f'^(?:{pattern})')} THEN '{kind}'"
@@ -109,7 +109,7 @@ def segments_sql(text: str) -> str:
 
 
 def features_sql(candidate: str, path: str) -> str:
-    """SQL for the array of numbers that describes a struct of :func:`segments_sql` found at a path."""
+    """SQL for the array of numbers that describes a struct of :func:`segments_sql` at a path."""
     value, kind = f"{candidate}.value", f"{candidate}.kind"
     before, after = (f"lower(nvl({candidate}.{side}, ''))" for side in ("before", "after"))
     path = f"lower(nvl({path}, ''))"

@@ -97,8 +97,9 @@ def starter_findings(spark: SparkSession, per_recipe: int = 100) -> DataFrame:
     """Made-up secrets and look-alikes in random surroundings, as labelled findings."""
     recipes = _recipes()
     prose = [_pick(salt, *_PROSE) for salt in range(30, 34)]
-    snippets = ", ".join(f"named_struct('is_secret', {is_secret}, 'text', {sql})" for is_secret, sql in recipes)
-    # Within a lambda the recipes are interpreted, which is quicker than compiling them for few rows.
+    snippets = ", ".join(f"struct({label} AS is_secret, {sql} AS text)" for label, sql in recipes)
+    # Within a lambda the recipes are interpreted, which is quicker than compiling them for few
+    # rows.
     made = f"transform(array(id), id -> array({snippets})[int(id % {len(recipes)})])[0] AS made"
     text = f"concat_ws(' ', {prose[0]}, {prose[1]}, made.text, {prose[2]}, {prose[3]}) AS text"
     return (

@@ -20,8 +20,8 @@ def fit_secret_forest(
     """Train on findings that have been labelled by a boolean ``is_secret``.
 
     They need the ``value``, ``kind``, ``before``, ``after`` and ``path`` that :func:`find_secrets`
-    returns. A sample of at most ``max_findings`` is used. Rows without a value or label are ignored;
-    if none is left, every candidate counts as a secret.
+    returns. A sample of at most ``max_findings`` is used. Rows without a value or label are
+    ignored; if none is left, every candidate counts as a secret.
     """
     examples = (
         findings.where("value != ''")
@@ -36,7 +36,7 @@ def _path_sql(path_column: str | None) -> str:
 
 
 def _judged_sql(forest: Forest, path_column: str | None) -> str:
-    """SQL for each ``segment`` of the column ``text`` with its ``score``, which is null for the last."""
+    """SQL for each ``segment`` of the column ``text`` with its ``score``, null for the last."""
     features = features_sql("segment", "doc.path")
     score = f"transform(array({features}), features -> {forest.vote_sql('features')})[0]"
     judged = f"named_struct('segment', segment, 'score', if(segment.value != '', {score}, NULL))"
@@ -54,12 +54,12 @@ def find_secrets(
     """The candidates that at least the share ``secret_from`` of the trees take for secrets.
 
     Gives ``doc_id``, ``start`` (in characters, from 0), ``value``, ``kind``, ``score``, the text
-    ``before`` and ``after``, and the ``path`` from ``path_column``. Pass 0 to get every candidate, for
-    review and training. Only candidates are shuffled, never texts.
+    ``before`` and ``after``, and the ``path`` from ``path_column``. Pass 0 to get every candidate,
+    for review and training. Only candidates are shuffled, never texts.
 
     Texts of any length are searched whole; null and empty ones have no findings. A null path is an
-    unknown one. Rows that agree in id, text and path are reported once, and a null id like any other.
-    Further columns are ignored, and no rows give no rows.
+    unknown one. Rows that agree in id, text and path are reported once, and a null id like any
+    other. Further columns are ignored, and no rows give no rows.
     """
     path = _path_sql(path_column)
     candidates = (
@@ -97,5 +97,6 @@ def redacted_text(
     """
     is_secret = f"judged.score >= {double_literal(secret_from)}"
     shown = f"if({is_secret}, {text_literal(placeholder)}, nvl(judged.segment.value, ''))"
-    pieces = f"transform({_judged_sql(forest, path_column)}, judged -> judged.segment.plain || {shown})"
+    judged = _judged_sql(forest, path_column)
+    pieces = f"transform({judged}, judged -> judged.segment.plain || {shown})"
     return F.expr(f"if({has_candidate_sql('text')}, array_join({pieces}, ''), text)")

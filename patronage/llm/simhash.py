@@ -65,8 +65,8 @@ def fingerprint(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Colum
     """The 64-bit SimHash of a whole text, as a signed long.
 
     Words lie between ASCII white space, with A to Z lowered. Every run of ``shingle_words`` words,
-    joined by spaces, votes with its XXH64, and a bit needs more than half the votes. A text of fewer
-    words is one shingle. A null text, or one without a word, has the fingerprint 0.
+    joined by spaces, votes with its XXH64, and a bit needs more than half the votes. A text of
+    fewer words is one shingle. A null text, or one without a word, has the fingerprint 0.
     """
     return per_text(
         text, lambda texts: pa.array(_majority_bits(*_shingle_hashes(texts, shingle_words))), "long"
@@ -81,8 +81,8 @@ def ball_masks(max_distance: int) -> tuple[list[int], list[int]]:
     """The flips within half of ``max_distance``, and those of the half step that an odd one adds.
 
     Two fingerprints at an odd distance meet only if one of them flips a bit more than the other.
-    They differ in parity, so that can be left to the one with an even number of ones. And most of the
-    differing bits lie in one half of the word, so it need only flip within each half.
+    They differ in parity, so that can be left to the one with an even number of ones. And most of
+    the differing bits lie in one half of the word, so it need only flip within each half.
     """
     half, is_odd = divmod(max_distance, 2)
     ball = [mask for count in range(half + 1) for mask in _flips(range(64), count)]
@@ -97,10 +97,10 @@ def _long_array(masks: list[int]) -> str:
 def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Verified links from ``a`` to ``b`` that connect all fingerprints within ``max_distance``.
 
-    Every ``fingerprint``, which must occur once, emits its variants, and these are shuffled. All that
-    arrive at a variant are within reach of the smallest fingerprint whose ball holds it. So they are
-    linked to that one alone, which connects what all their pairs would. No variant can be hot: at
-    distance 3, at most 1,057 fingerprints can reach it, whatever the corpus.
+    Every ``fingerprint``, which must occur once, emits its variants, and these are shuffled. All
+    that arrive at a variant are within reach of the smallest fingerprint whose ball holds it. So
+    they are linked to that one alone, which connects what all their pairs would. No variant can be
+    hot: at distance 3, at most 1,057 fingerprints can reach it, whatever the corpus.
     """
     ball, rim = ball_masks(max_distance)
     n_variants = distinct.count() * (len(ball) + len(rim) // 2)
@@ -111,7 +111,8 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     def variants(name: str, count: str) -> DataFrame:
         # A variant travels as its fingerprint and the number of its flip, which compresses best.
         variant = F.expr(f"{name} ^ {_long_array(ball + rim)}[flip]")
-        flips = spread.selectExpr(f"fingerprint AS {name}", f"explode(sequence(0, {count} - 1)) flip")
+        flip = f"explode(sequence(0, {count} - 1)) AS flip"
+        flips = spread.selectExpr(f"fingerprint AS {name}", flip)
         return flips.repartition(tasks, variant).select(name, variant.alias("variant"))
 
     hubs = variants("b", f"{len(ball)}").groupBy("variant").agg(F.min("b").alias("b"))
@@ -128,9 +129,9 @@ def near_duplicate_groups(
     That is the smallest id that any chain of fingerprints within ``max_distance`` bits leads to.
     Copies are reduced to one fingerprint before linking, so their number costs nothing.
 
-    Null, empty and blank texts share the fingerprint 0, and so a group. Each repeated row gets a row
-    of its own. A null id is a member like any other but names no group; a group of nothing else has a
-    null ``component_id``. Further columns are ignored, and no rows give no rows.
+    Null, empty and blank texts share the fingerprint 0, and so a group. Each repeated row gets a
+    row of its own. A null id is a member like any other but names no group; a group of nothing else
+    has a null ``component_id``. Further columns are ignored, and no rows give no rows.
     """
     prints = fingerprint("text", shingle_words).alias("fingerprint")
     members = materialize(docs.select("doc_id", prints))
@@ -153,8 +154,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`: the one with the smallest ``doc_id``.
 
-    All columns are kept. Exactly one row of a group stays even if rows or ids are repeated or ids are
-    null; a tie goes to the smaller fingerprint, then to the smaller text.
+    All columns are kept. Exactly one row of a group stays even if rows or ids are repeated or ids
+    are null; a tie goes to the smaller fingerprint, then to the smaller text.
     """
     groups = materialize(near_duplicate_groups(docs, shingle_words, max_distance))
     by_id = groups.groupBy("doc_id").agg(

@@ -1,4 +1,4 @@
-"""Texts as templates: windows of tokens in which numbers, names and units are typed placeholders."""
+"""Texts as templates: windows of tokens with typed placeholders for numbers, names and units."""
 
 import re
 import struct
@@ -27,13 +27,16 @@ NUMBER_WORDS = """
     hundred thousand million billion
 """.split()
 
-# Units of money, share, length, mass, volume and time: their names, which take a plural s, and signs.
+# Units of money, share, length, mass, volume and time: their names, which take a plural s, and
+# signs.
 UNIT_NAMES = """
     dollar cent euro pound percent degree millimeter millimetre centimeter centimetre meter metre
     kilometer kilometre yard mile milligram gram kilogram ounce ton tonne milliliter millilitre
     liter litre cup pint quart gallon second minute hour day week month year
 """.split()
-UNIT_SIGNS = "$ € £ ¥ % ° usd eur gbp mm cm km inch inches foot feet ft mph mg kg lb lbs oz ml".split()
+UNIT_SIGNS = """
+    $ € £ ¥ % ° usd eur gbp mm cm km inch inches foot feet ft mph mg kg lb lbs oz ml
+""".split()
 
 # English words that are capitalised because they open a sentence, and are no names.
 SENTENCE_OPENERS = """
@@ -54,7 +57,9 @@ _TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,]\d+)*|[$€£¥%°{_UNSPAC
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-WINDOW_SCHEMA = "id long, n_tokens long, position long, template long, n_fixed long, tokens array<long>"
+WINDOW_SCHEMA = (
+    "id long, n_tokens long, position long, template long, n_fixed long, tokens array<long>"
+)
 
 
 def _typed_token(text: str) -> bytes:
@@ -89,9 +94,9 @@ def template_windows(
 ) -> Iterator[pa.RecordBatch]:
     """The windows of these ``widths`` over texts of :func:`typed_tokens`, in each distinct view.
 
-    A row holds the text's id and length, the window's position, the hash of its template, the number
-    of its tokens that are no placeholders, and the tokens themselves. ``wanted`` gives the places, in
-    an array of template hashes, of those to return.
+    A row holds the text's id and length, the window's position, the hash of its template, the
+    number of its tokens that are no placeholders, and the tokens themselves. ``wanted`` gives the
+    places, in an array of template hashes, of those to return.
     """
     data, offsets = byte_view(encoded)
     tokens, offsets = data.view("<u8"), offsets // 8

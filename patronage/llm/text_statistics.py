@@ -1,4 +1,4 @@
-"""Figures that tell prose from junk in any language: the mix of bytes, word shape and repetition."""
+"""Figures that tell prose from junk in any language: the mix of bytes, word shape, repetition."""
 
 import string
 

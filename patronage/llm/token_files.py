@@ -55,14 +55,14 @@ def scan_documents(
 
     ``files`` lists the ``path`` and ``length`` of files that hold nothing but ids of the NumPy type
     ``token_type``. Their blocks are read independently, so one huge file occupies all executors. A
-    prefix scan over one summary row per block then tells each block how many documents came before it
-    and where the last of them ended, which stitches documents over any number of blocks.
-
-    Ordinals and starts count from 0 in each file, and ``n_tokens`` leaves out the ``separator``. Two
-    separators in a row enclose an empty document. Tokens after the last one are a document that is
-    not terminated, and bytes too few for a token are ignored. An empty file, or a row with a null
-    path or length, has no documents. A path that is listed twice is read once, further columns are
-    ignored, and no rows give no rows.
+    prefix scan over one summary row per block then tells each block how many documents came before
+    it and where the last of them ended, which stitches documents over any number of blocks.
+
+    Ordinals and starts count from 0 in each file, and ``n_tokens`` leaves out the ``separator``.
+    Two separators in a row enclose an empty document. Tokens after the last one are a document that
+    is not terminated, and bytes too few for a token are ignored. An empty file, or a row with a
+    null path or length, has no documents. A path that is listed twice is read once, further columns
+    are ignored, and no rows give no rows.
     """
     token = np.dtype(token_type)
     sized = (

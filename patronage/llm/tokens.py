@@ -78,8 +78,8 @@ def token_encoder(
 ) -> Callable[[pa.Array], pa.Array]:
     """A kernel from texts to their ids, each text's as little-endian unsigned 32-bit integers.
 
-    ``vocabulary`` is a file on the machine that submits the job. No special token is added. One that
-    is spelt out in a text gets its own id, unless ``special_as_text`` is set.
+    ``vocabulary`` is a file on the machine that submits the job. No special token is added. One
+    that is spelt out in a text gets its own id, unless ``special_as_text`` is set.
     """
     definition = Path(vocabulary).read_text(encoding="utf-8")
     by_word = _splits_at_words(json.loads(definition))

@@ -1,7 +1,6 @@
 """A smoothed word-frequency model: the yardstick against which richer language models are read."""
 
 import math
-from collections.abc import Iterator
 from itertools import repeat
 from typing import NamedTuple
 
@@ -150,7 +149,7 @@ def unigram_scores(docs: DataFrame, model: UnigramModel, *carried: ColumnOrName)
     rare_sums = (
         join_lookup(rare_words, known, "word", spread_by="row")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.expr(f"sum(log10(1 + count / {SMOOTHING}D)) rare_gain"))
+        .agg(F.expr("count(*) AS n_rare"), F.expr(f"sum(log10(1 + count / {SMOOTHING}D)) AS gains"))
     )
     end_gain = math.log10(1 + model.n_texts / SMOOTHING)
     unseen = -math.log10(model.n_tokens / SMOOTHING + model.n_distinct + 1)
@@ -161,6 +160,6 @@ def unigram_scores(docs: DataFrame, model: UnigramModel, *carried: ColumnOrName)
             "carried.*",
             "n_words + 1 AS n_tokens",
             f"n_known + nvl(n_rare, 0) + {int(model.n_texts > 0)} AS n_known",
-            f"(n_words + 1) * {unseen}D + gain + nvl(rare_gain, 0) + {end_gain}D AS base_score",
+            f"(n_words + 1) * {unseen}D + gain + nvl(gains, 0) + {end_gain}D AS base_score",
         )
     )

@@ -24,7 +24,7 @@ def _ascii_lower(text: Column) -> Column:
 
 
 def url_host(url: ColumnOrName) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lowered; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lowered; or empty."""
     return _ascii_lower(F.regexp_extract(F.coalesce(as_column(url), F.lit("")), _HOST_AND_PATH, 1))
 
 
@@ -93,9 +93,9 @@ class UrlRules:
 def judge_urls(pages: DataFrame, rules: UrlRules) -> DataFrame:
     """Each row's ``page_id``, and the ``host``, ``path``, ``rule`` and ``verdict`` of its ``url``.
 
-    An address that is null, empty or without ``://`` has an empty host and path, and gets the default
-    verdict. Addresses of any length, and rows with a null or repeated id, are judged like any other.
-    Further columns are ignored, and no rows give no rows.
+    An address that is null, empty or without ``://`` has an empty host and path, and gets the
+    default verdict. Addresses of any length, and rows with a null or repeated id, are judged like
+    any other. Further columns are ignored, and no rows give no rows.
     """
     host, path = url_host("url").alias("host"), url_path("url").alias("path")
     judged = pages.select("page_id", host, path, rules.judge("url").alias("decision"))
