@@ -5,6 +5,8 @@ and ``benchmark`` tables. All but the last return the columns that they were giv
 columns those include, and every stage turns an empty table into an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,12 @@ from patronage.llm.secret_examples import starter_findings
 from patronage.llm.secret_scan import fit_secret_forest, redacted_text
 from patronage.llm.simhash import drop_near_duplicates
 from patronage.llm.tokens import default_vocabulary
+from patronage.session import get_session
 from patronage.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, null and empty texts among it. Copies fare alike."""
+    """Drop what the quality classifier rejects, null and empty texts too. Copies fare alike."""
     return drop_low_quality(docs, training_labels(spark, sf_dir))
 
 
@@ -33,7 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row with the id of one that holds a benchmark item. Null and empty texts hold none."""
+    """Drop all rows with the id of one that holds a benchmark item. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -71,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(get_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
