@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions import ColumnOrName, as_column
-from patronage.operators.joins import broadcast_if_small
+
+# So many ids take about 64 MiB as a broadcast table.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def utf8(text: ColumnOrName) -> Column:
@@ -25,9 +27,11 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on ``doc_id`` in which null matches null.
+    """A semi or anti join on ``doc_id`` in which null matches null. ``ids`` is read twice.
 
-    The texts stay where they are if the ids are few enough to be broadcast.
+    The texts stay where they are if the ids are few enough to be broadcast. Otherwise they are
+    shuffled once, and not sorted.
     """
-    listed = broadcast_if_small(ids.select("doc_id").distinct()).alias("listed")
+    strategy = "broadcast" if ids.count() <= MAX_BROADCAST_IDS else "shuffle_hash"
+    listed = ids.select("doc_id").distinct().hint(strategy).alias("listed")
     return docs.alias("docs").join(listed, F.expr("docs.doc_id <=> listed.doc_id"), how)

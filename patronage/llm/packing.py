@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from patronage.llm.batches import binary_array, byte_view, map_texts, offsets_of, owners_of, ranges
 from patronage.llm.tokens import ID_BYTES, TOKENISED_AT_ONCE, token_encoder
+from patronage.operators.sizing import shuffle_partitions
 
 CAPACITY = 2048
 
@@ -189,7 +190,8 @@ def pack_pieces(
             next_sequence += len(bins)
 
     lot = F.xxhash64("doc_id", "piece", "length")
-    dealt = pieces.repartition(max(1, math.ceil(expected / pool_pieces)), lot)
+    tasks = min(math.ceil(expected / pool_pieces), shuffle_partitions(pieces.sparkSession))
+    dealt = pieces.repartition(max(tasks, 1), lot)
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     return dealt.sortWithinPartitions(lot, "doc_id", "piece").mapInArrow(place, schema)
 

@@ -22,15 +22,16 @@ from patronage.llm.batches import (
 from patronage.llm.columns import filter_by_id
 from patronage.operators.identity import connected_components
 from patronage.operators.joins import join_lookup, join_null_safe
-from patronage.operators.sizing import task_count
+from patronage.operators.sizing import shuffle_partitions, task_count
 from patronage.sources.scratch import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
-# The fewest and the most variants that one task of the meeting should get.
-VARIANTS_PER_TASK = (200_000, 4_000_000)
+# The variants that a task of the meeting should get. Up to the most, it joins them in memory.
+MIN_TASK_VARIANTS = 200_000
+MAX_TASK_VARIANTS = 4_000_000
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +105,9 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
     """
     ball, rim = ball_masks(max_distance)
     n_variants = distinct.count() * (len(ball) + len(rim) // 2)
-    tasks = task_count(distinct.sparkSession, n_variants, *VARIANTS_PER_TASK)
-
+    wanted = task_count(distinct.sparkSession, n_variants, MIN_TASK_VARIANTS, MAX_TASK_VARIANTS)
+    tasks = min(wanted, shuffle_partitions(distinct.sparkSession))
+    strategy = "shuffle_hash" if n_variants <= tasks * MAX_TASK_VARIANTS else "merge"
     spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
 
     def variants(name: str, count: str) -> DataFrame:
@@ -117,7 +119,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
 
     hubs = variants("b", f"{len(ball)}").groupBy("variant").agg(F.min("b").alias("b"))
     reach = f"{len(ball)} + if(bit_count(fingerprint) % 2 = 0, {len(rim)}, 0)"
-    met = variants("a", reach).join(hubs.hint("shuffle_hash"), "variant")
+    met = variants("a", reach).join(hubs.hint(strategy), "variant")
     return met.where(f"bit_count(a ^ b) BETWEEN 1 AND {max_distance}").select("a", "b").distinct()
 
 
