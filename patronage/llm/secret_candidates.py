@@ -126,8 +126,9 @@ def features_sql(candidate: str, path: str) -> str:
         "length": f"length({value})",
         "class_changes": rate(r"[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"),
         "letter_digit_changes": rate(r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
-        "repeated_characters": rate(r"(.)(?=\1)"),
+        "runs_of_one_character": rate(r"(.)(?=\1{3})"),
         "syllables": rate(r"(?i)[g-np-tv-z](?=[aeiou])"),
+        "capitals": rate(r"[A-Z]"),
         "digits": rate(r"[0-9]"),
         "separators": rate(r"[-_./ ]"),
         "dictionary_coverage": f"length(array_join({_found(value, words)}, '')) / length({value})",

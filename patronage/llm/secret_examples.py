@@ -6,7 +6,7 @@ Every value here is made up, from hashes of a row number. None is, or was, a rea
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.functions import text_literal
-from patronage.llm.secret_candidates import DICTIONARY, segments_sql
+from patronage.llm.secret_candidates import DICTIONARY, EXAMPLE_PATHS, segments_sql
 
 _PROSE = "the of and to in was with der und mit les des que con para it set use then see".split()
 
@@ -33,8 +33,8 @@ def _mixed(salt: int, shortest: int, longest: int) -> str:
     return f"left({characters}, {_number(salt, shortest, longest)})"
 
 
-def _recipes() -> list[tuple[bool, str]]:
-    """Whether it shows a secret, and SQL for a snippet that holds one candidate."""
+def _recipes() -> list[tuple[str, str]]:
+    """SQL for whether it is a secret at a ``path``, and for a snippet that holds one candidate."""
     one, two, three, four = (_pick(salt, *DICTIONARY) for salt in range(10, 14))
     name = _pick(1, "password", "PASSWORD", "token", "TOKEN", "api_key", "secret", "authToken")
     operator, quote = _pick(2, "=", " = ", ": "), _pick(3, "", '"', "'")
@@ -90,7 +90,14 @@ def _recipes() -> list[tuple[bool, str]]:
         f"concat_ws({_pick(5, '-', '_')}, {one}, {two}, {three}, {four}, {_number(6, 1990, 2030)})",
         f"{one} || initcap({two}) || {_number(5, 2, 64)} || initcap({three}) || initcap({four})",
     ]
-    return [(True, sql) for sql in secrets] + [(False, sql) for sql in look_alikes]
+    # A password that a person chose is a secret, unless it was chosen for a test or a manual.
+    chosen = f"initcap({one}) || {_number(5, 100, 2030)} || {_pick(6, '', '!', '#')}"
+    is_in_use = f"NOT regexp_like(path, {text_literal(EXAMPLE_PATHS)})"
+    return [
+        *[("true", sql) for sql in secrets],
+        *[("false", sql) for sql in look_alikes],
+        *[(is_in_use, sql) for sql in (assigned(chosen), in_address(chosen))],
+    ]
 
 
 def starter_findings(spark: SparkSession, per_recipe: int = 100) -> DataFrame:
@@ -104,8 +111,9 @@ def starter_findings(spark: SparkSession, per_recipe: int = 100) -> DataFrame:
     text = f"concat_ws(' ', {prose[0]}, {prose[1]}, made.text, {prose[2]}, {prose[3]}) AS text"
     return (
         spark.range(0, per_recipe * len(recipes), numPartitions=4)
-        .selectExpr("id", made)
-        .selectExpr("made.is_secret", text, f"{_pick(40, *_PATHS)} AS path")
+        .selectExpr("id", f"{_pick(40, *_PATHS)} AS path")
+        .selectExpr("id", "path", made)
+        .selectExpr("made.is_secret", "path", text)
         .selectExpr("is_secret", "path", f"inline({segments_sql('text')})")
         .where("value IS NOT NULL")
         .drop("plain")
