@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions import ColumnOrName, as_column
 from patronage.functions.sampling import uniform
-from patronage.llm.batches import byte_view, list_array, owners_of, per_text, ranges
+from patronage.llm.batches import byte_view, list_array, map_texts, owners_of, per_text, ranges
 from patronage.llm.columns import let
 from patronage.llm.gru import PADDING, Weights, initial_weights, label_positions, train
 
@@ -44,18 +44,40 @@ def _windows(data: np.ndarray, starts: np.ndarray, text_ends: np.ndarray) -> np.
     return np.where(places < text_ends, _LOWERED.take(data.take(places, mode="clip")), PADDING)
 
 
-def _pooled_chances(weights: Weights, texts: pa.Array) -> np.ndarray:
+def _labelled_windows(weights: Weights, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Consecutive windows over all the texts: each one's text, and its positions' chances."""
     data, offsets = byte_view(texts)
-    sizes = np.diff(offsets)
-    counts = -(-sizes // WINDOW_BYTES)
+    counts = -(-np.diff(offsets) // WINDOW_BYTES)
     text = owners_of(counts)
     starts = offsets[text] + ranges(0, counts) * WINDOW_BYTES
-    totals = np.zeros((len(texts), len(weights.bias)))
     for first in range(0, len(text), WINDOWS_AT_ONCE):
         part = slice(first, first + WINDOWS_AT_ONCE)
         windows = _windows(data, starts[part], offsets[text[part] + 1])
-        np.add.at(totals, text[part], label_positions(weights, windows).sum(axis=0).T)
-    return (totals / np.maximum(sizes, 1)[:, None]).clip(0, 1)
+        yield text[part], label_positions(weights, windows)
+
+
+def _pooled_chances(weights: Weights, texts: pa.Array) -> np.ndarray:
+    totals = np.zeros((len(texts), len(weights.bias)))
+    for text, chances in _labelled_windows(weights, texts):
+        np.add.at(totals, text, chances.sum(axis=0).T)
+    return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1)
+
+
+def _label_runs(model: LanguageModel, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+    _, offsets = byte_view(texts)
+    windows = _labelled_windows(model.weights, texts)
+    parts = [chances.argmax(axis=1).T[chances.any(axis=1).T] for _, chances in windows]
+    labels = np.concatenate([np.zeros(0, np.int64), *parts])
+    edges = np.union1d(offsets, 1 + np.flatnonzero(np.diff(labels)))
+    text = np.searchsorted(offsets, edges[:-1], "right") - 1
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(text),
+            "start": edges[:-1] - offsets[text],
+            "length": np.diff(edges),
+            "lang": pa.array(model.languages or [UNDETERMINED]).take(labels[edges[:-1]]),
+        }
+    )
 
 
 def _training_excerpts(labelled: DataFrame, max_examples: int) -> pa.Table:
@@ -136,3 +158,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     chances = language_chances(model, F.when(_has_letter("text"), F.col("text")))
     return docs.select("doc_id", let(chances, verdict).alias("found")).select("doc_id", "found.*")
+
+
+def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The runs of bytes with one likeliest language: ``doc_id``, ``start``, ``length``, ``lang``.
+
+    They cover each text without a gap, so a null or empty one has none. Use them to find foreign
+    passages. Other cases are as in :func:`identify_languages`.
+    """
+    return map_texts(
+        docs,
+        F.col("doc_id").cast("long"),
+        lambda slabs: (_label_runs(model, *slab) for slab in slabs),
+        "doc_id long, start long, length long, lang string",
+    )
