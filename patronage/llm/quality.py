@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.batches import list_array, matrix_of
+from patronage.llm.columns import MAX_BROADCAST_IDS, filter_by_id
 from patronage.llm.text_statistics import STATISTICS, text_statistics
 from patronage.sources.scratch import materialize, materialized
 
@@ -177,7 +178,9 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_low_quality(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
     """The rows, with all their columns, whose :func:`score_quality` is ``keep_from`` or more.
 
-    The texts are measured a second time, which costs less than shuffling them to their scores.
+    Labelled texts are measured twice, which costs less than shuffling all texts to their scores.
     """
-    model = fit_quality(_statistics(docs), labels)
+    is_few = labels.count() <= MAX_BROADCAST_IDS
+    examples = filter_by_id(docs, labels, "left_semi") if is_few else docs
+    model = fit_quality(_statistics(examples), labels)
     return docs.where(model.score(text_statistics("text")) >= keep_from)
