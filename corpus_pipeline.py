@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.corpus import read_documents, read_table, training_labels
+from patronage.llm.corpus import read_documents, read_table, training_labels, use_small_batches
 from patronage.llm.decontamination import drop_contaminated
 from patronage.llm.packing import pack_documents
 from patronage.llm.quality import drop_low_quality
@@ -24,6 +24,7 @@ from patronage.sources.scratch import materialize
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and empty texts too. Copies fare alike."""
+    use_small_batches(spark)
     return drop_low_quality(docs, training_labels(spark, sf_dir))
 
 
@@ -32,11 +33,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Repeated rows are copies too, and all null and empty texts are one group.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop all rows with the id of one that holds a benchmark item. Null and empty texts stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -55,6 +58,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, repeated ones too; a null or empty text is the end token alone.
     """
+    use_small_batches(spark)
     return pack_documents(docs, default_vocabulary())
 
 

@@ -9,6 +9,18 @@ from patronage.sources.files import Location
 # A table of this size may be a single row group, and so a single task, yet keep all cores busy.
 SPREAD_BYTES = range(2**21, 2**26)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python 8 MiB at a time, unless it was given a size.
+
+    Spark's own batches suit short rows. Those of long texts are held several times over, outside
+    the heap, and add some hundred megabytes to each executor. No result depends on this.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet((Location(spark, data_dir) / f"{name}.parquet").path)
@@ -16,6 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents. A small table is dealt over the cores; a large one is read where it lies."""
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     if source_bytes(docs) in SPREAD_BYTES:
         return docs.repartition(spark.sparkContext.defaultParallelism)
