@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patronage.functions import ColumnOrName, as_column
 
 # So many ids take about 64 MiB as a broadcast table.
-MAX_BROADCAST_IDS = 1_000_000
+MAX_BROADCAST_IDS = 500_000
 
 
 def utf8(text: ColumnOrName) -> Column:
