@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Bytes reach the JVM as text, which takes several times their size on its heap.
+_WRITTEN_AT_ONCE = 2**20
+
 
 @dataclass(frozen=True)
 class Location:
@@ -84,7 +87,8 @@ class Location:
         _, draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")._hadoop()
         stream = system.create(draft, False)
         try:
-            stream.write(content)
+            for start in range(0, len(content), _WRITTEN_AT_ONCE):
+                stream.write(content[start : start + _WRITTEN_AT_ONCE])
         finally:
             stream.close()
         if system.exists(path) or not system.rename(draft, path):
