@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # The JVM's zone has daylight saving, so that a timestamp that passes through it would show.
     java_options = f"-Duser.timezone=Europe/Berlin -Dderby.system.home={scratch}"
     java_options += " -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    java_options += " -Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux")
     session = get_session(
         "tests",
         {
@@ -35,6 +38,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
             "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
         },
