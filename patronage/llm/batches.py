@@ -145,6 +145,9 @@ def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 held = []
     if held:
         yield from merged(held).to_batches()
+    # The worker lives on, and Arrow would keep this memory from the NumPy kernels that come next.
+    held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:

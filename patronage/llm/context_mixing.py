@@ -13,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +37,7 @@ from patronage.llm.mixer import (
     learn_online,
     untrained_mixer,
 )
+from patronage.llm.shared_files import SharedArray, share_array
 from patronage.sources.scratch import materialized
 
 # The table of counters has eight slots per distinct window, up to 64 MiB by default.
@@ -58,7 +58,7 @@ _END = b"\n"
 class ContextMixingModel(NamedTuple):
     """The ``counters`` of zeros and ones by slot, and the ``mixer`` that combines them."""
 
-    counters: Broadcast
+    counters: SharedArray
     mixer: Mixer
 
 
@@ -123,7 +123,7 @@ def _count_bits(windows: DataFrame, n_slots: int) -> np.ndarray:
     return counters.reshape(n_slots, 2)
 
 
-def _train_mixer(windows: DataFrame, n_windows: int, counters: Broadcast) -> Mixer:
+def _train_mixer(windows: DataFrame, n_windows: int, counters: SharedArray) -> Mixer:
     """The mean of mixers that each learn online from a random share of the contexts."""
 
     def learn(share: pa.Table) -> pa.Table:
@@ -152,14 +152,14 @@ def _train_mixer(windows: DataFrame, n_windows: int, counters: Broadcast) -> Mix
 def fit_context_mixing(docs: DataFrame, max_slots: int = MAX_SLOTS) -> ContextMixingModel:
     """Learn the counters and the mixer from every byte of every ``text``.
 
-    ``max_slots``, a power of two, bounds the table that is broadcast, at four bytes a slot.
+    ``max_slots``, a power of two, bounds the table that executors map, at four bytes a slot.
     Contexts that collide in it share their counters. A null text counts as an empty one, and a
     repeated text as often as it occurs. A model of no texts spends eight bits on every byte.
     """
     with materialized(_window_counts(docs)) as windows:
         n_windows = windows.count()
         n_slots = max(BLOCK_SLOTS, min(max_slots, SLOTS_PER_WINDOW << n_windows.bit_length()))
-        counters = docs.sparkSession.sparkContext.broadcast(_count_bits(windows, n_slots))
+        counters = share_array(docs.sparkSession, "counters", _count_bits(windows, n_slots))
         return ContextMixingModel(counters, _train_mixer(windows, n_windows, counters))
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.batches import owners_of, ranges
-from patronage.sources.scratch import materialized, scratch_folder
+from patronage.llm.shared_files import share_file
+from patronage.sources.scratch import materialized
 
 # A list is stored in segments of about this size. Only one at a time is ever held in memory.
 SEGMENT_BYTES = 2**25
@@ -89,14 +90,11 @@ class DigestIndex:
         digested = entries.select(digest(F.col("key")).alias("digest"), "key", "value")
         dealt = digested.withColumn("segment", F.pmod("digest", F.lit(count)))
         ordered = dealt.repartition(count, "segment").sortWithinPartitions("segment")
-        folder = scratch_folder(spark, "digests")
-        files = [f"{folder.name}-{number}.arrow" for number in range(count)]
+        files = []
         with materialized(ordered) as stored:
-            for number, name in enumerate(files):
+            for number in range(count):
                 segment = stored.where(f"segment = {number}").drop("segment").toArrow()
-                (folder / name).create_bytes(_file_content(segment.sort_by("digest")))
-                spark.sparkContext.addFile((folder / name).path)
-        folder.discard_at_exit()
+                files.append(share_file(spark, "digests", _file_content(segment.sort_by("digest"))))
         return cls(files, digest)
 
     def longest_listed(self, keys: Column) -> Column:

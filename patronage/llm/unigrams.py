@@ -24,8 +24,8 @@ from patronage.sources.scratch import materialize
 
 SMOOTHING = 0.5
 
-# The commonest words are broadcast, which takes no more than 22 MiB. The others are joined.
-MAX_COMMON_WORDS = 2**19
+# The commonest words are broadcast, which takes no more than 11 MiB. The others are joined.
+MAX_COMMON_WORDS = 2**18
 MAX_COMMON_WORD_BYTES = 32
 
 
