@@ -19,9 +19,6 @@ from patronage.llm.chunks import ChunkedEncoder
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# The more text is encoded at once, the more of its words are repeats.
-TOKENISED_AT_ONCE = 2**22
-
 # A byte-level vocabulary spells the bytes that do not print as the characters from U+0100 on.
 _UNPRINTED = [*range(33), *range(127, 161), 173]
 _BYTE_SPELLING = "".join(
