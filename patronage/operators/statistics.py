@@ -133,7 +133,10 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     It is null where either feature is constant. The rows pass through one aggregate, grouped by
     which features they lack. Only those few groups are then taken pair by pair and pooled.
     """
-    values = [f"double({quoted(name)})" for name in features]
+    values = [f"v{position}" for position in range(len(features))]
+    # Missing values are masked below. Without null checks the generated code is far shorter.
+    filled = [f"nvl(double({quoted(name)}), 0D) AS {v}" for name, v in zip(features, values)]
+    presence = f"array({', '.join(f'{quoted(name)} IS NOT NULL' for name in features)}) AS has"
     pairs = ", ".join(
         f"struct({i} AS i, {j} AS j, covar_pop({values[i]}, {values[j]}) AS covariance)"
         for i, j in combinations_with_replacement(range(len(features)), 2)
@@ -144,16 +147,17 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
     groups = (
         with_blank_row(rows)
-        .groupBy(*[F.expr(f"{value} IS NULL") for value in values])
+        .selectExpr(presence, *filled)
+        .groupBy("has")
         .agg(F.expr("count(*) n"), F.expr(f"array({singles}) own"), F.expr(f"array({pairs}) pairs"))
-        .selectExpr("n", "own", "inline(pairs)")
+        .selectExpr("n", "has", "own", "inline(pairs)")
         .selectExpr(
             "i",
             "j",
             "covariance",
-            "nvl2(covariance, n, 0) AS n",
-            "nvl2(covariance, own[i], NULL) AS x",
-            "nvl2(covariance, own[j], NULL) AS y",
+            "IF(has[i] AND has[j], n, 0) AS n",
+            "IF(has[i] AND has[j], own[i], NULL) AS x",
+            "IF(has[i] AND has[j], own[j], NULL) AS y",
         )
     )
     pair = "OVER (PARTITION BY i, j)"
