@@ -7,7 +7,7 @@ optimizer its true size. That makes it the way to share a result between several
 import atexit
 import functools
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -69,6 +69,24 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
         folder.discard()
 
 
+def materialize_in_turn(
+    rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply each step to the written result of the one before, and :func:`materialize` the last.
+
+    A result is removed as soon as the next is complete, so no more than two take up space.
+    """
+    previous = None
+    for step in steps:
+        folder = scratch_folder(rows.sparkSession, "stage")
+        rows = _write_and_read(step(rows), folder)
+        folder.discard_at_exit()
+        if previous:
+            previous.discard()
+        previous = folder
+    return rows
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few rows of parameters or model figures as a table that needs no Python worker to read."""
     schema = StructType.fromDDL(ddl)
