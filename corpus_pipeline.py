@@ -6,6 +6,7 @@ columns those include, and every stage turns an empty table into an empty table.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from patronage.llm.secret_scan import fit_secret_forest, redacted_text
 from patronage.llm.simhash import drop_near_duplicates
 from patronage.llm.tokens import default_vocabulary
 from patronage.session import get_session
-from patronage.sources.scratch import materialize
+from patronage.sources.scratch import materialize_in_turn
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,11 +74,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_documents(spark, sf_dir)
-    *filters, (_, last) = STAGES
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    *filters, last = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return last(materialize_in_turn(read_documents(spark, sf_dir), filters))
 
 
 def main() -> None:
