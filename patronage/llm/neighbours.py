@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cross-polytope hashing (Andoni and others, 2015)."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.llm.batches import list_array, matrix_of, offsets_of, owners_of, ranges
+from patronage.llm.batches import binary_array, list_array, matrix_of, offsets_of, owners_of, ranges
+from patronage.operators.joins import join_lookup
 from patronage.sources.scratch import materialize
 
 # A hash is the nearest of 64 axes with its sign, and a table's bucket is a pair of such hashes.
@@ -90,45 +92,82 @@ class CrossPolytopeHashing:
         return min(BUCKETS, math.ceil(share * BUCKETS / self.tables))
 
 
-class _Shard:
-    """The hash tables of one part of the index, in order of id."""
+def first_copies(rows: pa.Table, most: int) -> pa.Table:
+    """``rows`` in order of id, but of equal vectors only the ``most`` smallest ids, once each."""
+    rows = rows.sort_by("vec_id")
+    vectors = matrix_of(rows["embedding"])
+    as_bytes = binary_array(vectors.ravel(), np.arange(len(rows) + 1) * vectors[0].nbytes)
+    group = as_bytes.dictionary_encode().indices.to_numpy()
+    order = np.argsort(group, kind="stable")
+    group, ids = group[order], rows["vec_id"].to_numpy()[order]
+    is_new = np.append(True, (group[1:] != group[:-1]) | (ids[1:] != ids[:-1]))
+    order, group = order[is_new], group[is_new]
+    return rows.take(np.sort(order[ranges(0, np.bincount(group)) < most]))
+
+
+class _Reranker:
+    """Exact distances to one part of the index.
+
+    Ties go to the smaller id, and a query passes over only its own. So of equal vectors just the
+    first ``k + 1`` can be returned, and the others need not be measured.
+    """
+
+    def __init__(self, rows: pa.Table, k: int):
+        self.rows, self._k = first_copies(rows, k + 1), k
+        self._ids, self._vectors = self.rows["vec_id"].to_numpy(), matrix_of(self.rows["embedding"])
+        self._most_repeats = np.unique(self._ids, return_counts=True)[1].max()
+        self.enough = min((k + 1) * self._most_repeats, len(self._ids))
+
+    def nearest(self, queries: pa.RecordBatch, met: np.ndarray) -> pa.RecordBatch:
+        """Of the rows that each query has ``met``, the ``k`` ids that are truly nearest."""
+        found, points = [], matrix_of(queries["embedding"]).astype(np.float64)
+        for query_id, point, is_met in zip(queries["vec_id"].to_pylist(), points, met):
+            rows = np.flatnonzero(is_met)
+            rows = rows[self._ids[rows] != query_id]
+            ids, distances = self._ids[rows], np.linalg.norm(self._vectors[rows] - point, axis=1)
+            near = np.argsort(distances, kind="stable")[: self._k * self._most_repeats]
+            near = near[np.sort(np.unique(ids[near], return_index=True)[1])[: self._k]]
+            found.append((np.full(len(near), query_id), ids[near], distances[near]))
+        return pa.record_batch([np.concatenate(part) for part in zip(*found)], schema=_RESULT)
+
+
+class _Tables:
+    """The hash tables of one shard of the index."""
 
     def __init__(self, rows: pa.Table, hashing: CrossPolytopeHashing):
-        rows = rows.sort_by("vec_id")
-        self._hashing = hashing
-        self._ids, self._vectors = rows["vec_id"].to_numpy(), matrix_of(rows["embedding"])
+        self._hashing, self._n_rows = hashing, len(rows)
         self._tables = [
             (np.argsort(buckets), offsets_of(np.bincount(buckets, minlength=BUCKETS)))
             for buckets in matrix_of(rows["buckets"]).T
         ]
-        self._most_repeats = np.unique(self._ids, return_counts=True)[1].max()
 
-    def _candidates(self, queries: np.ndarray, probes: int, at_least: int) -> np.ndarray:
+    def candidates(self, queries: np.ndarray, probes: int, at_least: int) -> np.ndarray:
         """Which rows each query meets. A query that meets too few probes further."""
-        met = np.zeros((len(queries), len(self._ids)), bool)
+        met = np.zeros((len(queries), self._n_rows), bool)
         for (rows, starts), buckets in zip(self._tables, self._hashing.probes(queries, probes)):
             sizes = starts[buckets + 1] - starts[buckets]
             members = rows[ranges(starts[buckets].ravel(), sizes.ravel())]
             met[owners_of(sizes.sum(axis=1)), members] = True
-        short = met.sum(axis=1) < min(at_least, len(self._ids))
+        short = met.sum(axis=1) < at_least
         if short.any():
-            met[short] = self._candidates(queries[short], min(4 * probes, BUCKETS), at_least)
+            met[short] = self.candidates(queries[short], min(4 * probes, BUCKETS), at_least)
         return met
 
-    def search(self, queries: pa.Table, k: int, probes: int) -> Iterator[pa.RecordBatch]:
-        """The ``k`` candidates of each query that are truly nearest."""
-        for batch in queries.to_batches(QUERIES_AT_ONCE):
-            points = matrix_of(batch["embedding"]).astype(np.float64)
-            met = self._candidates(points, probes, at_least=(k + 1) * self._most_repeats)
-            found = []
-            for query_id, point, is_met in zip(batch["vec_id"].to_pylist(), points, met):
-                rows = np.flatnonzero(is_met)
-                rows = rows[self._ids[rows] != query_id]
-                distances = np.linalg.norm(self._vectors[rows] - point, axis=1)
-                near = np.argsort(distances, kind="stable")[: k * self._most_repeats]
-                near = near[np.sort(np.unique(self._ids[rows[near]], return_index=True)[1])[:k]]
-                found.append((np.full(len(near), query_id), self._ids[rows[near]], distances[near]))
-            yield pa.record_batch([np.concatenate(part) for part in zip(*found)], schema=_RESULT)
+
+def _search_shard(
+    rows: pa.Table, queries: pa.Table, k: int, hashing: CrossPolytopeHashing, probes: int
+) -> Iterator[pa.RecordBatch]:
+    reranker = _Reranker(rows, k)
+    tables = _Tables(reranker.rows, hashing)
+    for batch in queries.to_batches(QUERIES_AT_ONCE):
+        points = matrix_of(batch["embedding"]).astype(np.float64)
+        yield reranker.nearest(batch, tables.candidates(points, probes, reranker.enough))
+
+
+def _search_bucket(rows: pa.Table, queries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    reranker = _Reranker(rows, k)
+    for batch in queries.to_batches(QUERIES_AT_ONCE):
+        yield reranker.nearest(batch, np.ones((len(batch), len(reranker.rows)), bool))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -139,63 +178,153 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def build_index(vectors: DataFrame, hashing: CrossPolytopeHashing) -> DataFrame:
-    """Each usable ``vec_id`` and ``embedding`` with its ``buckets``, to be stored and searched."""
+def _with_buckets(
+    vectors: DataFrame, kernel: Callable[[np.ndarray], np.ndarray], width: int
+) -> DataFrame:
+    """Add the ``width`` ``buckets`` that a ``kernel`` gives each of a matrix of vectors."""
 
     def buckets(lists: pa.Array) -> pa.Array:
         sizes = pc.list_value_length(lists).to_numpy()
-        found = np.empty((len(lists), hashing.tables), np.int16)
+        found = np.empty((len(lists), width), np.int16)
         for size in np.unique(sizes).tolist():
             rows = np.flatnonzero(sizes == size)
             parts = min(len(rows), math.ceil(len(rows) * size / VALUES_AT_ONCE))
             for part in np.array_split(rows, parts):
-                found[part] = hashing.buckets(matrix_of(lists.take(part)).astype(np.float64))
+                found[part] = kernel(matrix_of(lists.take(part)).astype(np.float64))
         return list_array(found)
 
-    return _usable(vectors).withColumn("buckets", F.arrow_udf(buckets, "array<short>")("embedding"))
+    return vectors.withColumn("buckets", F.arrow_udf(buckets, "array<short>")("embedding"))
 
 
-def search_index(
-    index: DataFrame, queries: DataFrame, k: int, hashing: CrossPolytopeHashing
-) -> DataFrame:
-    """Search an index that was built with the same ``hashing``; see :func:`nearest_neighbours`.
+def build_index(vectors: DataFrame, hashing: CrossPolytopeHashing) -> DataFrame:
+    """Each usable ``vec_id`` and ``embedding`` with its ``buckets``, to be stored and searched."""
+    return _with_buckets(_usable(vectors), hashing.buckets, hashing.tables)
 
-    The index is cut into shards and the queries into blocks, both by a hash of the id, so a crowded
-    bucket is spread over all tasks. A task probes one shard's tables for one block, measures the
-    candidates exactly, and passes on only the best ``k`` of each query.
-    """
-    queries = materialize(
-        _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    )
 
-    def size_of(rows: DataFrame) -> tuple[int, int]:
-        parts = f"greatest(ceil(sum(size(embedding) + {hashing.tables}) / {VALUES_PER_PART}), 1)"
-        return rows.selectExpr("count(*)", parts).first()
+def _with_probes(queries: DataFrame, hashing: CrossPolytopeHashing, probes: int) -> DataFrame:
+    """Add the ``buckets`` that each query probes, table after table."""
+    width = hashing.tables * probes
+    return _with_buckets(queries, lambda rows: np.hstack([*hashing.probes(rows, probes)]), width)
 
-    (n_vectors, shards), (_, blocks) = size_of(index), size_of(queries)
-    shards = max(shards, min(MIN_SHARDS, math.ceil(n_vectors / MIN_SHARD_ROWS)))
-    probes = hashing.probe_count(n_vectors, k)
 
-    def cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
+def _search_cells(
+    index: DataFrame,
+    queries: DataFrame,
+    keys: Sequence[str],
+    search: Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]],
+) -> DataFrame:
+    """Within equal ``keys``, search all the index's ``shards`` for all the queries' ``blocks``.
+
+    Both are cut by a hash of the id, so no crowd of similar vectors can swell a task.
+    """
+
+    def cells(rows: DataFrame, own: str, other: str):
         return rows.selectExpr(
-            "*",
-            "size(embedding) AS dimension",
-            f"pmod(xxhash64(vec_id), {n_own}) AS {own}",
-            f"explode(sequence(0L, {n_other - 1})) AS {other}",
-        ).groupBy("dimension", "shard", "block")
+            *rows.drop("shards", "blocks").columns,
+            f"pmod(xxhash64(vec_id), {own}s) AS {own}",
+            f"explode(sequence(0L, {other}s - 1)) AS {other}",
+        ).groupBy(*keys, "shard", "block")
 
     def search_cell(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _RESULT.empty_table()
-        return pa.Table.from_batches(_Shard(shard, hashing).search(block, k, probes), _RESULT)
+        return pa.Table.from_batches(search(shard, block), _RESULT)
 
-    found = (
-        cells(index, "shard", shards, "block", blocks)
-        .cogroup(cells(queries, "block", blocks, "shard", shards))
+    return (
+        cells(index, "shard", "block")
+        .cogroup(cells(queries, "block", "shard"))
         .applyInArrow(search_cell, "query_id long, vec_id long, score double")
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+
+
+@dataclass(frozen=True)
+class Search:
+    """Two ways to bring queries and the rows of their ``probes`` buckets per table together.
+
+    Each gives rows of ``query_id``, ``vec_id`` and ``score`` that include a query's best ``k``.
+    """
+
+    hashing: CrossPolytopeHashing
+    k: int
+    probes: int
+
+    def by_shard(self, index: DataFrame, queries: DataFrame, shards: int, blocks: int) -> DataFrame:
+        """Send each block of queries to every shard of the index, and probe its tables there."""
+        search = partial(_search_shard, k=self.k, hashing=self.hashing, probes=self.probes)
+        cuts = ("*", "size(embedding) AS dimension", f"{shards} AS shards", f"{blocks} AS blocks")
+        index, queries = index.selectExpr(*cuts), queries.selectExpr(*cuts)
+        return _search_cells(index, queries, ["dimension"], search)
+
+    def by_bucket(self, index: DataFrame, queries: DataFrame) -> DataFrame:
+        """Send each row to its bucket in every table, and each query to the buckets it probes.
+
+        A bucket is cut into as many shards and blocks as its own size calls for. A query that meets
+        fewer than ``k`` ids is passed on to :meth:`by_shard`, which probes further.
+        """
+
+        def entries(rows: DataFrame, per_table: int) -> DataFrame:
+            return rows.selectExpr("*", "posexplode(buckets) AS (place, bucket)").selectExpr(
+                "vec_id",
+                "embedding",
+                "size(embedding) AS dimension",
+                f"place div {per_table} * {BUCKETS} + bucket AS bucket",
+            )
+
+        keys, parts = ["dimension", "bucket"], _part_count(self.hashing)
+        probing = materialize(_with_probes(queries, self.hashing, self.probes))
+        members, visitors = entries(index, 1), entries(probing, self.probes)
+        shards = members.groupBy(*keys).agg(F.expr(f"{parts} AS shards"))
+        blocks = visitors.groupBy(*keys).agg(F.expr(f"{parts} AS blocks"))
+        cuts = materialize(shards.join(blocks, keys))
+        members = join_lookup(members, cuts, keys, spread_by="vec_id")
+        visitors = join_lookup(visitors, cuts, keys, spread_by="vec_id")
+
+        met = _search_cells(members, visitors, keys, partial(_search_bucket, k=self.k))
+        met_once = met.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        found = materialize(self.ranked(met_once))
+        served = found.where(f"rank = {self.k}").select("query_id")
+        others = materialize(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+        further = self.by_shard(index, others, *(_size(rows, parts)[1] for rows in (index, others)))
+        return found.drop("rank").join(served, "query_id", "left_semi").unionByName(further)
+
+    def ranked(self, found: DataFrame) -> DataFrame:
+        """The best ``k`` rows of each query, with their ``rank``."""
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        numbered = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        return numbered.where(f"rank <= {self.k}")
+
+
+def _part_count(hashing: CrossPolytopeHashing) -> str:
+    """SQL for the number of shards or blocks that a group of vectors needs."""
+    return f"greatest(ceil(sum(size(embedding) + {hashing.tables}) / {VALUES_PER_PART}), 1)"
+
+
+def _size(vectors: DataFrame, parts: str) -> tuple[int, int]:
+    return vectors.selectExpr("count(*)", parts).first()
+
+
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, hashing: CrossPolytopeHashing
+) -> DataFrame:
+    """Search an index that was built with the same ``hashing``; see :func:`nearest_neighbours`.
+
+    Both ways of a :class:`Search` start from the same buckets, and that which shuffles fewer
+    vectors is taken. By shard, the index moves once per block of queries, which suits up to about a
+    million of them. By bucket, it moves once per table, and again only where a bucket is crowded.
+    """
+    queries = materialize(
+        _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    )
+    parts = _part_count(hashing)
+    (n_vectors, shards), (n_queries, blocks) = _size(index, parts), _size(queries, parts)
+    shards = max(shards, min(MIN_SHARDS, math.ceil(n_vectors / MIN_SHARD_ROWS)))
+    search = Search(hashing, k, hashing.probe_count(n_vectors, k))
+
+    moved_by_shard = n_vectors * blocks + n_queries * shards
+    moved_by_bucket = hashing.tables * (n_vectors + n_queries * search.probes)
+    if moved_by_bucket < moved_by_shard:
+        return search.ranked(search.by_bucket(index, queries))
+    return search.ranked(search.by_shard(index, queries, shards, blocks))
 
 
 def nearest_neighbours(

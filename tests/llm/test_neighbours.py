@@ -1,11 +1,21 @@
 """Nearest neighbours against brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from patronage.llm.neighbours import BUCKETS, CrossPolytopeHashing, hadamard, nearest_neighbours
+from patronage.llm import neighbours
+from patronage.llm.neighbours import (
+    BUCKETS,
+    CrossPolytopeHashing,
+    Search,
+    build_index,
+    first_copies,
+    hadamard,
+    nearest_neighbours,
+)
 from patronage.llm.queries import embedding_neighbours
-from patronage.sources.scratch import small_table
+from patronage.sources.scratch import materialize, small_table
 from tests.llm.corpora import with_clashing_columns
 from tests.support import assert_rows, rows_of
 
@@ -68,6 +78,49 @@ def test_recall_of_the_ready_made_query(spark, sample_dir):
     assert recall(found, points, range(0, len(points), 100)) >= 0.9
 
 
+def test_only_the_smallest_ids_of_equal_vectors_are_measured():
+    ids, points = [9, 4, 4, 7, 8, 2], [[1.0, 2.0]] * 4 + [[2.0, 1.0]] * 2
+    kept = first_copies(pa.table({"vec_id": ids, "embedding": points}), most=2)
+    assert kept["vec_id"].to_pylist() == [2, 4, 7, 8]
+
+
+def test_a_query_among_many_copies_gets_the_smallest_other_ids(spark):
+    table = vectors(spark, [(n, [1.0, 2.0]) for n in range(200)])
+    assert_rows(
+        nearest_neighbours(table, table.where("vec_id IN (1, 150)"), k=2),
+        [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (150, 1, 0, 0.0), (150, 2, 1, 0.0)],
+    )
+
+
+def test_a_search_by_bucket_cuts_crowded_buckets_and_serves_lone_queries(cluster_like, monkeypatch):
+    monkeypatch.setattr(neighbours, "VALUES_PER_PART", 2000)
+    points = unit_vectors(150)
+    points[:100] = points[0] + 0.05 * points[:100]
+    query_ids = [*range(0, 100, 2), 120, 140]
+    hashing = CrossPolytopeHashing(tables=4)
+    table = vectors(cluster_like, enumerate(points.tolist()))
+    index = materialize(build_index(table, hashing))
+    queries = materialize(table.where(table.vec_id.isin(query_ids)))
+
+    search = Search(hashing, k=10, probes=3)
+    found = materialize(search.ranked(search.by_bucket(index, queries)))
+    crowded = search.by_shard(index, queries.where("vec_id < 100"), shards=1, blocks=1)
+    # The lone queries probe further in each of the six shards that these vectors fill.
+    lone = search.by_shard(index, queries.where("vec_id >= 100"), shards=6, blocks=1)
+    assert_rows(found, search.ranked(crowded.union(lone)))
+    assert recall(found, points, query_ids) >= 0.9
+
+
+def test_many_queries_are_searched_by_bucket(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "VALUES_PER_PART", 100)
+    calls, by_bucket = [], Search.by_bucket
+    monkeypatch.setattr(Search, "by_bucket", lambda *args: calls.append(1) or by_bucket(*args))
+    points = np.repeat(unit_vectors(4), 11, axis=0) + 0.01 * unit_vectors(44)
+    table = vectors(spark, enumerate(points.tolist()))
+    found = nearest_neighbours(table, table, hashing=CrossPolytopeHashing(tables=2, effort=0.001))
+    assert calls and recall(found, points, range(44)) == 1
+
+
 def test_odd_vectors_ties_and_repeated_rows(cluster_like):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [
