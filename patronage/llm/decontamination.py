@@ -19,7 +19,7 @@ from patronage.llm.templates import (
     template_windows,
     typed_tokens,
 )
-from patronage.operators.joins import join_lookup
+from patronage.operators.joins import join_lookup, join_null_safe
 from patronage.sources.scratch import materialize
 
 # The Bloom filter takes 32 MiB at most. A benchmark that crowds it only sends more rows to the
@@ -28,6 +28,11 @@ FILTER_BITS_PER_WINDOW = 64
 MAX_FILTER_BITS = 2**28
 _FILTER_SHIFTS = (0, 18, 36)
 
+# A template that the benchmark uses more often is a stock phrase. No result depends on the number.
+STOCK_PHRASE_USES = 16
+
+_PLACES = "sequence(position, position + size(tokens) - 1)"
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -45,6 +50,10 @@ class LeakRule:
     min_share: float = 0.6
     min_consistency: float = 0.75
 
+    def needed_sql(self, item_tokens: str) -> str:
+        """SQL for the tokens that must match of an item of this length."""
+        return f"least({self.min_tokens}, {self.min_share} * {item_tokens})"
+
 
 def _windows(
     texts: DataFrame,
@@ -86,7 +95,38 @@ def _bloom_filter(windows: DataFrame, count: int) -> Callable[[np.ndarray], np.n
     return wanted
 
 
-def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+def _fillers(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``item``'s stock phrases by ``template``, if even all of them would not make a leak."""
+    stock = items.groupBy("template").count().where(f"count > {STOCK_PHRASE_USES}")
+    return (
+        join_lookup(items, stock, "template", "left_semi")
+        .groupBy("item")
+        .agg(F.expr(f"size({_union(_PLACES)}) AS covered"), F.expr("collect_set(template) AS used"))
+        .where(f"covered < {rule.needed_sql('item.n_tokens')}")
+        .selectExpr("item", "explode(used) AS template")
+    )
+
+
+def _join_templates(suspects: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The windows with equal templates, of every document and item that could make a leak.
+
+    A phrase such as "which of the following" would pair all the documents that use it with all the
+    items that do. So fillers are only looked up for the pairs that some other window has found.
+    """
+    items = items.withColumn("item", F.struct("id", "n_tokens"))
+    fillers = materialize(_fillers(items, rule))
+    if fillers.isEmpty():
+        return join_lookup(suspects, items, "template", spread_by="doc_id")
+
+    telling = materialize(items.join(fillers, fillers.columns, "left_anti"))
+    filling = materialize(items.join(fillers, fillers.columns, "left_semi"))
+    met = join_lookup(suspects, telling, "template", spread_by="doc_id")
+    pairs = materialize(met.select("doc_id", "item").distinct())
+    sought = join_lookup(pairs, filling, "item", spread_by="doc_id")
+    return met.unionByName(join_null_safe(sought, suspects, ["doc_id", "template"]))
+
+
+def matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Windows of a document and an item with the same template, and the ``slots`` they fill."""
     items = materialize(
         _windows(benchmark, "item_id", range(rule.min_fixed, rule.window + 1)).where(
@@ -104,12 +144,12 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) ->
         f" 'place', position + i, 'kind', token & {KIND_MASK},"
         f" 'was', shiftright(token, {KIND_BITS}), 'now', shiftright(doc_tokens[i], {KIND_BITS})))"
     )
-    return join_lookup(suspects, items, "template", spread_by="doc_id").selectExpr(
+    return _join_templates(suspects, items, rule).selectExpr(
         "doc_id",
         "id AS item_id",
         "n_tokens AS item_tokens",
         "doc_position - position AS shift",
-        "sequence(position, position + size(tokens) - 1) AS places",
+        f"{_PLACES} AS places",
         f"filter({paired}, slot -> slot.kind > 0) AS slots",
     )
 
@@ -160,15 +200,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     Rows with the same id, null included, are reported as one. Further columns are ignored, and if
     either input is empty so is the result.
     """
-    passages = _passages(_matching_windows(docs, benchmark, rule), rule)
+    passages = _passages(matching_windows(docs, benchmark, rule), rule)
     leaks = passages.groupBy("doc_id", "item_id", "item_tokens").agg(
         F.expr(f"size({_union('places')}) AS matched_tokens"),
         F.expr(f"size({_union('exchanged')}) AS exchanged_slots"),
         F.expr("min(shift + array_min(places)) AS first_token"),
         F.expr("max(shift + array_max(places)) AS last_token"),
     )
-    needed = f"least({rule.min_tokens}, {rule.min_share} * item_tokens)"
-    return leaks.where(f"matched_tokens >= {needed}")
+    return leaks.where(f"matched_tokens >= {rule.needed_sql('item_tokens')}")
 
 
 def drop_contaminated(

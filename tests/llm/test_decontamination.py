@@ -2,7 +2,7 @@
 
 import re
 
-from patronage.llm.decontamination import drop_contaminated, find_leaks
+from patronage.llm.decontamination import LeakRule, drop_contaminated, find_leaks, matching_windows
 from patronage.llm.queries import benchmark_leaks
 from patronage.sources.scratch import small_table
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
@@ -69,6 +69,26 @@ def test_copies_are_caught_through_case_spacing_edits_and_cuts(cluster_like):
     }
 
 
+def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(cluster_like):
+    opening = "which of the following is the best answer to"
+    texts = {n or None: f"{opening} {prose(n, 30, 'xb').lower()}" for n in range(40)}
+    clean = [(n, f"{opening} {prose(n)}") for n in range(100)]
+    # Without the opening, only twelve of these fourteen tokens would be matched.
+    leaking = [(500, " ".join(texts[7].split()[:14])), (None, texts[None])]
+    docs, items = documents(cluster_like, clean + leaking), benchmark(cluster_like, texts.items())
+    assert_rows(
+        find_leaks(docs, items).select("doc_id", "item_id", "matched_tokens", "first_token"),
+        [(500, 7, 14, 0), (None, None, 39, 0)],
+    )
+    assert_rows(matching_windows(docs, items, LeakRule()).where("doc_id < 100"), [])
+
+
+def test_items_that_consist_of_stock_phrases_are_all_found(spark):
+    items = benchmark(spark, [(n, PASSAGE) for n in range(40)])
+    found = find_leaks(documents(spark, [(1, PASSAGE)]), items)
+    assert_rows(found.select("item_id", "matched_tokens"), [(n, 50) for n in range(40)])
+
+
 def test_a_passage_does_not_run_on_into_the_next_document(spark):
     halves = [(1, "name the largest"), (2, "moon of saturn")]
     assert_rows(find_leaks(documents(spark, halves).coalesce(1), benchmark(spark)), [])
