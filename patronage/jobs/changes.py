@@ -21,7 +21,7 @@ from patronage.operators.narrowing import covering, named_in
 from patronage.operators.reshape import union_all
 from patronage.operators.versions import LATEST_CHANGE
 from patronage.schemas import CUSTOMERS, ITEM_CHANGES, ITEMS, DataQualityError
-from patronage.sources.scratch import materialize, materialized
+from patronage.sources.scratch import materialize, materialized, scratch_scope
 from patronage.sources.shop import Shop, Warehouse
 from patronage.sources.tables import Table
 
@@ -66,6 +66,7 @@ def _units_sold_in(shop: Shop, items: DataFrame) -> DataFrame:
     return materialize(named_in(units, "inventory_item_id", items, "inventory_item_id"))
 
 
+@scratch_scope()
 def _catch_up_items(shop: Shop, enriched: Table, items: Table) -> None:
     with materialized(_versions_ahead_of(enriched, items).select(ITEMS.columns)) as versions:
         buyers = named_in(shop.accounts, "id", versions, "user_id")
@@ -81,6 +82,7 @@ def _affected_accounts(accounts: DataFrame, versions: DataFrame) -> DataFrame:
         return materialize(join_lookup(accounts, affected, "email", "left_semi"))
 
 
+@scratch_scope()
 def _catch_up_customers(
     shop: Shop, warehouse: Warehouse, accounts: DataFrame, labelling: Labelling
 ) -> None:

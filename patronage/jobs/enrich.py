@@ -17,7 +17,7 @@ from patronage.operators.history import history_pieces
 from patronage.operators.items import enrich_items, stock_units
 from patronage.schemas import ACCOUNTS, CENTERS, CUSTOMERS, ENRICHED_ITEMS, INVENTORY, ITEMS
 from patronage.session import run_concurrently
-from patronage.sources.scratch import materialized
+from patronage.sources.scratch import materialized, scratch_scope
 from patronage.sources.shop import Shop, Warehouse
 from patronage.sources.tables import Table, Version
 
@@ -94,6 +94,7 @@ def publish_items(shop: Shop, warehouse: Warehouse, notes: Mapping | None = None
     return table
 
 
+@scratch_scope()
 def publish_histories(accounts: DataFrame, purchases: DataFrame, warehouse: Warehouse) -> Version:
     """Replace the purchase histories. ``purchases`` is read three times."""
     return history_table(warehouse).replace(history_pieces(purchases, customer_ids(accounts)))

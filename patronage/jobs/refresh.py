@@ -17,6 +17,7 @@ from patronage.ml.model import load_models
 from patronage.ml.segmentations import SEGMENTATIONS
 from patronage.operators.churn import Clock
 from patronage.session import run_concurrently
+from patronage.sources.scratch import scratch_scope
 from patronage.sources.shop import Shop, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,6 +64,7 @@ def full_refresh(
     return ran
 
 
+@scratch_scope()
 def daily_update(
     shop: Shop,
     models: Shop,

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -45,10 +46,13 @@ def is_one_process(spark: SparkSession) -> bool:
 def map_concurrently(spark: SparkSession, action: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Run one Spark action per input at once, so that one's tail does not idle the cluster.
 
-    Results keep the order of the inputs, and the actions stay in the caller's job group.
+    Results keep the order of the inputs, and the actions keep the caller's job group and context.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in inputs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in inputs
+        ]
         return [future.result() for future in running]
 
 

@@ -8,7 +8,8 @@ import atexit
 import functools
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from patronage.sources.files import FreshFolder, Location
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @functools.cache
 def _single_machine_root() -> str:
@@ -48,8 +51,24 @@ def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove all that :func:`materialize` writes within, when the block ends or fails.
+
+    As a decorator it suits a job that publishes its results and returns no intermediate table.
+    """
+    with ExitStack() as stages:
+        stages.callback(_SCOPE.reset, _SCOPE.set(stages))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a table that lasts until the application ends."""
+    """Compute ``rows`` once and return them as a written table.
+
+    It lasts to the end of the innermost :func:`scratch_scope`, or else of the application.
+    """
+    if (stages := _SCOPE.get()) is not None:
+        return stages.enter_context(materialized(rows))
     folder = scratch_folder(rows.sparkSession, "stage")
     stored = _write_and_read(rows, folder)
     folder.discard_at_exit()
@@ -74,12 +93,14 @@ def materialize_in_turn(
 ) -> DataFrame:
     """Apply each step to the written result of the one before, and :func:`materialize` the last.
 
-    A result is removed as soon as the next is complete, so no more than two take up space.
+    A result is removed as soon as the next is complete, so no more than two take up space. What a
+    step wrote on its way is removed when the step ends.
     """
     previous = None
     for step in steps:
         folder = scratch_folder(rows.sparkSession, "stage")
-        rows = _write_and_read(step(rows), folder)
+        with scratch_scope():
+            rows = _write_and_read(step(rows), folder)
         folder.discard_at_exit()
         if previous:
             previous.discard()

@@ -1,10 +1,40 @@
 """Written intermediate results."""
 
+import pytest
+
+from patronage.jobs.enrich import read_histories
+from patronage.jobs.refresh import daily_update, full_refresh
+from patronage.schemas import ITEM_CHANGES
+from patronage.session import map_concurrently
 from patronage.sources.files import Location
-from patronage.sources.scratch import materialize, materialize_in_turn
+from patronage.sources.scratch import materialize, materialize_in_turn, scratch_root, scratch_scope
 from tests.support import assert_rows
 
 
+def scratch_folders(spark):
+    return Location(spark, scratch_root(spark)).children()
+
+
+def test_a_failing_scope_removes_what_its_threads_wrote_and_nothing_else(spark):
+    with scratch_scope():
+        outer = materialize(spark.range(2))
+        before = scratch_folders(spark)
+        with pytest.raises(InterruptedError), scratch_scope():
+            map_concurrently(spark, materialize, [outer, outer])
+            assert len(scratch_folders(spark)) == len(before) + 2
+            raise InterruptedError
+        assert scratch_folders(spark) == before
+        assert_rows(outer, [(0,), (1,)])
+
+
+def test_the_recurring_jobs_leave_nothing_in_the_scratch_space(spark, awkward, warehouse):
+    before = scratch_folders(spark)
+    full_refresh(awkward, awkward, warehouse)
+    daily_update(awkward, awkward, warehouse, awkward.read(ITEM_CHANGES))
+    assert scratch_folders(spark) == before
+    assert not read_histories(warehouse).isEmpty()
+
+
 def test_a_chain_of_steps_keeps_only_its_input_and_its_last_result(spark):
     files = []
 
