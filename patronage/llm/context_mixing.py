@@ -4,10 +4,13 @@ A text is modelled as its words, with A to Z lowered and single spaces between t
 mark. A byte's prediction depends only on the few bytes before it. So the corpus is reduced to
 counts of such windows, and the costly mixing is done once per distinct window rather than once per
 byte.
+
+The table of counters grows with the distinct windows. Executors map a small one whole; a large one
+stays in the scratch space and is joined to the windows that need it. The scores are the same.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,11 +19,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions import ColumnOrName
 from patronage.llm.batches import (
+    binary_array,
     byte_view,
+    list_array,
     lower_words,
     map_texts,
+    offsets_of,
     once_per_worker,
     partial_sums,
     per_text,
@@ -35,15 +40,24 @@ from patronage.llm.mixer import (
     code_lengths,
     context_slots,
     learn_online,
+    mixed_lengths,
+    read_counters,
     untrained_mixer,
 )
 from patronage.llm.shared_files import SharedArray, share_array
-from patronage.sources.scratch import materialized
+from patronage.operators.joins import join_lookup
+from patronage.sources.scratch import materialize, materialized
 
-# The table of counters has eight slots per distinct window, up to 64 MiB by default.
+# The table of counters has at least eight slots per distinct window. A task fills a block of it,
+# and a row holds a line, which is all that one context can reach.
 SLOTS_PER_WINDOW = 8
-MAX_SLOTS = 2**24
 BLOCK_SLOTS = 2**16
+LINE_SLOTS = 2**8
+
+# Executors map up to 64 MiB of counters, or else the code lengths of the commonest windows in up to
+# 48 MiB. All else is joined, so no result depends on these numbers.
+MAX_SHARED_SLOTS = 2**24
+MAX_COMMON_WINDOWS = 2**22
 
 # Counters are half-precision numbers. A larger pair is scaled down to this, keeping its ratio.
 MAX_COUNT = 60_000
@@ -52,14 +66,26 @@ WINDOWS_PER_LEARNER = 2**18
 
 _MEMO_BITS = 21
 _CODED_AT_ONCE = 2048
+_JOINED_AT_ONCE = 2**14
 _END = b"\n"
 
 
+class StoredCounters(NamedTuple):
+    """A written table of ``n_slots`` counters: the ``pairs`` of each ``line`` that is not empty."""
+
+    lines: DataFrame
+    n_slots: int
+
+
 class ContextMixingModel(NamedTuple):
-    """The ``counters`` of zeros and ones by slot, and the ``mixer`` that combines them."""
+    """The ``counters`` of zeros and ones by slot, and the ``mixer`` that combines them.
 
-    counters: SharedArray
+    Stored counters come with the ``common`` windows, in ascending order, and their code lengths.
+    """
+
+    counters: SharedArray | StoredCounters
     mixer: Mixer
+    common: tuple[SharedArray, SharedArray] | None = None
 
 
 def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +112,7 @@ def _window_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("window").agg(F.sum("count").alias("count"))
 
 
-def _count_bits(windows: DataFrame, n_slots: int) -> np.ndarray:
+def _count_bits(windows: DataFrame, n_slots: int) -> DataFrame:
     """The zeros and ones that followed each hashed context. A task fills one block of the table."""
 
     def following_bytes(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -104,9 +130,13 @@ def _count_bits(windows: DataFrame, n_slots: int) -> np.ndarray:
             totals += np.bincount(cells.ravel(), np.repeat(counts, 8), len(totals))
         pairs = totals.reshape(-1, 2)
         pairs /= np.maximum(pairs.max(axis=1, keepdims=True) / MAX_COUNT, 1)
-        yield pa.record_batch({"block": [key[0]], "pairs": [pairs.astype("<f2").tobytes()]})
+        lines = pairs.astype("<f2").reshape(-1, 2 * LINE_SLOTS).view(np.uint8)
+        used = np.flatnonzero(lines.any(axis=1))
+        packed = binary_array(lines[used].ravel(), np.arange(len(used) + 1) * lines.shape[1])
+        first = key[0].as_py() * len(lines)
+        yield pa.record_batch({"line": first + used, "pairs": packed.cast(pa.binary())})
 
-    blocks = (
+    return (
         windows.mapInArrow(
             lambda batches: partial_sums(map(following_bytes, batches)), "event long, count long"
         )
@@ -114,27 +144,70 @@ def _count_bits(windows: DataFrame, n_slots: int) -> np.ndarray:
         .agg(F.sum("count").alias("count"))
         .withColumn("block", F.expr(f"event div {256 * BLOCK_SLOTS}"))
         .groupBy("block")
-        .applyInArrow(fill_block, "block long, pairs binary")
-        .toArrow()
+        .applyInArrow(fill_block, "line long, pairs binary")
     )
-    counters = np.zeros((n_slots // BLOCK_SLOTS, 2 * BLOCK_SLOTS), "<f2")
-    for block, pairs in zip(blocks["block"].to_pylist(), blocks["pairs"]):
-        counters[block] = np.frombuffer(pairs.as_buffer(), "<f2")
-    return counters.reshape(n_slots, 2)
 
 
-def _train_mixer(windows: DataFrame, n_windows: int, counters: SharedArray) -> Mixer:
+def _unpacked(pairs: pa.Array, slots: int) -> np.ndarray:
+    return byte_view(pairs)[0].view("<f2").reshape(-1, slots, 2)
+
+
+def _share_counters(lines: DataFrame, n_slots: int) -> SharedArray:
+    counters = np.zeros((n_slots // LINE_SLOTS, LINE_SLOTS, 2), "<f2")
+    for batch in filter(len, lines.toArrow().to_batches()):
+        counters[batch["line"].to_numpy()] = _unpacked(batch["pairs"], LINE_SLOTS)
+    return share_array(lines.sparkSession, "counters", counters.reshape(n_slots, 2))
+
+
+def _join_counters(windows: DataFrame, counters: StoredCounters) -> DataFrame:
+    """Each row once for every ``predictor``, with the eight ``pairs`` that its ``window`` reads."""
+    lines, n_slots = counters
+
+    def slots(window: pa.Array) -> pa.Array:
+        return list_array(context_slots(window.to_numpy().view(np.uint64), n_slots))
+
+    placed = F.posexplode(F.arrow_udf(slots, "array<long>")("window")).alias("predictor", "slot")
+    sought = windows.select("*", placed).withColumn("line", F.expr(f"slot div {LINE_SLOTS}"))
+    nodes = (f"shiftright(window & 255 | 256, {8 - bit})" for bit in range(8))
+    cells = (f"substring(pairs, 4 * int((slot ^ {node}) % {LINE_SLOTS}) + 1, 4)" for node in nodes)
+    pairs = f"nvl(concat({', '.join(cells)}), X'{bytes(32).hex()}') AS pairs"
+    found = join_lookup(sought, lines, "line", "left", spread_by="window")
+    return found.selectExpr(*windows.columns, "predictor", pairs)
+
+
+def _gathered(share: pa.Table, *order: str) -> tuple[pa.Table, np.ndarray]:
+    """Rows of :func:`_join_counters` as one for each window, sorted, and the windows' counters."""
+    places = pc.sort_indices(share, [(name, "ascending") for name in (*order, "predictor")])
+    pairs = _unpacked(share["pairs"].take(places).combine_chunks(), 8)
+    rows = share.drop_columns("pairs").take(places.to_numpy()[:: len(ORDERS)])
+    return rows, pairs.reshape(-1, len(ORDERS), 8, 2).swapaxes(1, 2)
+
+
+def _train_mixer(
+    windows: DataFrame, n_windows: int, counters: SharedArray | StoredCounters
+) -> Mixer:
     """The mean of mixers that each learn online from a random share of the contexts."""
+    shared = counters if isinstance(counters, SharedArray) else None
 
     def learn(share: pa.Table) -> pa.Table:
-        share = share.sort_by([("lot", "ascending"), ("window", "ascending")])
+        if shared:
+            share = share.sort_by([("lot", "ascending"), ("window", "ascending")])
+            pairs = shared.value
+        else:
+            share, pairs = _gathered(share, "lot", "window")
         window, count = share["window"].to_numpy().view(np.uint64), share["count"].to_numpy()
-        values = np.concatenate(learn_online(counters.value, window, count), axis=None)
+
+        def pairs_of(part: slice) -> np.ndarray:
+            return read_counters(pairs, window[part]) if shared else pairs[part]
+
+        values = np.concatenate(learn_online(pairs_of, window, count), axis=None)
         return pa.table({"place": np.arange(len(values)), "value": values})
 
     start = untrained_mixer()
     if not n_windows:
         return start
+    if not shared:
+        windows = _join_counters(windows, counters)
     learners = math.ceil(n_windows / WINDOWS_PER_LEARNER)
     means = (
         windows.withColumn("lot", F.expr("xxhash64(shiftright(window, 8))"))
@@ -149,25 +222,75 @@ def _train_mixer(windows: DataFrame, n_windows: int, counters: SharedArray) -> M
     return Mixer(weights.reshape(start.weights.shape), curves)
 
 
-def fit_context_mixing(docs: DataFrame, max_slots: int = MAX_SLOTS) -> ContextMixingModel:
+def _window_lengths(
+    windows: DataFrame, n_windows: int, counters: StoredCounters, mixer: Mixer
+) -> DataFrame:
+    """The code length, in ``bits``, of each distinct ``window``."""
+
+    def code(share: pa.Table) -> pa.Table:
+        share, pairs = _gathered(share, "window")
+        bits = mixed_lengths(mixer, pairs, share["window"].to_numpy().view(np.uint64))
+        return pa.table({"window": share["window"], "bits": bits.astype(np.float32)})
+
+    shares = n_windows // _JOINED_AT_ONCE + 1
+    return (
+        _join_counters(windows.select("window"), counters)
+        .withColumn("share", F.expr(f"pmod(xxhash64(window), {shares})"))
+        .groupBy("share")
+        .applyInArrow(code, "window long, bits float")
+    )
+
+
+def _share_common_windows(
+    windows: DataFrame, room: int, counters: StoredCounters, mixer: Mixer
+) -> tuple[SharedArray, SharedArray] | None:
+    """The commonest windows and their code lengths, as far as there is ``room`` for any."""
+    levels = windows.groupBy(F.expr("floor(8 * log2(count))")).agg(F.min("count"), F.count("*"))
+    common_from, n_common = None, 0
+    for _, least, size in sorted(levels.collect(), reverse=True):
+        if n_common + size > room:
+            break
+        common_from, n_common = least, n_common + size
+    if not n_common:
+        return None
+    common = windows.where(F.col("count") >= common_from)
+    table = _window_lengths(common, n_common, counters, mixer).toArrow().sort_by("window")
+    return (
+        share_array(windows.sparkSession, "windows", table["window"].to_numpy().view(np.uint64)),
+        share_array(windows.sparkSession, "lengths", table["bits"].to_numpy()),
+    )
+
+
+def fit_context_mixing(
+    docs: DataFrame,
+    max_shared_slots: int = MAX_SHARED_SLOTS,
+    max_common_windows: int = MAX_COMMON_WINDOWS,
+) -> ContextMixingModel:
     """Learn the counters and the mixer from every byte of every ``text``.
 
-    ``max_slots``, a power of two, bounds the table that executors map, at four bytes a slot.
-    Contexts that collide in it share their counters. A null text counts as an empty one, and a
-    repeated text as often as it occurs. A model of no texts spends eight bits on every byte.
+    Contexts that collide share their counters, but the table grows with the corpus, so a larger one
+    does not crowd it. Beyond ``max_shared_slots`` it is stored, and executors map the code lengths
+    of ``max_common_windows`` at most. A null text counts as an empty one, and a repeated text as
+    often as it occurs. A model of no texts spends eight bits on every byte.
     """
     with materialized(_window_counts(docs)) as windows:
         n_windows = windows.count()
-        n_slots = max(BLOCK_SLOTS, min(max_slots, SLOTS_PER_WINDOW << n_windows.bit_length()))
-        counters = share_array(docs.sparkSession, "counters", _count_bits(windows, n_slots))
-        return ContextMixingModel(counters, _train_mixer(windows, n_windows, counters))
+        n_slots = max(BLOCK_SLOTS, SLOTS_PER_WINDOW << n_windows.bit_length())
+        lines = _count_bits(windows, n_slots)
+        if n_slots <= max_shared_slots:
+            shared = _share_counters(lines, n_slots)
+            return ContextMixingModel(shared, _train_mixer(windows, n_windows, shared))
+        stored = StoredCounters(materialize(lines), n_slots)
+        mixer = _train_mixer(windows, n_windows, stored)
+        common = _share_common_windows(windows, max_common_windows, stored, mixer)
+        return ContextMixingModel(stored, mixer, common)
 
 
 class _Coder:
-    """Code lengths under a model, with a direct-mapped memo of the windows met before."""
+    """The lengths that ``code`` gives, with a direct-mapped memo of the windows met before."""
 
-    def __init__(self, mixer: Mixer, counters: np.ndarray):
-        self._model = mixer, counters
+    def __init__(self, code: Callable[[np.ndarray], np.ndarray]):
+        self._code = code
         self._windows = np.full(2**_MEMO_BITS, 2**63, np.uint64)
         self._lengths = np.zeros(2**_MEMO_BITS, np.float32)
 
@@ -179,36 +302,98 @@ class _Coder:
         if len(missing):
             new, positions = np.unique(windows[missing], return_inverse=True)
             parts = np.array_split(new, math.ceil(len(new) / _CODED_AT_ONCE))
-            coded = np.concatenate([code_lengths(*self._model, part) for part in parts])
+            coded = np.concatenate([self._code(part) for part in parts])
             lengths[missing] = coded[positions]
             self._windows[places[missing]] = windows[missing]
             self._lengths[places[missing]] = lengths[missing]
         return lengths
 
 
-def text_likelihood(spark: SparkSession, model: ContextMixingModel, text: ColumnOrName) -> Column:
-    """A struct of the text's log10 probability as ``score``, and its ``bits_per_byte``.
+def _local_coder(spark: SparkSession, model: ContextMixingModel) -> Callable[[], _Coder]:
+    """A getter for a coder from what executors map. It gives NaN for windows that need a join."""
+    mixer, common = model.mixer, model.common
+    shared = model.counters if isinstance(model.counters, SharedArray) else None
 
-    The model is not changed by scoring, so a score depends on nothing but the text. A null, empty
-    or blank text is its end mark alone, and texts of any length are scored whole.
-    """
-    counters, mixer = model
-    coder = once_per_worker(spark, lambda: _Coder(mixer, counters.value))
+    def build() -> _Coder:
+        if shared:
+            counters = shared.value
+            return _Coder(lambda windows: code_lengths(mixer, counters, windows))
+        if not common:
+            return _Coder(lambda windows: np.full(len(windows), np.nan))
+        known, lengths = (array.value for array in common)
+
+        def look_up(windows: np.ndarray) -> np.ndarray:
+            places = np.searchsorted(known, windows).clip(max=len(known) - 1)
+            return np.where(known[places] == windows, lengths[places], np.nan)
+
+        return _Coder(look_up)
 
-    def likelihoods(texts: pa.Array) -> pa.Array:
+    return once_per_worker(spark, build)
+
+
+def _local_sums(spark: SparkSession, model: ContextMixingModel) -> Column:
+    """A text's ``n_bytes``, the ``bits`` that are known where it lies, and its ``rare`` windows."""
+    coder = _local_coder(spark, model)
+
+    def sums(texts: pa.Array) -> pa.Array:
         windows, sizes = byte_windows(texts)
-        bits = np.add.reduceat(coder()(windows), np.cumsum(sizes) - sizes, dtype=np.float64)
-        columns = {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
-        return pa.record_batch(columns).to_struct_array()
+        lengths, offsets = coder()(windows), offsets_of(sizes)
+        rare = np.flatnonzero(np.isnan(lengths))
+        lengths[rare] = 0
+        rare_offsets = np.searchsorted(rare, offsets)
+        return pa.record_batch(
+            {
+                "n_bytes": sizes,
+                "bits": np.add.reduceat(lengths, offsets[:-1], dtype=np.float64),
+                "rare": pa.ListArray.from_arrays(rare_offsets, windows[rare].view(np.int64)),
+            }
+        ).to_struct_array()
+
+    return per_text("text", sums, "n_bytes long, bits double, rare array<long>")
+
+
+def _add_rare_windows(rows: DataFrame, counters: StoredCounters, mixer: Mixer) -> DataFrame:
+    """Complete the ``bits`` in the column ``_sums`` by joining its ``rare`` windows."""
+    # The row numbers are written with their rows before anything relies on them.
+    rows = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    rare = rows.selectExpr("_row", "explode(_sums.rare) AS window")
+    with materialized(rare.select("window").distinct()) as windows:
+        lengths = materialize(_window_lengths(windows, windows.count(), counters, mixer))
+    rare_sums = (
+        join_lookup(rare, lengths, "window", spread_by="_row")
+        .groupBy("_row")
+        .agg(F.sum("bits").alias("_rare_bits"))
+    )
+    whole = F.col("_sums").withField("bits", F.expr("_sums.bits + nvl(_rare_bits, 0)"))
+    return (
+        rows.withColumn("_sums", F.col("_sums").dropFields("rare"))
+        .join(rare_sums, "_row", "left")
+        .withColumn("_sums", whole)
+        .drop("_row", "_rare_bits")
+    )
 
-    return per_text(text, likelihoods, "score double, bits_per_byte double")
+
+def with_likelihood(
+    spark: SparkSession, model: ContextMixingModel, select: Callable[[Column], DataFrame]
+) -> DataFrame:
+    """The rows of ``select`` with their text's log10 probability, ``score``, and ``bits_per_byte``.
+
+    ``select`` is given a column that is computed from ``text``, and returns it among any others.
+    The model is not changed by scoring, so a score depends on nothing but the text. A null, empty
+    or blank text is its end mark alone, and texts of any length are scored whole.
+    """
+    rows = select(_local_sums(spark, model).alias("_sums"))
+    if isinstance(model.counters, StoredCounters):
+        rows = _add_rare_windows(rows, model.counters, model.mixer)
+    bits = F.col("_sums.bits")
+    figures = {"score": -bits * math.log10(2), "bits_per_byte": bits / F.col("_sums.n_bytes")}
+    return rows.withColumns(figures).drop("_sums")
 
 
 def score_texts(docs: DataFrame, model: ContextMixingModel) -> DataFrame:
-    """Each row's ``doc_id`` with the ``score`` and ``bits_per_byte`` of :func:`text_likelihood`.
+    """Each row's ``doc_id`` with the ``score`` and ``bits_per_byte`` of :func:`with_likelihood`.
 
     Rows with a null or repeated id are scored like any other, further columns are ignored, and no
     rows give no rows.
     """
-    likelihood = text_likelihood(docs.sparkSession, model, "text")
-    return docs.select("doc_id", likelihood.alias("found")).select("doc_id", "found.*")
+    return with_likelihood(docs.sparkSession, model, lambda sums: docs.select("doc_id", sums))

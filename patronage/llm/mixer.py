@@ -4,6 +4,7 @@ A window is an integer whose lowest byte is the one to predict and whose higher
 it. Arrays are indexed by window, bit and predictor, as far as they have these axes.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -58,17 +59,22 @@ def bit_paths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return paths[:, :-1], paths[:, 1:] & 1
 
 
+def read_counters(counters: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The pairs of zeros and ones that the predictors find for each bit of each window."""
+    slots = context_slots(windows, len(counters))[:, None] ^ bit_paths(windows)[0][:, :, None]
+    return counters.take(slots, axis=0)
+
+
 class _Prediction:
-    """The mixer's view of each bit of some windows.
+    """The mixer's view of each bit of some windows, given their ``pairs`` of counters.
 
     With ``counted``, each window is first taken out of the counters. Otherwise a context that was
     seen once would predict its own byte perfectly, and the mixer would learn to trust it.
     """
 
-    def __init__(self, mixer: Mixer, counters: np.ndarray, windows: np.ndarray, counted: bool):
-        nodes, self.bits = bit_paths(windows)
-        slots = context_slots(windows, len(counters))[:, None] ^ nodes[:, :, None]
-        seen = counters.take(slots, axis=0).astype(np.float32)
+    def __init__(self, mixer: Mixer, pairs: np.ndarray, windows: np.ndarray, counted: bool):
+        _, self.bits = bit_paths(windows)
+        seen = pairs.astype(np.float32, order="C")
         zeros, ones = seen[..., 0], seen[..., 1]
         if counted:
             own = self.bits[:, :, None].astype(np.float32)
@@ -90,18 +96,28 @@ class _Prediction:
 
 def code_lengths(mixer: Mixer, counters: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The bits that it takes to code the lowest byte of each window."""
-    prediction = _Prediction(mixer, counters, windows, counted=False)
+    return mixed_lengths(mixer, read_counters(counters, windows), windows)
+
+
+def mixed_lengths(mixer: Mixer, pairs: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """:func:`code_lengths` for windows whose ``pairs`` of counters have been looked up."""
+    prediction = _Prediction(mixer, pairs, windows, counted=False)
     against = np.where(prediction.bits, -prediction.refined, prediction.refined)
     return np.log2((1 + np.exp(against)).prod(axis=1))
 
 
-def learn_online(counters: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> Mixer:
-    """The mixer after predicting the counted ``windows`` in turn, correcting itself by AdaGrad."""
+def learn_online(
+    pairs_of: Callable[[slice], np.ndarray], windows: np.ndarray, counts: np.ndarray
+) -> Mixer:
+    """The mixer after predicting the counted ``windows`` in turn, correcting itself by AdaGrad.
+
+    ``pairs_of`` gives the counters for a slice of the windows, as :func:`read_counters` does.
+    """
     mixer = untrained_mixer()
     squares = Mixer(*(np.ones_like(part) for part in mixer))
     for start in range(0, len(windows), WINDOWS_PER_UPDATE):
         part = slice(start, start + WINDOWS_PER_UPDATE)
-        seen = _Prediction(mixer, counters, windows[part], counted=True)
+        seen = _Prediction(mixer, pairs_of(part), windows[part], counted=True)
         mixed_error, refined_error = (
             counts[part, None] * (seen.bits - 1 / (1 + np.exp(-logits)))
             for logits in (seen.mixed, seen.refined)

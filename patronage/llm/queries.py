@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.columns import in_fold
-from patronage.llm.context_mixing import fit_context_mixing, text_likelihood
+from patronage.llm.context_mixing import fit_context_mixing, with_likelihood
 from patronage.llm.corpus import read_documents, read_table, training_labels
 from patronage.llm.decontamination import find_leaks
 from patronage.llm.language import fit_language_model, identify_languages
@@ -87,15 +87,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = read_documents(spark, data_dir), in_fold(1, 5)
     words = fit_unigrams(docs, ~held_out)
-    mixed = text_likelihood(spark, fit_context_mixing(docs.where(~held_out)), "text")
-    return unigram_scores(docs, words, "doc_id", mixed.alias("mixed")).select(
+    mixed = fit_context_mixing(docs.where(~held_out))
+    scores = with_likelihood(spark, mixed, lambda sums: unigram_scores(docs, words, "doc_id", sums))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
         F.lit(words.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
-        "mixed.*",
+        "score",
+        "bits_per_byte",
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.llm import mixer
-from patronage.llm.context_mixing import fit_context_mixing, score_texts
+from patronage.llm.context_mixing import BLOCK_SLOTS, fit_context_mixing, score_texts
 from patronage.llm.queries import language_model_scores
 from patronage.llm.unigrams import fit_unigrams, unigram_scores
 from tests.llm.corpora import ODD_ROWS, documents, plain_words, prose, with_clashing_columns
@@ -92,6 +92,25 @@ def test_the_model_learns_from_odd_rows_and_does_not_depend_on_their_layout(clus
     assert first.mixer.weights == pytest.approx(second.mixer.weights)
 
 
+def test_counters_that_outgrow_an_executor_give_the_same_scores(spark):
+    # Noise made up for the test, with enough distinct contexts to fill several blocks.
+    noise = random.Random(0).randbytes(10_000).hex()
+    training = documents(spark, [*TRAINING, (999, noise)])
+    model, stored = fit_context_mixing(training), fit_context_mixing(training, BLOCK_SLOTS)
+    docs = documents(spark, [*TRAINING[:3], (1000, prose(1000)), (1001, prose(1, language="xb"))])
+    assert_rows(score_texts(docs, stored), score_texts(docs, model))
+    assert stored.counters.n_slots == len(model.counters.value) > BLOCK_SLOTS
+    assert_rows(score_texts(documents(spark, []), stored), [])
+
+
+@pytest.mark.parametrize("max_common", [0, 500])
+def test_scores_are_the_same_however_many_windows_are_joined(cluster_like, model, max_common):
+    stored = fit_context_mixing(documents(cluster_like, TRAINING), 0, max_common)
+    docs = with_clashing_columns(documents(cluster_like, TRAINING + ODD_ROWS))
+    assert all(len(array.value) <= max_common for array in stored.common or ())
+    assert_rows(score_texts(docs, stored), score_texts(docs, model))
+
+
 def test_a_model_of_nothing_spends_eight_bits_a_byte(spark):
     nothing = documents(spark, [])
     blank = fit_context_mixing(nothing)
