@@ -28,12 +28,33 @@ DICTIONARY = """
 
 _WORD_START = r"(?<![A-Za-z0-9])"
 _KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = rf"-----BEGIN {_KEY_LABEL}"
+_KEY_BREAK = r"(?:\s|\\++[rn])"
+
+_ASSIGNS = rf"""[=:](?<=(?i:{SECRET_CUES})\w{{0,24}}["']?[ \t]{{0,4}}[=:])[=>]?[ \t]{{0,4}}"""
+
+# The characters at which a value ends unless it is quoted.
+_SEPARATORS = r"""\s"'`,;"""
+QUOTES = "\"'"
+
+
+def _quoted_value(quote: str) -> str:
+    """A pattern for all up to the closing quote, which is an escaped one only if no other follows.
+
+    It does not run into a private key, nor end at a quote that opens the next assigned value.
+    Groups repeat possessively here and in keys, so that no length overflows the matcher's stack.
+    """
+    goes_on = rf"(?!{_KEY_HEADER}|{_ASSIGNS}{quote}[^\s,;)}}\]])"
+    characters = (rf"\\[\\{quote}]|[^{quote}]", rf"[^{quote}]")
+    return "|".join(rf"(?<={quote})(?:{goes_on}(?:{one})){{6,}}+(?={quote})" for one in characters)
+
 
 # Formats that their issuers publish, and that are therefore recognised by themselves.
 ISSUED_FORMATS = {
     "private_key": (
-        rf"-----BEGIN {_KEY_LABEL}"
-        rf"(?:[\w+/=\s:,\\-]{{0,16384}}?-----END {_KEY_LABEL}|(?:\s++[\w+/=]{{20,}}+){{0,256}})"
+        rf"{_KEY_HEADER}(?:(?:[\w+/=\s:,\\]++|(?!-----(?:BEGIN|END) )-)*+-----END {_KEY_LABEL}"
+        rf"|(?:{_KEY_BREAK}++[\w+/=]{{20,}}+)*+"
+        rf"""(?:{_KEY_BREAK}++[\w+/=]++(?={_KEY_BREAK}*+["'](?!\w)))?)"""
     ),
     "aws_access_key": r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
     "github_token": r"(?:gh[pousr]|GH[POUSR]|github_pat)_\w{30,}+",
@@ -44,12 +65,13 @@ ISSUED_FORMATS = {
     "web_token": r"eyJ[\w-]{8,4096}+\.[\w-]{8,}+\.[\w-]{8,}+",
 }
 
-# Values that are recognised by what leads up to them: that lead, and the value.
+# Values that are recognised by what leads up to them: that lead, and the value. An assigned private
+# key is left to its own format.
 LED_FORMATS = {
     "url_password": (r"://[^\s:/@]{0,64}+:", r"[^\s/@]{3,256}+(?=@)"),
     "assignment": (
-        rf"""[=:](?<=(?i:{SECRET_CUES})\w{{0,24}}["']?[ \t]{{0,4}}[=:])[=>]?[ \t]{{0,4}}["']?""",
-        r"""(?:(?<=["'])[^"'\r\n]{6,256}+(?=["'])|[^\s"'`,;]{6,}+)""",
+        rf"{_ASSIGNS}[{QUOTES}]?",
+        rf"(?:{'|'.join(map(_quoted_value, QUOTES))}|(?:(?!{_KEY_HEADER})[^{_SEPARATORS}]){{6,}}+)",
     ),
 }
 
@@ -61,7 +83,8 @@ _LEAD = rf"""^(?:{LED_FORMATS['url_password'][0]}|[=:][=>]?[ \t]{{0,4}}["']?)"""
 CANDIDATE_PATTERN = "|".join(
     [
         *(lead + value for lead, value in LED_FORMATS.values()),
-        f"{_WORD_START}(?:{'|'.join([*ISSUED_FORMATS.values(), _LONG_STRING])})",
+        f"(?:{_WORD_START}|(?={_KEY_HEADER}))"
+        f"(?:{'|'.join([*ISSUED_FORMATS.values(), _LONG_STRING])})",
     ]
 )
 
@@ -78,6 +101,12 @@ def has_candidate_sql(text: str) -> str:
     return _matches(text, CANDIDATE_PATTERN)
 
 
+def has_parts_sql(candidate: str) -> str:
+    """SQL for whether a struct of :func:`segments_sql` is held together only by its quotes."""
+    has_separator = _matches(f"{candidate}.value", f"[{_SEPARATORS}]")
+    return f"{candidate}.kind = 'assignment' AND {has_separator}"
+
+
 def segments_sql(text: str) -> str:
     """SQL that cuts a text into an array of structs, each some ``plain`` text and then a candidate.
 

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from patronage.functions import double_literal, quoted, text_literal
 from patronage.llm.forest import Forest, fit_forest
-from patronage.llm.secret_candidates import features_sql, has_candidate_sql, segments_sql
+from patronage.llm.secret_candidates import (
+    QUOTES,
+    features_sql,
+    has_candidate_sql,
+    has_parts_sql,
+    segments_sql,
+)
 
 SECRET_FROM = 0.5
 PLACEHOLDER = "<REDACTED>"
 
+_SEGMENT = "struct<plain: string, value: string, kind: string, before: string, after: string>"
+
 
 def fit_secret_forest(
     findings: DataFrame, max_findings: int = 100_000, n_trees: int = 25, max_depth: int = 9
@@ -35,14 +43,27 @@ def _path_sql(path_column: str | None) -> str:
     return f"CAST({quoted(path_column) if path_column else 'NULL'} AS string)"
 
 
-def _judged_sql(forest: Forest, path_column: str | None) -> str:
-    """SQL for each ``segment`` of the column ``text`` with its ``score``, null for the last."""
+def _judged_sql(forest: Forest, path_column: str | None, secret_from: float) -> str:
+    """SQL for each ``segment`` of the column ``text`` with its ``score``, null without a candidate.
+
+    A quoted value that is no secret as a whole may still hold some, so it is cut again without its
+    closing quote. Such values can be nested as deep as there are kinds of quotes.
+    """
     features = features_sql("segment", "doc.path")
     score = f"transform(array({features}), features -> {forest.vote_sql('features')})[0]"
     judged = f"named_struct('segment', segment, 'score', if(segment.value != '', {score}, NULL))"
     doc = f"named_struct('text', text, 'path', {_path_sql(path_column)})"
-    segments = segments_sql("doc.text")
-    return f"transform(array({doc}), doc -> transform({segments}, segment -> {judged}))[0]"
+    whole = "struct(struct('', doc.text, 'text', '', ''), NULL)"
+    uncut = f"array(CAST({whole} AS struct<segment: {_SEGMENT}, score: double>))"
+    is_open = (
+        "piece.segment.kind = 'text'"
+        f" OR piece.score < {double_literal(secret_from)} AND {has_parts_sql('piece.segment')}"
+    )
+    segments = segments_sql("piece.segment.plain || piece.segment.value")
+    finer = f"if({is_open}, transform({segments}, segment -> {judged}), array(piece))"
+    step = f"(pieces, depth) -> flatten(transform(pieces, piece -> {finer}))"
+    pieces = f"aggregate(sequence(0, {len(QUOTES)}), {uncut}, {step})"
+    return f"transform(array({doc}), doc -> {pieces})[0]"
 
 
 def find_secrets(
@@ -68,15 +89,14 @@ def find_secrets(
             "doc_id",
             f"{path} AS path",
             "xxhash64(text) AS version",
-            f"posexplode({_judged_sql(forest, path_column)}) AS (place, judged)",
+            f"posexplode({_judged_sql(forest, path_column, secret_from)}) AS (place, judged)",
         )
         .selectExpr("doc_id", "path", "version", "place", "judged.score", "judged.segment.*")
         .withColumn("plain", F.length("plain"))
-        .where("score IS NOT NULL")
     )
     text = ("doc_id", "path", "version")
     so_far = Window.partitionBy(*text).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.sum(F.expr("plain + length(value)")).over(so_far) - F.length("value")
+    start = F.sum(F.expr("plain + nvl(length(value), 0)")).over(so_far) - F.length("value")
     return (
         candidates.repartition(*text)
         .distinct()
@@ -97,6 +117,6 @@ def redacted_text(
     """
     is_secret = f"judged.score >= {double_literal(secret_from)}"
     shown = f"if({is_secret}, {text_literal(placeholder)}, nvl(judged.segment.value, ''))"
-    judged = _judged_sql(forest, path_column)
+    judged = _judged_sql(forest, path_column, secret_from)
     pieces = f"transform({judged}, judged -> judged.segment.plain || {shown})"
     return F.expr(f"if({has_candidate_sql('text')}, array_join({pieces}, ''), text)")

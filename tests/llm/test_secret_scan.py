@@ -90,6 +90,59 @@ def test_only_secrets_are_redacted_without_a_shuffle_or_python(spark, forest):
     assert not re.search("Exchange|Python|Arrow", physical_plan(redacted))
 
 
+def made_up_key(n_lines, line_break="\n", footer=True):
+    rng, alphabet = random.Random(n_lines), string.ascii_letters + string.digits + "+/"
+    lines = ["".join(rng.choices(alphabet, k=length)) for length in [*[64] * n_lines, 12]]
+    return line_break.join([KEY_EDGE.format("BEGIN"), *lines, *[KEY_EDGE.format("END")] * footer])
+
+
+def assert_taken_whole(spark, forest, cases):
+    """Each case, in the form of ``SECRETS``, is found and redacted as exactly its secret."""
+    rows = in_prose([around.format(secret) for around, secret, _ in cases])
+    docs = documents(spark, rows)
+    assert_rows(
+        find_secrets(docs, forest).select("doc_id", "start", "value", "kind"),
+        [(n, rows[n][1].index(value), value, kind) for n, (_, value, kind) in enumerate(cases)],
+    )
+    assert_rows(
+        docs.select("doc_id", redacted_text(forest)),
+        in_prose([around.format(PLACEHOLDER) for around, _, _ in cases]),
+    )
+
+
+def test_full_size_private_keys_are_redacted_whole(spark, forest):
+    keys = [
+        ('{{"private_key": "{}\\n", "type": "service"}}', made_up_key(26, "\\n")),
+        ('PRIVATE_KEY="{}"', made_up_key(26)),
+        ("PRIVATE_KEY='\\n{}'", made_up_key(26, "\\r\\n")),
+        ("PRIVATE_KEY={}", made_up_key(26, "\\n")),
+        ("private_key: |\n  {}\n", made_up_key(26, "\n  ")),
+        ("private_key: {}", made_up_key(50, " ")),
+        ("""CREDENTIALS='{{"private_key": "{}"}}'""", made_up_key(26, "\\n")),
+        ('key = "{}"', made_up_key(3000)),
+        ('key = "{}"', made_up_key(3000, "\\n", footer=False)),
+    ]
+    assert_taken_whole(spark, forest, [(*case, "private_key") for case in keys])
+
+
+def test_quoted_values_of_any_length_are_redacted_to_their_closing_quote(spark, forest):
+    parts = [made_up(20) for _ in range(3000)]
+    values = [gap.join(parts[:30]) for gap in (" ", ",", ";", "\n", "'", '\\"')] + [" ".join(parts)]
+    assert_taken_whole(spark, forest, [('secret = "{}"', value, "assignment") for value in values])
+
+
+def test_a_harmless_or_unclosed_quotation_hides_no_secret(spark, forest):
+    filler, key, token = "replace this with your value " * 20, SECRETS[0][1], SECRETS[3][1]
+    cases = [
+        (f'token_help = "{filler}{{}} {filler}"', key, "aws_access_key"),
+        (f"""token_help = "{filler}key: '{filler}{{}} {filler}'" """, key, "aws_access_key"),
+        (f'token_help = "{filler}" {{}}', key, "aws_access_key"),
+        (f'token_help = "{filler}\ntoken = "{{}}"', token, "assignment"),
+        (f'token = "{{}}\n{filler}"', token, "assignment"),
+    ]
+    assert_taken_whole(spark, forest, cases)
+
+
 def test_repeated_rows_null_ids_and_many_secrets_at_the_end_of_a_huge_text(cluster_like, forest):
     key = SECRETS[0][1]
     crowded = " ".join([LONG_TEXT, *[key] * 2000])
