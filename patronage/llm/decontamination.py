@@ -16,6 +16,7 @@ from patronage.llm.templates import (
     KIND_MASK,
     NAME,
     WINDOW_SCHEMA,
+    Widening,
     template_windows,
     typed_tokens,
 )
@@ -39,7 +40,8 @@ class LeakRule:
     """When a document counts as holding a benchmark item.
 
     Templates are compared in windows of ``window`` tokens, of which ``min_fixed`` must not be
-    placeholders. A shorter item is one window, and one of under ``min_fixed`` tokens is not sought.
+    placeholders. A window with fewer is widened until it has them, up to the whole item. An item
+    shorter than a window is one window, and one of under ``min_fixed`` tokens is not sought.
     Matching windows must cover ``min_tokens`` of the item, or ``min_share`` of it if that is less.
     Windows with exchanged values count only if ``min_consistency`` of the passage's slots agree.
     """
@@ -59,13 +61,14 @@ def _windows(
     texts: DataFrame,
     id_column: str,
     widths: Collection[int],
+    widening: Widening,
     wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
     encoder = once_per_worker(texts.sparkSession, lambda: ChunkedEncoder(typed_tokens))
 
     def windows(slabs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
         for ids, slab in slabs:
-            yield from filter(len, template_windows(ids, encoder()(slab), widths, wanted))
+            yield from filter(len, template_windows(ids, encoder()(slab), widths, widening, wanted))
 
     return map_texts(texts, F.col(id_column).cast("long"), windows, WINDOW_SCHEMA)
 
@@ -128,14 +131,17 @@ def _join_templates(suspects: DataFrame, items: DataFrame, rule: LeakRule) -> Da
 
 def matching_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Windows of a document and an item with the same template, and the ``slots`` they fill."""
+    widening = Widening(rule.window, rule.min_fixed)
     items = materialize(
-        _windows(benchmark, "item_id", range(rule.min_fixed, rule.window + 1)).where(
-            f"size(tokens) = least(n_tokens, {rule.window}) AND n_fixed >= {rule.min_fixed}"
+        _windows(benchmark, "item_id", range(rule.min_fixed, rule.window + 1), widening).where(
+            f"size(tokens) >= least(n_tokens, {rule.window}) AND n_fixed >= {rule.min_fixed}"
         )
     )
-    count, widths = items.selectExpr("count(*)", "collect_set(size(tokens))").first()
+    count, sizes = items.selectExpr("count(*)", "collect_set(size(tokens))").first()
+    widths = [size for size in sizes if size <= rule.window]
+    widening = widening._replace(widest=max(sizes, default=0))
     suspects = materialize(
-        _windows(docs, "doc_id", widths, _bloom_filter(items, count)).selectExpr(
+        _windows(docs, "doc_id", widths, widening, _bloom_filter(items, count)).selectExpr(
             "id AS doc_id", "position AS doc_position", "template", "tokens AS doc_tokens"
         )
     )

@@ -1,15 +1,17 @@
 """Texts as templates: windows of tokens with typed placeholders for numbers, names and units."""
 
+import math
 import re
 import struct
 import unicodedata
 from collections.abc import Callable, Collection, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from patronage.llm.batches import byte_view, list_array
+from patronage.llm.batches import byte_view, offsets_of, ranges
 
 # A token is a hash of its case-folded text, with its kind in the lowest bits.
 WORD, NAME, UNIT, NUMBER = range(4)
@@ -56,12 +58,25 @@ _UNSPACED = "\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = re.compile(rf"[^\W\d_{_UNSPACED}]+|\d+(?:[.,]\d+)*|[$€£¥%°{_UNSPACED}]")
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_UNMIXER = np.uint64(pow(int(_MIXER), -1, 2**64))
 
 WINDOW_SCHEMA = (
     "id long, n_tokens long, position long, template long, n_fixed long, tokens array<long>"
 )
 
 
+class Widening(NamedTuple):
+    """A window of ``width`` tokens with under ``min_fixed`` fixed ones grows until it has them.
+
+    It does so once to each side. That depends on the template alone, so a copy of a text has the
+    same windows as the text. ``widest`` is the width beyond which nothing could match, if known.
+    """
+
+    width: int
+    min_fixed: int
+    widest: float = math.inf
+
+
 def _typed_token(text: str) -> bytes:
     folded = text.casefold()
     kind = _KINDS.get(folded)
@@ -76,50 +91,89 @@ def typed_tokens(texts: list[bytes]) -> list[bytes]:
     return [b"".join(map(_typed_token, _TOKEN.findall(text))) for text in plain]
 
 
-def _window_hashes(symbols: np.ndarray, widths: Collection[int]) -> dict[int, np.ndarray]:
-    rolling, hashes = np.zeros(len(symbols) + 1, np.uint64), {}
-    for width in range(1, max(widths, default=0) + 1):
-        rolling = rolling[:-1] + symbols[width - 1 :]
-        rolling *= _MIXER
-        if width in widths:
-            hashes[width] = rolling ^ (rolling >> np.uint64(32))
-    return hashes
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base))
+
+
+class _View:
+    """Tokens with placeholders for the kinds from ``view`` up.
+
+    Running sums give the hash of a window of any width in constant time. ``powers`` are those of
+    the hash's multiplier, and ``inverses`` undo them.
+    """
+
+    def __init__(self, tokens: np.ndarray, view: int, powers: np.ndarray, inverses: np.ndarray):
+        kinds = tokens & np.uint64(KIND_MASK)
+        self._is_fixed, self._powers = kinds < view, powers
+        self._sums = np.zeros(len(tokens) + 1, np.uint64)
+        symbols = np.where(self._is_fixed, tokens >> np.uint64(KIND_BITS), kinds)
+        np.cumsum(symbols * inverses, out=self._sums[1:])
+        self.fixed_before = offsets_of(self._is_fixed)
+
+    def hashes(self, first: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        mixed = (self._sums[end] - self._sums[first]) * self._powers[end]
+        return mixed ^ (mixed >> np.uint64(32))
+
+    def widened(self, widening: Widening) -> tuple[np.ndarray, np.ndarray]:
+        """Where the windows that are widened to the right, or to the left, begin and end."""
+        width, min_fixed, widest = widening
+        before, fixed = self.fixed_before, np.flatnonzero(self._is_fixed)
+        sparse = np.flatnonzero(before[width:] - before[:-width] < min_fixed)
+        starts = sparse[before[sparse] + min_fixed <= len(fixed)]
+        ends = sparse[before[sparse + width] >= min_fixed] + width
+        # One that ends in a fixed token is also reached by widening to the right.
+        ends = ends[~self._is_fixed[ends - 1]]
+        first = np.concatenate([starts, fixed[before[ends] - min_fixed]])
+        end = np.concatenate([fixed[before[starts] + min_fixed - 1] + 1, ends])
+        is_sought = end - first <= widest
+        return first[is_sought], end[is_sought]
 
 
 def template_windows(
     ids: pa.Array,
     encoded: pa.Array,
     widths: Collection[int],
+    widening: Widening,
     wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """The windows of these ``widths`` over texts of :func:`typed_tokens`, in each distinct view.
 
-    A row holds the text's id and length, the window's position, the hash of its template, the
-    number of its tokens that are no placeholders, and the tokens themselves. ``wanted`` gives the
-    places, in an array of template hashes, of those to return.
+    Those of the ``widening`` are added. A row holds the text's id and length, the window's
+    position, the hash of its template, the number of its tokens that are no placeholders, and the
+    tokens themselves. ``wanted`` gives the places, in an array of template hashes, of those to
+    return.
     """
     data, offsets = byte_view(encoded)
     tokens, offsets = data.view("<u8"), offsets // 8
-    kinds, values = tokens & np.uint64(KIND_MASK), tokens >> np.uint64(KIND_BITS)
-    earlier: dict[int, np.ndarray] = {}
-    for view in _VIEWS:
-        current = _window_hashes(np.where(kinds >= view, kinds, values), widths)
-        for width, hashes in current.items():
-            first = wanted(hashes) if wanted else np.arange(len(hashes))
+    powers, inverses = _powers(_MIXER, len(tokens) + 1), _powers(_UNMIXER, len(tokens))
+    wanted = wanted or (lambda hashes: np.arange(len(hashes)))
+
+    def spans(view: _View) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for width in widths:
+            first = wanted(view.hashes(slice(-width), slice(width, None)))
+            yield first, first + width
+        if widening.widest > widening.width:
+            first, end = view.widened(widening)
+            places = wanted(view.hashes(first, end))
+            yield first[places], end[places]
+
+    earlier = None
+    for view in (_View(tokens, kind, powers, inverses) for kind in _VIEWS):
+        for first, end in spans(view):
             text = np.searchsorted(offsets, first, "right") - 1
-            is_kept = first + width <= offsets[text + 1]
+            is_kept = end <= offsets[text + 1]
             if earlier:
-                is_kept &= hashes[first] != earlier[width][first]
-            first, text = first[is_kept], text[is_kept]
-            places = first[:, None] + np.arange(width)
+                is_kept &= view.hashes(first, end) != earlier.hashes(first, end)
+            first, end, text = first[is_kept], end[is_kept], text[is_kept]
+            held = tokens[ranges(first, end - first)].view(np.int64)
             yield pa.record_batch(
                 {
                     "id": ids.take(text),
                     "n_tokens": np.diff(offsets)[text],
                     "position": first - offsets[text],
-                    "template": hashes[first].view(np.int64),
-                    "n_fixed": (kinds[places] < view).sum(axis=1),
-                    "tokens": list_array(tokens[places].view(np.int64)),
+                    "template": view.hashes(first, end).view(np.int64),
+                    "n_fixed": view.fixed_before[end] - view.fixed_before[first],
+                    "tokens": pa.ListArray.from_arrays(offsets_of(end - first), held),
                 }
             )
-        earlier = current
+        earlier = view

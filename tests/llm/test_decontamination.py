@@ -48,6 +48,21 @@ def test_exchanged_values_are_caught_only_if_they_are_consistent(spark):
     }
 
 
+def test_items_dense_in_names_numbers_and_units_are_caught_with_other_values(spark):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who ran faster?"
+    lists = ["{} what is their sum", "find the median of {}", "sort these {} from least"]
+    old, new = (" ".join(map(str, range(start, start + 30))) for start in (0, 100))
+    items = [race.format("Tom", 5, 20, "Sue", 3, 15), *(text.format(old) for text in lists)]
+    copies = [race.format("Ann", 7, 31, "Raj", 4, 12), *(text.format(new) for text in lists)]
+    others = [copies[0].replace("ran", "swam"), new, f"find the mean of {new}"]
+    texts = [f"{prose(n)} {text} {prose(-n)}" for n, text in enumerate(copies + others)]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert_rows(
+        found.select("doc_id", "item_id", "matched_tokens", "exchanged_slots"),
+        [(0, 0, 18, 6), (1, 1, 34, 30), (2, 2, 34, 30), (3, 3, 34, 30)],
+    )
+
+
 def test_copies_are_caught_through_case_spacing_edits_and_cuts(cluster_like):
     words = PASSAGE.split()
     passages = {
