@@ -16,7 +16,6 @@ from patronage.sources.csv_blocks import MAX_RECORD_BYTES, TASK_BYTES, read_reco
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -28,6 +27,7 @@ def write_csv(
     path: str,
     partition_by: Sequence[str] = (),
     timestamp_format: str = TIMESTAMP_FORMAT,
+    header: bool = True,
 ) -> None:
     """Write a new folder of files, one per task. Nested columns become JSON text."""
     json_options = {"timestampNTZFormat": timestamp_format, "ignoreNullFields": "false"}
@@ -37,7 +37,7 @@ def write_csv(
         if isinstance(field.dataType, ArrayType | MapType | StructType)
     }
     writer = rows.withColumns(as_json).write.partitionBy(*partition_by)
-    writer.options(**_DIALECT, timestampNTZFormat=timestamp_format).csv(path)
+    writer.options(**_DIALECT, header=header, timestampNTZFormat=timestamp_format).csv(path)
 
 
 def _readable(field: Field, table: str) -> Column:
