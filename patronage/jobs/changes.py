@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from patronage.jobs import enrich
 from patronage.jobs.labels import Labelling, update_labels
 from patronage.operators.accounts import customer_ids, customer_purchases
-from patronage.operators.customers import customer_features
+from patronage.operators.customers import gathered_features
 from patronage.operators.history import history_pieces
 from patronage.operators.items import enrich_items, stock_units, with_product_attributes
 from patronage.operators.joins import join_lookup
@@ -82,15 +82,25 @@ def _affected_accounts(accounts: DataFrame, versions: DataFrame) -> DataFrame:
         return materialize(join_lookup(accounts, affected, "email", "left_semi"))
 
 
+def _current_purchases(shop: Shop, warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+    """The accounts' purchases. Enriched items that are current spare them a join with the stock."""
+    enriched = enrich.item_table(warehouse)
+    if enrich.lineage(shop, warehouse).items() <= enriched.current().notes.items():
+        described = customer_purchases(enriched.read(), accounts)
+        return materialize(described.select(*enrich.PURCHASE_COLUMNS))
+    items = warehouse.tracked_items.read().select(ITEMS.columns)
+    with materialized(customer_purchases(items, accounts)) as owned:
+        described = with_product_attributes(owned, _units_sold_in(shop, owned))
+        return materialize(described.select(*enrich.PURCHASE_COLUMNS))
+
+
 @scratch_scope()
 def _catch_up_customers(
     shop: Shop, warehouse: Warehouse, accounts: DataFrame, labelling: Labelling
 ) -> None:
     table, items = enrich.customer_table(warehouse), warehouse.tracked_items
     as_of, notes = datetime.fromisoformat(table.note("as_of")), {"merges": items.note("merges")}
-    with materialized(customer_purchases(items.read().select(ITEMS.columns), accounts)) as owned:
-        described = with_product_attributes(owned, _units_sold_in(shop, owned))
-        bought = materialize(described.select(*enrich.PURCHASE_COLUMNS))
+    bought = _current_purchases(shop, warehouse, accounts)
     if table.note("history_version"):
         pieces = history_pieces(bought, customer_ids(accounts))
         histories = enrich.history_table(warehouse).upsert(
@@ -98,7 +108,7 @@ def _catch_up_customers(
         )
         notes["history_version"] = histories.number
 
-    rows = CUSTOMERS.conform(customer_features(accounts, bought, as_of))
+    rows = CUSTOMERS.conform(gathered_features(accounts, bought, as_of))
     if not labelling:
         table.upsert(rows, [CUSTOMERS.key], enrich.check_customers, notes)
         return

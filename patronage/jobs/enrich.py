@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from patronage.operators.accounts import customer_ids, customer_purchases
 from patronage.operators.constraints import require_valid
-from patronage.operators.customers import customer_features
+from patronage.operators.customers import customer_features, gathered_features
 from patronage.operators.history import history_pieces
 from patronage.operators.items import enrich_items, stock_units
 from patronage.schemas import ACCOUNTS, CENTERS, CUSTOMERS, ENRICHED_ITEMS, INVENTORY, ITEMS
@@ -116,14 +116,15 @@ def publish_customers(
     table = customer_table(warehouse)
     notes = {**(notes or {}), "as_of": as_of.isoformat()}
 
-    def customers(bought: DataFrame) -> DataFrame:
-        return CUSTOMERS.conform(customer_features(accounts, bought, as_of))
-
     if not histories:
-        table.replace(customers(purchases), check_customers, notes)
+        rows = CUSTOMERS.conform(customer_features(accounts, purchases, as_of))
+        table.replace(rows, check_customers, notes)
         return table
 
-    # Features and histories take five scans between them, so the joins behind them are run once.
+    def customers(bought: DataFrame) -> DataFrame:
+        return CUSTOMERS.conform(gathered_features(accounts, bought, as_of))
+
+    # Features and histories take many scans between them, so the joins behind them are run once.
     with materialized(purchases.select(*PURCHASE_COLUMNS)) as bought:
         draft, history = run_concurrently(
             warehouse.spark,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patronage.functions.money import cents, total_spent
 from patronage.functions.times import timestamp_literal, whole_days
 from patronage.operators.accounts import merge_accounts
+from patronage.operators.joins import hot_key_test
 from patronage.operators.rhythm import buying_rhythm, order_rollup
 
 Baseline = Literal["single_category", "uniform"]
@@ -141,3 +142,15 @@ def customer_features(accounts: DataFrame, purchases: DataFrame, as_of: datetime
     """All features of all customers. The three branches end partitioned by email and join there."""
     buyers = with_category_preference(buyer_features(purchases, as_of), purchases)
     return with_accounts(buyers, accounts)
+
+
+def gathered_features(accounts: DataFrame, purchases: DataFrame, as_of: datetime) -> DataFrame:
+    """:func:`customer_features` with fewer shuffles, for ``purchases`` that are cheap to rescan.
+
+    Totals by order, day and category hardly reduce an ordinary customer's few purchases, so these
+    are gathered by email first and stay in place. Those of hot emails are reduced step by step.
+    """
+    is_hot = F.expr(hot_key_test(purchases, "email"))
+    gathered = purchases.where(~is_hot).repartition("email")
+    ordinary = customer_features(accounts.where(~is_hot), gathered, as_of)
+    return ordinary.union(customer_features(accounts.where(is_hot), purchases.where(is_hot), as_of))

@@ -14,7 +14,18 @@ _ENTRY = """struct(
     product_brand AS brand, double(sale_price) AS sale_price, created_at
 ) AS entry"""
 
-_ORDERED_ENTRIES = "sort_array(collect_list(struct(created_at, item_id, entry))).entry order_items"
+_DETAILS = (
+    "order_id",
+    "product_name",
+    "product_department",
+    "product_category",
+    "product_brand",
+    "sale_price",
+)
+
+_ORDERED_ENTRIES = (
+    f"sort_array(collect_list(struct(created_at, item_id, {_ENTRY}))).entry AS order_items"
+)
 
 
 def history_pieces(
@@ -26,12 +37,14 @@ def history_pieces(
     whose list is null for a non-buyer. No list exceeds ``piece_size``: the few longer histories are
     numbered across tasks and continue in further pieces.
     """
-    entries = purchases.selectExpr("email", "created_at", "id AS item_id", _ENTRY)
+    entries = purchases.selectExpr("email", "created_at", "id AS item_id", *_DETAILS)
     short, long, heavy_buyers = split_by_group_size(entries, "email", piece_size, "item_id")
 
+    # Partial lists are larger than their flat rows, and would take a sort before the shuffle.
+    lists = short.repartition("email").groupBy("email").agg(F.expr(_ORDERED_ENTRIES))
     whole = (
         customers.join(heavy_buyers, "email", "left_anti")
-        .join(short.groupBy("email").agg(F.expr(_ORDERED_ENTRIES)), "email", "left")
+        .join(lists, "email", "left")
         .selectExpr("id", "1L AS first_entry_no", "order_items")
     )
 

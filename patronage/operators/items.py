@@ -69,7 +69,8 @@ def buyer_attributes(accounts: DataFrame) -> DataFrame:
 
 def enrich_items(items: DataFrame, units: DataFrame, accounts: DataFrame) -> DataFrame:
     """The wide item table: one row per item, whatever its status. Extra columns pass through."""
-    stocked = with_product_attributes(items, units)
-    wide = join_lookup(stocked, buyer_attributes(accounts), "user_id", "left", inspect=items)
+    # Product texts are the widest part of a row. Joined last, they cross only one shuffle.
+    owned = join_lookup(items, buyer_attributes(accounts), "user_id", "left")
+    wide = with_product_attributes(owned, units, inspect=items)
     extra = [name for name in items.columns if name not in ITEMS.columns]
     return ENRICHED_ITEMS.conform(wide, *extra)

@@ -60,6 +60,12 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, float]:
     return {key: count / total for key, count in top if count > max(1, total / most)}
 
 
+def hot_key_test(rows: DataFrame, key: str) -> str:
+    """SQL for whether a like-named column holds one of the :func:`hot_keys`. It is never null."""
+    hashes = ", ".join(f"{key_hash}L" for key_hash in hot_keys(rows, [key]))
+    return f"xxhash64({quoted(key)}) IN ({hashes})" if hashes else "false"
+
+
 def _piece_count(key_hash: str, shares: Mapping[int, float], budget: int) -> str:
     """SQL for the pieces of a key. They are powers of two, so a few set lookups find any key's."""
     by_pieces = defaultdict(list)

@@ -29,6 +29,9 @@ Check = Callable[[DataFrame], None]
 # then rewritten only a logarithmic number of times, and a read unites only a few folders.
 FOLD_SHARE = 0.5
 
+# Earlier versions of a table stay on disk, so it is packed tighter than by Spark's default.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -154,7 +157,7 @@ class Table(Publication):
         """Write and check rows without publishing them, so that several tables can wait for all."""
 
         def write(folder: Location) -> None:
-            rows.write.parquet(folder.path)
+            rows.write.parquet(folder.path, compression=COMPRESSION)
             if check:
                 check(self.spark.read.schema(rows.schema).parquet(folder.path))
 

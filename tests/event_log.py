@@ -54,3 +54,12 @@ class EventLog:
                 if metric["Name"].endswith(("input.recordsRead", "output.recordsWritten")):
                     most |= {metric["Name"].rpartition(".")[2]: int(metric["Value"])}
         return most["recordsRead"], most["recordsWritten"]
+
+    def shuffled(self) -> tuple[int, int]:
+        """The rows and the bytes that all stages together wrote to shuffles."""
+        total = Counter()
+        for stage in self._events("StageCompleted"):
+            for metric in stage["Stage Info"]["Accumulables"]:
+                if ".shuffle.write." in metric["Name"]:
+                    total[metric["Name"].rpartition(".")[2]] += int(metric["Value"])
+        return total["recordsWritten"], total["bytesWritten"]

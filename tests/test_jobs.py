@@ -6,6 +6,7 @@ import os
 import shutil
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,7 @@ from patronage.plans.catalog import QUERIES
 from patronage.plans.inputs import AS_OF, published_customers
 from patronage.schemas import (
     BASE_TABLES,
+    INVENTORY,
     ITEM_CHANGES,
     ITEMS,
     LABEL_COLUMNS,
@@ -233,6 +235,24 @@ def test_an_interrupted_incremental_refresh_equals_a_rebuild(shop, merged_dir, c
     assert enrich.customer_table(copied).current() == version
 
 
+def test_current_enriched_items_spare_changed_customers_the_stock_join(shop, merged_dir, copied):
+    with mock.patch.object(changes, "with_product_attributes", side_effect=AssertionError):
+        changes.refresh_customers(shop, copied, shop.read(ITEM_CHANGES))
+    assert_refreshed_from(copied, merged_dir)
+
+
+def test_changed_customers_ignore_items_enriched_from_earlier_stock(spark, tables, tmp_path):
+    shop = Shop(spark, write_shop(tmp_path / "shop", tables))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    enrich.publish_items(shop, warehouse)
+    renamed = [unit | {"product_name": "Renamed"} for unit in tables[INVENTORY]]
+    shop = Shop(spark, write_shop(tmp_path / "later", tables | {INVENTORY: renamed}))
+    published_customers(shop, warehouse, histories=True)
+    changes.refresh_customers(shop, warehouse, shop.read(ITEM_CHANGES))
+    names = history_entries(enrich.read_histories(warehouse)).select("product_name")
+    assert_rows(names.dropna().distinct(), [("Renamed",)])
+
+
 def test_all_jobs_agree_on_one_warehouse(spark, shop, merged_dir, warehouse, tmp_path):
     for spec in BASE_TABLES:
         write_csv(shop.read(spec), str(tmp_path / "files" / spec.name))
